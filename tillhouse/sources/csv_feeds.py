@@ -13,7 +13,6 @@ from tillhouse.functions.text import parse_integer, parse_timestamp
 NULL_MARKERS = ("", r"\N")
 # Enclosed in quotes, with those inside doubled; or free of commas and not opening with a quote.
 OPTIONALLY_QUOTED_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
-BARE_FIELD = r"[^,]*+"
 
 # A very large file may be delivered as a folder of that name, with subfolders `file_part=<n>` of CSV files.
 FILE_PART = "file_part"
@@ -69,22 +68,24 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     `reason` is null for a good line, 'malformed' for broken quoting or a wrong number of fields, and otherwise the
     name of the leftmost field that is not a value of its type.
     """
-    text = F.col("line_text")
-    split = (
-        lines.select("file_name", F.regexp_replace(text, r"\r\z", "").alias("line_text"))
-        .where(F.trim(text) != "")
-        .withColumn("fields", _split_fields(text, feed))
-    )
+    line = F.col("line_text")
+    bare_line = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     contents = (_field_text(F.get("fields", at), feed).alias(name) for at, name in enumerate(feed.schema.names))
-    typed = split.withColumn("texts", F.struct(*contents)).withColumns(
-        {field.name: _typed(F.col("texts")[field.name], field.dataType) for field in feed.schema}
+    typed = (
+        lines.select("file_name", bare_line.alias("line_text"))
+        .where(F.trim(line) != "")
+        .withColumn("fields", _split_fields(line, feed))
+        .withColumn("texts", F.struct(*contents))
+        .withColumns({field.name: _typed(F.col("texts")[field.name], field.dataType) for field in feed.schema})
     )
-
-    reason = F.when(F.col("fields").isNull(), "malformed")
+    reason = F.when(~F.array_size("fields").eqNullSafe(len(feed.field_names)), "malformed")
     for field in feed.schema:
         if field.dataType != schemas.TEXT:
-            reason = reason.when(F.col("texts")[field.name].isNotNull() & F.col(field.name).isNull(), field.name)
-    return typed.select("file_name", "line_text", *feed.schema.names, reason.alias("reason"))
+            reason = reason.when(F.col("texts")[field.name].isNotNull() & F.isnull(field.name), field.name)
+
+    # Emitted through a generator, or Spark would copy the whole parse into every later filter, once per mention.
+    outcome = F.inline(F.array(F.struct(*feed.schema.names, reason.alias("reason"))))
+    return typed.select("file_name", "line_text", outcome)
 
 
 def staged_rows(parsed: DataFrame, feed: Feed, *extra_columns: str) -> DataFrame:
@@ -100,10 +101,13 @@ def rejected_lines(parsed: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _split_fields(line: Column, feed: Feed) -> Column:
-    """An array of the line's fields as written, or null if the line does not have the feed's shape."""
-    field = OPTIONALLY_QUOTED_FIELD if feed.quoted else BARE_FIELD
-    well_formed = line.rlike(r"\A" + ",".join(field for _ in feed.field_names) + r"\z")
-    return F.when(well_formed, F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({field}),"), 1))
+    """An array of the line's fields as written, or null if its quoting is broken."""
+    if not feed.quoted:
+        return F.split(line, ",")
+    field = OPTIONALLY_QUOTED_FIELD
+    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({field}),"), 1)
+    well_quoted = line.rlike(rf"\A{field}(?:,{field})*+\z")
+    return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, quoted_fields)
 
 
 def _field_text(field: Column, feed: Feed) -> Column:
