@@ -44,7 +44,7 @@ def recommend(sales: DataFrame, cutoff: date = CUTOFF, k: int = 5) -> DataFrame:
         .where(F.col("owned") == 0)
     )
     # Rounding keeps the order in which evidence was added up from deciding ties.
-    scored = lookup(candidates, popularity, "product_id", keys_like=bought).select(
+    scored = lookup(candidates, popularity, "product_id", keys_from=bought).select(
         F.col("basket").alias("customer_id"), "product_id", F.round(F.col("share") + F.col("evidence"), 12).alias("score")
     )
     best = top_per_group(scored, ["customer_id"], [F.desc("score"), "product_id"], k)

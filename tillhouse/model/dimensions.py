@@ -74,20 +74,20 @@ def screen_products(staged: DataFrame) -> Screened:
     """Products need an id, a name and a price, and a supplier and store that are either known or left open."""
     rows = staged.withColumn("price", parse_price(F.col("product_price")))
     for parents, key in ((build_suppliers(staged), "supplier_id"), (build_stores(staged), "store_id")):
-        rows = lookup(rows, parents.select(key, F.lit(True).alias(f"known_{key}")), key, "left", keys_like=staged)
+        rows = lookup(rows, parents.select(key, F.lit(True).alias(f"known_{key}")), key, "left", keys_from=staged)
     reason = (
         _product_value_problem()
         .when(F.isnotnull("supplier_id") & F.isnull("known_supplier_id"), "unknown_supplier")
         .when(F.isnotnull("store_id") & F.isnull("known_store_id"), "unknown_store")
     )
-    return Screened(rows.withColumn("reason", reason), "product_id", PRODUCT_ORDER, _product_columns(), staged.columns)
+    return Screened(staged, rows.withColumn("reason", reason), "product_id", PRODUCT_ORDER, _product_columns())
 
 
 def screen_product_updates(updates: DataFrame) -> Screened:
     """Later deliveries of whole product rows, of which the latest counts. Suppliers and stores go unchecked."""
     rows = updates.withColumn("price", parse_price(F.col("product_price")))
     rows = rows.withColumn("reason", _product_value_problem())
-    return _latest_first(Screened(rows, "product_id", PRODUCT_ORDER, _product_columns(), updates.columns))
+    return _latest_first(Screened(updates, rows, "product_id", PRODUCT_ORDER, _product_columns()))
 
 
 def screen_customers(staged: DataFrame) -> Screened:
@@ -95,7 +95,7 @@ def screen_customers(staged: DataFrame) -> Screened:
     reason = _name_problem("customer_name").when(F.isnull("customer_id"), "missing_value")
     rows = staged.withColumns({"standard_gender": standard_gender("gender"), "reason": reason})
     columns = ["customer_id", "customer_name", F.col("standard_gender").alias("gender")]
-    return Screened(rows, "customer_id", ["customer_name", "standard_gender"], columns, staged.columns)
+    return Screened(staged, rows, "customer_id", ["customer_name", "standard_gender"], columns)
 
 
 def screen_customer_updates(updates: DataFrame) -> Screened:

@@ -4,6 +4,8 @@ The narrow fact wants a known customer and lets the product be absent. The wide
 any customer, and carries the names. In both, an order has one product, and its store is the product's.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,8 @@ PRICED_COLUMNS = (
     "quantity",
     "total_sale",
 )
+UNKNOWN_CUSTOMER = "unknown_customer"
+UNKNOWN_PRODUCT = "unknown_product"
 REPEATED_ORDER = "repeated_order"
 
 
@@ -41,63 +45,68 @@ def price_transactions(transactions: DataFrame, products: DataFrame) -> DataFram
     return match_products(transactions, products, "inner").select(*PRICED_COLUMNS)
 
 
-def match_counts() -> list[Column]:
-    """Aggregates over `match_products`: total, joined and unmatched."""
-    return [
-        F.count(F.lit(1)).alias("total"),
-        F.count_if("matched").alias("joined"),
-        F.count_if(~F.col("matched")).alias("unmatched"),
-    ]
+def screen_raw_orders(transactions: DataFrame) -> Screened:
+    """Candidates for a table of orders as they came. All that they need is an order id."""
+    rows = transactions.withColumn("reason", F.when(F.isnull("order_id"), "missing_value"))
+    return _by_first_arrival(transactions, rows, transactions.columns)
 
 
 def screen_sales(transactions: DataFrame, dimensions: Dimensions) -> Screened:
     """Candidates for the narrow fact. A sale without a product has amount 0 and no store."""
-    priced = match_products(transactions, dimensions.products.select("product_id", "product_price", "store_id"))
+    priced = match_products(transactions, _prices(dimensions.products))
     customers = dimensions.customers.select("customer_id", F.lit(True).alias("known_customer"))
-    rows = lookup(priced, customers, "customer_id", "left", keys_like=transactions).withColumn(
-        "total_sale", F.coalesce("total_sale", F.lit(0))
-    )
+    rows = lookup(priced, customers, "customer_id", "left", keys_from=transactions)
     reason = (
-        F.when(F.isnull("known_customer"), "unknown_customer")
+        F.when(F.isnull("known_customer"), UNKNOWN_CUSTOMER)
         .when(any_null(*REQUIRED_COLUMNS), "missing_value")
-        .when(F.isnotnull("product_id") & ~F.col("matched"), "unknown_product")
+        .when(F.isnotnull("product_id") & ~F.col("matched"), UNKNOWN_PRODUCT)
     )
-    return _screen_orders(rows, reason, schemas.SALES.names, transactions.columns)
+    checked = _with_checked_amount(rows, F.coalesce("total_sale", F.lit(0)), reason)
+    return _by_first_arrival(transactions, checked, schemas.SALES.names)
 
 
 def screen_priced_orders(transactions: DataFrame, products: DataFrame) -> Screened:
-    """The orders of the wide fact without its names, and with the columns that tell when they came."""
-    rows = match_products(transactions, products.select("product_id", "product_price", "store_id"))
-    columns = [*schemas.SALES.names, *_arrival_columns(transactions.columns)]
-    return _screen_orders(rows, _unpriceable(), columns, transactions.columns)
+    """Candidates for the wide fact, without its names but with the columns that tell when they came."""
+    reason = F.when(~F.col("matched"), UNKNOWN_PRODUCT).when(any_null(*REQUIRED_COLUMNS), "missing_value")
+    checked = _with_checked_amount(match_products(transactions, _prices(products)), F.col("total_sale"), reason)
+    return _by_first_arrival(transactions, checked, [*schemas.SALES.names, *_arrival_columns(transactions)])
+
+
+def build_wide_sales(transactions: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """The wide fact, without keeping track of refused rows."""
+    orders = screen_priced_orders(transactions, dimensions.products).accepted()
+    return _with_names(orders, dimensions, transactions).select(schemas.WIDE_SALES.names)
 
 
-def screen_wide_sales(transactions: DataFrame, dimensions: Dimensions) -> Screened:
-    """Candidates for the wide fact. A name that cannot be looked up is null and costs no row."""
-    products = dimensions.products.select(schemas.PRODUCTS.names)
+def widened(orders: Screened, dimensions: Dimensions) -> Screened:
+    """Priced orders as rows of the wide fact. Settle them first, so that the names need not be shuffled with them."""
+    return replace(orders, rows=_with_names(orders.rows, dimensions, orders.offered), columns=schemas.WIDE_SALES.names)
+
+
+def _with_names(orders: DataFrame, dimensions: Dimensions, transactions: DataFrame) -> DataFrame:
+    """Add the names of product, supplier, store and customer. One that cannot be looked up is null."""
+    products = dimensions.products.select("product_id", "product_name", "supplier_id", "store_id")
     named = lookup(products, dimensions.suppliers, "supplier_id", "left")
-    named = lookup(named, dimensions.stores, "store_id", "left", keys_like=products)
+    named = lookup(named, dimensions.stores, "store_id", "left", keys_from=products).drop("supplier_id", "store_id")
     customers = dimensions.customers.select(schemas.CUSTOMERS.names)
-    rows = lookup(match_products(transactions, named), customers, "customer_id", "left", keys_like=transactions)
-    return _screen_orders(rows, _unpriceable(), schemas.WIDE_SALES.names, transactions.columns)
+    with_customer = lookup(orders, customers, "customer_id", "left", keys_from=transactions)
+    return lookup(with_customer, named, "product_id", "left", keys_from=transactions)
 
 
-def _unpriceable() -> Column:
-    return F.when(any_null(*REQUIRED_COLUMNS), "missing_value").when(~F.col("matched"), "unknown_product")
+def _prices(products: DataFrame) -> DataFrame:
+    return products.select("product_id", "product_price", "store_id")
 
 
-def _arrival_columns(offered: list[str]) -> list[str]:
-    return [name for name in ARRIVAL_COLUMNS if name in offered]
+def _with_checked_amount(rows: DataFrame, amount: Column, reason: Column) -> DataFrame:
+    """Narrow the amount to what a fact stores. Being too large for that is the last reason to refuse a row."""
+    narrowed = rows.withColumn("total_sale", amount.try_cast(schemas.MONEY))
+    return narrowed.withColumn("reason", reason.when(F.isnull("total_sale"), "out_of_range"))
 
 
-def first_arrival_order(offered: list[str]) -> list[str]:
-    """The preference among rows of one order, for transactions that have the columns `offered`."""
-    return [*_arrival_columns(offered), *TIE_BREAKERS]
+def _arrival_columns(transactions: DataFrame) -> list[str]:
+    return [name for name in ARRIVAL_COLUMNS if name in transactions.columns]
 
 
-def _screen_orders(rows: DataFrame, reason: Column, columns: list[str], offered: list[str]) -> Screened:
-    checked = rows.withColumn("total_sale", F.col("total_sale").try_cast(schemas.MONEY)).withColumn(
-        "reason", reason.when(F.isnull("total_sale"), "out_of_range")
-    )
-    needed = checked.select(*dict.fromkeys([*offered, *columns]), "matched", "reason")
-    return Screened(needed, "order_id", first_arrival_order(offered), columns, offered, REPEATED_ORDER)
+def _by_first_arrival(transactions: DataFrame, rows: DataFrame, columns: list[str]) -> Screened:
+    preference = [*_arrival_columns(transactions), *TIE_BREAKERS]
+    return Screened(transactions, rows, "order_id", preference, columns, REPEATED_ORDER)

@@ -1,64 +1,62 @@
 """Rows on their way into a keyed table. Parquet enforces no constraint, so each is checked before the write."""
 
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.dedupe import Preference, first_per_key, flag_first_per_key
-from tillhouse.operators.joins import lookup
 
 
 @dataclass(frozen=True)
 class Screened:
     """Checked rows, and how their table settles a repeated key.
 
-    rows:            every offered row, with a `reason` that is null if the row is valid on its own
+    offered:         the rows as they were offered, whose columns the quarantine keeps
+    rows:            the same rows with what was derived from them, and a `reason` that is null if they are valid
     key, preference: the table keeps each key's first valid row by this preference
     columns:         the table's columns
-    offered_columns: the columns as they were offered, which is what the quarantine keeps
-    repeat_reason:   the reason given to the other valid rows of a key
+    repeat_reason:   the reason that `settled` gives to the other valid rows of a key
     """
 
+    offered: DataFrame
     rows: DataFrame
     key: str
     preference: Preference
     columns: Sequence[str | Column]
-    offered_columns: Sequence[str]
     repeat_reason: str = "repeated_id"
 
-    def refusing(self, keys: DataFrame, reason: str, keys_like: DataFrame | None = None) -> "Screened":
-        """The same rows, with the valid ones refused for `reason` if their key is among the distinct `keys`."""
-        marked = lookup(self.rows, keys.withColumn("_refusal", F.lit(reason)), self.key, "left", keys_like)
-        return replace(self, rows=marked.withColumn("reason", F.coalesce("reason", "_refusal")).drop("_refusal"))
+    def valid(self) -> DataFrame:
+        """The rows without a reason, as rows of the table. Until they are `settled`, keys may repeat."""
+        return self.rows.where(F.isnull("reason")).select(*self.columns)
+
+    def refused(self) -> DataFrame:
+        """The rows with a reason, as they were offered."""
+        return self.rows.where(F.isnotnull("reason")).select(*self.offered.columns, "reason")
+
+    def settled(self, taken: DataFrame | None = None) -> "Screened":
+        """The same rows with repeats refused too: all but a key's first valid row, or all if the key is `taken`."""
+        rivals = self.rows.withColumn("_offered", F.lit(True))
+        if taken is not None:
+            rivals = rivals.unionByName(taken.withColumn("_offered", F.lit(False)), allowMissingColumns=True)
+        flagged = flag_first_per_key(
+            rivals.withColumn("_kept", F.isnull("reason")),
+            [self.key],
+            ["_offered", *self.preference],
+            "_kept",
+            keys_from=self.offered.where(F.isnotnull(self.key)),
+        )
+        reason = F.coalesce("reason", F.when(~F.col("_kept"), self.repeat_reason))
+        return replace(self, rows=flagged.where("_offered").withColumn("reason", reason).drop("_offered", "_kept"))
 
     def accepted(self) -> DataFrame:
-        """The table's rows. This is the cheapest form, for when nobody asks about the repeats."""
+        """The table's rows. Equal to `settled().valid()` but cheaper, for when nobody asks about the repeats."""
         return first_per_key(self.rows.where(F.isnull("reason")), [self.key], self.preference).select(*self.columns)
 
-    def invalid(self) -> DataFrame:
-        """The rows that are refused on their own, whatever else was offered."""
-        return self.refused_of(self.rows)
-
-    def verdicts(self) -> DataFrame:
-        """All rows, with `reason` null for exactly those that the table keeps."""
-        flagged = flag_first_per_key(self.rows, [self.key], self.preference, F.isnull("reason"), "_kept")
-        repeat = F.when(~F.col("_kept"), self.repeat_reason)
-        return flagged.withColumn("reason", F.coalesce("reason", repeat)).drop("_kept")
-
-    def accepted_of(self, verdicts: DataFrame) -> DataFrame:
-        """The table's rows among `verdicts`."""
-        return verdicts.where(F.isnull("reason")).select(*self.columns)
-
-    def refused_of(self, verdicts: DataFrame) -> DataFrame:
-        """All other rows of `verdicts`, as offered and with their reason."""
-        return verdicts.where(F.isnotnull("reason")).select(*self.offered_columns, "reason")
-
 
 def any_null(*columns: str) -> Column:
     """Whether any of the columns is null."""
-    missing = F.lit(False)
-    for column in columns:
-        missing = missing | F.isnull(column)
-    return missing
+    return reduce(operator.or_, map(F.isnull, columns))

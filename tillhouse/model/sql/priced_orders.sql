@@ -5,4 +5,6 @@ SELECT t.*, p.product_name, p.supplier_id, p.store_id,
 FROM staging_transactions t
 JOIN products p USING (product_id)
 WHERE order_id IS NOT NULL AND order_date IS NOT NULL AND total_sale IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY received_at, order_date, product_id, quantity, customer_id) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY order_id ORDER BY received_at, order_date, product_id, quantity, customer_id
+) = 1

@@ -1,5 +1,4 @@
--- Each product's latest version.
--- Uses: model/product_versions
+-- The product dimension after all updates.
+-- Uses: model/latest_product_versions
 SELECT * EXCLUDE (updated_at)
-FROM product_versions
-QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY updated_at DESC NULLS LAST) = 1
+FROM latest_product_versions

@@ -70,14 +70,22 @@ def with_product(per_product: DataFrame, star: Star, *columns: str) -> DataFrame
     return per_product.join(broadcast_if_small(star.products.select("product_id", *columns)), "product_id")
 
 
+def named_sales(star: Star) -> DataFrame:
+    """The star join: each sale that has a product, a supplier and a store, with the names of all three."""
+    supplied = lookup(star.sales, _supplied_products(star), "product_id")
+    named = lookup(supplied, star.stores, "store_id", keys_from=star.sales)
+    return named.select(*schemas.SALES.names, "product_name", "supplier_id", "supplier_name", "store_name")
+
+
 def named_revenue(star: Star, **periods: Column) -> DataFrame:
-    """The star join: revenue per product, store and period, with the ids and names of product, supplier and store.
+    """The `revenue` of `named_sales` per product, store and period.
 
-    Sales that lack any of the three drop out. The fact is summed before any join, so the joins see one row per
-    product and period, however popular the product is.
+    The fact is summed before any join, so the joins see one row per product and period, however popular it is.
     """
     revenue = star.sales.groupBy("product_id", "store_id", *(period.alias(name) for name, period in periods.items()))
-    products = star.products.select("product_id", "product_name", "supplier_id")
-    supplied = lookup(products, star.suppliers, "supplier_id")
-    sold = revenue.agg(revenue_sum().alias("revenue")).join(broadcast_if_small(supplied), "product_id")
-    return lookup(sold, star.stores, "store_id", keys_like=star.products)
+    sold = revenue.agg(revenue_sum().alias("revenue")).join(broadcast_if_small(_supplied_products(star)), "product_id")
+    return lookup(sold, star.stores, "store_id")
+
+
+def _supplied_products(star: Star) -> DataFrame:
+    return lookup(star.products.select("product_id", "product_name", "supplier_id"), star.suppliers, "supplier_id")

@@ -5,11 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-Preference = Sequence[str | Column]
-
+from tillhouse.operators.sizing import hot_keys, is_small
 
-def _sort_order(preference: Preference) -> list[Column]:
-    return [F.asc_nulls_last(item) if isinstance(item, str) else item for item in preference]
+Preference = Sequence[str | Column]
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], preference: Preference) -> DataFrame:
@@ -22,18 +20,23 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], preference: Preference)
 
 
 def flag_first_per_key(
-    rows: DataFrame, keys: Sequence[str], preference: Preference, eligible: Column, flag: str
+    rows: DataFrame, keys: Sequence[str], preference: Preference, flag: str, keys_from: DataFrame | None = None
 ) -> DataFrame:
-    """Keep all rows and add a boolean `flag`, true for each key's first `eligible` row by `preference`.
+    """Keep all rows, but leave the boolean column `flag` true only for each key's first flagged row by `preference`.
 
-    One window per key would gather all of its rows in one task. So the rows that came from the same partition
-    compete first, and only the winners of those heats meet in the key's final. The others stay in their heats.
+    One window per key would gather all rows of a hot key in one task. So if there is such a key, the rows that came
+    from the same partition compete first, and only the winners of those heats meet in the key's final. Unflagged
+    rows stay in their heats. `keys_from` can name a cheaper frame in which to look for hot keys.
     """
-    order = _sort_order(preference)
-    heat = Window.partitionBy(*keys, "_heat")
-    heats = (
-        rows.withColumns({"_heat": F.spark_partition_id(), flag: eligible})
-        .withColumn(flag, F.col(flag) & (F.row_number().over(heat.orderBy(F.desc(flag), *order)) == 1))
-        .withColumn("_heat", F.when(~F.col(flag), F.col("_heat")))
-    )
-    return heats.withColumn(flag, F.col(flag) & (F.row_number().over(heat.orderBy(*order)) == 1)).drop("_heat")
+    place = F.row_number().over(Window.partitionBy(*keys, "_heat").orderBy(F.desc(flag), *_sort_order(preference)))
+    wins = F.col(flag) & (place == 1)
+    contenders = rows.where(flag) if keys_from is None else keys_from
+
+    heats = rows.withColumn("_heat", F.spark_partition_id())
+    if not is_small(contenders) and not hot_keys(contenders, keys).isEmpty():
+        heats = heats.withColumn(flag, wins)
+    return heats.withColumn("_heat", F.when(~F.col(flag), F.col("_heat"))).withColumn(flag, wins).drop("_heat")
+
+
+def _sort_order(preference: Preference) -> list[Column]:
+    return [F.asc_nulls_last(item) if isinstance(item, str) else item for item in preference]

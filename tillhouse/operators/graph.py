@@ -1,4 +1,4 @@
-"""Iterative graph algorithms. Their state is written to the shared folder as they go, so a lost executor costs little."""
+"""Iterative graph algorithms. They write their state to the shared folder as they go, to survive lost executors."""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -6,8 +6,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators import joins
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import SLICE, Slicing, lookup
+from tillhouse.operators.sizing import is_small, shuffle_partitions
 from tillhouse.session import cached
 from tillhouse.sources.scratch import materialize
 
@@ -56,15 +56,13 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
 @contextmanager
 def _joining_repeatedly(arcs: DataFrame, nodes: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A join of one row per node to `arcs` that does not shuffle the arcs again each time."""
-    if joins.fits_broadcast(nodes):
+    if is_small(nodes):
         yield lambda values: arcs.join(F.broadcast(values), "node")
         return
-    hubs = materialize(joins.hot_keys(arcs, ["node"]))
-    keys = ["node", joins.SLICE]
-    partitions = int(arcs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = joins.spread_over_slices(arcs, ["node"], hubs).repartition(partitions, *keys).sortWithinPartitions(*keys)
+    hubs, keys = Slicing.of(arcs, ["node"]), ["node", SLICE]
+    placed = hubs.spread(arcs).repartition(shuffle_partitions(arcs.sparkSession), *keys).sortWithinPartitions(*keys)
     with cached(placed):
-        yield lambda values: placed.join(joins.copy_to_slices(values, ["node"], hubs), keys)
+        yield lambda values: placed.join(hubs.copy(values), keys)
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:

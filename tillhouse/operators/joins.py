@@ -1,32 +1,20 @@
 """Joins against dimensions that grow with the data, from rows whose keys may be badly skewed."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SLICE = "_slice"
-ROWS_PER_SLICE = 10_000
-MAX_SLICES = 10_000
-# A key that is not among this many most frequent ones holds under 0.01% of the rows, and joins unsplit.
-MAX_HOT_KEYS = 10_000
-
-
-def fits_broadcast(dimension: DataFrame) -> bool:
-    """Whether everything that `dimension` reads is within the session's broadcast threshold.
+from tillhouse.operators.sizing import broadcast_limit, estimated_bytes, hot_keys, is_small, shuffle_partitions
+from tillhouse.sources.scratch import materialize
 
-    This bounds any frame that has no more rows than its sources, as a dimension does. Spark's own estimate
-    multiplies the sides of every join, and so rules out even a tiny dimension once it has been validated against
-    another. Sources of unknown size count as too large.
-    """
-    limit = dimension.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    sources = dimension._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(sources.apply(i).computeStats().sizeInBytes())) for i in range(sources.size())) <= limit
+SLICE = "_slice"
 
 
 def broadcast_if_small(dimension: DataFrame) -> DataFrame:
-    """Mark a dimension for broadcast if it passes `fits_broadcast`. For joins whose keys are evenly spread."""
-    return F.broadcast(dimension) if fits_broadcast(dimension) else dimension
+    """Mark a dimension for broadcast if its size allows. For joins whose keys are evenly spread."""
+    return F.broadcast(dimension) if is_small(dimension) else dimension
 
 
 def lookup(
@@ -34,66 +22,77 @@ def lookup(
     dimension: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
-    keys_like: DataFrame | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows` to `dimension` without sending all rows of a frequent key, or all null keys, to one task.
 
-    A small dimension is broadcast. A large one is shuffled, with the frequent keys of `rows` cut into slices.
-    Finding those keys takes a pass over the key columns, for which `keys_like` can name a cheaper frame with the
-    same skew; it affects speed only. A stream cannot be counted beforehand and is left to adaptive execution.
+    - A small dimension is broadcast.
+    - Against few rows, such as a micro-batch, a large dimension is scanned once for their keys and never shuffled.
+    - Otherwise both are shuffled, with the hot keys of `rows` cut into slices.
 
-    `how` is 'inner', 'left', 'left_semi' or 'left_anti'.
+    `how` is 'inner', 'left', 'left_semi' or 'left_anti'. The last two ways read the keys beforehand; `keys_from` can
+    name a cheaper frame for that, which must hold every key of `rows`. A stream cannot be read beforehand, so its
+    skew is left to adaptive execution.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(dimension):
+    keyed = (rows if keys_from is None else keys_from).select(keys)
+    size, limit = estimated_bytes(dimension), broadcast_limit(rows.sparkSession)
+    if size <= limit:
         return rows.join(F.broadcast(dimension), keys, how)
     if rows.isStreaming:
         return rows.join(dimension, keys, how)
-    hot = hot_keys(rows if keys_like is None else keys_like, keys)
-    joined = spread_over_slices(rows, keys, hot).join(copy_to_slices(dimension, keys, hot), [*keys, SLICE], how)
-    return joined.drop(SLICE)
+    if is_small(keyed):
+        return rows.join(dimension.join(F.broadcast(keyed.distinct()), keys, "left_semi"), keys, how)
 
+    slicing = Slicing.of(keyed, keys)
+    copies = slicing.copy(dimension)
+    if size <= limit * shuffle_partitions(rows.sparkSession):
+        # Each task's share of the dimension fits in a hash table, which spares sorting the larger side.
+        copies = copies.hint("shuffle_hash")
+    return slicing.spread(rows).join(copies, [*keys, SLICE], how).drop(SLICE)
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The hashes of the most frequent keys, at most `MAX_HOT_KEYS`, and the number of slices that each needs."""
-    return (
-        rows.groupBy(F.xxhash64(*keys).alias("_key_hash"))
-        .count()
-        .where(F.col("count") > ROWS_PER_SLICE)
-        .orderBy(F.desc("count"), "_key_hash")
-        .limit(MAX_HOT_KEYS)
-        .select("_key_hash", F.least(F.ceil(F.col("count") / ROWS_PER_SLICE), F.lit(MAX_SLICES)).alias("_slices"))
-    )
 
+@dataclass(frozen=True)
+class Slicing:
+    """Salting for hot keys only. One side is `spread`, the other is `copy`-ed, and both join on keys and `SLICE`."""
 
-def spread_over_slices(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
-    """Give each row one of its key's slices.
+    keys: Sequence[str]
+    hot: DataFrame
 
-    The slice follows from the partition that the row is in. Unlike a hash of the row, that also spreads exact
-    copies; unlike a random number, it is the same when a lost task runs again.
-    """
-    slice_number = F.pmod(F.spark_partition_id(), "_slices")
-    return _with_slice_count(rows, keys, hot).select(*rows.columns, slice_number.alias(SLICE))
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "Slicing":
+        """Find the hot keys of `rows`, and store them, so that both sides of a join see the same ones."""
+        return cls(keys, materialize(hot_keys(rows, keys)))
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Give each row one of its key's slices.
+
+        The slice follows from the partition that the row is in. Unlike a hash of the row, that also spreads exact
+        copies; unlike a random number, it is the same when a lost task runs again.
+        """
+        slice_number = F.pmod(F.spark_partition_id(), "_slices")
+        return self._with_slice_count(rows).select(*rows.columns, slice_number.alias(SLICE))
 
+    def copy(self, dimension: DataFrame) -> DataFrame:
+        """Repeat each row once for every slice of its key."""
+        slice_number = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
+        return self._with_slice_count(dimension).select(*dimension.columns, slice_number.alias(SLICE))
 
-def copy_to_slices(dimension: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
-    """Repeat each row once for every slice of its key."""
-    slice_number = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
-    return _with_slice_count(dimension, keys, hot).select(*dimension.columns, slice_number.alias(SLICE))
+    def _with_slice_count(self, rows: DataFrame) -> DataFrame:
+        hashed = rows.withColumn("_key_hash", F.xxhash64(*self.keys))
+        # There are never more than `MAX_HOT_KEYS` hot keys, of two numbers each.
+        return hashed.join(F.broadcast(self.hot), "_key_hash", "left").fillna(1, "_slices")
 
 
 def stored_keys_among(stored: DataFrame, arrivals: DataFrame, key: str) -> DataFrame:
     """Keys of a large stored table, narrowed down to a set that still holds all those that occur in `arrivals`.
 
     The arrivals' key range is pushed into the scan, which skips older files when keys are handed out in order.
-    Small arrivals are also broadcast to the scan, so that the stored keys are never shuffled.
+    The keys of few arrivals are also broadcast to the scan, so that the other stored keys are never shuffled.
     """
-    low, high = arrivals.agg(F.min(key), F.max(key)).first()
-    in_range = stored.select(key).where(F.col(key).between(low, high))
-    if fits_broadcast(arrivals):
-        return in_range.join(F.broadcast(arrivals.select(key)), key, "left_semi")
-    return in_range
-
-
-def _with_slice_count(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
-    return rows.withColumn("_key_hash", F.xxhash64(*keys)).join(F.broadcast(hot), "_key_hash", "left").fillna(1, "_slices")
+    stored, arrived = stored.select(key), arrivals.select(key)
+    if is_small(stored):
+        return stored
+    low, high = arrived.agg(F.min(key), F.max(key)).first()
+    in_range = stored.where(F.col(key).between(low, high))
+    return in_range.join(F.broadcast(arrived.distinct()), key, "left_semi") if is_small(arrived) else in_range

@@ -11,16 +11,15 @@ from pyspark.sql import functions as F
 from tillhouse import schemas
 from tillhouse.model import dimensions as rules
 from tillhouse.model.dimensions import Dimensions
-from tillhouse.model.facts import screen_sales
+from tillhouse.model.facts import UNKNOWN_CUSTOMER
 from tillhouse.model.screening import Screened
-from tillhouse.model.star import Star
-from tillhouse.operators.joins import lookup
+from tillhouse.plans.orders import add_sales
+from tillhouse.schemas import quarantine_of
 from tillhouse.session import cached, run_together
-from tillhouse.sources import csv_feeds
-from tillhouse.sources.csv_feeds import CUSTOMER_FEED, PRODUCT_FEED, TRANSACTION_FEED, Feed
+from tillhouse.sources.csv_feeds import CUSTOMER_FEED, PRODUCT_FEED, TRANSACTION_FEED, Feed, read_feed
 from tillhouse.sources.landing import Staging
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.warehouse import Change, Warehouse
+from tillhouse.sources.warehouse import Change, Snapshot, Target, Warehouse
 
 
 class LoadRefused(ValueError):
@@ -31,34 +30,20 @@ class LoadRefused(ValueError):
         self.audit = audit
 
 
-def quarantine_of(table: str) -> str:
-    """The table that holds what `table` refused."""
-    return f"rejected_{table}"
-
-
 def load_from_files(
     warehouse: Warehouse, customers: str, products: str, transactions: str, fold_names: bool = False
 ) -> None:
     """Drop and rebuild the whole warehouse from three folders of CSV files. The old one serves until the end."""
     with warehouse.change() as change:
         reset_tables(change)
-        staged = run_together(
-            change.spark,
-            partial(stage_feed, change, TRANSACTION_FEED, transactions),
-            partial(stage_feed, change, PRODUCT_FEED, products),
-            partial(stage_feed, change, CUSTOMER_FEED, customers),
-        )
+        staged = stage_feeds(change, {TRANSACTION_FEED: transactions, PRODUCT_FEED: products, CUSTOMER_FEED: customers})
         load_star(change, Staging(*staged), fold_names)
 
 
 def load_masters_from_files(warehouse: Warehouse, customers: str, products: str, fold_names: bool = False) -> None:
     """Replace the four dimensions from two folders of CSV files, and leave the facts alone."""
     with warehouse.change() as change:
-        staged = run_together(
-            change.spark,
-            partial(stage_feed, change, PRODUCT_FEED, products),
-            partial(stage_feed, change, CUSTOMER_FEED, customers),
-        )
+        staged = stage_feeds(change, {PRODUCT_FEED: products, CUSTOMER_FEED: customers})
         load_dimensions(change, *staged, fold_names)
 
 
@@ -68,16 +53,16 @@ def load_from_staging(warehouse: Warehouse, staging: Staging, fold_names: bool =
         load_star(change, staging, fold_names)
 
 
-def load_strictly(warehouse: Warehouse, staging: Staging) -> DataFrame:
+def load_strictly(warehouse: Warehouse, staging: Staging, fold_names: bool = False) -> DataFrame:
     """Replace all five tables if none of them refuses a row; else raise `LoadRefused` and change nothing.
 
     Orders of unknown customers are not offered to the fact, so they do not stop a load. Returns the audit.
     """
     with warehouse.change() as change:
-        built = rules.build_dimensions(staging.products, staging.customers)
-        dimensions = Dimensions(*change.replace_all(vars(built)))
-        sales = replace_fact(change, "sales", screen_sales(staging.transactions, dimensions).accepted())
-        audit = materialize(_audit(staging, Star(**vars(dimensions), sales=sales)))
+        built = vars(rules.build_dimensions(staging.products, staging.customers, fold_names))
+        change.drop(*map(quarantine_of, built))
+        load_sales(change, staging.transactions, Dimensions(*change.replace_all(built)))
+        audit = materialize(_audit(staging, change))
         if not audit.where(F.col("rows_refused") > 0).isEmpty():
             raise LoadRefused(audit)
     return audit
@@ -85,22 +70,35 @@ def load_strictly(warehouse: Warehouse, staging: Staging) -> DataFrame:
 
 def reset_tables(change: Change) -> None:
     """Drop everything, and create the three staging tables and the five tables of the star, typed and empty."""
-    change.drop_all()
+    change.drop(*change.tables, *change.progress)
     for name, schema in schemas.WAREHOUSE_TABLES.items():
-        change.create(name, schema)
+        change.create(name, schema, schemas.ORDER_YEAR if schemas.ORDER_YEAR in schema.names else None)
 
 
-def stage_feed(change: Change, feed: Feed, folder: str) -> DataFrame:
-    """Read a folder of CSV files into the feed's staging table, and quarantine the lines that cannot be staged."""
-    with cached(csv_feeds.parse_lines(csv_feeds.read_lines(change.spark.read, folder), feed)) as parsed:
-        change.replace(quarantine_of(feed.name), csv_feeds.rejected_lines(parsed, feed))
-        return change.replace(feed.staging_table, csv_feeds.staged_rows(parsed, feed))
+def stage_feeds(change: Change, folders: dict[Feed, str]) -> list[DataFrame]:
+    """Replace the staging table and the quarantine of each feed with the lines of the CSV files in its folder."""
 
+    def stage(feed: Feed) -> DataFrame:
+        change.drop(feed.staging_table, quarantine_of(feed.name))
+        return stage_lines(change, feed, read_feed(change.spark.read, folders[feed], feed))
+
+    return run_together(change.spark, *(partial(stage, feed) for feed in folders))
+
+
+def stage_lines(change: Change, feed: Feed, parsed: DataFrame, *carry: str) -> DataFrame:
+    """Add parsed lines to the feed's staging table, with the columns `carry`, or to its quarantine if they are bad."""
+    staged, _ = change.append_split(
+        parsed,
+        F.isnull("reason"),
+        Target(feed.staging_table, [*feed.schema.names, *carry]),
+        Target(quarantine_of(feed.name), ["file_name", "line_text", "reason"]),
+    )
+    return staged
 
-def load_star(change: Change, staging: Staging, fold_names: bool = False) -> Star:
+
+def load_star(change: Change, staging: Staging, fold_names: bool = False) -> None:
     """Store the dimensions, then the fact that refers to them."""
-    dimensions = load_dimensions(change, staging.products, staging.customers, fold_names)
-    return Star(**vars(dimensions), sales=load_sales(change, staging.transactions, dimensions))
+    load_sales(change, staging.transactions, load_dimensions(change, staging.products, staging.customers, fold_names))
 
 
 def load_dimensions(
@@ -143,46 +141,32 @@ def load_customers(change: Change, staged_customers: DataFrame) -> DataFrame:
 
 def load_sales(change: Change, transactions: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Store `sales`. Every transaction ends up either there or in the quarantine."""
-    screened = screen_sales(transactions, dimensions)
-    with cached(screened.verdicts()) as verdicts:
-        change.replace(quarantine_of("sales"), screened.refused_of(verdicts))
-        return replace_fact(change, "sales", screened.accepted_of(verdicts))
-
-
-def replace_fact(change: Change, table: str, orders: DataFrame) -> DataFrame:
-    """Replace a fact table, which is partitioned by the year of its orders."""
-    return change.replace(table, _with_year(orders), schemas.ORDER_YEAR)
-
-
-def append_fact(change: Change, table: str, orders: DataFrame) -> DataFrame:
-    """Add orders to a fact table, which is partitioned by their year."""
-    return change.append(table, _with_year(orders), schemas.ORDER_YEAR)
-
-
-def _with_year(orders: DataFrame) -> DataFrame:
-    return orders.withColumn(schemas.ORDER_YEAR, F.year("order_date"))
+    change.drop("sales", quarantine_of("sales"))
+    return add_sales(change, "sales", transactions, dimensions)
 
 
 def _load_dimension(change: Change, table: str, screened: Screened) -> DataFrame:
-    with cached(screened.verdicts()) as verdicts:
-        change.replace(quarantine_of(table), screened.refused_of(verdicts))
-        return change.replace(table, screened.accepted_of(verdicts))
+    settled = screened.settled()
+    with cached(settled.rows):
+        change.replace(quarantine_of(table), settled.refused())
+        return change.replace(table, settled.valid())
 
 
-def _audit(staging: Staging, star: Star) -> DataFrame:
+def _audit(staging: Staging, loaded: Snapshot) -> DataFrame:
     """Per table: how many rows were offered, accepted and refused."""
+    refused_orders = loaded.read(quarantine_of("sales")).where(F.col("reason") != UNKNOWN_CUSTOMER)
     offered = {
         "stores": staging.products.where(F.isnotnull("store_id")).select(schemas.STORES.names).distinct(),
         "suppliers": staging.products.where(F.isnotnull("supplier_id")).select("supplier_id").distinct(),
         "products": staging.products,
         "customers": staging.customers,
-        "sales": lookup(staging.transactions, star.customers.select("customer_id"), "customer_id", "left_semi"),
+        "sales": loaded.read("sales").select("order_id").union(refused_orders.select("order_id")),
     }
     counts = [
         rows.agg(F.count(F.lit(1)).alias("rows_offered")).select(
             F.lit(table).alias("table_name"),
             "rows_offered",
-            getattr(star, table).agg(F.count(F.lit(1))).scalar().alias("rows_accepted"),
+            loaded.read(table).agg(F.count(F.lit(1))).scalar().alias("rows_accepted"),
         )
         for table, rows in offered.items()
     ]

@@ -63,7 +63,11 @@ def publish_reports(warehouse: Warehouse, year: int = standard.REPORT_YEAR) -> D
 
 def publish_quarterly_view(warehouse: Warehouse) -> None:
     """Offer quarterly sales per store to Spark SQL, as a view that follows the stored fact."""
-    warehouse.define_view(standard.QUARTERLY_VIEW, lambda tables: standard.store_quarterly_sales(stored_star(tables)))
+
+    def query(tables: Snapshot) -> DataFrame:
+        return standard.quarterly_view_query(tables.read("sales"), tables.read("stores"))
+
+    warehouse.define_view(standard.QUARTERLY_VIEW, query)
 
 
 def control_totals(snapshot: Snapshot) -> DataFrame:

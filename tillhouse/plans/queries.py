@@ -5,6 +5,7 @@ They show what a job would make of the landed data without touching a real wareh
 
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +14,14 @@ from pyspark.sql import functions as F
 from tillhouse import schemas
 from tillhouse.functions.calendar import midnight
 from tillhouse.model.dimensions import build_dimensions, build_products
+from tillhouse.model.facts import price_transactions
+from tillhouse.model.star import stored_dimensions
 from tillhouse.plans import enrich, load, maintain, publish
+from tillhouse.session import run_together
 from tillhouse.sources.csv_feeds import CUSTOMER_FEED, FEEDS, PRODUCT_FEED, TRANSACTION_FEED, Feed
 from tillhouse.sources.database import Database, embedded_database
 from tillhouse.sources.landing import Staging, read_landed, read_staging
-from tillhouse.sources.replay import restore_feeds
+from tillhouse.sources.replay import restore_feeds, restore_files
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Change, Warehouse, scratch_warehouse
 
@@ -67,7 +71,7 @@ def sales(spark: SparkSession, landing: str) -> DataFrame:
 
 def rejected_sales(spark: SparkSession, landing: str) -> DataFrame:
     """The fact's stored quarantine: each staged transaction that did not reach it, with the reason."""
-    return _with_sales(read_staging(spark, landing)).read(load.quarantine_of("sales"))
+    return _with_sales(read_staging(spark, landing)).read(schemas.quarantine_of("sales"))
 
 
 def sales_from_files(spark: SparkSession, landing: str) -> DataFrame:
@@ -91,6 +95,12 @@ def report_control_totals(spark: SparkSession, landing: str) -> DataFrame:
     return publish.load_and_publish(scratch_warehouse(spark), read_staging(spark, landing))
 
 
+def priced_transactions(spark: SparkSession, landing: str) -> DataFrame:
+    """Every staged transaction that has a product, priced in one batch as the stream prices it on arrival."""
+    staging = read_staging(spark, landing)
+    return price_transactions(staging.transactions, build_products(staging.products))
+
+
 def wide_sales(spark: SparkSession, landing: str) -> DataFrame:
     """The stored wide fact."""
     warehouse = scratch_warehouse(spark)
@@ -129,10 +139,20 @@ def sales_by_delivery(spark: SparkSession, landing: str, cuts: Sequence[date] =
 
 def backfilled_sales(spark: SparkSession, landing: str) -> DataFrame:
     """The orders that the fact gains from its quarantine once the later master deliveries are merged."""
-    warehouse = scratch_warehouse(spark)
-    load.load_from_staging(warehouse, read_staging(spark, landing))
-    maintain.upsert_products(warehouse, read_landed(spark, landing, "product_updates"))
-    maintain.upsert_customers(warehouse, read_landed(spark, landing, "customer_updates"))
+    staging = read_staging(spark, landing)
+    warehouse = _with_dimensions(staging)
+    with warehouse.change() as change:
+        load.load_sales(change, staging.transactions, stored_dimensions(change))
+    _merge_landed_updates(warehouse, landing)
+    return maintain.backfill_sales(warehouse)
+
+
+def backfilled_wide_sales(spark: SparkSession, landing: str) -> DataFrame:
+    """The orders that the wide fact gains from its quarantine once the later master deliveries are merged."""
+    staging = read_staging(spark, landing)
+    warehouse = _with_dimensions(staging)
+    enrich.enrich_sales(warehouse, staging.transactions)
+    _merge_landed_updates(warehouse, landing)
     return maintain.backfill_sales(warehouse)
 
 
@@ -149,7 +169,7 @@ def refreshed_quarterly_sales(spark: SparkSession, landing: str, cut: date = REF
 def _staged(spark: SparkSession, landing: str, feed: Feed) -> DataFrame:
     warehouse = scratch_warehouse(spark)
     with warehouse.change() as change:
-        load.stage_feed(change, feed, *restore_feeds(spark, landing, feed))
+        load.stage_feeds(change, {feed: restore_files(read_landed(spark, landing, feed.name), feed)})
     return warehouse.read(feed.staging_table)
 
 
@@ -172,6 +192,14 @@ def _with_sales(staging: Staging) -> Warehouse:
     return warehouse
 
 
+def _merge_landed_updates(warehouse: Warehouse, landing: str) -> None:
+    run_together(
+        warehouse.spark,
+        partial(maintain.upsert_products, warehouse, read_landed(warehouse.spark, landing, "product_updates")),
+        partial(maintain.upsert_customers, warehouse, read_landed(warehouse.spark, landing, "customer_updates")),
+    )
+
+
 def _deliveries(transactions: DataFrame, cuts: Sequence[date]) -> list[DataFrame]:
     reached = [F.lit(True), *(F.col("received_at") >= midnight(cut) for cut in cuts), F.lit(False)]
     return [transactions.where(start & ~end) for start, end in pairwise(reached)]

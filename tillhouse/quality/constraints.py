@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import parse_price, price_number
 from tillhouse.functions.text import too_long
-from tillhouse.model.dimensions import Dimensions
+from tillhouse.model.dimensions import Dimensions, build_dimensions
 from tillhouse.model.facts import REQUIRED_COLUMNS, match_products
 from tillhouse.operators.joins import lookup
 from tillhouse.schemas import MONEY
+from tillhouse.session import run_together
 from tillhouse.sources.landing import Staging
 
 
@@ -99,5 +100,18 @@ def domain_violations(staging: Staging, products: DataFrame) -> DataFrame:
     )
 
 
+def violation_counts(staging: Staging) -> dict[str, int]:
+    """Run all four checks side by side, and count what each finds."""
+    dimensions = build_dimensions(staging.products, staging.customers)
+    checks = {
+        "primary key": primary_key_violations(staging),
+        "foreign key": foreign_key_violations(staging, dimensions),
+        "not null": missing_values(staging),
+        "domain": domain_violations(staging, dimensions.products),
+    }
+    counts = run_together(staging.products.sparkSession, *(found.count for found in checks.values()))
+    return dict(zip(checks, counts, strict=True))
+
+
 def _by_table(*findings: tuple[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, (rows.select(F.lit(table).alias("table_name"), "*") for table, rows in findings))

@@ -11,6 +11,7 @@ from tillhouse.functions.calendar import SECONDS_PER_DAY, seconds_between
 from tillhouse.model.star import Star
 from tillhouse.operators.ranking import running_totals
 from tillhouse.reports.estimates import SKETCH_BITS
+from tillhouse.sources.warehouse import Snapshot
 
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -90,6 +91,18 @@ def preview(star: Star, n: int = 10) -> DataFrame:
     return reduce(DataFrame.union, heads)
 
 
+def refusal_counts(tables: Snapshot) -> DataFrame:
+    """How many rows wait in the quarantines of a loaded warehouse, per table or feed that refused them and reason."""
+    prefix = schemas.quarantine_of("")
+    refusals = (
+        tables.read(name).select(F.lit(name.removeprefix(prefix)).alias("table_name"), "reason")
+        for name in tables.tables
+        if name.startswith(prefix)
+    )
+    counts = reduce(DataFrame.union, refusals).groupBy("table_name", "reason").agg(F.count(F.lit(1)).alias("row_count"))
+    return counts.orderBy("table_name", "reason")
+
+
 def fact_differences(narrow: DataFrame, wide: DataFrame) -> DataFrame:
     """The orders on which two facts disagree: 'only_narrow', 'only_wide' or 'differs', with each side's amount."""
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.model.dimensions import build_dimensions, build_products
 from tillhouse.model.facts import screen_priced_orders
 from tillhouse.model.star import build_star, landed_star
+from tillhouse.plans.load import load_from_staging
 from tillhouse.quality import constraints, inspection
 from tillhouse.sources import csv_feeds
 from tillhouse.sources.landing import read_landed, read_staging
@@ -49,6 +50,13 @@ def rejected_lines(spark: SparkSession, landing: str) -> DataFrame:
     return warehouse.read("rejected_lines").drop("file_name")
 
 
+def load_refusals(spark: SparkSession, landing: str) -> DataFrame:
+    """How many rows a full load puts in each quarantine, per reason."""
+    warehouse = scratch_warehouse(spark)
+    load_from_staging(warehouse, read_staging(spark, landing))
+    return inspection.refusal_counts(warehouse.snapshot())
+
+
 def staging_profile(spark: SparkSession, landing: str) -> DataFrame:
     """Rows, nulls and estimated distinct values of every staged column."""
     staging = read_staging(spark, landing)

@@ -3,12 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.model.dimensions import apply_updates, build_dimensions, screen_product_updates
-from tillhouse.model.facts import screen_wide_sales
-from tillhouse.model.star import landed_star
+from tillhouse.model.facts import build_wide_sales
+from tillhouse.model.star import landed_star, named_sales
 from tillhouse.reports import customers, estimates, products, standard, stores
 from tillhouse.sources.landing import read_landed, read_staging
 
 
+def sales_with_names(spark: SparkSession, landing: str) -> DataFrame:
+    """The single sales behind the reports by store, supplier and product, for drilling into a figure."""
+    return named_sales(landed_star(spark, landing))
+
+
 def top_products(spark: SparkSession, landing: str) -> DataFrame:
     """The five highest-earning combinations of month, day type and product."""
     return standard.top_products(landed_star(spark, landing))
@@ -130,8 +135,8 @@ def cohort_revenue(spark: SparkSession, landing: str) -> DataFrame:
 def wide_sales_cube(spark: SparkSession, landing: str) -> DataFrame:
     """The wide fact sliced by year, store and gender."""
     staging = read_staging(spark, landing)
-    wide = screen_wide_sales(staging.transactions, build_dimensions(staging.products, staging.customers))
-    return customers.wide_sales_cube(wide.accepted())
+    dimensions = build_dimensions(staging.products, staging.customers)
+    return customers.wide_sales_cube(build_wide_sales(staging.transactions, dimensions))
 
 
 def buyers_rollup(spark: SparkSession, landing: str) -> DataFrame:

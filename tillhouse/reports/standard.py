@@ -143,7 +143,12 @@ def revenue_spikes(star: Star, factor: int = SPIKE_FACTOR, weighted: bool = True
 
 def store_quarterly_sales(star: Star) -> DataFrame:
     """Revenue per store name, year and quarter."""
-    return quarterly_store_totals(star.sales, star.stores).drop("order_count").orderBy(*QUARTER_KEYS)
+    return quarterly_view_query(star.sales, star.stores)
+
+
+def quarterly_view_query(sales: DataFrame, stores: DataFrame) -> DataFrame:
+    """`store_quarterly_sales` from the two tables that it needs."""
+    return quarterly_store_totals(sales, stores).drop("order_count").orderBy(*QUARTER_KEYS)
 
 
 def quarterly_store_totals(sales: DataFrame, stores: DataFrame) -> DataFrame:

@@ -72,6 +72,7 @@ WIDE_SALES = _schema(
 
 # Stored facts are partitioned by this extra column, the year of order_date.
 ORDER_YEAR = "order_year"
+STORED_SALES = _schema(SALES, **{ORDER_YEAR: IntegerType()})
 
 WAREHOUSE_TABLES = {
     "staging_customers": STAGING_CUSTOMERS,
@@ -81,5 +82,10 @@ WAREHOUSE_TABLES = {
     "suppliers": SUPPLIERS,
     "products": PRODUCTS,
     "customers": CUSTOMERS,
-    "sales": SALES,
+    "sales": STORED_SALES,
 }
+
+
+def quarantine_of(table: str) -> str:
+    """The name of the table that holds what `table` refused."""
+    return f"rejected_{table}"

@@ -18,11 +18,11 @@ OPTIONALLY_QUOTED_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
 FILE_PART = "file_part"
 
 # The reader drops headers and blank lines but hands over whole lines. Left to split them, it would repair broken
-# quoting without notice and lose the text that the quarantine needs. No line holds a line feed or U+FFFF.
-WHOLE_LINE_OPTIONS = {"header": True, "lineSep": "\n", "sep": ",\n", "quote": "\uffff", "recursiveFileLookup": True}
+# quoting without notice and lose the text that the quarantine needs. So its separator and quote occur in no line.
+WHOLE_LINE_OPTIONS = {"header": True, "lineSep": "\n", "sep": ",\n", "quote": "\n", "recursiveFileLookup": True}
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Feed:
     """A CSV layout. Fields bind to `schema` by position; header names mean nothing."""
 
@@ -35,6 +35,7 @@ class Feed:
 
     @property
     def field_names(self) -> list[str]:
+        """All fields of a line, in order."""
         return [*self.schema.names, *self.ignored_fields]
 
 
@@ -51,15 +52,15 @@ TRANSACTION_FEED = Feed(
 FEEDS = (CUSTOMER_FEED, PRODUCT_FEED, TRANSACTION_FEED)
 
 
-def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """The data lines of the CSV files under `path`, as file_name and line_text.
+def read_feed(reader: DataFrameReader | DataStreamReader, path: str, feed: Feed) -> DataFrame:
+    """The data lines of the CSV files under `path`, good and bad, as `parse_lines` gives them.
 
     `reader` is `spark.read` for the files that are there now, or `spark.readStream` to watch for new ones.
     """
     lines = reader.schema("line_text string").options(**WHOLE_LINE_OPTIONS).csv(path)
     whole_file = F.substring_index("_metadata.file_path", f"/{FILE_PART}=", 1)
     encoded_name = F.replace(F.substring_index(whole_file, "/", -1), F.lit("+"), F.lit("%2B"))
-    return lines.select(F.url_decode(encoded_name).alias("file_name"), "line_text")
+    return parse_lines(lines.select(F.url_decode(encoded_name).alias("file_name"), "line_text"), feed)
 
 
 def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
@@ -88,11 +89,6 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     return typed.select("file_name", "line_text", outcome)
 
 
-def staged_rows(parsed: DataFrame, feed: Feed, *extra_columns: str) -> DataFrame:
-    """The good lines of `parse_lines`, as rows of the feed's staging table."""
-    return parsed.where(F.col("reason").isNull()).select(*feed.schema.names, *extra_columns)
-
-
 def rejected_lines(parsed: DataFrame, feed: Feed) -> DataFrame:
     """The refused lines of `parse_lines`, with what someone needs to find and correct them."""
     return parsed.where(F.col("reason").isNotNull()).select(

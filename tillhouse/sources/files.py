@@ -1,6 +1,8 @@
 """The few file operations that DataFrames lack, on whichever Hadoop file system holds a folder."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -16,27 +18,41 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def _locate(self, name: str):
-        return self._hadoop_path(self / name)
-
     def exists(self, name: str) -> bool:
+        """Whether there is a file or folder of that name."""
         return self._system.exists(self._locate(name))
 
     def subfolders(self, name: str) -> list[str]:
         """The folders directly inside `name`, relative to this folder and sorted."""
-        entries = self._system.listStatus(self._locate(name))
+        entries = self._system.listStatus(self._locate(name)) if self.exists(name) else []
         return sorted(f"{name}/{entry.getPath().getName()}" for entry in entries if entry.isDirectory())
 
-    def make_folder(self, name: str) -> None:
+    def last_match(self, pattern: str) -> str | None:
+        """The bare name of the last file, in sort order, that matches a glob pattern."""
+        matches = self._system.globStatus(self._locate(pattern))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
+    def make_folder(self, name: str) -> str:
+        """Make a folder if it is missing, and return its path."""
         self._system.mkdirs(self._locate(name))
+        return self / name
 
-    def make_temporary_folder(self, prefix: str) -> str:
-        """Make a folder under a new, random name, which lasts until the application ends. Returns its path."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
+    def make_folder_until_exit(self, prefix: str) -> str:
+        """Make a folder under a new, random name, which is removed when the application ends. Returns its path."""
+        name = unique_name(prefix)
         self.make_folder(name)
         self._system.deleteOnExit(self._locate(name))
         return self / name
 
+    @contextmanager
+    def temporary_folder(self, prefix: str) -> Iterator[str]:
+        """Make a folder under a new, random name, which is removed when the block ends. Yields its path."""
+        name = unique_name(prefix)
+        try:
+            yield self.make_folder(name)
+        finally:
+            self._system.delete(self._locate(name), True)
+
     def move(self, name: str, new_name: str) -> None:
         """Rename a file or folder, never over an existing one."""
         if self.exists(new_name):
@@ -45,6 +61,7 @@ class Folder:
             raise OSError(f"cannot move {self / name} to {self / new_name}")
 
     def read_text(self, name: str) -> str:
+        """The content of a small file."""
         stream = self._system.open(self._locate(name))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -53,10 +70,18 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all. Fails if it exists."""
-        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        draft = f"{unique_name(name)}.draft"
         stream = self._system.create(self._locate(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
         self.move(draft, name)
+
+    def _locate(self, name: str):
+        return self._hadoop_path(self / name)
+
+
+def unique_name(prefix: str) -> str:
+    """A file name that starts with `prefix` and has never been used."""
+    return f"{prefix}-{uuid.uuid4().hex}"

@@ -1,6 +1,7 @@
 """Replaying archived inputs in the form in which they first came: as files, one delivery after another.
 
 This is how history is run through the file loaders and the streaming jobs. Rows are laid out anew, never changed.
+An archive without rows becomes one empty file, so that a job still runs and creates its tables.
 """
 
 from collections.abc import Callable, Sequence
@@ -29,10 +30,13 @@ class Deliveries:
     def __init__(self, spark: SparkSession, count: int):
         self.count = count
         self._folder = Folder(spark, scratch_folder(spark, "deliveries"))
-        self._folder.make_folder("inbox")
-        self.inbox = self._folder / "inbox"
+        self.inbox = self._folder.make_folder("inbox")
         self.outbox = self._folder / "outbox"
 
+    def is_empty(self) -> bool:
+        """Whether no delivery is waiting."""
+        return not self._folder.subfolders("outbox")
+
     def let_in(self, number: int) -> None:
         """Move a delivery into the inbox. One without rows has no folder."""
         if self._folder.exists(f"outbox/delivery={number}"):
@@ -65,6 +69,8 @@ def table_deliveries(rows: DataFrame, cuts: Sequence[int] | None = None) -> Deli
     arrival = second_number(F.col("received_at"))
     number = sum(((arrival > cut).cast("int") for cut in cuts), F.lit(0))
     rows.withColumn("delivery", number).write.parquet(deliveries.outbox, partitionBy="delivery")
+    if deliveries.is_empty():
+        rows.write.parquet(f"{deliveries.outbox}/delivery=0")
     return deliveries
 
 
@@ -97,9 +103,15 @@ def file_deliveries(archive: DataFrame, feed: Feed, count: int = DELIVERIES) ->
         F.format_string("%09d-%s", "running_files", _safe_file_name()).alias("file"),
     )
     _write_files(lookup(data_lines(archive), files, "file_name"), feed, deliveries.outbox, ["delivery", "file"])
+    if deliveries.is_empty():
+        Folder(archive.sparkSession, deliveries.outbox).create_text("delivery=0/empty.csv", _header(feed))
     return deliveries
 
 
+def _header(feed: Feed) -> str:
+    return ",".join(feed.field_names) + "\n"
+
+
 def _safe_file_name() -> Column:
     return F.regexp_replace(F.left("file_name", F.lit(200)), r"[^A-Za-z0-9._-]", "_")
 
@@ -108,7 +120,7 @@ def _write_files(lines: DataFrame, feed: Feed, folder: str, levels: list[str]) -
     """Write each file in parts of bounded size, so that no task gets a huge file. Every part has a header."""
     part = [*levels, FILE_PART]
     opens_part = F.row_number().over(Window.partitionBy(*part).orderBy("line_no")) == 1
-    header = F.when(opens_part, ",".join(feed.field_names) + "\n").otherwise("")
+    header = F.when(opens_part, _header(feed)).otherwise("")
     (
         lines.withColumn(FILE_PART, F.floor(F.col("line_no") / LINES_PER_PART))
         .withColumn("line_text", F.concat(header, "line_text"))

@@ -1,13 +1,18 @@
 """Working space that every executor can reach and that outlives any of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.files import Folder
+from tillhouse.sources.files import Folder, unique_name
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. A session on a single machine gets a temporary one if it has none."""
@@ -17,13 +22,26 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(Folder(spark, f"file:{tempfile.gettempdir()}").make_temporary_folder("tillhouse"))
+    context.setCheckpointDir(Folder(spark, f"file:{tempfile.gettempdir()}").make_folder_until_exit("tillhouse"))
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder in the shared folder. It is removed when the application ends."""
-    return Folder(spark, shared_folder(spark)).make_temporary_folder(purpose)
+    """A new, empty folder in the shared folder. It lasts as long as the `scratch_scope`, or else the application."""
+    if scope := _scope.get():
+        return Folder(spark, scope).make_folder(unique_name(purpose))
+    return Folder(spark, shared_folder(spark)).make_folder_until_exit(purpose)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made in the block when it ends, so that a long-running stream piles up none."""
+    with Folder(spark, shared_folder(spark)).temporary_folder("scope") as path:
+        outer = _scope.set(path)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

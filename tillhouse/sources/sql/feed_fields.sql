@@ -1,6 +1,6 @@
 -- The data lines of the three CSV feeds, each with the list of its cleaned fields; null where a line is malformed.
 WITH lines AS (
-    SELECT feed, width, regexp_replace(line_text, '\r$', '') AS line_text
+    SELECT feed, width, file_name, regexp_replace(line_text, '\r$', '') AS line_text
     FROM (
         SELECT 'customers_csv' AS feed, 3 AS width, * FROM customers_csv
         UNION ALL SELECT 'products_csv', 7, * FROM products_csv
@@ -19,5 +19,6 @@ split AS (
     FROM lines
     WHERE trim(line_text, ' ') <> ''
 )
-SELECT feed, line_text, CASE WHEN len(texts) = width THEN [nullif(nullif(t, ''), '\N') FOR t IN texts] END AS fields
+SELECT feed, file_name, line_text,
+       CASE WHEN len(texts) = width THEN [nullif(nullif(t, ''), '\N') FOR t IN texts] END AS fields
 FROM split

@@ -18,7 +18,8 @@ FROM (
     SELECT *, [fields[i] IS NOT NULL AND numbers[i] IS NULL FOR i IN range(1, 8)] AS unreadable
     FROM (
         SELECT *,
-               [CASE WHEN regexp_full_match(f, ' *[+-]?[0-9]+ *') THEN TRY_CAST(f AS BIGINT) END FOR f IN fields] AS numbers,
+               [CASE WHEN regexp_full_match(f, ' *[+-]?[0-9]+ *') THEN TRY_CAST(f AS BIGINT) END
+                FOR f IN fields] AS numbers,
                CASE WHEN regexp_full_match(fields[2], '[0-9]{4}(-[0-9]{1,2}){2} [0-9]{1,2}(:[0-9]{1,2}){2}')
                          AND fields[2] NOT LIKE '0000%'
                     THEN try_strptime(fields[2], '%Y-%m-%d %H:%M:%S')

@@ -1,6 +1,4 @@
 -- The good lines of the transaction feed.
--- Uses: sources/parsed_lines
-SELECT numbers[1] AS order_id, ordered AS order_date, numbers[3] AS product_id,
-       CAST(numbers[4] AS INTEGER) AS quantity, numbers[5] AS customer_id
-FROM parsed_lines
-WHERE feed = 'transactions_csv' AND reason IS NULL
+-- Uses: sources/filed_transactions
+SELECT * EXCLUDE (file_name)
+FROM filed_transactions

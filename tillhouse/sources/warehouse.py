@@ -1,29 +1,29 @@
 """The warehouse: Parquet tables in one folder, changed by writing first and publishing afterwards.
 
-A job writes its results into new folders, then publishes one small manifest that names the folders of every table.
-Readers therefore see all of a job's tables or none, a failed job leaves nothing to repair, and a table can be
+A job has Spark write its results into new folders, then publishes one small manifest that names the folders of every
+table. Readers therefore see all of a job's tables or none, a failed job leaves nothing to repair, and a table can be
 rewritten from its own rows. Nothing is ever deleted here; `unused_folders` tells a retention job what may go.
+
+    <root>/manifests/<version>.json
+    <root>/data/write=<id>/table=<name>[/<partition column>=<value>]/*.parquet
 """
 
 import json
 import threading
 import uuid
-from bisect import bisect_left
-from collections.abc import Callable, Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.session import run_together
-from tillhouse.sources.files import Folder
+from tillhouse.sources.files import Folder, unique_name
 from tillhouse.sources.scratch import scratch_folder
 
-MANIFESTS = "_manifests"
-MAX_VERSIONS = 10**9
-
 _publishing = threading.Lock()
 
 
@@ -35,6 +35,14 @@ class ConcurrentChange(RuntimeError):
     """Another job published the same table after this change began. Nothing was published; run the job again."""
 
 
+class Target(NamedTuple):
+    """A table that takes some of the rows of a write, and which of their columns it takes."""
+
+    table: str
+    columns: Sequence[str]
+    partition_by: str | None = None
+
+
 class Snapshot:
     """The tables as of one manifest. `progress` holds what jobs noted there about the work they have finished."""
 
@@ -49,25 +57,34 @@ class Snapshot:
 
     def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of a table, or of some of its partitions."""
-        if name not in self:
-            raise MissingTable(f"the warehouse at {self.folder.path} has no table {name!r}")
-        folders = self.tables[name]["folders"]
+        folders = self._table(name)["folders"]
         return self._scan(name, [path for path in folders if partitions is None or _partition_of(path) in partitions])
 
+    def partition_column(self, name: str) -> str | None:
+        """The column by which a table is partitioned, if any."""
+        return self._table(name)["partition_by"]
+
     def revision(self, name: str) -> str:
         """A token that changes whenever the table does."""
-        return _revision(self.tables[name]["folders"])
+        return _revision(self._table(name)["folders"])
 
     def added_since(self, name: str, revision: str) -> DataFrame | None:
         """The rows appended to a table since it had `revision`, or None if it has been rewritten since."""
-        folders, known = self.tables[name]["folders"], int(revision.partition(":")[0])
+        folders, known = self._table(name)["folders"], int(revision.partition(":")[0])
         return self._scan(name, folders[known:]) if _revision(folders[:known]) == revision else None
 
+    def _table(self, name: str) -> dict:
+        if name not in self:
+            raise MissingTable(f"the warehouse at {self.folder.path} has no table {name!r}")
+        return self.tables[name]
+
     def _scan(self, name: str, folders: list[str]) -> DataFrame:
-        schema = StructType.fromJson(self.tables[name]["schema"])
+        schema = StructType.fromJson(self._table(name)["schema"])
         if not folders:
             return self.spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
-        reader = self.spark.read.schema(schema).option("basePath", self.folder / name)
+        reader = self.spark.read.schema(schema)
+        if self.partition_column(name):
+            reader = reader.option("basePath", self.folder / "data")
         return reader.parquet(*(self.folder / path for path in folders)).select(schema.names)
 
 
@@ -76,17 +93,20 @@ class Change(Snapshot):
 
     def create(self, name: str, schema: StructType, partition_by: str | None = None) -> None:
         """Declare an empty table, in place of any table of that name."""
+        if not name.isidentifier():
+            raise ValueError(f"{name!r} is no table name; use letters, digits and underscores")
         self.tables[name] = {"schema": schema.jsonValue(), "partition_by": partition_by, "folders": []}
 
-    def drop_all(self) -> None:
-        """Forget every table, and all progress that jobs made on them."""
-        self.tables.clear()
-        self.progress.clear()
+    def drop(self, *names: str) -> None:
+        """Forget those of the tables that exist, and the progress noted under their names."""
+        for name in names:
+            self.tables.pop(name, None)
+            self.progress.pop(name, None)
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace a table's rows and schema."""
         self.create(name, rows.schema, partition_by)
-        return self.append(name, rows)
+        return self.append(name, rows, partition_by)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
         """Replace several tables side by side."""
@@ -101,14 +121,42 @@ class Change(Snapshot):
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Add rows by column name, creating the table if need be. A column that one side lacks reads as null."""
+        self._make_room(name, rows.schema, partition_by)
+        write = _new_write()
+        rows.write.parquet(self.folder / f"{write}/table={name}", partitionBy=partition_by)
+        return self._take_in(name, write)
+
+    def append_split(self, rows: DataFrame, condition: Column, chosen: Target, others: Target) -> list[DataFrame]:
+        """In one pass, add the rows that meet `condition` to one table and the rest to another, unpartitioned one."""
+        for target in (chosen, others):
+            self._make_room(target.table, rows.select(*target.columns).schema, target.partition_by)
+
+        def value(target: Target, name: str) -> Column | None:
+            return F.col(name) if name in target.columns else None
+
+        columns = [
+            name
+            if name in chosen.columns and name in others.columns
+            else F.when(condition, value(chosen, name)).otherwise(value(others, name)).alias(name)
+            for name in dict.fromkeys([*chosen.columns, *others.columns])
+        ]
+        routed = rows.select(F.when(condition, chosen.table).otherwise(others.table).alias("table"), *columns)
+        write = _new_write()
+        routed.write.parquet(self.folder / write, partitionBy=[name for name in ("table", chosen.partition_by) if name])
+        return [self._take_in(target.table, write) for target in (chosen, others)]
+
+    def _make_room(self, name: str, schema: StructType, partition_by: str | None) -> None:
         if name not in self:
-            self.create(name, rows.schema, partition_by)
+            self.create(name, schema, partition_by)
         table = self.tables[name]
-        schema = _with_new_columns(StructType.fromJson(table["schema"]), rows.schema)
-        target = f"{name}/write=w{uuid.uuid4().hex}"
-        rows.write.parquet(self.folder / target, partitionBy=table["partition_by"])
-        written = self.folder.subfolders(target) if table["partition_by"] else [target]
-        self.tables[name] = {**table, "schema": schema.jsonValue(), "folders": table["folders"] + written}
+        if table["partition_by"] != partition_by:
+            raise ValueError(f"{name} is partitioned by {table['partition_by']}, not by {partition_by}")
+        widened = _with_new_columns(StructType.fromJson(table["schema"]), schema)
+        self.tables[name] = {**table, "schema": widened.jsonValue()}
+
+    def _take_in(self, name: str, write: str) -> DataFrame:
+        written = _leaf_folders(self.folder, f"{write}/table={name}")
+        self.tables[name] = {**self.tables[name], "folders": self.tables[name]["folders"] + written}
         return self._scan(name, written)
 
 
@@ -118,7 +166,6 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.folder = Folder(spark, root)
-        self._version = 0
         self._views: dict[str, Callable[[Snapshot], DataFrame]] = {}
 
     def snapshot(self) -> Snapshot:
@@ -152,28 +199,21 @@ class Warehouse:
     def unused_folders(self) -> list[str]:
         """Paths of superseded or unpublished writes. A job that is still running may yet publish or read them."""
         used = {path for table in self.snapshot().tables.values() for path in table["folders"]}
-        tables = [name.removeprefix("./") for name in self.folder.subfolders(".")]
-        writes = [write for name in tables if not name.startswith("_") for write in self.folder.subfolders(name)]
-        leaves = [leaf for write in writes if "/write=" in write for leaf in self.folder.subfolders(write) or [write]]
+        tables = (table for write in self.folder.subfolders("data") for table in self.folder.subfolders(write))
+        leaves = (leaf for table in tables for leaf in _leaf_folders(self.folder, table))
         return [self.folder / leaf for leaf in leaves if leaf not in used]
 
     def _latest(self) -> tuple[int, dict]:
-        def unpublished(version: int) -> bool:
-            return not self.folder.exists(_manifest_name(version))
-
-        version = self._version
-        if not unpublished(version + 1):
-            version = self._version = bisect_left(range(MAX_VERSIONS), True, lo=version + 2, key=unpublished) - 1
-        if version == 0:
+        name = self.folder.last_match("manifests/*.json")
+        if name is None:
             return 0, {"tables": {}, "progress": {}}
-        return version, json.loads(self.folder.read_text(_manifest_name(version)))
+        return int(name.removesuffix(".json")), json.loads(self.folder.read_text(f"manifests/{name}"))
 
     def _publish(self, before: dict, after: dict) -> None:
         with _publishing:
             version, latest = self._latest()
             merged = {part: _merged(before[part], after[part], latest[part]) for part in after}
-            self.folder.create_text(_manifest_name(version + 1), json.dumps(merged))
-            self._version = version + 1
+            self.folder.create_text(f"manifests/{version + 1:09d}.json", json.dumps(merged))
         for name, query in list(self._views.items()):
             try:
                 self.define_view(name, query)
@@ -189,8 +229,12 @@ def scratch_warehouse(spark: SparkSession, **tables: DataFrame) -> Warehouse:
     return warehouse
 
 
-def _manifest_name(version: int) -> str:
-    return f"{MANIFESTS}/{version:09d}.json"
+def _new_write() -> str:
+    return f"data/write={unique_name('w')}"
+
+
+def _leaf_folders(folder: Folder, path: str) -> list[str]:
+    return (folder.subfolders(path) or [path]) if folder.exists(path) else []
 
 
 def _revision(folders: list[str]) -> str:

@@ -25,7 +25,7 @@ def start_frequent_products(
     def count(change: Change, batch: DataFrame) -> None:
         named = batch.where(F.isnotnull("product_id"))
         seen = change.progress[FREQUENT_PRODUCTS] = change.progress.get(FREQUENT_PRODUCTS, 0) + named.count()
-        added = named.groupBy("product_id").agg(F.count(F.lit(1)).alias("row_estimate"))
+        added = named.withColumn("row_estimate", F.lit(1).cast("long"))
         merged = with_stored_totals(change, PRODUCT_COUNTERS, added, ["product_id"])
         kept = change.replace(PRODUCT_COUNTERS, _shrink(merged, counters))
         change.replace(FREQUENT_PRODUCTS, kept.where(F.col("row_estimate") >= seen * (share - 1 / counters)))

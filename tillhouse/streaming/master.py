@@ -3,25 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.model.dimensions import screen_customer_updates, screen_product_updates
-from tillhouse.plans.maintain import merge_updates
-from tillhouse.sources.warehouse import Change, Warehouse
+from tillhouse.plans.maintain import merge_customer_updates, merge_product_updates
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import start_job
 
 
 def start_customer_upserts(updates: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Merge new and corrected customers into the stored dimension, and quarantine invalid updates."""
-
-    def merge(change: Change, batch: DataFrame) -> None:
-        merge_updates(change, "customers", screen_customer_updates(batch))
-
-    return start_job(updates, warehouse, "customers", merge, every)
+    return start_job(updates, warehouse, "customers", merge_customer_updates, every)
 
 
 def start_product_upserts(updates: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Merge new and changed products into the stored dimension, and quarantine invalid updates."""
-
-    def merge(change: Change, batch: DataFrame) -> None:
-        merge_updates(change, "products", screen_product_updates(batch))
-
-    return start_job(updates, warehouse, "products", merge, every)
+    return start_job(updates, warehouse, "products", merge_product_updates, every)

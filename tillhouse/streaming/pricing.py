@@ -8,13 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.money import sale_amount
 from tillhouse.model.dimensions import screen_product_updates
-from tillhouse.model.facts import PRICED_COLUMNS, match_counts, match_products, price_transactions
+from tillhouse.model.facts import PRICED_COLUMNS, match_products, price_transactions
 from tillhouse.operators.dedupe import first_per_key
 from tillhouse.operators.joins import broadcast_if_small
 from tillhouse.operators.temporal import as_of_join
-from tillhouse.plans.load import quarantine_of
-from tillhouse.session import cached, run_together
-from tillhouse.sources.warehouse import Change, Warehouse
+from tillhouse.schemas import quarantine_of
+from tillhouse.session import run_together
+from tillhouse.sources.warehouse import Change, Target, Warehouse
 from tillhouse.streaming.runner import start_job, with_trigger
 
 PRICED = "priced_transactions"
@@ -22,7 +22,7 @@ PENDING = "pending_transactions"
 BATCH_COUNTS = "pricing_counts"
 PRICED_AT_ARRIVAL = "priced_at_arrival"
 PRODUCT_VERSIONS = "product_versions"
-PRICED_AT_ARRIVAL_COLUMNS = ("order_id", "received_at", "product_id", "quantity", "version_at", "product_price", "store_id")
+VERSIONED_COLUMNS = ("order_id", "received_at", "product_id", "quantity", "version_at", "product_price", "store_id")
 
 
 def start_pricing(
@@ -44,13 +44,15 @@ def start_pricing_with_parking(
 
     def price(change: Change, batch: DataFrame) -> None:
         _retry_if_master_changed(change)
-        with cached(match_products(batch, change.read("products"))) as rows:
-            run_together(
-                change.spark,
-                partial(change.append, PRICED, _priced(rows, was_parked=False)),
-                partial(change.append, PENDING, rows.where(~F.col("matched")).select(batch.columns)),
-                partial(change.append, BATCH_COUNTS, rows.agg(F.now().alias("counted_at"), *match_counts())),
-            )
+        joined, parked = _price_or_park(change, batch, was_parked=False)
+        outcomes = joined.select(F.lit(True).alias("matched")).union(parked.select(F.lit(False)))
+        counts = outcomes.agg(
+            F.now().alias("counted_at"),
+            F.count(F.lit(1)).alias("total"),
+            F.count_if("matched").alias("joined"),
+            F.count_if(~F.col("matched")).alias("unmatched"),
+        )
+        change.append(BATCH_COUNTS, counts)
 
     return start_job(transactions, warehouse, PRICED, price, every)
 
@@ -90,27 +92,29 @@ def start_pricing_at_arrival(
         updates = screen_product_updates(batch.where(F.isnotnull("update")).select("update.*"))
         run_together(
             change.spark,
-            partial(change.append, PRODUCT_VERSIONS, updates.accepted_of(updates.rows)),
-            partial(change.append, quarantine_of(PRODUCT_VERSIONS), updates.invalid()),
+            partial(change.append, PRODUCT_VERSIONS, updates.valid()),
+            partial(change.append, quarantine_of(PRODUCT_VERSIONS), updates.refused()),
         )
         priced = as_of_join(arrived, _versions_for(change, arrived), "product_id", "received_at", "version_at")
-        change.append(PRICED_AT_ARRIVAL, priced.select(*PRICED_AT_ARRIVAL_COLUMNS, sale_amount().alias("total_sale")))
+        change.append(PRICED_AT_ARRIVAL, priced.select(*VERSIONED_COLUMNS, sale_amount().alias("total_sale")))
 
-    sales, changes = transactions.select(F.struct("*").alias("sale")), product_updates.select(F.struct("*").alias("update"))
+    sales = transactions.select(F.struct("*").alias("sale"))
+    changes = product_updates.select(F.struct("*").alias("update"))
     return start_job(sales.unionByName(changes, allowMissingColumns=True), warehouse, PRICED_AT_ARRIVAL, price, every)
 
 
-def _priced(rows: DataFrame, was_parked: bool) -> DataFrame:
-    return rows.where("matched").select(*PRICED_COLUMNS, F.lit(was_parked).alias("was_parked"))
+def _price_or_park(change: Change, transactions: DataFrame, was_parked: bool) -> list[DataFrame]:
+    rows = match_products(transactions, change.read("products")).withColumn("was_parked", F.lit(was_parked))
+    priced, pending = Target(PRICED, [*PRICED_COLUMNS, "was_parked"]), Target(PENDING, transactions.columns)
+    return change.append_split(rows, F.col("matched"), priced, pending)
 
 
 def _retry_if_master_changed(change: Change) -> None:
     master = change.revision("products")
     if PENDING in change and change.progress.get(PENDING) != master:
         pending = change.read(PENDING)
-        with cached(match_products(pending, change.read("products"))) as rows:
-            change.append(PRICED, _priced(rows, was_parked=True))
-            change.replace(PENDING, rows.where(~F.col("matched")).select(pending.columns))
+        change.drop(PENDING)
+        _price_or_park(change, pending, was_parked=True)
     change.progress[PENDING] = master
 
 

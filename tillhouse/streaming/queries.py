@@ -78,6 +78,22 @@ def wide_sales_from_files(spark: SparkSession, landing: str) -> DataFrame:
     return warehouse.read(orders.WIDE_SALES).select(schemas.WIDE_SALES.names)
 
 
+def staged_transactions(spark: SparkSession, landing: str) -> DataFrame:
+    """The staging table, filled from transaction CSV files as they arrive."""
+    warehouse = scratch_warehouse(spark)
+    deliveries = file_deliveries(read_landed(spark, landing, TRANSACTION_FEED.name), TRANSACTION_FEED)
+    replay(lambda: orders.start_staging(warehouse, deliveries.inbox), deliveries)
+    return warehouse.read(TRANSACTION_FEED.staging_table).drop("file_name")
+
+
+def upserted_products(spark: SparkSession, landing: str) -> DataFrame:
+    """The product dimension after the stream of updates."""
+    warehouse = _with_products(spark, landing)
+    stream, deliveries = _as_stream(read_landed(spark, landing, "product_updates"))
+    replay(lambda: master.start_product_upserts(stream, warehouse), deliveries)
+    return warehouse.read("products")
+
+
 def upserted_customers(spark: SparkSession, landing: str) -> DataFrame:
     """The customer dimension after the stream of updates."""
     warehouse = scratch_warehouse(spark, customers=build_customers(read_landed(spark, landing, "staging_customers")))

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillhouse.session import cached
-from tillhouse.sources import csv_feeds
+from tillhouse.sources.csv_feeds import Feed, read_feed
+from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.warehouse import Change, Warehouse
 
-BatchStep = Callable[[Change, DataFrame], None]
+BatchStep = Callable[[Change, DataFrame], object]
 
 
 def watch_table(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -18,9 +18,9 @@ def watch_table(spark: SparkSession, folder: str, schema: StructType, files_per_
     return _reader(spark, files_per_batch).schema(schema).option("recursiveFileLookup", True).parquet(folder)
 
 
-def watch_feed(spark: SparkSession, folder: str, feed: csv_feeds.Feed, files_per_batch: int | None = None) -> DataFrame:
+def watch_feed(spark: SparkSession, folder: str, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
     """The parsed lines, good and bad, of the CSV files that arrive under `folder`, as a stream."""
-    return csv_feeds.parse_lines(csv_feeds.read_lines(_reader(spark, files_per_batch), folder), feed)
+    return read_feed(_reader(spark, files_per_batch), folder, feed)
 
 
 def with_trigger(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
@@ -42,7 +42,7 @@ def start_job(stream: DataFrame, warehouse: Warehouse, name: str, step: BatchSte
             last = change.progress.get(f"stream {name}")
             if last and last["query"] == query and last["batch"] >= number:
                 return
-            with cached(batch):
+            with scratch_scope(warehouse.spark):
                 step(change, batch)
             change.progress[f"stream {name}"] = {"query": query, "batch": number}
 

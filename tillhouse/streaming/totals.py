@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import SECONDS_PER_DAY, hour_start, month_label, seconds_between, shift_month
-from tillhouse.functions.money import revenue_sum
 from tillhouse.operators.joins import broadcast_if_small
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.reports.standard import QUARTER_KEYS, SPIKE_FACTOR, TOP_K, quarterly_store_totals
@@ -37,11 +36,14 @@ def update_store_quarters(change: Change, sales: DataFrame) -> None:
 def update_store_hours(change: Change, sales: DataFrame) -> None:
     """Orders, units and revenue per store and hour, and how many of the orders came over a day late."""
     late = seconds_between(F.col("order_date"), F.col("received_at")) > SECONDS_PER_DAY
-    added = sales.groupBy(_order_month(), "store_id", hour_start("order_date").alias("hour_start")).agg(
-        F.count(F.lit(1)).alias("order_count"),
-        F.sum("quantity").alias("units"),
-        revenue_sum().alias("revenue"),
-        F.count_if(late).alias("late_orders"),
+    added = sales.select(
+        _order_month(),
+        "store_id",
+        hour_start("order_date").alias("hour_start"),
+        F.lit(1).cast("long").alias("order_count"),
+        F.col("quantity").cast("long").alias("units"),
+        _amount("revenue"),
+        late.cast("long").alias("late_orders"),
     )
     _add_to_months(change, STORE_HOURS, added, ["store_id", "hour_start"], order_months(sales))
 
@@ -49,13 +51,12 @@ def update_store_hours(change: Change, sales: DataFrame) -> None:
 def update_leaderboard(change: Change, sales: DataFrame, k: int = TOP_K) -> None:
     """Each store's `k` best products per month. All products' totals are kept, as returns can bring any one back."""
     months = order_months(sales)
-    in_stores = sales.where(F.isnotnull("store_id"))
-    added = in_stores.groupBy(_order_month(), "store_id", "product_id").agg(revenue_sum().alias("revenue"))
+    added = sales.where(F.isnotnull("store_id")).select(_order_month(), "store_id", "product_id", _amount("revenue"))
     totals = _add_to_months(change, PRODUCT_MONTHS, added, ["store_id", "product_id"], months)
     board = top_per_group(totals, ["store_id", "month"], [F.desc("revenue"), "product_id"], k)
-    change.replace_partitions(
-        LEADERBOARD, board.select("store_id", "month", "position", "product_id", "revenue"), "month", months
-    )
+    if LEADERBOARD in change:
+        board = board.unionByName(change.read(LEADERBOARD).where(~F.col("month").isin(months)))
+    change.replace(LEADERBOARD, board.select("store_id", "month", "position", "product_id", "revenue"))
 
 
 def update_spike_alerts(change: Change, sales: DataFrame, factor: int = SPIKE_FACTOR) -> None:
@@ -65,10 +66,9 @@ def update_spike_alerts(change: Change, sales: DataFrame, factor: int = SPIKE_FA
     batch's months and in the months that follow them.
     """
     months = order_months(sales)
-    added = sales.groupBy(_order_month(), "product_id", F.to_date("order_date").alias("sale_date"))
-    _add_to_months(
-        change, PRODUCT_DAYS, added.agg(revenue_sum().alias("day_revenue")), ["product_id", "sale_date"], months
-    )
+    day = F.to_date("order_date").alias("sale_date")
+    added = sales.select(_order_month(), "product_id", day, _amount("day_revenue"))
+    _add_to_months(change, PRODUCT_DAYS, added, ["product_id", "sale_date"], months)
 
     judged = months | {shift_month(month, 1) for month in months}
     sold = broadcast_if_small(sales.select("product_id").distinct())
@@ -88,16 +88,19 @@ def with_stored_totals(
     change: Change, table: str, added: DataFrame, keys: Sequence[str], months: Collection[str] | None = None
 ) -> DataFrame:
     """`added` plus what `table` holds, in all or some months, summed per key. All other columns must be additive."""
-    if table not in change:
-        return added
-    sums = (F.sum(field.name).cast(field.dataType).alias(field.name) for field in added.schema if field.name not in keys)
-    return added.unionByName(change.read(table, months)).groupBy(*keys).agg(*sums)
+    measures = [field for field in added.schema if field.name not in keys]
+    rows = added.unionByName(change.read(table, months)) if table in change else added
+    return rows.groupBy(*keys).agg(*(F.sum(field.name).cast(field.dataType).alias(field.name) for field in measures))
 
 
 def _order_month() -> Column:
     return month_label("order_date").alias("month")
 
 
+def _amount(name: str) -> Column:
+    return F.col("total_sale").cast(REVENUE).alias(name)
+
+
 def _add_to_months(change: Change, table: str, added: DataFrame, keys: list[str], months: set[str]) -> DataFrame:
     totals = with_stored_totals(change, table, added, ["month", *keys], months)
     return change.replace_partitions(table, totals, "month", months)
