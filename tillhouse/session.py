@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Lets adaptive execution size the partitions of cached frames, and so the files written from them.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Every micro-batch and every report repeats plans whose generated classes outnumber the default hundred.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line of every expression doubles the time that it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

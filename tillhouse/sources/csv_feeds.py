@@ -14,8 +14,8 @@ NULL_MARKERS = ("", r"\N")
 # Enclosed in quotes, with those inside doubled; or free of commas and not opening with a quote.
 OPTIONALLY_QUOTED_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
 
-# A very large file may be delivered as a folder of that name, with subfolders `file_part=<n>` of CSV files.
-FILE_PART = "file_part"
+# A very large file may be delivered in parts, each with a header, anywhere under a folder `parts_of=<its name>`.
+PARTS_OF = "parts_of"
 
 # The reader drops headers and blank lines but hands over whole lines. Left to split them, it would repair broken
 # quoting without notice and lose the text that the quarantine needs. So its separator and quote occur in no line.
@@ -58,9 +58,7 @@ def read_feed(reader: DataFrameReader | DataStreamReader, path: str, feed: Feed)
     `reader` is `spark.read` for the files that are there now, or `spark.readStream` to watch for new ones.
     """
     lines = reader.schema("line_text string").options(**WHOLE_LINE_OPTIONS).csv(path)
-    whole_file = F.substring_index("_metadata.file_path", f"/{FILE_PART}=", 1)
-    encoded_name = F.replace(F.substring_index(whole_file, "/", -1), F.lit("+"), F.lit("%2B"))
-    return parse_lines(lines.select(F.url_decode(encoded_name).alias("file_name"), "line_text"), feed)
+    return parse_lines(lines.select(_file_name(F.col("_metadata.file_path")).alias("file_name"), "line_text"), feed)
 
 
 def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
@@ -96,6 +94,13 @@ def rejected_lines(parsed: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def _file_name(url: Column) -> Column:
+    marker = f"/{PARTS_OF}="
+    whole_file = F.substring_index(F.substring_index(url, marker, -1), "/", 1)
+    name = F.when(url.contains(marker), whole_file).otherwise(F.substring_index(url, "/", -1))
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+
 def _split_fields(line: Column, feed: Feed) -> Column:
     """An array of the line's fields as written, or null if its quoting is broken."""
     if not feed.quoted:

@@ -15,7 +15,7 @@ from tillhouse.functions.calendar import second_number
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import running_totals
 from tillhouse.session import run_together
-from tillhouse.sources.csv_feeds import FILE_PART, Feed
+from tillhouse.sources.csv_feeds import PARTS_OF, Feed
 from tillhouse.sources.files import Folder
 from tillhouse.sources.landing import read_landed
 from tillhouse.sources.scratch import scratch_folder
@@ -82,7 +82,7 @@ def data_lines(archive: DataFrame) -> DataFrame:
 def restore_files(archive: DataFrame, feed: Feed) -> str:
     """Write archived lines back as CSV files, and return their folder."""
     folder = f"{scratch_folder(archive.sparkSession, feed.name)}/files"
-    _write_files(data_lines(archive).withColumn("file", _safe_file_name()), feed, folder, ["file"])
+    _write_files(data_lines(archive).withColumn(PARTS_OF, _safe_file_name()), feed, folder)
     return folder
 
 
@@ -100,9 +100,9 @@ def file_deliveries(archive: DataFrame, feed: Feed, count: int = DELIVERIES) ->
     files = running_totals(archive.select("file_name").distinct(), [], ["file_name"], {"files": F.lit(1)}).select(
         "file_name",
         F.floor((F.col("running_files") - 1) * count / F.col("total_files")).alias("delivery"),
-        F.format_string("%09d-%s", "running_files", _safe_file_name()).alias("file"),
+        F.format_string("%09d-%s", "running_files", _safe_file_name()).alias(PARTS_OF),
     )
-    _write_files(lookup(data_lines(archive), files, "file_name"), feed, deliveries.outbox, ["delivery", "file"])
+    _write_files(lookup(data_lines(archive), files, "file_name"), feed, deliveries.outbox, "delivery")
     if deliveries.is_empty():
         Folder(archive.sparkSession, deliveries.outbox).create_text("delivery=0/empty.csv", _header(feed))
     return deliveries
@@ -116,13 +116,13 @@ def _safe_file_name() -> Column:
     return F.regexp_replace(F.left("file_name", F.lit(200)), r"[^A-Za-z0-9._-]", "_")
 
 
-def _write_files(lines: DataFrame, feed: Feed, folder: str, levels: list[str]) -> None:
+def _write_files(lines: DataFrame, feed: Feed, folder: str, *outer_folders: str) -> None:
     """Write each file in parts of bounded size, so that no task gets a huge file. Every part has a header."""
-    part = [*levels, FILE_PART]
+    part = [*outer_folders, PARTS_OF, "part"]
     opens_part = F.row_number().over(Window.partitionBy(*part).orderBy("line_no")) == 1
     header = F.when(opens_part, _header(feed)).otherwise("")
     (
-        lines.withColumn(FILE_PART, F.floor(F.col("line_no") / LINES_PER_PART))
+        lines.withColumn("part", F.floor(F.col("line_no") / LINES_PER_PART))
         .withColumn("line_text", F.concat(header, "line_text"))
         .sortWithinPartitions(*part, "line_no")
         .select(*part, "line_text")
