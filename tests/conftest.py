@@ -8,7 +8,7 @@ import pytest
 from tests import awkward, shop
 from tests.support import write_landing
 from tillhouse.model.star import stored_star
-from tillhouse.operators import sizing
+from tillhouse.operators import skew
 from tillhouse.plans.load import load_from_files
 from tillhouse.session import open_session
 from tillhouse.sources.warehouse import Warehouse
@@ -47,7 +47,7 @@ def unbroadcast(spark):
 def tiny_slices():
     """Makes a key hot at a few dozen rows, so that small data takes the paths that are meant for skew."""
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(sizing, "ROWS_PER_SLICE", sizing.COUNTED_ROWS_PER_SLICE)
+        patch.setattr(skew, "ROWS_PER_SLICE", skew.COUNTED_ROWS_PER_SLICE)
         yield
 
 

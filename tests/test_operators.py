@@ -12,8 +12,9 @@ from tests.support import at, frame, listed, physical_plan, rows, unordered
 from tillhouse.operators import sizing
 from tillhouse.operators.dedupe import first_per_key, flag_first_per_key
 from tillhouse.operators.graph import component_roots, page_rank
-from tillhouse.operators.joins import SLICE, lookup, stored_keys_among
+from tillhouse.operators.joins import lookup, stored_keys_among
 from tillhouse.operators.ranking import running_totals, top_per_group
+from tillhouse.operators.skew import SLICE
 from tillhouse.operators.temporal import as_of_join, merge_spans
 
 pytestmark = pytest.mark.usefixtures("tiny_slices")
@@ -54,7 +55,7 @@ def test_each_way_of_looking_up_equals_a_plain_join(spark, how, limit, sign):
     session = session_with(spark, autoBroadcastJoinThreshold=limit)
     keys = [(key,) for key in [0] * 150 + [None] * 150 + [-1, *range(100)]]
     facts = frame(session, "key long", keys)
-    dimension = frame(session, "key long, name string", [(None, "none"), *((n, str(n)) for n in range(0, 2_000, 2))])
+    dimension = frame(session, "key long, name string", [(None, "none"), *((n, str(n)) for n in range(0, 6_000, 2))])
     found = lookup(facts, dimension, "key", how)
     assert sign in physical_plan(found)
     assert rows(found) == rows(facts.join(dimension, "key", how))
@@ -137,14 +138,15 @@ def test_an_event_meets_the_latest_version_at_or_before_it(session):
     assert rows(joined, "key", "time", "since") == unordered(expected)
 
 
-def test_spans_merge_unless_the_pause_is_longer_than_the_gap(session):
+@pytest.mark.parametrize("copies", [1, 15, 40])
+def test_spans_merge_unless_the_pause_is_longer_than_the_gap(session, copies):
     def moments(*spans):
         return [(key, NOON + timedelta(minutes=start), NOON + timedelta(minutes=end)) for key, start, end in spans]
 
     spans = moments((1, 0, 0), (1, 30, 30), (1, 60.001, 61), (2, 0, 500), (2, 100, 100), (2, 530, 530), (2, 600, 600))
     merged = moments((1, 0, 30), (1, 0, 30), (1, 60.001, 61), (2, 0, 530), (2, 0, 530), (2, 0, 530), (2, 600, 600))
-    offered = frame(session, "key int, start timestamp_ntz, end timestamp_ntz", spans)
-    assert rows(merge_spans(offered, "key", "start", "end", timedelta(minutes=30))) == merged
+    offered = frame(session, "key int, start timestamp_ntz, end timestamp_ntz", spans * copies)
+    assert rows(merge_spans(offered, "key", "start", "end", timedelta(minutes=30))) == sorted(merged * copies)
 
 
 def test_components_are_found_along_a_long_chain_and_around_a_hub(spark):

@@ -12,6 +12,7 @@ from tillhouse.affinity.companions import top_companions
 from tillhouse.affinity.overlap import in_either, shared_baskets
 from tillhouse.operators.graph import component_roots, page_rank
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.sizing import shuffle_partitions
 from tillhouse.sources.scratch import materialize
 
 MIN_SHARED = 3
@@ -76,11 +77,11 @@ def frequent_product_sets(sales: DataFrame, min_buyers: int = 10, min_share: Fra
     """
     rows = materialize(customer_baskets(sales))
     needed = max(min_buyers, ceil(rows.agg(F.count_distinct("basket")).first()[0] * min_share))
-    frequent = rows.groupBy("product_id").count().where(F.col("count") >= needed)
-    baskets = materialize(
-        lookup(rows, frequent, "product_id", "left_semi").groupBy("basket").agg(F.collect_set("product_id").alias("items"))
-    )
-    model = FPGrowth(minSupport=min((needed - 0.5) / max(baskets.count(), 1), 1.0)).fit(baskets)
+    frequent = materialize(rows.groupBy("product_id").count().where(F.col("count") >= needed))
+    kept = lookup(rows, frequent, "product_id", "left_semi")
+    baskets = materialize(kept.groupBy("basket").agg(F.collect_set("product_id").alias("items")))
+    support = min((needed - 0.5) / max(baskets.count(), 1), 1.0)
+    model = FPGrowth(minSupport=support, numPartitions=shuffle_partitions(sales.sparkSession)).fit(baskets)
     return model.freqItemsets.where(F.size("items") > 1).select(
         F.array_sort("items").alias("product_ids"), F.size("items").alias("set_size"), F.col("freq").alias("buyers")
     )

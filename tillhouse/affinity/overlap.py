@@ -30,7 +30,7 @@ def shared_baskets(
     that must also meet in another (prefix filtering; Chaudhuri et al., ICDE 2006).
     """
     frequencies = rows.groupBy("product_id").agg(F.count(F.lit(1)).alias("baskets"))
-    frequent = frequencies.where(F.col("baskets") >= max(min_shared, min_baskets))
+    frequent = materialize(frequencies.where(F.col("baskets") >= max(min_shared, min_baskets)))
     members = materialize(lookup(rows.select("basket", "product_id"), frequent, "product_id"))
     baskets = split_by_size(members, ordinary_size)
 

@@ -28,9 +28,9 @@ def recommend(sales: DataFrame, cutoff: date = CUTOFF, k: int = 5) -> DataFrame:
     popular products can win without being one, so the candidates grow with the purchases, not with the catalogue.
     """
     bought = materialize(customer_baskets(sales_between(sales, end=cutoff)))
-    customers = bought.groupBy("basket").agg(F.count(F.lit(1)).alias("products"))
+    customers = materialize(bought.groupBy("basket").agg(F.count(F.lit(1)).alias("products")))
     population = max(customers.count(), 1)
-    popularity = bought.groupBy("product_id").agg((F.count(F.lit(1)) / population).alias("share"))
+    popularity = materialize(bought.groupBy("product_id").agg((F.count(F.lit(1)) / population).alias("share")))
 
     related = lookup(bought, materialize(_neighbours(bought, population)), "product_id").select(
         "basket", F.col("neighbour_id").alias("product_id"), (F.col("excess") * F.sqrt("sales")).alias("evidence")

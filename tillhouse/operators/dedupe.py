@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.sizing import hot_keys, is_small
+from tillhouse.operators.skew import find_hot_keys
 
 Preference = Sequence[str | Column]
 
@@ -24,17 +24,17 @@ def flag_first_per_key(
 ) -> DataFrame:
     """Keep all rows, but leave the boolean column `flag` true only for each key's first flagged row by `preference`.
 
-    One window per key would gather all rows of a hot key in one task. So if there is such a key, the rows that came
-    from the same partition compete first, and only the winners of those heats meet in the key's final. Unflagged
-    rows stay in their heats. `keys_from` can name a cheaper frame in which to look for hot keys.
+    One window per key would gather all rows of a hot key in one task. So its rows that came from the same partition
+    compete first, and only the winners of those heats meet in the key's final. Unflagged rows stay in their heats.
+    `keys_from` can name a cheaper frame in which to look for hot keys.
     """
     place = F.row_number().over(Window.partitionBy(*keys, "_heat").orderBy(F.desc(flag), *_sort_order(preference)))
     wins = F.col(flag) & (place == 1)
-    contenders = rows.where(flag) if keys_from is None else keys_from
 
     heats = rows.withColumn("_heat", F.spark_partition_id())
-    if not is_small(contenders) and not hot_keys(contenders, keys).isEmpty():
-        heats = heats.withColumn(flag, wins)
+    if hot := find_hot_keys(rows.where(flag) if keys_from is None else keys_from, keys):
+        ordinary, crowded = hot.split(heats)
+        heats = ordinary.union(crowded.withColumn(flag, wins))
     return heats.withColumn("_heat", F.when(~F.col(flag), F.col("_heat"))).withColumn(flag, wins).drop("_heat")
 
 

@@ -6,8 +6,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import SLICE, Slicing, lookup
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.sizing import is_small, shuffle_partitions
+from tillhouse.operators.skew import SLICE, find_hot_keys
 from tillhouse.session import cached
 from tillhouse.sources.scratch import materialize
 
@@ -31,23 +32,18 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Weighted PageRank over undirected edges `low`, `high`, `weight`: each `node` with its `links` and `score`."""
     both_ways = F.array(*(F.struct(F.col(a).alias("node"), F.col(b).alias("target")) for a, b in _DIRECTIONS))
     arcs = materialize(edges.select("low", "high", "weight")).select(F.inline(both_ways), "weight")
-    nodes = materialize(arcs.groupBy("node").agg(F.count(F.lit(1)).alias("links"), F.sum("weight").alias("strength")))
+    degrees = [F.count(F.lit(1)).alias("links"), F.sum("weight").alias("strength")]
+    nodes = materialize(arcs.groupBy("node").agg(*degrees))
     even_share = 1 / max(nodes.count(), 1)
 
+    outflow = (F.col("score") / F.col("strength")).alias("per_weight")
+    score = ((1 - damping) * even_share + damping * F.sum(F.col("per_weight") * F.col("weight"))).alias("score")
     scores = nodes.withColumn("score", F.lit(even_share))
     with _joining_repeatedly(arcs, nodes) as join_to_arcs:
         for iteration in range(1, iterations + 1):
-            outflow = scores.select("node", (F.col("score") / F.col("strength")).alias("per_weight"))
+            flows = join_to_arcs(scores.select("node", outflow))
             # The graph is symmetric, so the arcs into a node also give its own links and strength.
-            scores = (
-                join_to_arcs(outflow)
-                .groupBy(F.col("target").alias("node"))
-                .agg(
-                    F.count(F.lit(1)).alias("links"),
-                    F.sum("weight").alias("strength"),
-                    ((1 - damping) * even_share + damping * F.sum(F.col("per_weight") * F.col("weight"))).alias("score"),
-                )
-            )
+            scores = flows.groupBy(F.col("target").alias("node")).agg(*degrees, score)
             if iteration % ITERATIONS_PER_WRITE == 0 or iteration == iterations:
                 scores = materialize(scores)
     return scores.select("node", "links", "score")
@@ -59,10 +55,11 @@ def _joining_repeatedly(arcs: DataFrame, nodes: DataFrame) -> Iterator[Callable[
     if is_small(nodes):
         yield lambda values: arcs.join(F.broadcast(values), "node")
         return
-    hubs, keys = Slicing.of(arcs, ["node"]), ["node", SLICE]
-    placed = hubs.spread(arcs).repartition(shuffle_partitions(arcs.sparkSession), *keys).sortWithinPartitions(*keys)
-    with cached(placed):
-        yield lambda values: placed.join(hubs.copy(values), keys)
+    hubs = find_hot_keys(arcs, ["node"])
+    keys = ["node", SLICE] if hubs else ["node"]
+    placed = (hubs.spread(arcs) if hubs else arcs).repartition(shuffle_partitions(arcs.sparkSession), *keys)
+    with cached(placed.sortWithinPartitions(*keys)) as ordered:
+        yield lambda values: ordered.join(hubs.copy(values) if hubs else values, keys)
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:

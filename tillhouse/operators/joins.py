@@ -1,15 +1,15 @@
 """Joins against dimensions that grow with the data, from rows whose keys may be badly skewed."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.sizing import broadcast_limit, estimated_bytes, hot_keys, is_small, shuffle_partitions
-from tillhouse.sources.scratch import materialize
+from tillhouse.operators.sizing import broadcast_limit, estimated_bytes, is_small, shuffle_partitions
+from tillhouse.operators.skew import SLICE, find_hot_keys
 
-SLICE = "_slice"
+# Broadcasting keys to filter a table pays off only if the table is at least this many times as large as they are.
+NARROWING_RATIO = 10
 
 
 def broadcast_if_small(dimension: DataFrame) -> DataFrame:
@@ -41,47 +41,15 @@ def lookup(
         return rows.join(F.broadcast(dimension), keys, how)
     if rows.isStreaming:
         return rows.join(dimension, keys, how)
-    if is_small(keyed):
+    if _worth_narrowing(dimension, keyed):
         return rows.join(dimension.join(F.broadcast(keyed.distinct()), keys, "left_semi"), keys, how)
 
-    slicing = Slicing.of(keyed, keys)
-    copies = slicing.copy(dimension)
+    if hot := find_hot_keys(keyed, keys):
+        rows, dimension, keys = hot.spread(rows), hot.copy(dimension), [*keys, SLICE]
     if size <= limit * shuffle_partitions(rows.sparkSession):
         # Each task's share of the dimension fits in a hash table, which spares sorting the larger side.
-        copies = copies.hint("shuffle_hash")
-    return slicing.spread(rows).join(copies, [*keys, SLICE], how).drop(SLICE)
-
-
-@dataclass(frozen=True)
-class Slicing:
-    """Salting for hot keys only. One side is `spread`, the other is `copy`-ed, and both join on keys and `SLICE`."""
-
-    keys: Sequence[str]
-    hot: DataFrame
-
-    @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "Slicing":
-        """Find the hot keys of `rows`, and store them, so that both sides of a join see the same ones."""
-        return cls(keys, materialize(hot_keys(rows, keys)))
-
-    def spread(self, rows: DataFrame) -> DataFrame:
-        """Give each row one of its key's slices.
-
-        The slice follows from the partition that the row is in. Unlike a hash of the row, that also spreads exact
-        copies; unlike a random number, it is the same when a lost task runs again.
-        """
-        slice_number = F.pmod(F.spark_partition_id(), "_slices")
-        return self._with_slice_count(rows).select(*rows.columns, slice_number.alias(SLICE))
-
-    def copy(self, dimension: DataFrame) -> DataFrame:
-        """Repeat each row once for every slice of its key."""
-        slice_number = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
-        return self._with_slice_count(dimension).select(*dimension.columns, slice_number.alias(SLICE))
-
-    def _with_slice_count(self, rows: DataFrame) -> DataFrame:
-        hashed = rows.withColumn("_key_hash", F.xxhash64(*self.keys))
-        # There are never more than `MAX_HOT_KEYS` hot keys, of two numbers each.
-        return hashed.join(F.broadcast(self.hot), "_key_hash", "left").fillna(1, "_slices")
+        dimension = dimension.hint("shuffle_hash")
+    return rows.join(dimension, keys, how).drop(SLICE)
 
 
 def stored_keys_among(stored: DataFrame, arrivals: DataFrame, key: str) -> DataFrame:
@@ -95,4 +63,10 @@ def stored_keys_among(stored: DataFrame, arrivals: DataFrame, key: str) -> DataF
         return stored
     low, high = arrived.agg(F.min(key), F.max(key)).first()
     in_range = stored.where(F.col(key).between(low, high))
-    return in_range.join(F.broadcast(arrived.distinct()), key, "left_semi") if is_small(arrived) else in_range
+    if _worth_narrowing(stored, arrived):
+        return in_range.join(F.broadcast(arrived.distinct()), key, "left_semi")
+    return in_range
+
+
+def _worth_narrowing(table: DataFrame, keys: DataFrame) -> bool:
+    return is_small(keys) and estimated_bytes(table) >= NARROWING_RATIO * estimated_bytes(keys)

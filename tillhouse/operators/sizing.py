@@ -1,17 +1,8 @@
-"""What operators ask before they choose a plan: how large a frame is, and which of its keys are frequent."""
-
-from collections.abc import Sequence
+"""How large a frame is, which operators check before they broadcast it or leave it to one task."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 ROW_OVERHEAD_BYTES = 8
-# A key is hot if it has more rows than one slice should hold.
-ROWS_PER_SLICE = 50_000
-COUNTED_ROWS_PER_SLICE = 50
-MAX_SLICES = 20_000
-# A key that is not among this many most frequent ones holds under 0.001% of the rows, and stays in one piece.
-MAX_HOT_KEYS = 100_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -43,22 +34,3 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def is_small(rows: DataFrame) -> bool:
     """Whether `estimated_bytes` is within the broadcast limit, so that any one task may hold all of `rows`."""
     return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
-
-
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The `_key_hash` of each hot key, at most `MAX_HOT_KEYS` of them, and the number of `_slices` that it needs.
-
-    Frequencies are estimated by counting one row in a thousand. They only decide how work is spread over tasks, so
-    an error costs time and never changes a result.
-    """
-    slices = F.least(F.ceil(F.col("count") / COUNTED_ROWS_PER_SLICE), F.lit(MAX_SLICES))
-    return (
-        rows.select(*keys)
-        .sample(min(COUNTED_ROWS_PER_SLICE / ROWS_PER_SLICE, 1.0), seed=0)
-        .groupBy(F.xxhash64(*keys).alias("_key_hash"))
-        .count()
-        .where(slices > 1)
-        .orderBy(F.desc("count"), "_key_hash")
-        .limit(MAX_HOT_KEYS)
-        .select("_key_hash", slices.alias("_slices"))
-    )

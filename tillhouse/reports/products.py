@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.calendar import SEASONS, day_type, half_year, month_label, season
+from tillhouse.functions.calendar import SEASONS, half_year, season
 from tillhouse.functions.money import or_zero, percent_change, revenue_sum
 from tillhouse.model.star import Star, product_sales
 from tillhouse.operators.ranking import running_totals, top_per_group
-from tillhouse.reports.standard import TOP_K
+from tillhouse.reports.standard import TOP_K, day_type_revenue
 from tillhouse.schemas import REVENUE
 
 # A product is in the first class whose limit, in percent of all revenue, the better products have not yet reached.
@@ -17,8 +17,7 @@ LAST_CLASS = "C"
 
 def monthly_top_products(star: Star, k: int = TOP_K) -> DataFrame:
     """The `k` highest-earning products of each month's weekdays, and of its weekends."""
-    keys = [month_label("order_date").alias("month"), day_type("order_date").alias("day_type"), "product_id"]
-    revenue = product_sales(star.sales).groupBy(*keys).agg(revenue_sum().alias("revenue"))
+    revenue = day_type_revenue(product_sales(star.sales))
     ranked = top_per_group(revenue, ["month", "day_type"], [F.desc("revenue"), "product_id"], k)
     return ranked.select("month", "day_type", "position", "product_id", "revenue")
 

@@ -26,9 +26,7 @@ NAME_HIERARCHY = ("store_name", "supplier_name", "product_name")
 
 def top_products(star: Star, k: int = TOP_K) -> DataFrame:
     """The `k` highest-earning combinations of month, weekday or weekend, and product, over all years."""
-    keys = [month_label("order_date").alias("month"), day_type("order_date").alias("day_type"), "product_id"]
-    revenue = star.sales.groupBy(*keys).agg(revenue_sum().alias("revenue"))
-    return revenue.orderBy(F.desc("revenue"), "month", "day_type", "product_id").limit(k)
+    return day_type_revenue(star.sales).orderBy(F.desc("revenue"), "month", "day_type", "product_id").limit(k)
 
 
 def quarterly_growth(star: Star, year: int = REPORT_YEAR) -> DataFrame:
@@ -151,13 +149,18 @@ def quarterly_view_query(sales: DataFrame, stores: DataFrame) -> DataFrame:
     return quarterly_store_totals(sales, stores).drop("order_count").orderBy(*QUARTER_KEYS)
 
 
+def day_type_revenue(sales: DataFrame) -> DataFrame:
+    """Revenue per month (as text), weekday or weekend, and product."""
+    keys = [F.trunc("order_date", "month").alias("month"), day_type("order_date").alias("day_type"), "product_id"]
+    return sales.groupBy(*keys).agg(revenue_sum().alias("revenue")).withColumn("month", month_label("month"))
+
+
 def quarterly_store_totals(sales: DataFrame, stores: DataFrame) -> DataFrame:
     """Orders and revenue per store name, year (as text) and quarter. Sales without a store drop out."""
-    quarter = [year_label("order_date").alias("year"), F.quarter("order_date").alias("quarter")]
     return (
-        sales.groupBy("store_id", *quarter)
+        sales.groupBy("store_id", F.trunc("order_date", "quarter").alias("first_day"))
         .agg(F.count(F.lit(1)).alias("order_count"), revenue_sum().alias("revenue"))
         .join(broadcast_if_small(stores), "store_id")
-        .groupBy(*QUARTER_KEYS)
+        .groupBy("store_name", year_label("first_day").alias("year"), F.quarter("first_day").alias("quarter"))
         .agg(F.sum("order_count").alias("order_count"), revenue_sum("revenue").alias("total_sales"))
     )

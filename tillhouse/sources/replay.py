@@ -22,6 +22,8 @@ from tillhouse.sources.scratch import scratch_folder
 
 DELIVERIES = 3
 LINES_PER_PART = 250_000
+# Small row groups let several tasks share a delivery that has few files.
+ROW_GROUP_BYTES = 2 * 1024 * 1024
 
 
 class Deliveries:
@@ -68,7 +70,8 @@ def table_deliveries(rows: DataFrame, cuts: Sequence[int] | None = None) -> Deli
     deliveries = Deliveries(rows.sparkSession, len(cuts) + 1)
     arrival = second_number(F.col("received_at"))
     number = sum(((arrival > cut).cast("int") for cut in cuts), F.lit(0))
-    rows.withColumn("delivery", number).write.parquet(deliveries.outbox, partitionBy="delivery")
+    writer = rows.withColumn("delivery", number).write.option("parquet.block.size", ROW_GROUP_BYTES)
+    writer.parquet(deliveries.outbox, partitionBy="delivery")
     if deliveries.is_empty():
         rows.write.parquet(f"{deliveries.outbox}/delivery=0")
     return deliveries

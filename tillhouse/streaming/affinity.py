@@ -43,12 +43,14 @@ def update_top_pairs(change: Change, sales: DataFrame, k: int = TOP_K, leader_co
 
 def _add_batch(change: Change, sales: DataFrame, leader_ids: list[int]) -> None:
     """Add the difference between the baskets of the batch's customers with its sales and without them."""
-    added = customer_baskets(sales)
+    purchase = ["customer_id", "product_id"]
+    sales = sales.where(F.isnotnull("customer_id"))
     history = lookup(change.read(LIVE_SALES), sales.select("customer_id").distinct(), "customer_id", "left_semi")
     baskets = materialize(
-        customer_baskets(history)
-        .join(added.withColumnRenamed("sales", "added"), ["basket", "product_id"], "left")
-        .select("basket", "product_id", "sales", (F.col("sales") - F.coalesce("added", F.lit(0))).alias("earlier"))
+        history.select(*purchase, F.lit(1).alias("now"), F.lit(1).alias("before"))
+        .union(sales.select(*purchase, F.lit(0), F.lit(-1)))
+        .groupBy(F.col("customer_id").alias("basket"), "product_id")
+        .agg(F.sum("now").alias("sales"), F.sum("before").alias("earlier"))
     )
     weights = baskets.groupBy("product_id").agg(F.sum(F.pow("sales", 2) - F.pow("earlier", 2)).alias("weight"))
     gain = F.col("a.sales") * F.col("b.sales") - F.col("a.earlier") * F.col("b.earlier")

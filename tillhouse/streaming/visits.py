@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import month_label
 from tillhouse.functions.money import revenue_sum
-from tillhouse.operators.joins import lookup
 from tillhouse.operators.temporal import merge_spans
 from tillhouse.schemas import REVENUE
 from tillhouse.sources.warehouse import Change
@@ -25,29 +24,20 @@ def update_visits(change: Change, sales: DataFrame) -> None:
     """Fold new sales into the stored visits. A late order can extend a visit, or join two into one.
 
     Visits are also kept as one line per product, so that joined visits can count their distinct products without
-    any row holding a set. Only the batch's customers are regrouped, in the months of its orders.
+    any row holding a set. Only the months of the batch's orders are regrouped.
     """
     sales = sales.where(F.isnotnull("customer_id"))
     periods = order_months(sales) | {BETWEEN_MONTHS}
-    buyers = sales.select("customer_id").distinct()
-
-    def stored(table: str, how: str) -> DataFrame:
-        return lookup(change.read(table, periods), buyers, "customer_id", how)
-
-    def replace_for_buyers(table: str, rows: DataFrame) -> None:
-        if table in change:
-            rows = rows.unionByName(stored(table, "left_anti"))
-        change.replace_partitions(table, rows, "period", periods)
+    order_count, revenue = F.sum("order_count").alias("order_count"), revenue_sum("revenue").alias("revenue")
 
     lines = _as_lines(sales)
     if VISIT_LINES in change:
-        lines = lines.unionByName(stored(VISIT_LINES, "left_semi").drop("period"))
-    totals = [F.sum("order_count").alias("order_count"), revenue_sum("revenue").alias("revenue")]
-    merged = merge_spans(lines, *VISIT, VISIT_GAP).groupBy(*VISIT, "product_id").agg(*totals)
-    replace_for_buyers(VISIT_LINES, merged.withColumn("period", _period()))
+        lines = lines.unionByName(change.read(VISIT_LINES, periods).drop("period"))
+    merged = merge_spans(lines, *VISIT, VISIT_GAP).groupBy(*VISIT, "product_id").agg(order_count, revenue)
+    lines = change.replace_partitions(VISIT_LINES, merged.withColumn("period", _period()), "period", periods)
 
-    visits = stored(VISIT_LINES, "left_semi").groupBy(*VISIT, "period")
-    replace_for_buyers(VISITS, visits.agg(totals[0], F.count(F.lit(1)).alias("distinct_products"), totals[1]))
+    visits = lines.groupBy(*VISIT, "period").agg(order_count, F.count(F.lit(1)).alias("distinct_products"), revenue)
+    change.replace_partitions(VISITS, visits, "period", periods)
 
 
 def _as_lines(sales: DataFrame) -> DataFrame:
