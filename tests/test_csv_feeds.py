@@ -17,7 +17,8 @@ def parse(spark, folder, feed, *lines, ending="\n"):
 
 
 def test_customer_fields_are_neither_unquoted_nor_trimmed(spark, tmp_path):
-    lines = [' 1 ,"Ada" , male', "\\N,,\\N", "2,a\\b\rc, \\N", '3,"Lee, Sam",F', "4,Bo", " ,Cy,M", "#5,Di,F", "\uffff6,Ed,M"]
+    lines = [' 1 ,"Ada" , male', "\\N,,\\N", "2,a\\b\rc, \\N"]
+    lines += ['3,"Lee, Sam",F', "4,Bo", " ,Cy,M", "#5,Di,F", "\uffff6,Ed,M"]
     staged, rejected = parse(spark, tmp_path, CUSTOMER_FEED, *lines)
     assert staged == [(None, None, None), (1, '"Ada" ', " male"), (2, "a\\b\rc", " \\N")]
     assert rejected == dict.fromkeys(lines[3:5], "malformed") | dict.fromkeys(lines[5:], "customer_id")
@@ -54,7 +55,8 @@ def test_a_transaction_is_refused_for_its_leftmost_bad_field(spark, tmp_path):
 
 def test_carriage_returns_and_blank_lines_make_no_difference(spark, tmp_path):
     lines = ["1,Ada,male", "", "   ", "1,Ada,male", "bad", ""]
-    assert parse(spark, tmp_path, CUSTOMER_FEED, *lines, ending="\r\n") == ([(1, "Ada", "male")] * 2, {"bad": "malformed"})
+    staged, rejected = parse(spark, tmp_path, CUSTOMER_FEED, *lines, ending="\r\n")
+    assert (staged, rejected) == ([(1, "Ada", "male")] * 2, {"bad": "malformed"})
 
 
 def test_every_file_loses_its_header_and_keeps_its_name(spark, tmp_path):

@@ -27,8 +27,8 @@ def rounded(exact: Fraction, places: int) -> Fraction:
 
 
 def test_prices_lose_dollar_signs_and_round_half_away_from_zero(spark):
-    prices = {"$4.20": "4.20", "4.2$": "4.20", " $ 4 ": "4", "1.005": "1.01", "-1.005": "-1.01", "+.5": "0.5", "7.": "7"}
-    prices |= {"99999999.994": "99999999.99", "0" * 60 + "1": "1", "0.004" + "9" * 60: "0"}
+    prices = {"$4.20": "4.20", "4.2$": "4.20", " $ 4 ": "4", "1.005": "1.01", "-1.005": "-1.01", "+.5": "0.5"}
+    prices |= {"7.": "7", "99999999.994": "99999999.99", "0" * 60 + "1": "1", "0.004" + "9" * 60: "0"}
     assert_maps(spark, money.parse_price, "string", {price: Decimal(amount) for price, amount in prices.items()})
 
 

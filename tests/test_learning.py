@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import timedelta
+from functools import partial
 from itertools import islice
 from math import isfinite
 from random import Random
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from tests.support import at, listed, rows, sales_frame
 from tillhouse.learning import forecast, queries, recommend, repeat_purchase, segments, trend, unusual_days
 from tillhouse.model.star import landed_star, sales_between
+from tillhouse.session import run_together
 from tillhouse.sources.scratch import materialize
 
 DAYS = [at("2018-01-01 12:00") + timedelta(days=number) for number in range(1_096)]
@@ -89,9 +91,10 @@ def test_held_out_sales_do_not_affect_a_prediction(spark, awkward_landing, predi
         return {row[:-1]: row[-1] for row in listed(predict(known), *columns)}
 
     everything = materialize(landed_star(spark, awkward_landing).sales)
-    informed = predictions(everything)
+    earlier = sales_between(everything, end=cutoff)
+    informed, blind = run_together(spark, partial(predictions, everything), partial(predictions, earlier))
     assert informed and all(map(isfinite, informed.values()))
-    assert informed == pytest.approx(predictions(sales_between(everything, end=cutoff)))
+    assert informed == pytest.approx(blind)
 
 
 def test_segments_are_tight_and_customers_are_in_their_nearest(sales):
@@ -112,12 +115,13 @@ def test_segments_are_tight_and_customers_are_in_their_nearest(sales):
 @pytest.mark.parametrize("kinds", [1, 3, 5])
 def test_there_are_as_many_segments_as_kinds_of_customer_up_to_five(spark, kinds):
     amounts = [-1] * 200 + [10**kind for kind in range(1, kinds)]
-    found = segments.customer_segments(sales_frame(spark, [(DAYS[0], n, 1, amount) for n, amount in enumerate(amounts)]))
+    purchases = [(DAYS[0], customer, 1, amount) for customer, amount in enumerate(amounts)]
+    found = segments.customer_segments(sales_frame(spark, purchases))
     assert len(set(listed(found, "segment"))) == kinds
 
 
 def test_a_trend_is_the_least_squares_line_with_zeros_for_empty_months(spark):
-    purchases = [(at(f"{month}-15"), 1, 1, amount) for month, amount in [("2018-01", 7), ("2019-03", -2), ("2020-12", 90)]]
+    purchases = [(at("2018-01-01"), 1, 1, 7), (at("2019-03-15"), 1, 1, -2), (at("2020-12-31"), 1, 1, 90)]
     outside = [(at("2021-01-01"), 1, 1, 500), (at("2017-12-31"), 1, 2, 500)]
     [(_, months_sold, *line)] = listed(trend.product_trends(sales_frame(spark, purchases + outside)))
     expected = np.polyfit(range(36), [{0: 7, 14: -2, 35: 90}.get(month, 0) for month in range(36)], 1)
@@ -127,11 +131,22 @@ def test_a_trend_is_the_least_squares_line_with_zeros_for_empty_months(spark):
 def test_planted_days_are_unusual_but_busy_weekends_and_rare_sales_are_not(spark):
     random, rush, closed = Random(4), at("2019-05-14 12:00"), at("2019-12-14 12:00")
     planted = {rush: 45, closed: 0}
-    staple = [(day, 1, 1, 5) for day in DAYS for _ in range(planted.get(day, busyness(day) + random.randint(-3, 3)))]
+    buyers = {day: planted.get(day, busyness(day) + random.randint(-3, 3)) for day in DAYS}
+    staple = [(day, customer, 1, 5) for day in DAYS for customer in range(buyers[day])]
     rare = [(day, 1, 2, 900) for day in DAYS[::100]]
     free = [(day, 1, 3, 0) for day in DAYS[::10]]
-    found = unusual_days.unusual_product_days(sales_frame(spark, staple + rare + free))
-    assert rows(found, "product_id", "sale_date", "direction") == [(1, rush.date(), "spike"), (1, closed.date(), "dip")]
+    one_huge_order = [(rush, 1, 4, 5_000), *((day, 1, 4, 5) for day in DAYS[::10])]
+    found = unusual_days.unusual_product_days(sales_frame(spark, staple + rare + free + one_huge_order))
+    assert rows(found, "product_id", "sale_date", "direction") == [
+        (1, rush.date(), "spike"),
+        (1, closed.date(), "dip"),
+        (4, rush.date(), "spike"),
+    ]
+
+
+def test_few_days_of_ordinary_trade_are_unusual(sales):
+    selling_days = sales.select("product_id", F.to_date("order_date")).distinct().count()
+    assert 0 < unusual_days.unusual_product_days(sales).count() < 0.005 * selling_days
 
 
 @pytest.mark.parametrize(

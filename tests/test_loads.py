@@ -34,7 +34,8 @@ def test_files_become_eight_typed_tables(loaded_shop):
 def test_dimensions_are_cleaned(shop_star):
     assert rows(shop_star.stores) == [(1, "North"), (2, "South")]
     assert rows(shop_star.suppliers) == [(100, "Acme"), (200, "Brite")]
-    assert rows(shop_star.customers, "customer_id", "gender") == [(1, "Female"), (2, "Male"), (3, "Unknown"), (4, "Unknown")]
+    genders = dict(rows(shop_star.customers, "customer_name", "gender"))
+    assert genders == {"Ada": "Female", "Bo": "Male", "Cy": "Unknown", "Di": "Unknown"}
     assert texts(rows(shop_star.products)) == [
         "10 | Kettle | 20.00 | 100 | 1",
         "11 | Mug, large | 5.50 | 100 | 1",
@@ -130,7 +131,8 @@ def test_enrichment_replaces_the_narrow_fact_and_reports_still_read_it(shop_ware
         "10 | 2019-03-03 08:00:00 | 99 | None | None | 10 | Kettle | Acme | 1 | North | 1 | 20.00",
     ]
     assert rows(shop_warehouse.read("rejected_sales"), "order_id", "reason") == [(9, "unknown_product")]
-    assert rows(fact_differences(shop_star.sales, wide), "order_id", "status") == [(9, "only_narrow"), (10, "only_wide")]
+    differences = fact_differences(shop_star.sales, wide)
+    assert rows(differences, "order_id", "status") == [(9, "only_narrow"), (10, "only_wide")]
 
     star = stored_star(shop_warehouse.snapshot())
     known_customers = replace(star, sales=star.sales.where("order_id < 10"))

@@ -87,14 +87,17 @@ def test_stored_keys_are_narrowed_to_the_arrivals_or_to_their_range(spark, limit
 
 
 def test_the_first_row_of_a_key_has_nulls_last(spark):
-    offered = frame(spark, "key long, a int, b int", [(1, None, 0), (1, 2, None), (1, 2, 5), (1, 2, 5), (None, None, 1)])
+    values = [(1, None, 0), (1, 2, None), (1, 2, 5), (1, 2, 5), (None, None, 1)]
+    offered = frame(spark, "key long, a int, b int", values)
     assert rows(first_per_key(offered, ["key"], ["a", "b"])) == [(None, None, 1), (1, 2, 5)]
 
 
 def test_flagging_keeps_all_rows_and_marks_one_copy_of_each_first(session):
     random = Random(3)
-    offered = [(random.choice([0, 0, random.randrange(40)]), random.randrange(4), random.random() < 0.7) for _ in range(600)]
-    flagged = rows(flag_first_per_key(frame(session, "key int, rank int, ok boolean", offered), ["key"], ["rank"], "ok"))
+    keys = [random.choice([0, 0, random.randrange(40)]) for _ in range(600)]
+    offered = [(key, random.randrange(4), random.random() < 0.7) for key in keys]
+    candidates = frame(session, "key int, rank int, ok boolean", offered)
+    flagged = rows(flag_first_per_key(candidates, ["key"], ["rank"], "ok"))
     eligible = [(key, rank) for key, rank, ok in offered if ok]
     assert [row[:2] for row in flagged] == sorted(row[:2] for row in offered)
     assert [row[:2] for row in flagged if row[2]] == sorted(dict(sorted(eligible, reverse=True)).items())
@@ -130,7 +133,8 @@ def test_an_event_meets_the_latest_version_at_or_before_it(session):
     times = [NOON + timedelta(hours=6 * step) for step in range(60)]
     versions = {0: [None, *times[1:50]], 1: times[20:23], 2: [None], 3: times[5:40], 4: times[30:31]}
     events = [(random.choice([0, 0, 1, 2, 3, 4, 5, None]), random.choice(times)) for _ in range(900)]
-    history = frame(session, "key int, since timestamp_ntz", [(key, time) for key in versions for time in versions[key]])
+    starts = [(key, time) for key in versions for time in versions[key]]
+    history = frame(session, "key int, since timestamp_ntz", starts)
 
     in_force = [[since for since in versions.get(key, []) if since is None or since <= time] for key, time in events]
     expected = [(*event, earlier[-1]) for event, earlier in zip(events, in_force, strict=True) if earlier]

@@ -3,6 +3,7 @@
 import re
 from dataclasses import replace
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
@@ -12,6 +13,7 @@ from tillhouse.analyses import ANALYSES
 from tillhouse.model.star import stored_star
 from tillhouse.plans import maintain, publish
 from tillhouse.reports import standard, stores
+from tillhouse.session import run_together
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -162,8 +164,10 @@ def test_no_dimension_is_broadcast_beyond_the_limit(unbroadcast, loaded_shop):
     assert set(broadcast) <= {"_key_hash"}
 
 
-@pytest.mark.parametrize("name", ANALYSES)
-def test_every_analysis_runs_on_a_stored_star_without_cross_joins_or_python(shop_star, name):
-    result = ANALYSES[name](shop_star)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
-    assert result.toArrow().column_names == result.columns
+def test_every_analysis_runs_on_a_stored_star_without_cross_joins_or_python(spark, shop_star):
+    def check(name):
+        result = ANALYSES[name](shop_star)
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result)), name
+        assert result.toArrow().column_names == result.columns, name
+
+    run_together(spark, *(partial(check, name) for name in ANALYSES))

@@ -67,9 +67,10 @@ def test_replacing_partitions_leaves_the_files_of_the_others(spark, warehouse):
 
 def test_a_split_gives_each_row_to_exactly_one_table(spark, warehouse):
     offered = frame(spark, "id int, year int, good boolean", [(1, 2019, True), (2, 2019, False), (3, None, None)])
+    kept, rest = Target("kept", ["id", "year"], partition_by="year"), Target("rest", ["id", "good"])
     with warehouse.change() as change:
         for part in (offered, offered.where("good"), offered.limit(0)):
-            change.append_split(part, F.col("good"), Target("kept", ["id", "year"], "year"), Target("rest", ["id", "good"]))
+            change.append_split(part, F.col("good"), kept, rest)
     assert rows(warehouse.read("kept")) == [(1, 2019), (1, 2019)]
     assert rows(warehouse.read("rest")) == [(2, False), (3, None)]
 

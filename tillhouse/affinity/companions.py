@@ -129,7 +129,8 @@ class _WideSearch:
         expanded = wide_pairs(searching.join(skipped, ["basket", "product_id"], "left_anti"), self._wide).select(
             F.inline(F.array(_directed("a.product_id", "b.product_id"))), _joint_sales().alias("frequency")
         )
-        best_sellers = lookup(skipped, self._heads.select("basket", F.col("product_id").alias("companion_id")), "basket")
+        heads = self._heads.select("basket", F.col("product_id").alias("companion_id"))
+        best_sellers = lookup(skipped, heads, "basket")
         met = materialize(
             _summed(
                 self._ordinary.union(expanded)

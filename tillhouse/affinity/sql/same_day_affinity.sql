@@ -2,7 +2,8 @@
 -- Uses: model/sales
 WITH members AS (
     SELECT *, count(*) OVER (PARTITION BY product_id) AS holding, count(DISTINCT (customer_id, day)) OVER () AS total
-    FROM (SELECT DISTINCT customer_id, CAST(order_date AS DATE) AS day, product_id FROM sales WHERE product_id IS NOT NULL)
+    FROM (SELECT DISTINCT customer_id, CAST(order_date AS DATE) AS day, product_id FROM sales)
+    WHERE product_id IS NOT NULL
 )
 SELECT a.product_id AS product_a, b.product_id AS product_b,
        count(*) AS baskets,

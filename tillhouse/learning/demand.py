@@ -7,13 +7,14 @@ are shrunk towards none, so that one with few orders simply follows the chain.
 
 from dataclasses import dataclass
 from datetime import date
+from math import ceil
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import broadcast_if_small, lookup
 from tillhouse.sources.scratch import materialize
 
 YEAR_DAYS = 365
@@ -22,29 +23,25 @@ ASPECTS = ("weekday", "month", "years_ago")
 
 @dataclass(frozen=True)
 class DemandModel:
-    """A fitted model. `history` has the `orders` per `key` and sale_date, and `calendar` one row per day."""
+    """A fitted model.
+
+    calendar: one row per day, with the chain's `index` and the day's weekday, month and year
+    profiles: one row per `key`, with its `rate`, and its orders by each of those aspects
+    """
 
     key: str
-    history: DataFrame
     calendar: DataFrame
+    profiles: DataFrame
     prior_orders: float
 
     def predict(self, days: DataFrame) -> DataFrame:
         """Add `expected_orders` to rows of `key` and sale_date. Days outside the calendar drop out."""
-        whole_exposure = self.calendar.agg(F.sum("exposure")).scalar()
-        rows = lookup(days, self.calendar, "sale_date").join(self._orders_by(), self.key, "left")
-        rate = F.coalesce(F.try_divide("orders_seen", whole_exposure), F.lit(0.0))
-        rows = rows.withColumns({"rate": rate, "expected_orders": rate * F.col("index")}).drop("orders_seen")
+        expected = F.col("rate") * F.col("index")
         for aspect in ASPECTS:
-            seen, due = F.coalesce("orders_seen", F.lit(0)), F.col("rate") * F.col(f"{aspect}_exposure")
-            departure = (seen + self.prior_orders) / (due + self.prior_orders)
-            rows = rows.join(self._orders_by(aspect), [self.key, aspect], "left")
-            rows = rows.withColumn("expected_orders", F.col("expected_orders") * departure).drop("orders_seen")
-        return rows.select(*days.columns, "expected_orders")
-
-    def _orders_by(self, *aspects: str) -> DataFrame:
-        dated = lookup(self.history, self.calendar, "sale_date")
-        return dated.groupBy(self.key, *aspects).agg(F.sum("orders").alias("orders_seen"))
+            seen, due = F.col(f"orders_by_{aspect}")[F.col(aspect)], F.col("rate") * F.col(f"{aspect}_exposure")
+            expected *= (seen + self.prior_orders) / (due + self.prior_orders)
+        rows = lookup(days, self.calendar, "sale_date").join(broadcast_if_small(self.profiles), self.key, "left")
+        return rows.select(*days.columns, F.coalesce(expected, F.lit(0.0)).alias("expected_orders"))
 
 
 def fit_demand(daily: DataFrame, key: str, start: date, end: date, until: date, prior_orders: float) -> DemandModel:
@@ -61,8 +58,8 @@ def fit_demand(daily: DataFrame, key: str, start: date, end: date, until: date,
         .select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("sale_date"))
         .withColumns(
             {
-                "weekday": F.dayofweek("sale_date"),
-                "month": F.month("sale_date"),
+                "weekday": F.weekday("sale_date"),
+                "month": F.month("sale_date") - 1,
                 "years_ago": F.greatest(F.floor((F.datediff(F.lit(end), "sale_date") - 1) / YEAR_DAYS), F.lit(0)),
                 "observed": (F.col("sale_date") >= (opening or end)) & (F.col("sale_date") < end),
             }
@@ -72,12 +69,24 @@ def fit_demand(daily: DataFrame, key: str, start: date, end: date, until: date,
     calendar = indexed.withColumn("exposure", F.when(F.col("observed"), F.col("index")).otherwise(0.0)).withColumns(
         {f"{aspect}_exposure": F.sum("exposure").over(Window.partitionBy(aspect)) for aspect in ASPECTS}
     )
-    return DemandModel(key, history, materialize(calendar), prior_orders)
+    calendar = materialize(calendar)
+    years = max(ceil((end - start).days / YEAR_DAYS), 1)
+    return DemandModel(key, calendar, materialize(_profiles(history, key, calendar, years)), prior_orders)
+
+
+def _profiles(history: DataFrame, key: str, calendar: DataFrame, years: int) -> DataFrame:
+    def orders_by(aspect: str, values: int) -> Column:
+        sums = (F.sum(F.when(F.col(aspect) == value, F.col("orders")).otherwise(0)) for value in range(values))
+        return F.array(*sums).alias(f"orders_by_{aspect}")
+
+    (exposure,) = calendar.agg(F.sum("exposure")).first()
+    rate = F.try_divide(F.sum("orders"), F.lit(exposure)).alias("rate")
+    return lookup(history, calendar, "sale_date").groupBy(key).agg(rate, *map(orders_by, ASPECTS, (7, 12, years)))
 
 
 def _with_chain_index(days: DataFrame, chain: DataFrame, opening: date, end: date) -> DataFrame:
     def one_hot(name: str, values: int) -> list[Column]:
-        return [(F.col(name) == value).cast("double") for value in range(1, values + 1)]
+        return [(F.col(name) == value).cast("double") for value in range(values)]
 
     # Within a single year a trend cannot be told from the seasons.
     trend = [F.datediff("sale_date", F.lit(end)) / YEAR_DAYS] if (end - opening).days > YEAR_DAYS else []

@@ -56,10 +56,8 @@ def forecast_revenue(sales: DataFrame, cutoff: date = CUTOFF, horizon_days: int
 
 def forecast_error(forecasts: DataFrame) -> dict[str, float | None]:
     """The root mean squared error of the forecast and of the baseline."""
-    errors = (
-        F.sqrt(F.avg(F.pow(F.col(name) - F.col("actual"), 2))).alias(f"{name}_rmse") for name in ("forecast", "baseline")
-    )
-    return forecasts.agg(*errors).first().asDict()
+    squares = {f"{name}_rmse": F.pow(F.col(name) - F.col("actual"), 2) for name in ("forecast", "baseline")}
+    return forecasts.agg(*(F.sqrt(F.avg(square)).alias(name) for name, square in squares.items())).first().asDict()
 
 
 def _order_values(sold: DataFrame) -> DataFrame:

@@ -10,11 +10,13 @@ from tillhouse.affinity.overlap import shared_baskets
 from tillhouse.model.star import sales_between
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import running_totals, top_per_group
+from tillhouse.operators.sizing import shuffle_partitions
 from tillhouse.sources.scratch import materialize
 
 CUTOFF = date(2020, 7, 1)
-NEIGHBOURS = 10
 MIN_SHARED_BUYERS = 3
+# A product is a neighbour of another if its share among that one's buyers exceeds its overall share by this much.
+MIN_EXCESS = 0.1
 # Added to a product's buyers when its neighbours are weighed, so that a few buyers do not make a strong claim.
 DOUBT = 5
 RANKS_PER_ROW = 1_000
@@ -23,9 +25,9 @@ RANKS_PER_ROW = 1_000
 def recommend(sales: DataFrame, cutoff: date = CUTOFF, k: int = 5) -> DataFrame:
     """For each customer with a sale before `cutoff`, the `k` best products new to them, learnt from that time only.
 
-    A product's score is the share of all customers who bought it, plus how much more often than that it was bought
-    by the buyers of each of the customer's products. Only each product's nearest neighbours count, and only the most
-    popular products can win without being one, so the candidates grow with the purchases, not with the catalogue.
+    A product's score is the share of all customers who bought it, plus its excess share for each of the customer's
+    products whose neighbour it is. Only the most popular products can win without being a neighbour, so the best are
+    found exactly from candidates that grow with the purchases, not with the catalogue.
     """
     bought = materialize(customer_baskets(sales_between(sales, end=cutoff)))
     customers = materialize(bought.groupBy("basket").agg(F.count(F.lit(1)).alias("products")))
@@ -44,11 +46,10 @@ def recommend(sales: DataFrame, cutoff: date = CUTOFF, k: int = 5) -> DataFrame:
         .where(F.col("owned") == 0)
     )
     # Rounding keeps the order in which evidence was added up from deciding ties.
-    scored = lookup(candidates, popularity, "product_id", keys_from=bought).select(
-        F.col("basket").alias("customer_id"), "product_id", F.round(F.col("share") + F.col("evidence"), 12).alias("score")
-    )
-    best = top_per_group(scored, ["customer_id"], [F.desc("score"), "product_id"], k)
-    return best.select("customer_id", "position", "product_id", "score")
+    score = F.round(F.col("share") + F.col("evidence"), 12)
+    scored = lookup(candidates, popularity, "product_id").withColumn("score", score)
+    best = top_per_group(scored, ["basket"], [F.desc("score"), "product_id"], k)
+    return best.select(F.col("basket").alias("customer_id"), "position", "product_id", "score")
 
 
 def recommendation_hits(offers: DataFrame, sales: DataFrame, cutoff: date = CUTOFF) -> dict[str, int]:
@@ -60,7 +61,7 @@ def recommendation_hits(offers: DataFrame, sales: DataFrame, cutoff: date = CUTO
 
 
 def _neighbours(bought: DataFrame, population: int) -> DataFrame:
-    """For each product, the products that its buyers buy most in `excess` of the share of all customers who do."""
+    """For each product, its neighbours and their `excess` share among its buyers."""
 
     def seen_from(own: str, other: str) -> Column:
         by_chance = F.col(f"baskets_{other}") / population * F.col(f"baskets_{own}")
@@ -70,16 +71,19 @@ def _neighbours(bought: DataFrame, population: int) -> DataFrame:
             ((F.col("shared") - by_chance) / (F.col(f"baskets_{own}") + DOUBT)).alias("excess"),
         )
 
-    links = shared_baskets(bought, MIN_SHARED_BUYERS).select(F.inline(F.array(seen_from("a", "b"), seen_from("b", "a"))))
-    order = [F.desc("excess"), "neighbour_id"]
-    return top_per_group(links.where(F.col("excess") > 0), ["product_id"], order, NEIGHBOURS).drop("position")
+    both_ways = F.inline(F.array(seen_from("a", "b"), seen_from("b", "a")))
+    return shared_baskets(bought, MIN_SHARED_BUYERS).select(both_ways).where(F.col("excess") >= MIN_EXCESS)
 
 
 def _most_popular(customers: DataFrame, popularity: DataFrame, k: int) -> DataFrame:
     """For each customer, enough of the most popular products to leave `k` that they do not own."""
     ranked = running_totals(popularity, [], [F.desc("share"), "product_id"], {"rank": F.lit(1)})
     last_rank = F.col("products") + k
-    ranks = customers.withColumn("from", F.explode(F.sequence(F.lit(1), last_rank, F.lit(RANKS_PER_ROW)))).withColumn(
-        "running_rank", F.explode(F.sequence("from", F.least(F.col("from") + RANKS_PER_ROW - 1, last_rank)))
+    # Counted out in two steps, so that many tasks share a customer who owns most of the catalogue.
+    ranks = (
+        customers.withColumn("from", F.explode(F.sequence(F.lit(1), last_rank, F.lit(RANKS_PER_ROW))))
+        .repartition(shuffle_partitions(customers.sparkSession), "basket", "from")
+        .withColumn("until", F.least(F.col("from") + RANKS_PER_ROW - 1, last_rank))
+        .withColumn("running_rank", F.explode(F.sequence("from", "until")))
     )
     return lookup(ranks, ranked, "running_rank").select("basket", "product_id")

@@ -34,7 +34,8 @@ def predict_repeat_purchase(sales: DataFrame, cutoff: date = CUTOFF, horizon_day
     customers, returned = training.agg(F.count(F.lit(1)), F.count_if("bought_again")).first()
     current = _examples(visits, cutoff, horizon_days)
     if returned in (0, customers):
-        return current.select("customer_id", "bought_again", F.lit((returned + 1) / (customers + 2)).alias("probability"))
+        share = (returned + 1) / (customers + 2)
+        return current.select("customer_id", "bought_again", F.lit(share).alias("probability"))
 
     labelled = training.withColumn("label", F.col("bought_again").cast("double"))
     scored = LogisticRegression(regParam=0.001, maxIter=50, tol=1e-4).fit(labelled).transform(current)

@@ -1,4 +1,8 @@
-"""The days on which a product earns far more, or far less, than is normal for it."""
+"""The days on which a product earns far more, or far less, than is normal for it.
+
+A day's revenue is taken as a Poisson number of purchases of exponentially distributed size (a Tweedie model with
+power 1.5). A purchase is all that one customer orders of the product that day, as those orders are not independent.
+"""
 
 from datetime import date, timedelta
 
@@ -11,10 +15,12 @@ from tillhouse.model.star import product_sales, sales_between
 from tillhouse.sources.scratch import materialize
 
 PRIOR_ORDERS = 30
+# A product known from this many other orders is given twice the variance that they show.
+DOUBT_ORDERS = 20
 
 
 def unusual_product_days(
-    sales: DataFrame, start: date = date(2018, 1, 1), end: date = date(2021, 1, 1), threshold: float = 4.5
+    sales: DataFrame, start: date = date(2018, 1, 1), end: date = date(2021, 1, 1), threshold: float = 3.5
 ) -> DataFrame:
     """Product days from `start` until before `end` whose revenue is a 'spike' or a 'dip', with what was expected.
 
@@ -24,46 +30,45 @@ def unusual_product_days(
     """
     daily = materialize(
         sales_between(product_sales(sales), start, end)
-        .groupBy("product_id", F.to_date("order_date").alias("sale_date"))
+        .groupBy("product_id", F.to_date("order_date").alias("sale_date"), "customer_id")
+        .agg(F.count(F.lit(1)).alias("orders"), revenue_sum().alias("spent"))
+        .groupBy("product_id", "sale_date")
         .agg(
-            F.count(F.lit(1)).alias("orders"),
-            revenue_sum().alias("revenue"),
-            F.sum(F.pow("total_sale", 2)).alias("squares"),
+            F.sum("orders").alias("orders"),
+            revenue_sum("spent").alias("revenue"),
+            F.sum(F.pow("spent", 2)).alias("squares"),
         )
     )
-    earned = F.sum("revenue").cast("double")
-    products = daily.groupBy("product_id").agg(
-        F.sum("orders").alias("all_orders"),
-        F.min("sale_date").alias("first_day"),
-        (earned / F.sum("orders")).alias("order_value"),
-        F.try_divide(F.sum("squares"), earned).alias("dispersion"),
+    products = materialize(
+        daily.groupBy("product_id").agg(
+            F.min("sale_date").alias("first_day"),
+            *(F.sum(name).cast("double").alias(f"all_{name}") for name in ("orders", "revenue", "squares")),
+        )
     )
     silent_days = (
         products.where(F.col("all_orders") >= F.datediff(F.lit(end), "first_day"))
         .select("product_id", F.explode(F.sequence("first_day", F.lit(end - timedelta(days=1)))).alias("sale_date"))
         .join(daily, ["product_id", "sale_date"], "left_anti")
     )
-    days = daily.drop("squares").unionByName(silent_days, allowMissingColumns=True)
-    revenue, expected = or_zero("revenue"), F.col("expected_orders") * F.col("order_value")
+    days = daily.unionByName(silent_days, allowMissingColumns=True).fillna(0, ["orders", "squares"])
     return (
         fit_demand(daily, "product_id", start, end, end, PRIOR_ORDERS)
-        .predict(days)
+        .predict(days.withColumn("revenue", or_zero("revenue")))
         .join(products, "product_id")
-        .select(
-            "product_id",
-            "sale_date",
-            F.coalesce("orders", F.lit(0)).alias("order_count"),
-            revenue.alias("revenue"),
-            expected.alias("expected_revenue"),
-            _deviance_residual(revenue / F.col("dispersion"), expected / F.col("dispersion")).alias("score"),
-        )
+        .withColumn("expected_revenue", F.col("expected_orders") * F.col("all_revenue") / F.col("all_orders"))
+        .withColumns({"order_count": F.col("orders"), "score": _score()})
+        .select("product_id", "sale_date", "order_count", "revenue", "expected_revenue", "score")
         .where(F.abs("score") >= threshold)
-        .withColumn("direction", F.when(F.col("revenue") > F.col("expected_revenue"), "spike").otherwise("dip"))
+        .withColumn("direction", F.when(F.col("score") > 0, "spike").otherwise("dip"))
     )
 
 
-def _deviance_residual(seen: Column, expected: Column) -> Column:
-    """The signed root of the Poisson deviance. Revenue over its dispersion has a Poisson count's mean and variance."""
-    seen = F.greatest(seen, F.lit(0.0))
-    surprise = F.when(seen > 0, seen * F.log(F.try_divide(seen, expected))).otherwise(0.0) - (seen - expected)
-    return F.signum(seen - expected) * F.sqrt(2 * F.abs(surprise))
+def _score() -> Column:
+    """The deviance residual; null for a product that earns nothing on its other days.
+
+    The dispersion comes from those other days, so that one huge purchase cannot make itself look normal.
+    """
+    orders, revenue, squares = (F.col(f"all_{name}") - F.col(name) for name in ("orders", "revenue", "squares"))
+    dispersion = F.when((orders > 0) & (revenue > 0) & (squares > 0), squares / revenue * (1 + DOUBT_ORDERS / orders))
+    seen, expected = (F.sqrt(F.greatest(name, F.lit(0.0))) for name in ("revenue", "expected_revenue"))
+    return 2 * (seen - expected) / F.sqrt(dispersion)

@@ -67,7 +67,7 @@ def refused_suppliers(staged_products: DataFrame, suppliers: DataFrame) -> DataF
     """The suppliers that have no usable name, under each name offered. Several spellings are no fault."""
     unusable = staged_products.where(F.isnotnull("supplier_id") & ~usable_name("supplier_name"))
     pairs = unusable.select(schemas.SUPPLIERS.names).distinct()
-    return pairs.join(suppliers, "supplier_id", "left_anti").withColumn("reason", _name_problem("supplier_name"))
+    return lookup(pairs, suppliers, "supplier_id", "left_anti").withColumn("reason", _name_problem("supplier_name"))
 
 
 def screen_products(staged: DataFrame) -> Screened:

@@ -3,7 +3,8 @@ SELECT *
 FROM (
     SELECT customer_id,
            customer_name,
-           CASE lower(trim(gender, ' ')) WHEN 'male' THEN 'Male' WHEN 'female' THEN 'Female' ELSE 'Unknown' END AS gender
+           CASE lower(trim(gender, ' ')) WHEN 'male' THEN 'Male' WHEN 'female' THEN 'Female' ELSE 'Unknown' END
+               AS gender
     FROM staging_customers
     WHERE customer_id IS NOT NULL AND length(customer_name) <= 255
 )

@@ -13,25 +13,13 @@ from tillhouse.operators.ranking import running_totals
 from tillhouse.reports.estimates import SKETCH_BITS
 from tillhouse.sources.warehouse import Snapshot
 
+# The sketches of a table's partitions are merged in this many groups first, so that no task has to merge them all.
+MERGE_GROUPS = 256
+
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and column: exact rows and nulls, and an estimate of the distinct values. One scan per table."""
-
-    def column_profile(name: str) -> Column:
-        sketch = F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), SKETCH_BITS)
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(F.lit(1)).alias("row_count"),
-            F.count_if(F.isnull(name)).alias("null_count"),
-            F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
-        )
-
-    profiles = (
-        rows.agg(F.array(*map(column_profile, rows.columns)).alias("profile")).select(
-            F.lit(table).alias("table_name"), F.inline("profile")
-        )
-        for table, rows in tables.items()
-    )
+    profiles = (_profile(rows).select(F.lit(table).alias("table_name"), "*") for table, rows in tables.items())
     return reduce(DataFrame.union, profiles)
 
 
@@ -121,3 +109,22 @@ def fact_differences(narrow: DataFrame, wide: DataFrame) -> DataFrame:
             F.col("wide.total_sale").alias("wide_total"),
         )
     )
+
+
+def _profile(rows: DataFrame) -> DataFrame:
+    def summary(name: str) -> Column:
+        sketch = F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), SKETCH_BITS)
+        return F.struct(F.count(F.lit(1)).alias("rows"), F.count(name).alias("values"), sketch.alias("sketch"))
+
+    def merged(name: str) -> Column:
+        part = F.col(name)
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.zeroifnull(F.sum(part["rows"])).alias("row_count"),
+            F.zeroifnull(F.sum(part["rows"] - part["values"])).alias("null_count"),
+            F.hll_sketch_estimate(F.hll_union_agg(part["sketch"])).alias("distinct_estimate"),
+        )
+
+    groups = rows.withColumn("_group", F.spark_partition_id() % MERGE_GROUPS).groupBy("_group")
+    summaries = groups.agg(*(summary(name).alias(name) for name in rows.columns))
+    return summaries.agg(F.array(*map(merged, rows.columns)).alias("columns")).select(F.inline("columns"))

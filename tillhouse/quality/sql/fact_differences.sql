@@ -1,7 +1,10 @@
 -- The orders on which the narrow and the wide fact disagree.
 -- Uses: model/sales, model/wide_sales
 SELECT coalesce(n.order_id, w.order_id) AS order_id,
-       CASE WHEN w.order_id IS NULL THEN 'only_narrow' WHEN n.order_id IS NULL THEN 'only_wide' ELSE 'differs' END AS status,
+       CASE WHEN w.order_id IS NULL THEN 'only_narrow'
+            WHEN n.order_id IS NULL THEN 'only_wide'
+            ELSE 'differs'
+       END AS status,
        n.total_sale AS narrow_total,
        w.total_sale AS wide_total
 FROM sales n

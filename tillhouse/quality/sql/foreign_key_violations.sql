@@ -2,7 +2,8 @@
 -- Uses: model/stores, model/suppliers, model/products, model/customers
 SELECT *
 FROM (
-    SELECT 'staging_transactions' AS table_name, order_id AS row_id, 'customer_id' AS column_name, customer_id AS missing_id
+    SELECT 'staging_transactions' AS table_name, order_id AS row_id,
+           'customer_id' AS column_name, customer_id AS missing_id
     FROM staging_transactions ANTI JOIN customers USING (customer_id)
     UNION ALL
     SELECT 'staging_transactions', order_id, 'product_id', product_id

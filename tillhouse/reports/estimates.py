@@ -38,9 +38,10 @@ def sale_quantiles(star: Star) -> DataFrame:
     """The estimated median, 90th and 99th percentile of order values per store and year. Each is a real amount."""
     cents = (F.col("total_sale") * 100).cast("long")
     estimates = F.percentile_approx(cents, list(QUANTILES.values()), QUANTILE_ACCURACY)
+    amounts = {name: (F.col("cents")[at].cast("decimal(12)") / 100).cast(MONEY) for at, name in enumerate(QUANTILES)}
     return (
         star.sales.groupBy("store_id", F.year("order_date").alias("year"))
         .agg(F.count(F.lit(1)).alias("order_count"), estimates.alias("cents"))
-        .withColumns({name: (F.col("cents")[at].cast("decimal(12)") / 100).cast(MONEY) for at, name in enumerate(QUANTILES)})
+        .withColumns(amounts)
         .drop("cents")
     )

@@ -37,12 +37,13 @@ def season_profiles(star: Star) -> DataFrame:
 def half_year_change(star: Star) -> DataFrame:
     """Each product's revenue and units in the two halves of each year, their totals, and the change in percent."""
     spans = {"h1": half_year("order_date") == "H1", "h2": half_year("order_date") == "H2", "year": F.lit(True)}
+    amount, units = F.col("total_sale"), F.col("quantity")
     return (
         product_sales(star.sales)
         .groupBy("product_id", F.year("order_date").alias("year"))
         .agg(
-            *(or_zero(F.sum(F.when(on, F.col("total_sale")))).alias(f"{span}_revenue") for span, on in spans.items()),
-            *(F.sum(F.when(on, F.col("quantity")).otherwise(0)).alias(f"{span}_quantity") for span, on in spans.items()),
+            *(or_zero(F.sum(F.when(on, amount))).alias(f"{span}_revenue") for span, on in spans.items()),
+            *(F.sum(F.when(on, units).otherwise(0)).alias(f"{span}_quantity") for span, on in spans.items()),
         )
         .withColumn("change_pct", percent_change(F.col("h2_revenue"), F.col("h1_revenue")))
     )

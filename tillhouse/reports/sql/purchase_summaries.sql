@@ -8,5 +8,6 @@ SELECT customer_id, gender,
        max(order_date) AS last_order,
        first(product_id ORDER BY spent DESC, product_id) FILTER (product_id IS NOT NULL) AS top_product_id
 FROM customers
-LEFT JOIN (SELECT *, sum(total_sale) OVER (PARTITION BY customer_id, product_id) AS spent FROM sales) USING (customer_id)
+LEFT JOIN (SELECT *, sum(total_sale) OVER (PARTITION BY customer_id, product_id) AS spent FROM sales)
+    USING (customer_id)
 GROUP BY ALL

@@ -123,7 +123,8 @@ def quarterly_restatement(star: Star, new_products: DataFrame) -> DataFrame:
     repriced = F.coalesce(F.col("units") * F.col("product_price"), F.lit(0))
 
     def entry(store: str, before: Column, after: Column) -> Column:
-        return F.struct(F.col(store).alias("store_id"), before.cast(amount).alias("was"), after.cast(amount).alias("now"))
+        amounts = [before.cast(amount).alias("was"), after.cast(amount).alias("now")]
+        return F.struct(F.col(store).alias("store_id"), *amounts)
 
     entries = F.array(entry("store_id", F.col("booked"), F.lit(0)), entry("new_store_id", F.lit(0), repriced))
     return (

@@ -72,4 +72,5 @@ def _settle_among_leaders(change: Change, k: int) -> bool:
     best = change.replace(TOP_PAIRS, companions.strongest(change.read(LEADER_PAIRS), k))
     outsider = F.when(~F.col("product_id").isin(change.progress[LEADER_PAIRS]), F.col("weight"))
     next_weight, top_weight = change.read(PRODUCT_WEIGHTS).agg(F.max(outsider), F.max("weight")).first()
-    return next_weight is None or not companions.may_reach(next_weight, top_weight, companions.frequency_to_beat(best, k))
+    bar = companions.frequency_to_beat(best, k)
+    return next_weight is None or not companions.may_reach(next_weight, top_weight, bar)

@@ -53,5 +53,5 @@ def _as_lines(sales: DataFrame) -> DataFrame:
 
 def _period() -> Column:
     """The month that holds a visit with the gap on both sides of it, or `BETWEEN_MONTHS`."""
-    first, last = month_label(F.col("visit_start") - F.lit(VISIT_GAP)), month_label(F.col("visit_end") + F.lit(VISIT_GAP))
-    return F.when(first == last, first).otherwise(BETWEEN_MONTHS)
+    first, last = F.col("visit_start") - F.lit(VISIT_GAP), F.col("visit_end") + F.lit(VISIT_GAP)
+    return F.when(F.trunc(first, "month") == F.trunc(last, "month"), month_label(first)).otherwise(BETWEEN_MONTHS)
