@@ -25,11 +25,23 @@ def test_from_files_to_published_reports(run, warehouse, shop_files):
     assert "237.7000" in run("publish", root, "--year", 2020)
     assert warehouse.read("report_quarterly_growth").count() == 1
     assert "237.70" in run("sql", root, "SELECT sum(total_sales) FROM store_quarterly_sales")
+    run("sql", root, "SELECT no_such_column FROM sales", status=cli.FAILED)
     run("enrich", root, "--fact", "wide")
     run("analyse", root, "revenue-classes", "--fact", "wide", "--save-as", "classes")
     assert texts(rows(warehouse.read("classes"), "product_id", "revenue"))[0] == "10 | 200.00"
 
 
+def test_an_analysis_takes_its_parameters_as_text(run, loaded_shop, caplog):
+    root = loaded_shop.folder.path
+    assert "11.00" in run("analyse", root, "quarterly-growth", "--set", "year", 2020)
+    assert "Outlier" not in run("analyse", root, "revenue-spikes", "--set", "weighted", "false")
+    run("analyse", root, "repeat-purchases", "--set", "cutoff", "2019-07-01", "--set", "horizon_days", 30)
+    assert "'share_returned': 0.5" in caplog.text
+    run("analyse", root, "quarterly-growth", "--set", "year", "last", status=cli.FAILED)
+    run("analyse", root, "quarterly-growth", "--set", "month", 1, status=cli.FAILED)
+    assert "it has: year" in caplog.text
+
+
 def test_a_night_of_upkeep(run, shop_warehouse, tmp_path):
     root = shop_warehouse.folder.path
     customers = write_parquet(tmp_path / "customers", schemas.CUSTOMER_UPDATES, [(99, "Ed", "M", at("2020-01-01"))])

@@ -9,7 +9,7 @@ import pytest
 
 from tests.support import frame, listed, order, physical_plan, rows, texts, transactions
 from tillhouse import schemas
-from tillhouse.analyses import ANALYSES
+from tillhouse.analyses import ANALYSES, run_analysis
 from tillhouse.model.star import stored_star
 from tillhouse.plans import maintain, publish
 from tillhouse.reports import standard, stores
@@ -166,7 +166,7 @@ def test_no_dimension_is_broadcast_beyond_the_limit(unbroadcast, loaded_shop):
 
 def test_every_analysis_runs_on_a_stored_star_without_cross_joins_or_python(spark, shop_star):
     def check(name):
-        result = ANALYSES[name](shop_star)
+        result = run_analysis(name, shop_star)
         assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result)), name
         assert result.toArrow().column_names == result.columns, name
 

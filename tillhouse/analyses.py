@@ -1,24 +1,20 @@
 """Every report, basket analysis and model that needs nothing but a star, by the name that the command line uses."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from datetime import date
 from functools import partial
+from inspect import signature
 
 from pyspark.sql import DataFrame
 
 from tillhouse.affinity import analyses as baskets
-from tillhouse.learning import forecast, recommend, repeat_purchase, segments, trend, unusual_days
+from tillhouse.learning import backtests, segments, trend, unusual_days
 from tillhouse.model.star import Star
 from tillhouse.quality import inspection
 from tillhouse.reports import customers, estimates, products, standard, stores
 
-Analysis = Callable[[Star], DataFrame]
-
-
-def _of_sales(analysis: Callable[[DataFrame], DataFrame]) -> Analysis:
-    return lambda star: analysis(star.sales)
-
-
-ANALYSES: dict[str, Analysis] = {
+# Each takes either `star` or `sales` first, and then parameters that all have defaults.
+ANALYSES: dict[str, Callable[..., DataFrame]] = {
     "preview": inspection.preview,
     "top-products": standard.top_products,
     "quarterly-growth": standard.quarterly_growth,
@@ -44,16 +40,40 @@ ANALYSES: dict[str, Analysis] = {
     "cohort-revenue": customers.cohort_revenue,
     "buyers-rollup": estimates.buyers_rollup,
     "sale-quantiles": estimates.sale_quantiles,
-    "product-companions": _of_sales(baskets.product_companions),
-    "same-day-affinity": _of_sales(baskets.same_day_affinity),
-    "similar-products": _of_sales(baskets.similar_products),
-    "product-groups": _of_sales(baskets.product_groups),
-    "product-rank": _of_sales(baskets.product_rank),
-    "frequent-product-sets": _of_sales(baskets.frequent_product_sets),
-    "product-trends": _of_sales(trend.product_trends),
-    "revenue-forecast": _of_sales(forecast.forecast_revenue),
-    "recommendations": _of_sales(recommend.recommend),
-    "customer-segments": _of_sales(segments.customer_segments),
-    "repeat-purchases": _of_sales(repeat_purchase.predict_repeat_purchase),
-    "unusual-product-days": _of_sales(unusual_days.unusual_product_days),
+    "product-companions": baskets.product_companions,
+    "same-day-affinity": baskets.same_day_affinity,
+    "similar-products": baskets.similar_products,
+    "product-groups": baskets.product_groups,
+    "product-rank": baskets.product_rank,
+    "frequent-product-sets": baskets.frequent_product_sets,
+    "product-trends": trend.product_trends,
+    "revenue-forecast": backtests.revenue_forecast,
+    "recommendations": backtests.recommendations,
+    "customer-segments": segments.customer_segments,
+    "repeat-purchases": backtests.repeat_purchases,
+    "unusual-product-days": unusual_days.unusual_product_days,
 }
+
+
+class BadParameter(ValueError):
+    """An analysis has no parameter of that name, or cannot read the value given for it."""
+
+
+def run_analysis(name: str, star: Star, parameters: Mapping[str, str] | None = None) -> DataFrame:
+    """Run an analysis. Its parameters are given as text, and are read as the types of their defaults."""
+    subject, *options = signature(ANALYSES[name]).parameters.values()
+    kinds = {option.name: type(option.default) for option in options}
+    values = {}
+    for parameter, text in (parameters or {}).items():
+        if parameter not in kinds:
+            raise BadParameter(f"{name} has no parameter {parameter!r}; it has: {', '.join(kinds) or 'none'}")
+        values[parameter] = _read(text, kinds[parameter])
+    return ANALYSES[name](star.sales if subject.name == "sales" else star, **values)
+
+
+def _read(text: str, kind: type) -> object:
+    readers = {date: date.fromisoformat, bool: lambda word: bool(["false", "true"].index(word))}
+    try:
+        return readers.get(kind, kind)(text)
+    except ValueError:
+        raise BadParameter(f"cannot read {text!r} as {kind.__name__}") from None

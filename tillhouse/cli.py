@@ -6,10 +6,11 @@ import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from tillhouse import schemas
-from tillhouse.analyses import ANALYSES
+from tillhouse.analyses import ANALYSES, BadParameter, run_analysis
 from tillhouse.model.star import stored_star
 from tillhouse.plans import enrich, load, maintain, publish
 from tillhouse.quality import constraints, inspection
@@ -48,8 +49,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:
         return args.run(spark or open_session(), args) or 0
-    except (ConcurrentChange, MissingTable) as problem:
-        log.error("%s", problem)
+    except (AnalysisException, BadParameter, ConcurrentChange, MissingTable) as problem:
+        log.error("%s", str(problem).partition("\n")[0])
         return FAILED
 
 
@@ -144,7 +145,7 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
 def _analyse(spark: SparkSession, args: Arguments) -> None:
     """Run one report, basket analysis or model on the stored star."""
     with Warehouse(spark, args.warehouse).change() as change:
-        result = ANALYSES[args.analysis](stored_star(change, args.fact))
+        result = run_analysis(args.analysis, stored_star(change, args.fact), dict(args.set))
         (change.replace(args.save_as, result) if args.save_as else result).show(SHOWN_ROWS)
 
 
@@ -225,8 +226,15 @@ def _parser() -> argparse.ArgumentParser:
     command("unused", _unused, warehouse)
     year = option("--year", type=int, default=REPORT_YEAR, help="the year of the growth report (default: %(default)s)")
     command("publish", _publish, warehouse, year)
-    analysis = option("analysis", choices=ANALYSES, metavar="analysis", help="one of: %(choices)s")
-    command("analyse", _analyse, warehouse, analysis, fact, option("--save-as", help="a table for the result"))
+    command(
+        "analyse",
+        _analyse,
+        warehouse,
+        option("analysis", choices=ANALYSES, metavar="analysis", help="one of: %(choices)s"),
+        option("--set", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="such as: year 2020"),
+        option("--save-as", help="a table to replace with the result"),
+        fact,
+    )
     command("sql", _sql, warehouse, option("query"))
     target = option("--target", default=orders.WIDE_SALES, help="the wide fact (default: %(default)s)")
     command("stream-files", _stream_files, warehouse, *watching, target)

@@ -1,14 +1,9 @@
 """Each model straight from a landing folder. Those that predict also log how they did on the held-out period."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.learning import forecast, recommend, repeat_purchase, segments, trend, unusual_days
+from tillhouse.learning import backtests, segments, trend, unusual_days
 from tillhouse.model.star import landed_star
-from tillhouse.sources.scratch import materialize
-
-log = logging.getLogger(__name__)
 
 
 def product_trends(spark: SparkSession, landing: str) -> DataFrame:
@@ -18,17 +13,12 @@ def product_trends(spark: SparkSession, landing: str) -> DataFrame:
 
 def revenue_forecast(spark: SparkSession, landing: str) -> DataFrame:
     """Each store's daily revenue forecast for the held-out quarter."""
-    forecasts = materialize(forecast.forecast_revenue(landed_star(spark, landing).sales))
-    log.info("revenue forecast on the held-out quarter: %s", forecast.forecast_error(forecasts))
-    return forecasts
+    return backtests.revenue_forecast(landed_star(spark, landing).sales)
 
 
 def recommendations(spark: SparkSession, landing: str) -> DataFrame:
     """Five new products to offer each customer."""
-    sales = materialize(landed_star(spark, landing).sales.select("order_date", "customer_id", "product_id"))
-    offers = materialize(recommend.recommend(sales))
-    log.info("recommendations in the held-out period: %s", recommend.recommendation_hits(offers, sales))
-    return offers
+    return backtests.recommendations(landed_star(spark, landing).sales)
 
 
 def customer_segments(spark: SparkSession, landing: str) -> DataFrame:
@@ -38,9 +28,7 @@ def customer_segments(spark: SparkSession, landing: str) -> DataFrame:
 
 def repeat_purchases(spark: SparkSession, landing: str) -> DataFrame:
     """Each customer's probability of buying again in the held-out quarter."""
-    predictions = materialize(repeat_purchase.predict_repeat_purchase(landed_star(spark, landing).sales))
-    log.info("repeat purchases in the held-out quarter: %s", repeat_purchase.prediction_quality(predictions))
-    return predictions
+    return backtests.repeat_purchases(landed_star(spark, landing).sales)
 
 
 def unusual_product_days(spark: SparkSession, landing: str) -> DataFrame:

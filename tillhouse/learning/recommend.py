@@ -14,6 +14,7 @@ from tillhouse.operators.sizing import shuffle_partitions
 from tillhouse.sources.scratch import materialize
 
 CUTOFF = date(2020, 7, 1)
+OFFERS = 5
 MIN_SHARED_BUYERS = 3
 # A product is a neighbour of another if its share among that one's buyers exceeds its overall share by this much.
 MIN_EXCESS = 0.1
@@ -22,7 +23,7 @@ DOUBT = 5
 RANKS_PER_ROW = 1_000
 
 
-def recommend(sales: DataFrame, cutoff: date = CUTOFF, k: int = 5) -> DataFrame:
+def recommend(sales: DataFrame, cutoff: date = CUTOFF, k: int = OFFERS) -> DataFrame:
     """For each customer with a sale before `cutoff`, the `k` best products new to them, learnt from that time only.
 
     A product's score is the share of all customers who bought it, plus its excess share for each of the customer's

@@ -56,6 +56,12 @@ def build_customers(staged_customers: DataFrame) -> DataFrame:
     return screen_customers(staged_customers).accepted()
 
 
+def known_customers(staged_customers: DataFrame) -> DataFrame:
+    """The ids of `build_customers`."""
+    valid = staged_customers.where(F.isnotnull("customer_id") & usable_name("customer_name"))
+    return valid.select("customer_id").distinct()
+
+
 def refused_stores(staged_products: DataFrame, stores: DataFrame) -> DataFrame:
     """The id and name pairs that `stores` lacks. A second name for one id would have broken its key."""
     pairs = staged_products.where(F.isnotnull("store_id")).select(schemas.STORES.names).distinct()

@@ -1,6 +1,6 @@
 """The star schema that reports read, whether derived from staged rows or stored in a warehouse."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse import schemas
 from tillhouse.functions.calendar import midnight
 from tillhouse.functions.money import revenue_sum
-from tillhouse.model.dimensions import Dimensions, build_dimensions
+from tillhouse.model.dimensions import Dimensions, build_dimensions, known_customers
 from tillhouse.model.facts import screen_sales
 from tillhouse.operators.joins import broadcast_if_small, lookup
 from tillhouse.sources.landing import Staging, read_staging
@@ -28,7 +28,9 @@ class Star(Dimensions):
 def build_star(staging: Staging) -> Star:
     """The star that a load of `staging` would store, as lazy frames."""
     dimensions = build_dimensions(staging.products, staging.customers)
-    return Star(**vars(dimensions), sales=screen_sales(staging.transactions, dimensions).accepted())
+    # The fact asks only which customers exist, which needs no choice among their rows.
+    sales = screen_sales(staging.transactions, replace(dimensions, customers=known_customers(staging.customers)))
+    return Star(**vars(dimensions), sales=sales.accepted())
 
 
 def landed_star(spark: SparkSession, landing: str) -> Star:

@@ -33,7 +33,10 @@ class LoadRefused(ValueError):
 def load_from_files(
     warehouse: Warehouse, customers: str, products: str, transactions: str, fold_names: bool = False
 ) -> None:
-    """Drop and rebuild the whole warehouse from three folders of CSV files. The old one serves until the end."""
+    """Drop and rebuild the whole warehouse from three folders of CSV files. The old one serves until the end.
+
+    Streams keep their checkpoints, and so carry on with only the files that they have not seen.
+    """
     with warehouse.change() as change:
         reset_tables(change)
         staged = stage_feeds(change, {TRANSACTION_FEED: transactions, PRODUCT_FEED: products, CUSTOMER_FEED: customers})
