@@ -21,7 +21,11 @@ ORDINARY_SIZE = 512
 
 @dataclass(frozen=True)
 class Baskets:
-    """Basket rows by kind. Wide rows also have their basket's `size`; `wide` is None if there is no such basket."""
+    """Basket rows by kind. `wide` is None if there is no such basket.
+
+    If there is, wide rows also have their basket's `size`, and all rows have `in_wide`: the number of wide baskets
+    that hold their product.
+    """
 
     ordinary: DataFrame
     wide: DataFrame | None
@@ -43,7 +47,10 @@ def split_by_size(rows: DataFrame, ordinary_size: int = ORDINARY_SIZE) -> Basket
     wide = materialize(sizes.where(F.col("size") > ordinary_size))
     if wide.isEmpty():
         return Baskets(rows, None)
-    return Baskets(lookup(rows, wide, "basket", "left_anti"), materialize(lookup(rows, wide, "basket")))
+    wide_rows = lookup(rows, wide, "basket")
+    reach = materialize(wide_rows.groupBy("product_id").agg(F.count(F.lit(1)).alias("in_wide")))
+    ordinary = lookup(lookup(rows, wide, "basket", "left_anti"), reach, "product_id", "left", keys_from=rows)
+    return Baskets(ordinary.fillna(0, "in_wide"), materialize(lookup(wide_rows, reach, "product_id", keys_from=rows)))
 
 
 def ordinary_pairs(rows: DataFrame) -> DataFrame:
@@ -68,6 +75,11 @@ def pair_keys() -> list[Column]:
     return [F.col("a.product_id").alias("product_a"), F.col("b.product_id").alias("product_b")]
 
 
+def wide_at_most() -> Column:
+    """The most wide baskets that `a` and `b` can share."""
+    return F.least("a.in_wide", "b.in_wide").alias("wide_at_most")
+
+
 def _count_sales(sales: DataFrame, basket: Column) -> DataFrame:
     attributed = sales.where(F.isnotnull("customer_id") & F.isnotnull("product_id"))
     return attributed.groupBy(basket.alias("basket"), "product_id").agg(F.count(F.lit(1)).alias("sales"))

@@ -8,7 +8,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.affinity.baskets import ORDINARY_SIZE, ordinary_pairs, pair_keys, split_by_size, wide_pairs
+from tillhouse.affinity.baskets import (
+    ORDINARY_SIZE,
+    ordinary_pairs,
+    pair_keys,
+    split_by_size,
+    wide_at_most,
+    wide_pairs,
+)
 from tillhouse.operators.joins import broadcast_if_small, lookup
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.sources.scratch import materialize
@@ -51,9 +58,9 @@ def may_reach(weight: Column | float, top_weight: float, frequency: int) -> Colu
     return weight * top_weight * ROUNDING_MARGIN >= float(frequency) ** 2
 
 
-def pair_frequencies(rows: DataFrame) -> DataFrame:
-    """The frequency of each pair product_a < product_b, for baskets of bounded size."""
-    return ordinary_pairs(rows).groupBy(*pair_keys()).agg(F.sum(_joint_sales()).alias("frequency"))
+def pair_frequencies(rows: DataFrame, *traits: Column) -> DataFrame:
+    """Each pair product_a < product_b with any `traits` of it and its frequency, for baskets of bounded size."""
+    return ordinary_pairs(rows).groupBy(*pair_keys(), *traits).agg(F.sum(_joint_sales()).alias("frequency"))
 
 
 def strongest(pairs: DataFrame, k: int) -> DataFrame:
@@ -96,10 +103,14 @@ def top_companions(rows: DataFrame, k: int, ordinary_size: int = ORDINARY_SIZE)
     `rows` are read several times, so they should be stored.
     """
     baskets = split_by_size(rows, ordinary_size)
-    both_ways = F.array(_directed("product_a", "product_b"), _directed("product_b", "product_a"))
-    ordinary = pair_frequencies(baskets.ordinary).select(F.inline(both_ways), "frequency")
     if baskets.wide is None:
-        return _ranked(ordinary, k)
+        return _ranked(_both_ways(pair_frequencies(baskets.ordinary)), k)
+
+    # A pair that cannot share a wide basket has its final frequency, so only a product's best k of those matter.
+    # Every other pair is a group of its own here, and stays.
+    pairs = _both_ways(pair_frequencies(baskets.ordinary, wide_at_most()))
+    pairs = pairs.withColumn("open_pair", F.when(F.col("wide_at_most") > 0, F.col("companion_id")))
+    ordinary = _ranked(pairs, k, "open_pair").drop("position")
 
     search = _WideSearch(materialize(ordinary), baskets.wide, k)
     found, skipped = search.run(baskets.wide, SKIPPED_BASKETS)
@@ -167,10 +178,15 @@ def _directed(product: str, companion: str) -> Column:
     return F.struct(F.col(product).alias("product_id"), F.col(companion).alias("companion_id"))
 
 
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    directions = F.array(_directed("product_a", "product_b"), _directed("product_b", "product_a"))
+    return pairs.select(F.inline(directions), "*").drop("product_a", "product_b")
+
+
 def _summed(parts: DataFrame) -> DataFrame:
     return parts.groupBy("product_id", "companion_id").agg(F.sum("frequency").alias("frequency"))
 
 
-def _ranked(frequencies: DataFrame, k: int) -> DataFrame:
-    ranked = top_per_group(frequencies, ["product_id"], [F.desc("frequency"), "companion_id"], k)
+def _ranked(frequencies: DataFrame, k: int, *within: str) -> DataFrame:
+    ranked = top_per_group(frequencies, ["product_id", *within], [F.desc("frequency"), "companion_id"], k)
     return ranked.select("product_id", "position", "companion_id", "frequency")

@@ -5,7 +5,14 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.affinity.baskets import ORDINARY_SIZE, ordinary_pairs, pair_keys, split_by_size, wide_pairs
+from tillhouse.affinity.baskets import (
+    ORDINARY_SIZE,
+    ordinary_pairs,
+    pair_keys,
+    split_by_size,
+    wide_at_most,
+    wide_pairs,
+)
 from tillhouse.operators.joins import broadcast_if_small, lookup
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.sources.scratch import materialize
@@ -34,14 +41,16 @@ def shared_baskets(
     members = materialize(lookup(rows.select("basket", "product_id"), frequent, "product_id"))
     baskets = split_by_size(members, ordinary_size)
 
-    meetings = _comparable(ordinary_pairs(baskets.ordinary), min_similarity)
+    meetings = ordinary_pairs(baskets.ordinary)
     if baskets.wide is None:
-        counted = _count(meetings)
+        counted = _count(_comparable(meetings, min_similarity))
     else:
         skipped = materialize(top_per_group(baskets.wide, ["product_id"], [F.desc("size"), "basket"], min_shared - 1))
         prefix = baskets.wide.join(skipped, ["basket", "product_id"], "left_anti")
         in_order = wide_pairs(prefix, prefix).where(F.col("a.product_id") < F.col("b.product_id"))
-        candidates = materialize(_count(meetings.union(_comparable(in_order, min_similarity))))
+        ordinary, wide = (_comparable(pairs, min_similarity, wide_at_most()) for pairs in (meetings, in_order))
+        hopeful = _count(ordinary.union(wide)).where(F.col("shared") + F.col("wide_at_most") >= min_shared)
+        candidates = materialize(hopeful.drop("wide_at_most"))
         counted = _add_skipped_baskets(candidates, skipped, baskets.wide)
     return counted.where((F.col("shared") >= min_shared) & _at_least(F.col("shared"), min_similarity, in_either()))
 
@@ -55,13 +64,14 @@ def _at_least(part: Column, share: Fraction, whole: Column) -> Column:
     return part * share.denominator >= whole * share.numerator
 
 
-def _comparable(pairs: DataFrame, min_similarity: Fraction) -> DataFrame:
+def _comparable(pairs: DataFrame, min_similarity: Fraction, *more: Column) -> DataFrame:
     sizes = [F.col("a.baskets").alias("baskets_a"), F.col("b.baskets").alias("baskets_b")]
-    return pairs.where(_at_least(F.least(*sizes), min_similarity, F.greatest(*sizes))).select(*pair_keys(), *sizes)
+    alike = _at_least(F.least(*sizes), min_similarity, F.greatest(*sizes))
+    return pairs.where(alike).select(*pair_keys(), *sizes, *more)
 
 
 def _count(meetings: DataFrame) -> DataFrame:
-    return meetings.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("shared"))
+    return meetings.groupBy(*meetings.columns).agg(F.count(F.lit(1)).alias("shared"))
 
 
 def _add_skipped_baskets(candidates: DataFrame, skipped: DataFrame, wide: DataFrame) -> DataFrame:

@@ -31,6 +31,7 @@ def running_totals(
     # One struct as the join key lets null group values match.
     ranged = ranged.withColumn("_stretch", F.struct(*groups, "_range"))
 
+    # This window sees one row per range.
     group = Window.partitionBy(*(f"_stretch.{name}" for name in groups)).orderBy("_stretch._range")
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
