@@ -25,6 +25,11 @@ def sales(spark, samples):
     return materialize(landed_star(spark, str(samples / "sf0.01")).sales)
 
 
+@pytest.fixture(scope="module")
+def awkward_sales(spark, awkward_landing):
+    return materialize(landed_star(spark, awkward_landing).sales)
+
+
 def busyness(day) -> int:
     """Orders per day in a shop that is three times as busy at weekends, and twice as busy in December."""
     return 10 * (3 if day.weekday() >= 5 else 1) * (2 if day.month == 12 else 1)
@@ -86,18 +91,19 @@ def test_repeat_purchases_are_ranked_well_and_calibrated(sales):
         (repeat_purchase.predict_repeat_purchase, repeat_purchase.CUTOFF, ["customer_id", "probability"]),
     ],
 )
-def test_held_out_sales_do_not_affect_a_prediction(spark, awkward_landing, predict, cutoff, columns):
+def test_held_out_sales_do_not_affect_a_prediction(spark, awkward_sales, predict, cutoff, columns):
     def predictions(known):
         return {row[:-1]: row[-1] for row in listed(predict(known), *columns)}
 
-    everything = materialize(landed_star(spark, awkward_landing).sales)
-    earlier = sales_between(everything, end=cutoff)
-    informed, blind = run_together(spark, partial(predictions, everything), partial(predictions, earlier))
+    earlier = sales_between(awkward_sales, end=cutoff)
+    informed, blind = run_together(spark, partial(predictions, awkward_sales), partial(predictions, earlier))
     assert informed and all(map(isfinite, informed.values()))
     assert informed == pytest.approx(blind)
 
 
-def test_segments_are_tight_and_customers_are_in_their_nearest(sales):
+@pytest.mark.parametrize("fact", ["sales", "awkward_sales"])
+def test_segments_are_tight_and_customers_are_in_their_nearest(request, fact):
+    sales = request.getfixturevalue(fact)
     found = segments.customer_segments(sales)
     by_hand = sales.groupBy("customer_id").agg(F.max(F.to_date("order_date")), F.count("*"), F.sum("total_sale"))
     latest = max(last for _, last, _, _ in listed(by_hand))

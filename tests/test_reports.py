@@ -1,18 +1,21 @@
 """The standard reports on the small shop, worked out by hand and compared in order, and the plans that they run."""
 
 import re
+import unicodedata
+from collections import defaultdict
 from dataclasses import replace
 from decimal import Decimal
 from functools import partial
 
 import pytest
 
-from tests.support import frame, listed, order, physical_plan, rows, texts, transactions
+from tests.support import frame, listed, order, physical_plan, rows, run_sql, texts, transactions
 from tillhouse import schemas
 from tillhouse.analyses import ANALYSES, run_analysis
+from tillhouse.definitions import definition
 from tillhouse.model.star import stored_star
 from tillhouse.plans import maintain, publish
-from tillhouse.reports import standard, stores
+from tillhouse.reports import queries, standard, stores
 from tillhouse.session import run_together
 from tillhouse.sources.warehouse import Warehouse
 
@@ -140,6 +143,19 @@ def test_folded_names_ignore_case_and_accents_but_not_spaces_or_punctuation(spar
     assert texts(rows(folded, "product_category", "total_contribution")) == expected
 
 
+def test_folded_contributions_equal_brute_force_on_awkward_names(spark, awkward_landing):
+    def fold(name):
+        return "".join(part for part in unicodedata.normalize("NFD", name.lower()) if not unicodedata.combining(part))
+
+    groups = defaultdict(list)
+    for *names, amount in listed(run_sql(awkward_landing, definition("reports/supplier_contribution"))):
+        groups[tuple(map(fold, names))].append((*names, amount))
+    columns = (zip(*group, strict=True) for group in groups.values())
+    expected = sorted((*map(min, names), sum(amounts)) for *names, amounts in columns)
+    assert any(len(group) > 1 for group in groups.values())
+    assert rows(queries.folded_supplier_contribution(spark, awkward_landing)) == expected
+
+
 def test_publishing_again_replaces_the_reports_and_the_view_follows_the_fact(spark, shop_warehouse):
     def revenue_in_view():
         return spark.sql(f"SELECT sum(total_sales) FROM {standard.QUARTERLY_VIEW}").first()[0]

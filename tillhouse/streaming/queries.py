@@ -3,17 +3,21 @@
 The landed rows arrive in several deliveries, and the job is stopped and resumed between them.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse import schemas
 from tillhouse.model.dimensions import build_customers, build_dimensions, build_products, build_stores
-from tillhouse.model.facts import price_transactions
 from tillhouse.plans.load import load_masters_from_files
 from tillhouse.plans.maintain import upsert_products
+from tillhouse.session import run_together
 from tillhouse.sources.csv_feeds import CUSTOMER_FEED, PRODUCT_FEED, TRANSACTION_FEED
 from tillhouse.sources.landing import read_landed, read_staging
 from tillhouse.sources.replay import Deliveries, arrival_cuts, file_deliveries, replay, restore_feeds, table_deliveries
-from tillhouse.sources.scratch import materialize, scratch_folder
+from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.warehouse import Warehouse, scratch_warehouse
 from tillhouse.streaming import affinity, frequent, master, orders, pricing, totals, visits
 from tillhouse.streaming.runner import BatchStep, watch_table
@@ -21,11 +25,14 @@ from tillhouse.streaming.runner import BatchStep, watch_table
 
 def priced_transactions(spark: SparkSession, landing: str) -> DataFrame:
     """Every streamed transaction that has a product, priced."""
-    products = materialize(build_products(read_landed(spark, landing, "staging_products")))
-    stream, deliveries = _as_stream(read_landed(spark, landing, "staging_transactions"))
     folder = scratch_folder(spark, "priced")
-    replay(lambda: pricing.start_pricing(stream, products, f"{folder}/rows", f"{folder}/checkpoint"), deliveries)
-    return spark.read.schema(price_transactions(stream, products).schema).parquet(f"{folder}/rows")
+
+    def start(stream: DataFrame, warehouse: Warehouse) -> StreamingQuery:
+        return pricing.start_pricing(stream, warehouse.read("products"), f"{folder}/rows", f"{folder}/checkpoint")
+
+    staging = read_staging(spark, landing)
+    _replayed(staging.transactions, start, products=build_products(staging.products))
+    return spark.read.parquet(f"{folder}/rows")
 
 
 def parked_transactions(spark: SparkSession, landing: str) -> DataFrame:
@@ -43,71 +50,71 @@ def pricing_totals(spark: SparkSession, landing: str) -> DataFrame:
 
 def priced_at_arrival(spark: SparkSession, landing: str) -> DataFrame:
     """Every streamed transaction priced with the product version that was current when it arrived."""
-    warehouse = _with_products(spark, landing)
-    transactions = read_landed(spark, landing, "staging_transactions")
-    cuts = arrival_cuts(transactions)
-    sales, sale_deliveries = _as_stream(transactions, cuts)
-    updates, update_deliveries = _as_stream(read_landed(spark, landing, "product_updates"), cuts)
-    replay(lambda: pricing.start_pricing_at_arrival(sales, updates, warehouse), update_deliveries, sale_deliveries)
+    staging, updates = read_staging(spark, landing), read_landed(spark, landing, "product_updates")
+    cuts = arrival_cuts(staging.transactions)
+    warehouse, sales, changes = run_together(
+        spark,
+        partial(scratch_warehouse, spark, products=build_products(staging.products)),
+        partial(table_deliveries, staging.transactions, cuts),
+        partial(table_deliveries, updates, cuts),
+    )
+    sale_stream = watch_table(spark, sales.inbox, schemas.RECEIVED_TRANSACTIONS)
+    update_stream = watch_table(spark, changes.inbox, schemas.PRODUCT_UPDATES)
+    replay(partial(pricing.start_pricing_at_arrival, sale_stream, update_stream, warehouse), changes, sales)
     return warehouse.read(pricing.PRICED_AT_ARRIVAL)
 
 
 def landed_orders(spark: SparkSession, landing: str) -> DataFrame:
     """Each streamed order, stored exactly once."""
-    warehouse = scratch_warehouse(spark)
-    stream, deliveries = _as_stream(read_landed(spark, landing, "staging_transactions"))
-    replay(lambda: orders.start_landing(stream, warehouse), deliveries)
-    return warehouse.read(orders.LANDED_ORDERS).select(stream.columns)
+    transactions = read_landed(spark, landing, "staging_transactions")
+    return _replayed(transactions, orders.start_landing).read(orders.LANDED_ORDERS).select(transactions.columns)
 
 
 def wide_sales(spark: SparkSession, landing: str) -> DataFrame:
     """The wide fact, built from the transaction stream."""
     staging = read_staging(spark, landing)
-    warehouse = scratch_warehouse(spark, **vars(build_dimensions(staging.products, staging.customers)))
-    stream, deliveries = _as_stream(staging.transactions)
-    replay(lambda: orders.start_wide_sales(stream, warehouse), deliveries)
+    dimensions = build_dimensions(staging.products, staging.customers)
+    warehouse = _replayed(staging.transactions, orders.start_wide_sales, **vars(dimensions))
     return warehouse.read(orders.WIDE_SALES).select(schemas.WIDE_SALES.names)
 
 
 def wide_sales_from_files(spark: SparkSession, landing: str) -> DataFrame:
     """The wide fact, built from transaction CSV files as they arrive, against the master CSV files."""
     warehouse = scratch_warehouse(spark)
-    load_masters_from_files(warehouse, *restore_feeds(spark, landing, CUSTOMER_FEED, PRODUCT_FEED))
-    deliveries = file_deliveries(read_landed(spark, landing, TRANSACTION_FEED.name), TRANSACTION_FEED)
-    replay(lambda: orders.start_wide_sales_from_files(warehouse, deliveries.inbox), deliveries)
+
+    def load_masters() -> None:
+        load_masters_from_files(warehouse, *restore_feeds(spark, landing, CUSTOMER_FEED, PRODUCT_FEED))
+
+    deliveries, _ = run_together(spark, partial(_transaction_files, spark, landing), load_masters)
+    replay(partial(orders.start_wide_sales_from_files, warehouse, deliveries.inbox), deliveries)
     return warehouse.read(orders.WIDE_SALES).select(schemas.WIDE_SALES.names)
 
 
 def staged_transactions(spark: SparkSession, landing: str) -> DataFrame:
     """The staging table, filled from transaction CSV files as they arrive."""
-    warehouse = scratch_warehouse(spark)
-    deliveries = file_deliveries(read_landed(spark, landing, TRANSACTION_FEED.name), TRANSACTION_FEED)
-    replay(lambda: orders.start_staging(warehouse, deliveries.inbox), deliveries)
+    warehouse, deliveries = scratch_warehouse(spark), _transaction_files(spark, landing)
+    replay(partial(orders.start_staging, warehouse, deliveries.inbox), deliveries)
     return warehouse.read(TRANSACTION_FEED.staging_table).drop("file_name")
 
 
 def upserted_products(spark: SparkSession, landing: str) -> DataFrame:
     """The product dimension after the stream of updates."""
-    warehouse = _with_products(spark, landing)
-    stream, deliveries = _as_stream(read_landed(spark, landing, "product_updates"))
-    replay(lambda: master.start_product_upserts(stream, warehouse), deliveries)
-    return warehouse.read("products")
+    products = build_products(read_landed(spark, landing, "staging_products"))
+    updates = read_landed(spark, landing, "product_updates")
+    return _replayed(updates, master.start_product_upserts, products=products).read("products")
 
 
 def upserted_customers(spark: SparkSession, landing: str) -> DataFrame:
     """The customer dimension after the stream of updates."""
-    warehouse = scratch_warehouse(spark, customers=build_customers(read_landed(spark, landing, "staging_customers")))
-    stream, deliveries = _as_stream(read_landed(spark, landing, "customer_updates"))
-    replay(lambda: master.start_customer_upserts(stream, warehouse), deliveries)
-    return warehouse.read("customers")
+    customers = build_customers(read_landed(spark, landing, "staging_customers"))
+    updates = read_landed(spark, landing, "customer_updates")
+    return _replayed(updates, master.start_customer_upserts, customers=customers).read("customers")
 
 
 def frequent_products(spark: SparkSession, landing: str) -> DataFrame:
     """The products that dominate the raw stream, with estimated counts."""
-    warehouse = scratch_warehouse(spark)
-    stream, deliveries = _as_stream(read_landed(spark, landing, "staging_transactions"))
-    replay(lambda: frequent.start_frequent_products(stream, warehouse), deliveries)
-    return warehouse.read(frequent.FREQUENT_PRODUCTS)
+    transactions = read_landed(spark, landing, "staging_transactions").select("product_id", "received_at")
+    return _replayed(transactions, frequent.start_frequent_products).read(frequent.FREQUENT_PRODUCTS)
 
 
 def store_quarters(spark: SparkSession, landing: str) -> DataFrame:
@@ -140,25 +147,27 @@ def top_pairs(spark: SparkSession, landing: str) -> DataFrame:
     return _summarised(spark, landing, affinity.update_top_pairs).read(affinity.TOP_PAIRS)
 
 
-def _as_stream(rows: DataFrame, cuts: list[int] | None = None) -> tuple[DataFrame, Deliveries]:
-    deliveries = table_deliveries(rows, cuts)
-    return watch_table(rows.sparkSession, deliveries.inbox, rows.schema), deliveries
+def _replayed(
+    rows: DataFrame, start: Callable[[DataFrame, Warehouse], StreamingQuery], **tables: DataFrame
+) -> Warehouse:
+    """A scratch warehouse that began with `tables`, after the job that `start` starts has taken in all `rows`."""
+    spark = rows.sparkSession
+    warehouse, feed = run_together(spark, partial(scratch_warehouse, spark, **tables), partial(table_deliveries, rows))
+    replay(partial(start, watch_table(spark, feed.inbox, rows.schema), warehouse), feed)
+    return warehouse
 
 
-def _with_products(spark: SparkSession, landing: str) -> Warehouse:
-    staged = read_landed(spark, landing, "staging_products")
-    return scratch_warehouse(spark, products=build_products(staged), stores=build_stores(staged))
+def _transaction_files(spark: SparkSession, landing: str) -> Deliveries:
+    return file_deliveries(read_landed(spark, landing, TRANSACTION_FEED.name), TRANSACTION_FEED)
 
 
 def _priced_with_parking(spark: SparkSession, landing: str) -> Warehouse:
-    warehouse = _with_products(spark, landing)
-    stream, deliveries = _as_stream(read_landed(spark, landing, "staging_transactions"))
-    replay(lambda: pricing.start_pricing_with_parking(stream, warehouse), deliveries)
-    return warehouse
+    staging = read_staging(spark, landing)
+    products = build_products(staging.products)
+    return _replayed(staging.transactions, pricing.start_pricing_with_parking, products=products)
 
 
 def _summarised(spark: SparkSession, landing: str, summary: BatchStep) -> Warehouse:
-    warehouse = _with_products(spark, landing)
-    stream, deliveries = _as_stream(read_landed(spark, landing, "staging_transactions"))
-    replay(lambda: orders.start_live_summaries(stream, warehouse, [summary]), deliveries)
-    return warehouse
+    staging = read_staging(spark, landing)
+    masters = {"products": build_products(staging.products), "stores": build_stores(staging.products)}
+    return _replayed(staging.transactions, partial(orders.start_live_summaries, summaries=[summary]), **masters)
