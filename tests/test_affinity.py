@@ -10,6 +10,7 @@ import pytest
 from tests.support import at, frame, listed, rows, sales_frame
 from tillhouse.affinity.analyses import frequent_product_sets
 from tillhouse.affinity.companions import top_companions, top_pairs
+from tillhouse.affinity.itemsets import frequent_sets
 from tillhouse.affinity.overlap import shared_baskets
 
 ORDINARY_SIZE = 6
@@ -90,3 +91,9 @@ def test_frequent_sets_reach_both_the_count_and_the_share(spark):
     sales = sales_frame(spark, [(at("2019-01-01"), *bought, 1) for bought in [*purchases, (None, 0), (500, None)]])
     found = frequent_product_sets(sales, min_buyers=2, min_share=Fraction(3, 80))
     assert rows(found) == sorted((list(part), len(part), buyers) for part, buyers in sets.items() if buyers >= 3)
+
+
+def test_frequent_sets_survive_a_basket_with_a_thousand_frequent_products(spark):
+    baskets = [Counter(range(1_000)), *(Counter([product]) for product in range(1_000)), Counter([3, 4, 5])]
+    found = rows(frequent_sets(basket_rows(spark, baskets), min_baskets=2))
+    assert found == [([3, 4], 2), ([3, 4, 5], 2), ([3, 5], 2), ([4, 5], 2)]

@@ -3,16 +3,15 @@
 from fractions import Fraction
 from math import ceil
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.affinity.baskets import customer_baskets, day_baskets
 from tillhouse.affinity.companions import top_companions
+from tillhouse.affinity.itemsets import frequent_sets
 from tillhouse.affinity.overlap import in_either, shared_baskets
 from tillhouse.operators.graph import component_roots, page_rank
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.sizing import shuffle_partitions
 from tillhouse.sources.scratch import materialize
 
 MIN_SHARED = 3
@@ -27,14 +26,14 @@ def same_day_affinity(sales: DataFrame, min_baskets: int = MIN_SHARED) -> DataFr
     """Pairs bought by one customer on one day at least `min_baskets` times, with confidence both ways and lift."""
     rows = materialize(day_baskets(sales))
     all_baskets = rows.agg(F.count_distinct("basket")).scalar()
-    confidence = F.col("shared") / F.col("baskets_a")
+    shared, with_a, with_b = (F.col(name).cast("double") for name in ("shared", "baskets_a", "baskets_b"))
     return shared_baskets(rows, min_baskets).select(
         "product_a",
         "product_b",
         F.col("shared").alias("baskets"),
-        confidence.alias("confidence_ab"),
-        (F.col("shared") / F.col("baskets_b")).alias("confidence_ba"),
-        (confidence * all_baskets / F.col("baskets_b")).alias("lift"),
+        (shared / with_a).alias("confidence_ab"),
+        (shared / with_b).alias("confidence_ba"),
+        (shared * all_baskets / (with_a * with_b)).alias("lift"),
     )
 
 
@@ -70,20 +69,11 @@ def product_rank(
 
 
 def frequent_product_sets(sales: DataFrame, min_buyers: int = 10, min_share: Fraction = Fraction(1, 500)) -> DataFrame:
-    """All sets of two or more products that at least `min_buyers` customers, and `min_share` of all, bought in full.
-
-    Customers' products are gathered only after the rare ones are dropped. At most 1 / `min_share` times the mean
-    basket size can remain, however large the catalogue or any one customer.
-    """
+    """All sets of two or more products bought in full by at least `min_buyers` customers and `min_share` of all."""
     rows = materialize(customer_baskets(sales))
     needed = max(min_buyers, ceil(rows.agg(F.count_distinct("basket")).first()[0] * min_share))
-    frequent = materialize(rows.groupBy("product_id").count().where(F.col("count") >= needed))
-    kept = lookup(rows, frequent, "product_id", "left_semi")
-    baskets = materialize(kept.groupBy("basket").agg(F.collect_set("product_id").alias("items")))
-    support = min((needed - 0.5) / max(baskets.count(), 1), 1.0)
-    model = FPGrowth(minSupport=support, numPartitions=shuffle_partitions(sales.sparkSession)).fit(baskets)
-    return model.freqItemsets.where(F.size("items") > 1).select(
-        F.array_sort("items").alias("product_ids"), F.size("items").alias("set_size"), F.col("freq").alias("buyers")
+    return frequent_sets(rows, needed).select(
+        F.sort_array("items").alias("product_ids"), F.size("items").alias("set_size"), F.col("baskets").alias("buyers")
     )
 
 

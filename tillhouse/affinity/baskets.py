@@ -1,4 +1,4 @@
-"""Baskets, and the one place where the products of a basket meet one another.
+"""Baskets, and how the products of a basket are paired with one another.
 
 A basket is whatever products count as bought together: all of a customer's, or those of one customer's day. Baskets
 are held as rows of `basket`, `product_id` and `sales`, never as arrays.
