@@ -18,6 +18,10 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def uri(self, name: str) -> str:
+        """The full address of `name`, with its file system."""
+        return self._system.makeQualified(self._locate(name)).toUri().toString()
+
     def exists(self, name: str) -> bool:
         """Whether there is a file or folder of that name."""
         return self._system.exists(self._locate(name))
@@ -69,11 +73,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        """Create a small text file that appears whole or not at all. Fails if it exists."""
+        self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all. Fails if it exists."""
         draft = f"{unique_name(name)}.draft"
         stream = self._system.create(self._locate(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, name)
