@@ -1,11 +1,14 @@
 """Small made-up corpora, and the awkward rows that every operator must take."""
 
+import hashlib
 import os
 import random
+import re
 from collections import Counter
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 
 SYLLABLES = {
     "north": "th er on an re he in ed nd ha at en es ou ing".split(),
@@ -27,7 +30,7 @@ AWKWARD = [
     (None, "a row without an id"),
     (None, "a row without an id"),
     (None, None),
-    (-1, "﻿İstanbul ΟΔΟΣ naïve 😀 日本語 \x00 é"),
+    (-1, "\N{ZERO WIDTH NO-BREAK SPACE}İstanbul ΟΔΟΣ naïve 😀 日本語 \x00 e\N{COMBINING ACUTE ACCENT}"),
     (906, "z" * 30_000),
     (907, "again and " * 12_000),
 ]
@@ -72,3 +75,16 @@ def by_sql(statement, folder):
 
 def tokenizer_file(name):
     return str(Path(os.environ["TOKENIZER_DIR"], name))
+
+
+def sample_rows(folder):
+    """The ids and texts of a sample folder's documents."""
+    return list(zip(*pq.read_table(folder / "documents.parquet", columns=["doc_id", "text"]).to_pydict().values()))
+
+
+def digest(text):
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def runs_python(frame):
+    return bool(re.search("Python|Pandas|Arrow", frame._jdf.queryExecution().executedPlan().toString()))

@@ -2,10 +2,9 @@ import random
 from collections import Counter
 from fractions import Fraction
 
-import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.corpus import AWKWARD, bag, documents, edited, prose
+from tests.llm.corpus import AWKWARD, bag, documents, edited, prose, sample_rows
 from tillhouse.llm import jaccard, queries, shingles
 from tillhouse.llm.jaccard import cheapest_boundary, drop_near_duplicates, similarity_components
 
@@ -91,6 +90,5 @@ def test_no_rows_give_no_rows(spark):
 
 
 def test_the_sample_corpus_equals_brute_force(spark, samples):
-    table = pq.read_table(samples / "sf0.001/documents.parquet").to_pydict()
-    expected = brute_force(list(zip(table["doc_id"], table["text"])), 4, 0.85)
+    expected = brute_force(sample_rows(samples / "sf0.001"), 4, 0.85)
     assert bag(queries.similar_documents(spark, str(samples / "sf0.001"))) == expected

@@ -4,12 +4,11 @@ import re
 from collections import Counter
 
 import numpy as np
-import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import AWKWARD, bag, documents, edited, prose
+from tests.llm.corpus import AWKWARD, bag, documents, edited, prose, sample_rows
 from tillhouse.llm import queries, repeats
 from tillhouse.llm.repeats import remove_repeats
 from tillhouse.llm.suffix_array import common_prefixes, suffix_array
@@ -75,9 +74,8 @@ def test_tables_without_a_window_stay_as_they_are(spark, rows):
 
 
 def test_the_sample_corpus_equals_brute_force(spark, samples):
-    table = pq.read_table(samples / "sf0.001/documents.parquet").to_pydict()
     expected = Counter(
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in brute_force(list(zip(table["doc_id"], table["text"])), 200)
+        for doc_id, size, spans, kept in brute_force(sample_rows(samples / "sf0.001"), 200)
     )
     assert bag(queries.repeated_passages(spark, str(samples / "sf0.001"))) == expected

@@ -47,14 +47,22 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def running_totals(numbers: Column) -> Column:
-    """The sum of each element of an array with all before it. Strides double, which avoids a quadratic cost."""
+def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each element of an array combined with all before it. Zero must be neutral for `combine`.
 
-    def add_stride(totals: Column, power: Column) -> Column:
+    Strides double, because appending to an array element by element would cost the square of its length.
+    """
+
+    def widen(so_far: Column, power: Column) -> Column:
         stride = F.pow(2, power).cast("int")
-        return F.transform(totals, lambda total, place: total + F.coalesce(F.get(totals, place - stride), F.lit(0)))
+        return F.transform(so_far, lambda own, place: combine(own, F.coalesce(F.get(so_far, place - stride), F.lit(0))))
 
     def scan(values: Column) -> Column:
-        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(values) + 1).cast("int")), values, add_stride)
+        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(values) + 1).cast("int")), values, widen)
 
     return bind(numbers, scan)
+
+
+def total(numbers: Column) -> Column:
+    """The sum of an array, as a double."""
+    return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)

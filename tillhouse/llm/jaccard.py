@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import bounds_of, owners, ranges, runs
-from tillhouse.llm.expressions import doc_id, text_hash
+from tillhouse.llm.expressions import doc_id, text_hash, total
 from tillhouse.llm.shingles import reduced_sets
 from tillhouse.llm.tasks import flat_values, map_groups
 from tillhouse.operators.graph import component_roots
@@ -108,9 +108,6 @@ def _costs_by_size(sets: DataFrame) -> list[tuple[int, float, float]]:
         # Two different tokens are taken to be rare together; two shingles of one token are as frequent as it is.
         return F.when(entry.weight > 1, COPY_COST + entry.frequency).otherwise(COPY_COST * (F.size(prefix) - place))
 
-    def total(numbers: Column) -> Column:
-        return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
-
     by_subsets = total(F.transform(prefix, subsets_from))
     by_lists = F.size(F.array_distinct(prefix.home)) * (COPY_COST + total(prefix.frequency) / F.size(prefix))
     class_end = F.pow(2, F.floor(F.log2("size")) + 1).cast("long")
