@@ -1,11 +1,21 @@
 """Each operator with its production settings, over the tables of a corpus folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.byte_bpe import round_trip
 from tillhouse.llm.exact_dedup import mark_copies
 from tillhouse.llm.jaccard import similarity_components
+from tillhouse.llm.language_id import LanguageIdentifier
+from tillhouse.llm.packing import pack_sequences
+from tillhouse.llm.pii import PiiDetector
+from tillhouse.llm.pii_kinds import KINDS
+from tillhouse.llm.quality import assess_quality
 from tillhouse.llm.repeats import remove_repeats
+from tillhouse.llm.token_counts import count_tokens
+from tillhouse.llm.toxicity import DEFAULT_THRESHOLD, ToxicityClassifier
+
+CONTEXT_TOKENS = 2048
 
 EXACT_COPIES_SQL = r"""
 WITH bodies AS (
@@ -45,3 +55,68 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of base spans by kind, a digest of those, and all spans as kind:start:end."""
+    docs = read_documents(spark, folder)
+    found = PiiDetector.fit(docs).find(docs).withColumn("base", F.filter("spans", lambda span: span.is_base))
+    counts = (F.size(_of_kind("base", kind.name)).cast("long").alias(f"n_{kind.name}") for kind in KINDS if kind.base)
+    digest = F.sha2(_listed("base"), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, _listed("spans").alias("spans"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, learned without the labels of a quarter of the documents, which is `held_out`."""
+    docs, held_out = read_documents(spark, folder), _in_fold(2, of=4)
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out)
+    predicted = (F.col("score") >= DEFAULT_THRESHOLD).cast("int").alias("predicted")
+    flagged = ToxicityClassifier.fit(docs, labels).flag(docs)
+    return flagged.select("doc_id", held_out.alias("held_out"), "score", predicted, "threshold", "flagged")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 2,048 words."""
+    return pack_sequences(read_documents(spark, folder), CONTEXT_TOKENS)
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, learned without a fifth of the documents, which is `held_out`."""
+    docs, held_out = read_documents(spark, folder), _in_fold(0, of=5)
+    identified = LanguageIdentifier.fit(docs.where(~held_out)).identify(docs)
+    return identified.select("doc_id", held_out.alias("held_out"), *identified.columns[1:])
+
+
+def byte_pair_encodings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of byte-level tokens, with digests of their ids and of the text that they decode to."""
+    return round_trip(read_documents(spark, folder), "byte_bpe_multi_50k.tiktoken").select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of tokens, whether that overflows the context, and how many characters would fit."""
+    counted = count_tokens(read_documents(spark, folder), "word_bpe_49k.json", CONTEXT_TOKENS)
+    over_limit = (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit")
+    return counted.select("doc_id", "n_bytes", "n_tokens", over_limit, "fitting_chars")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality measures, and whether it is kept."""
+    return assess_quality(read_documents(spark, folder))
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
+
+
+def _of_kind(spans: str, kind: str) -> Column:
+    return F.filter(spans, lambda span: span.kind == kind)
+
+
+def _listed(spans: str) -> Column:
+    by_kind = F.concat(*(_of_kind(spans, kind.name) for kind in KINDS))
+    return F.array_join(F.transform(by_kind, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
