@@ -109,7 +109,8 @@ def _verdicts(snapshots: Sequence[Snapshot]) -> DataFrame:
     """All rows with their verdict. Their own columns go by `_aliases`, so that no name can clash."""
     taken = [batch.digests.where(F.col("copies") > 1).select("digest") for batch in snapshots]
     taken += [earlier.known_digests(batch) for age, batch in enumerate(snapshots) for earlier in snapshots[:age]]
-    contested = materialize(_union(taken).distinct())
+    # These grow with the corpus, so they are never broadcast. Hashing a task's share spares sorting the texts.
+    contested = materialize(_union(taken).distinct()).hint("shuffle_hash")
 
     documents = _union(snapshot.documents for snapshot in snapshots)
     names, aliases = documents.columns, _aliases(documents.columns)
