@@ -5,8 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WHITESPACE = r"[\x20\x09-\x0D]"
-WORD = r"[^\x20\x09-\x0D]+"
+# To Java, whitespace is the space and the five characters from tab to carriage return.
+WHITESPACE = r"\s"
+WORD = r"\S++"
 
 
 def doc_id() -> Column:

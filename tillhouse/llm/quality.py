@@ -6,7 +6,9 @@ Everything here is built-in Spark functions, and no text is shuffled.
 """
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +28,7 @@ MIN_REFERENCE_DOCUMENTS = 5
 # References become part of the plan. Rarer languages are compared with the nearest of these.
 MAX_REFERENCES = 256
 
+_LOWER_HALF = (1 << 32) - 1
 _REFERENCES = "map<string, struct<lang: string, classes: array<double>, words: array<string>, shares: array<double>>>"
 
 
@@ -176,7 +179,8 @@ def jensen_shannon(counts: Column, shares: Column) -> Column:
 def _marked(text: Column) -> Column:
     """The `length` of a text, its `spaces`, and the short `rest` that is left without those and the plain letters."""
     spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
-    rest = F.regexp_replace(text, r"[a-z \p{Ll}\p{Lo}\p{Lm}\p{M}]+", "")
+    # Java tests a list of ASCII letters several times as fast as Unicode categories, so those go first.
+    rest = F.regexp_replace(F.regexp_replace(text, f"[ {ascii_lowercase}]+", ""), r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+", "")
     return F.struct(F.length(text).alias("length"), spaces.alias("spaces"), rest.alias("rest"))
 
 
@@ -193,25 +197,45 @@ def _repeated_lines(text: Column) -> Column:
 
 
 def _repeated_words(text_words: Column) -> Column:
-    """The words that some repeated window covers. Only a text that has such a window is sorted to find them."""
+    """The words that some repeated window covers. Only windows whose hash repeats are spelled out and compared."""
 
-    def window(_: Column, start: Column) -> Column:
-        return F.concat_ws(" ", *(text_words[start + offset] for offset in range(WINDOW_WORDS)))
+    def spelled(start: Column) -> Column:
+        window = F.concat_ws(" ", *(text_words[start + offset] for offset in range(WINDOW_WORDS)))
+        return F.struct(window.alias("window"), start.alias("start"))
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, place: Column) -> Column:
-            return (entry.window == F.get(ordered, place - 1).window) | (entry.window == F.get(ordered, place + 1).window)
+    def covered(starts: Column) -> Column:
+        return total(_with_later(starts, 1, lambda start, following: F.least(following - start, F.lit(WINDOW_WORDS))))
 
-        return F.sort_array(F.filter(ordered, has_twin).start)
+    suspects = bind(F.transform(text_words, lambda word: F.xxhash64(word)), _starts_of_repeated_hashes)
+    repeated = _twins(F.transform(suspects, spelled), lambda one, other: one.window == other.window)
+    return bind(F.sort_array(repeated.start), covered)
 
-    def covered(starts: Column) -> Column:
-        gaps = F.transform(starts, lambda start, place: F.least(F.get(starts, place + 1) - start, F.lit(WINDOW_WORDS)))
-        return total(gaps)
 
-    def count(windows: Column) -> Column:
-        entries = F.transform(windows, lambda text, start: F.struct(text.alias("window"), start.alias("start")))
-        repeats = bind(bind(F.sort_array(entries), repeated_starts), covered)
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), repeats).otherwise(0)
+def _starts_of_repeated_hashes(hashes: Column) -> Column:
+    """From the hashes of words, the starts of the windows whose hash another window has too."""
+
+    def widen(narrow: Column, step: int) -> Column:
+        return _with_later(narrow, step, lambda own, later: F.shiftleft(own, step).bitwiseXOR(later))
+
+    def starts(windows: Column) -> Column:
+        # Numbers sort much faster than structs, so the start takes the place of a hash's lower half.
+        tagged = F.transform(windows, lambda number, start: number.bitwiseAND(~_LOWER_HALF).bitwiseOR(start))
+        twins = _twins(tagged, lambda one, other: F.shiftright(one, 32) == F.shiftright(other, 32))
+        found = F.transform(F.array_distinct(twins), lambda number: number.bitwiseAND(_LOWER_HALF).cast("int"))
+        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), found).otherwise(F.array())
+
+    count, width = F.greatest(F.size(hashes) - (WINDOW_WORDS - 1), F.lit(0)), 1
+    while step := min(width, WINDOW_WORDS - width):
+        hashes, width = widen(hashes, step), width + step
+    return bind(F.slice(hashes, 1, count), starts)
+
+
+def _twins(entries: Column, alike: Callable[[Column, Column], Column]) -> Column:
+    """Both entries of every two that are neighbours when sorted, and `alike`."""
+    pairs = _with_later(F.sort_array(entries), 1, lambda one, other: F.when(alike(one, other), F.array(one, other)))
+    return F.flatten(F.filter(pairs, lambda pair: pair.isNotNull()))
+
 
-    starts = F.array_repeat(F.lit(0), F.size(text_words) - (WINDOW_WORDS - 1))
-    return bind(F.transform(starts, window), count)
+def _with_later(entries: Column, step: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each entry combined with the one `step` places on, or null. That is much faster than computing places."""
+    return bind(entries, lambda own: F.zip_with(own, F.slice(own, step + 1, F.size(own)), combine))
