@@ -1,7 +1,7 @@
 """Exact token counts at every prefix of a text, for BPE vocabularies that mark the ends of words.
 
 The encoding of a prefix, without its last token, is the encoding of a shorter prefix. So one *cell* per prefix, of its
-count, its last token and the cell before it, holds the encodings of all prefixes, and each cell follows from
+count, the merges open to its end and the cell before it, holds the encodings of all prefixes, and each cell follows from
 the ones before it. Counts are not monotonic, since one more letter can complete a token that replaces several.
 """
 
@@ -22,8 +22,7 @@ from tillhouse.llm.expressions import doc_id, text_bytes
 from tillhouse.llm.tasks import map_chunks, strings
 from tillhouse.llm.vocabulary import Memo, read_vocabulary
 
-REMEMBERED_WORDS = 690_000
-REMEMBERED_PAIRS = 340_000
+REMEMBERED_WORDS = 1_390_000
 
 # The normalisation and the split that a vocabulary file must ask for.
 _CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
@@ -31,7 +30,7 @@ _SPLIT = {"Regex": "|".join([*_CONTRACTIONS, r"[\p{L}]+", r"[\p{N}]", r"[^\s\p{L
 _NORMALIZERS = ["NFC", "Replace", "Lowercase"]
 
 _KIND = regex.compile(r"(?P<space>\p{White_Space})|(?P<letter>\p{L})|(?P<number>\p{N})|(?P<other>.)")
-_NO_TOKEN = -1
+_NO_MERGES: dict[int, tuple[int, range]] = {}
 
 # The count so far; the cell of the current piece, as if it went on; the kind of that piece; and, while a contraction
 # may be under way, its characters and the count before it.
@@ -84,12 +83,13 @@ class PrefixCounter:
         _check_kind(settings)
         ids, word_end = settings["model"]["vocab"], settings["model"]["end_of_word_suffix"]
         pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in settings["model"]["merges"]]
-        self._merges = {(ids[left], ids[right]): ids[left + right] for left, right in pairs}
+        self._merges: dict[int, list[tuple]] = {}
+        for rank, (left, right) in enumerate(pairs):
+            self._merges.setdefault(ids[left], []).append((rank, ids[right], (ids[left + right], range(len(left)))))
         self._origins = {ids[left + right]: (rank, ids[right]) for rank, (left, right) in enumerate(pairs)}
         made_late = (self._origins.get(ids[part], [-1])[0] > rank for rank, pair in enumerate(pairs) for part in pair)
         if len(self._origins) < len(pairs) or any(made_late):
             raise ValueError("each token must come from one merge, of tokens that earlier merges made")
-        self._lengths = {ids[left]: len(left) for left, _ in pairs}
         self._byte_tokens = [(ids[symbol], ids[symbol + word_end]) for symbol in _byte_symbols()]
         specials = sorted((added["content"] for added in settings["added_tokens"]), key=len, reverse=True)
         self._special = regex.compile(f"({'|'.join(map(regex.escape, specials)) or '(?!)'})")
@@ -133,7 +133,7 @@ class PrefixCounter:
     def _advance(self, state: _State, text: str, counts: list[int]) -> _State:
         """Append the count after each character of a normalised text, and return the state at its end."""
         count, cell, piece_kind, opening, before_opening = state
-        characters, absorbed = self._characters, self._absorbed
+        characters, open_merges = self._characters, self._open_merges
         for char in text:
             kind, leading_tokens, token, closing_token = characters[char]
             if opening:
@@ -142,35 +142,38 @@ class PrefixCounter:
                     count, kind = before_opening + self._count_piece(opening), "space"
             if kind != "space":
                 if kind != piece_kind or kind == "number":
-                    cell = (count, _NO_TOKEN, None)
+                    cell = (count, _NO_MERGES, None)
                     if char == "'":
                         opening, before_opening = char, count
                 for leading in leading_tokens:
-                    cell = _extend(cell, leading, absorbed)
-                count, cell = _extend(cell, closing_token, absorbed)[0], _extend(cell, token, absorbed)
+                    cell = _extend(cell, leading, open_merges)
+                before = cell
+                while merge := before[1].get(closing_token):
+                    closing_token, taken = merge
+                    for _ in taken:
+                        before = before[2]
+                count, cell = before[0] + 1, _extend(cell, token, open_merges)
             piece_kind = kind
             counts.append(count)
         return count, cell, piece_kind, opening, before_opening
 
     def _count_piece(self, piece: str) -> int:
-        cell = (0, _NO_TOKEN, None)
+        cell = (0, _NO_MERGES, None)
         for place, byte in enumerate(piece.encode(), start=1):
-            cell = _extend(cell, self._byte_tokens[byte][place == len(piece)], self._absorbed)
+            cell = _extend(cell, self._byte_tokens[byte][place == len(piece)], self._open_merges)
         return cell[0]
 
-    def _absorb(self, last: int, token: int) -> tuple[int, int] | None:
-        """What `token` merges into after a prefix that ends in `last`, and how many bytes of the prefix that takes.
+    def _merges_after(self, last: int | None) -> dict[int, tuple[int, range]]:
+        """For a prefix that ends in `last`: what each next token merges into, and the bytes of the prefix that takes.
 
-        While `last` was being merged, the prefix ended in each of its right halves in turn. `token` takes the first
+        While `last` was being merged, the prefix ended in each of its right halves in turn. A token takes the first
         of those with which it has a merge that is due before that half's own.
         """
-        outcome, deadline = None, math.inf
-        while last != _NO_TOKEN:
-            merged = self._merges.get((last, token))
-            if merged is not None and self._origins[merged][0] < deadline:
-                outcome = merged, self._lengths[last]
-            deadline, last = self._origins.get(last, (0, _NO_TOKEN))
-        return outcome
+        outcomes, deadline = {}, math.inf
+        while last is not None:
+            outcomes |= {token: outcome for rank, token, outcome in self._merges.get(last, ()) if rank < deadline}
+            deadline, last = self._origins.get(last, (0, None))
+        return outcomes
 
     def _describe(self, char: str) -> tuple[str, list[int], int, int]:
         *leading, last = (self._byte_tokens[byte] for byte in char.encode())
@@ -181,22 +184,22 @@ class PrefixCounter:
         return Memo(self._steps, REMEMBERED_WORDS, longest_key=32)
 
     @cached_property
-    def _absorbed(self) -> Memo:
-        return Memo(lambda pair: self._absorb(*pair), REMEMBERED_PAIRS)
+    def _open_merges(self) -> Memo:
+        return Memo(self._merges_after, 1 << 16)
 
     @cached_property
     def _characters(self) -> Memo:
         return Memo(self._describe, 1 << 16)
 
 
-def _extend(cell: tuple, token: int, absorbed: Memo) -> tuple:
+def _extend(cell: tuple, token: int, open_merges: Memo) -> tuple:
     """The cell of a prefix that is one byte longer."""
     before = cell
-    while merge := absorbed[before[1], token]:
+    while merge := before[1].get(token):
         token, taken = merge
-        while taken:
-            before, taken = before[2], taken - 1
-    return before[0] + 1, token, cell
+        for _ in taken:
+            before = before[2]
+    return before[0] + 1, open_merges[token], cell
 
 
 def _lower(text: str) -> str:
