@@ -47,6 +47,30 @@ def test_the_forecast_holds_up_against_the_baseline_on_sparse_sales(sales):
     assert error["forecast_rmse"] ** 2 <= 1.2 * error["baseline_rmse"] ** 2
 
 
+def test_the_forecast_beats_the_baseline_on_plentiful_sales(spark, samples):
+    error = forecast.forecast_error(forecast.forecast_revenue(landed_star(spark, str(samples / "sf0.1")).sales))
+    assert error["forecast_rmse"] < error["baseline_rmse"]
+
+
+@pytest.mark.parametrize(
+    ("more", "expected"),
+    [
+        ([(at("2000-01-01"), 1, 1, 10)] * 300, 100),
+        ([(DAYS[500], 1, 1, 1_000_000)], 100),
+        ([(day, 1, 1, 3_000) for day in DAYS[::3]], 1_100),
+    ],
+    ids=["reset clocks", "one freak order", "regular bulk orders"],
+)
+def test_the_forecast_expects_what_recurs_and_nothing_else(spark, more, expected):
+    forecasts = forecast.forecast_revenue(sales_frame(spark, [(day, 1, 1, 10) for day in DAYS] * 10 + more))
+    assert forecasts.agg(F.avg("forecast")).first()[0] == pytest.approx(expected, rel=0.06)
+
+
+def test_the_forecast_learns_from_sales_of_any_age(spark):
+    forecasts = forecast.forecast_revenue(sales_frame(spark, [(day - timedelta(2_500), 1, 1, 10) for day in DAYS]))
+    assert forecasts.agg(F.avg("forecast")).first()[0] == pytest.approx(10, rel=0.06)
+
+
 def test_recommendations_are_new_to_the_customer_and_beat_the_best_sellers(sales):
     owned, later = defaultdict(set), set()
     for time, customer, product in listed(sales.dropna(subset="product_id"), "order_date", "customer_id", "product_id"):
@@ -150,6 +174,21 @@ def test_planted_days_are_unusual_but_busy_weekends_and_rare_sales_are_not(spark
     ]
 
 
+def test_any_years_are_judged_and_nothing_after_the_last_trading_day(spark):
+    days = [day + timedelta(1_096) for day in DAYS[:-61]]
+    steady = [(day, customer, 1, 5) for day in days for customer in range(100 if day == days[100] else 10)]
+    found = unusual_days.unusual_product_days(sales_frame(spark, steady))
+    assert rows(found, "sale_date", "direction") == [(days[100].date(), "spike")]
+
+
+def test_a_seasonal_products_outage_is_a_dip(spark):
+    outage = at("2019-12-14 12:00")
+    december = [(day, customer, 2, 5) for day in DAYS if day.month == 12 and day != outage for customer in range(11)]
+    staple = [(day, customer, 1, 5) for day in DAYS for customer in range(10)]
+    found = unusual_days.unusual_product_days(sales_frame(spark, december + staple))
+    assert rows(found, "product_id", "sale_date", "direction") == [(2, outage.date(), "dip")]
+
+
 def test_few_days_of_ordinary_trade_are_unusual(sales):
     selling_days = sales.select("product_id", F.to_date("order_date")).distinct().count()
     assert 0 < unusual_days.unusual_product_days(sales).count() < 0.005 * selling_days

@@ -3,94 +3,130 @@
 The model has two levels. A Poisson regression on the chain's daily orders gives every day an index, from weekday,
 month and trend. Each store or product then has its own rate, and its own departures from the chain's pattern. Those
 are shrunk towards none, so that one with few orders simply follows the chain.
+
+All of history is used. Its calendar is the days on which the chain traded, so the years between a reset clock and the
+real sales are not mistaken for years without demand.
 """
 
 from dataclasses import dataclass
-from datetime import date
-from math import ceil
+from datetime import date, timedelta
+from functools import reduce
+from operator import mul
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import broadcast_if_small, lookup
+from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import materialize
 
 YEAR_DAYS = 365
-ASPECTS = ("weekday", "month", "years_ago")
+ASPECTS = ("weekday", "month", "year")
+# If the whole chain sells nothing for longer than this, it was not trading.
+LONGEST_PAUSE_DAYS = 28
+# The trend levels off over this many years from the middle of history, so a stray date cannot make it overflow.
+TREND_YEARS = 10
 
 
 @dataclass(frozen=True)
 class DemandModel:
     """A fitted model.
 
-    calendar: one row per day, with the chain's `index` and the day's weekday, month and year
-    profiles: one row per `key`, with its `rate`, and its orders by each of those aspects
+    calendar: one row per day, with the chain's `index`, whether it was `observed`, and its weekday, month and year
+    profiles: one row per `key`, with its `rate`, and its factors for each of those aspects
     """
 
     key: str
     calendar: DataFrame
     profiles: DataFrame
-    prior_orders: float
 
     def predict(self, days: DataFrame) -> DataFrame:
         """Add `expected_orders` to rows of `key` and sale_date. Days outside the calendar drop out."""
-        expected = F.col("rate") * F.col("index")
-        for aspect in ASPECTS:
-            seen, due = F.col(f"orders_by_{aspect}")[F.col(aspect)], F.col("rate") * F.col(f"{aspect}_exposure")
-            expected *= (seen + self.prior_orders) / (due + self.prior_orders)
-        rows = lookup(days, self.calendar, "sale_date").join(broadcast_if_small(self.profiles), self.key, "left")
+        factors = (F.col(f"{aspect}_factors")[F.col(aspect)] for aspect in ASPECTS)
+        expected = reduce(mul, factors, F.col("rate") * F.col("index"))
+        rows = lookup(days, self.calendar, "sale_date").join(self.profiles, self.key, "left")
         return rows.select(*days.columns, F.coalesce(expected, F.lit(0.0)).alias("expected_orders"))
 
+    def peaks(self) -> DataFrame:
+        """For each `key`, a number of `peak_orders` that no day's expectation exceeds."""
+        busiest = self.calendar.agg(F.max("index")).first()[0] or 0.0
+        factors = (F.array_max(f"{aspect}_factors") for aspect in ASPECTS)
+        return self.profiles.select(self.key, reduce(mul, factors, F.col("rate") * busiest).alias("peak_orders"))
+
 
-def fit_demand(daily: DataFrame, key: str, start: date, end: date, until: date, prior_orders: float) -> DemandModel:
-    """Fit on the `orders` of `daily` from `start` until before `end`, in order to predict days before `until`.
+def fit_demand(daily: DataFrame, key: str, prior_orders: float, ahead: tuple[date, date] | None = None) -> DemandModel:
+    """Fit on all `orders` of `daily`, for its trading days and for those from `ahead[0]` until before `ahead[1]`.
 
     `prior_orders` is the evidence, in orders, at which a departure from the chain's pattern is half believed.
     """
-    history = daily.where((F.col("sale_date") >= start) & (F.col("sale_date") < end)).select(key, "sale_date", "orders")
-    chain = materialize(history.groupBy("sale_date").agg(F.sum("orders").alias("orders")))
-    opening = chain.agg(F.min("sale_date")).first()[0]
+    history = daily.select(key, "sale_date", "orders")
+    days = materialize(_calendar(history.groupBy("sale_date").agg(F.sum("orders").alias("orders")), ahead))
+    calendar = materialize(_with_chain_index(days).select("sale_date", "observed", "index", *ASPECTS))
+    return DemandModel(key, calendar, materialize(_profiles(history, key, calendar, prior_orders)))
 
+
+def _calendar(chain: DataFrame, ahead: tuple[date, date] | None) -> DataFrame:
+    """The trading days and the days ahead. There is one row per day, so these windows need no partitions."""
+    by_day = Window.orderBy(F.unix_date("sale_date"))
+    pause = F.datediff(F.lead("sale_date").over(by_day), "sale_date") - 1
     days = (
-        daily.sparkSession.range((until - start).days, numPartitions=1)
-        .select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("sale_date"))
-        .withColumns(
-            {
-                "weekday": F.weekday("sale_date"),
-                "month": F.month("sale_date") - 1,
-                "years_ago": F.greatest(F.floor((F.datediff(F.lit(end), "sale_date") - 1) / YEAR_DAYS), F.lit(0)),
-                "observed": (F.col("sale_date") >= (opening or end)) & (F.col("sale_date") < end),
-            }
+        chain.withColumn("quiet_days", F.when(pause <= LONGEST_PAUSE_DAYS, pause).otherwise(0))
+        .withColumn("later", F.explode(F.sequence(F.lit(0), "quiet_days")))
+        .select(
+            F.date_add("sale_date", "later").alias("sale_date"),
+            F.when(F.col("later") == 0, F.col("orders")).otherwise(0).alias("orders"),
         )
     )
-    indexed = _with_chain_index(days, chain, opening, end) if opening else days.withColumn("index", F.lit(0.0))
-    calendar = indexed.withColumn("exposure", F.when(F.col("observed"), F.col("index")).otherwise(0.0)).withColumns(
-        {f"{aspect}_exposure": F.sum("exposure").over(Window.partitionBy(aspect)) for aspect in ASPECTS}
+    if ahead:
+        future = F.explode(F.sequence(F.lit(ahead[0]), F.lit(ahead[1] - timedelta(days=1)))).alias("sale_date")
+        days = days.unionByName(chain.sparkSession.range(1).select(future), allowMissingColumns=True)
+
+    last_day = F.max(F.when(F.isnotnull("orders"), F.col("sale_date"))).over(Window.partitionBy())
+    nearby = by_day.rangeBetween(-LONGEST_PAUSE_DAYS, LONGEST_PAUSE_DAYS)
+    return days.withColumns(
+        {
+            "observed": F.isnotnull("orders"),
+            "weekday": F.weekday("sale_date"),
+            "month": F.month("sale_date") - 1,
+            "years_ago": F.greatest(F.floor(F.datediff(last_day, "sale_date") / YEAR_DAYS), F.lit(0)),
+            # A day that stands alone says little about weekdays, seasons or trend.
+            "weight": F.count("orders").over(nearby) / (2 * LONGEST_PAUSE_DAYS + 1),
+        }
+    ).withColumn("year", F.dense_rank().over(Window.orderBy("years_ago")) - 1)
+
+
+def _profiles(history: DataFrame, key: str, calendar: DataFrame, prior_orders: float) -> DataFrame:
+    exposures = {aspect: {0: 0.0} for aspect in ASPECTS}
+    exposure = F.sum(F.col("index") * F.col("observed").cast("int"))
+    for *values, share in sorted(calendar.groupBy(*ASPECTS).agg(exposure).collect()):
+        for aspect, value in zip(ASPECTS, values, strict=True):
+            exposures[aspect][value] = exposures[aspect].get(value, 0.0) + share
+    rate = F.try_divide(F.sum("orders"), F.lit(sum(exposures["year"].values())))
+
+    def factor(aspect: str, value: int) -> Column:
+        seen = F.sum(F.when(F.col(aspect) == value, F.col("orders")).otherwise(0))
+        return (seen + prior_orders) / (rate * exposures[aspect].get(value, 0.0) + prior_orders)
+
+    factors = (
+        F.array(*(factor(aspect, value) for value in range(max(exposures[aspect]) + 1))).alias(f"{aspect}_factors")
+        for aspect in ASPECTS
     )
-    calendar = materialize(calendar)
-    years = max(ceil((end - start).days / YEAR_DAYS), 1)
-    return DemandModel(key, calendar, materialize(_profiles(history, key, calendar, years)), prior_orders)
-
+    return lookup(history, calendar, "sale_date").groupBy(key).agg(rate.alias("rate"), *factors)
 
-def _profiles(history: DataFrame, key: str, calendar: DataFrame, years: int) -> DataFrame:
-    def orders_by(aspect: str, values: int) -> Column:
-        sums = (F.sum(F.when(F.col(aspect) == value, F.col("orders")).otherwise(0)) for value in range(values))
-        return F.array(*sums).alias(f"orders_by_{aspect}")
 
-    (exposure,) = calendar.agg(F.sum("exposure")).first()
-    rate = F.try_divide(F.sum("orders"), F.lit(exposure)).alias("rate")
-    return lookup(history, calendar, "sale_date").groupBy(key).agg(rate, *map(orders_by, ASPECTS, (7, 12, years)))
-
-
-def _with_chain_index(days: DataFrame, chain: DataFrame, opening: date, end: date) -> DataFrame:
+def _with_chain_index(days: DataFrame) -> DataFrame:
     def one_hot(name: str, values: int) -> list[Column]:
         return [(F.col(name) == value).cast("double") for value in range(values)]
 
+    count, middle = days.where("observed").agg(F.count(F.lit(1)), F.median(F.unix_date("sale_date"))).first()
+    if not count:
+        return days.withColumn("index", F.lit(0.0))
     # Within a single year a trend cannot be told from the seasons.
-    trend = [F.datediff("sale_date", F.lit(end)) / YEAR_DAYS] if (end - opening).days > YEAR_DAYS else []
+    years = (F.unix_date("sale_date") - middle) / YEAR_DAYS
+    trend = [TREND_YEARS * F.tanh(years / TREND_YEARS)] if count > YEAR_DAYS + LONGEST_PAUSE_DAYS else []
     days = days.withColumn("features", array_to_vector(F.array(*one_hot("weekday", 7), *one_hot("month", 12), *trend)))
-    observed = materialize(days.where("observed").join(chain, "sale_date", "left").fillna(0, "orders"))
-    model = GeneralizedLinearRegression(family="poisson", labelCol="orders", predictionCol="index", regParam=0.01)
-    return model.fit(observed).transform(days).drop("features")
+    model = GeneralizedLinearRegression(
+        family="poisson", labelCol="orders", weightCol="weight", predictionCol="index", regParam=0.01
+    )
+    return model.fit(days.where("observed")).transform(days)

@@ -13,17 +13,18 @@ from tillhouse.sources.scratch import materialize
 
 CUTOFF = date(2020, 10, 1)
 HORIZON_DAYS = 92
-FITTED_YEARS = 3
 PRIOR_ORDERS = 200
-# An order counts towards a store's mean with at most this many times the store's 95th percentile.
-OUTLIER_MULTIPLE = 20
+# An order is a bulk order if it is worth more than this many times its store's 95th percentile.
+BULK_MULTIPLE = 20
+# A store's bulk trade is half believed to recur once it is spread over this many equally large orders.
+PRIOR_BULK_ORDERS = 10
 
 
 def forecast_revenue(sales: DataFrame, cutoff: date = CUTOFF, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Per store with a sale before `cutoff` and day from then on: the `actual` revenue, a `baseline` and a `forecast`.
 
-    The forecast is the expected number of orders times the store's mean order value, both learnt before `cutoff`
-    only. The baseline is the store's daily mean over the year before.
+    The forecast is the expected number of orders times the store's expected order value, both learnt from all sales
+    before `cutoff`. The baseline is the store's daily mean over the year before.
     """
     until = cutoff + timedelta(days=horizon_days)
     sold = materialize(
@@ -43,8 +44,7 @@ def forecast_revenue(sales: DataFrame, cutoff: date = CUTOFF, horizon_days: int
         .join(_order_values(sold.where(earlier)), "store_id")
         .withColumn("sale_date", F.explode(F.sequence(F.lit(cutoff), F.lit(until - timedelta(days=1)))))
     )
-    start = cutoff - timedelta(days=FITTED_YEARS * YEAR_DAYS)
-    expected = fit_demand(daily, "store_id", start, cutoff, until, PRIOR_ORDERS).predict(days)
+    expected = fit_demand(daily.where(earlier), "store_id", PRIOR_ORDERS, ahead=(cutoff, until)).predict(days)
     return expected.join(daily, ["store_id", "sale_date"], "left").select(
         "store_id",
         "sale_date",
@@ -61,9 +61,16 @@ def forecast_error(forecasts: DataFrame) -> dict[str, float | None]:
 
 
 def _order_values(sold: DataFrame) -> DataFrame:
-    """Each store's mean order value, with freak orders cut back so that one of them cannot lift a whole quarter."""
+    """Each store's expected order value: a term for ordinary orders plus one for bulk orders.
+
+    The bulk term is weighted by its credibility. Regular bulk trade counts nearly in full, while one freak order,
+    which is unlikely to come again, cannot lift a whole quarter.
+    """
     amount = F.col("total_sale").cast("double")
     typical = F.percentile_approx(F.nullif(F.abs(amount), F.lit(0.0)), 0.95, 1_000)
-    limits = sold.groupBy("store_id").agg((typical * OUTLIER_MULTIPLE).alias("limit"))
-    cut_back = F.least(F.greatest(amount, -F.col("limit")), F.col("limit"))
-    return lookup(sold, limits, "store_id").groupBy("store_id").agg(F.avg(cut_back).alias("order_value"))
+    limits = sold.groupBy("store_id").agg((typical * BULK_MULTIPLE).alias("limit"))
+    bulk = F.when(F.abs(amount) > F.col("limit"), amount).otherwise(0.0)
+    # This is Kish's effective sample size, less the one order that shows nothing about recurrence.
+    repeats = F.coalesce(F.try_divide(F.sum(F.abs(bulk)) ** 2, F.sum(bulk**2)) - 1, F.lit(0.0))
+    expected = F.avg(amount - bulk) + F.avg(bulk) * repeats / (repeats + PRIOR_BULK_ORDERS)
+    return lookup(sold, limits, "store_id").groupBy("store_id").agg(expected.alias("order_value"))

@@ -1,5 +1,6 @@
 """Offering each customer products that they have not bought yet, by item-to-item collaborative filtering."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -17,13 +18,14 @@ CUTOFF = date(2020, 7, 1)
 OFFERS = 5
 MIN_SHARED_BUYERS = 3
 # A product is a neighbour of another if its share among that one's buyers exceeds its overall share by this much.
+# `best_min_excess` chooses it.
 MIN_EXCESS = 0.1
 # Added to a product's buyers when its neighbours are weighed, so that a few buyers do not make a strong claim.
 DOUBT = 5
 RANKS_PER_ROW = 1_000
 
 
-def recommend(sales: DataFrame, cutoff: date = CUTOFF, k: int = OFFERS) -> DataFrame:
+def recommend(sales: DataFrame, cutoff: date = CUTOFF, k: int = OFFERS, min_excess: float = MIN_EXCESS) -> DataFrame:
     """For each customer with a sale before `cutoff`, the `k` best products new to them, learnt from that time only.
 
     A product's score is the share of all customers who bought it, plus its excess share for each of the customer's
@@ -35,7 +37,7 @@ def recommend(sales: DataFrame, cutoff: date = CUTOFF, k: int = OFFERS) -> DataF
     population = max(customers.count(), 1)
     popularity = materialize(bought.groupBy("product_id").agg((F.count(F.lit(1)) / population).alias("share")))
 
-    related = lookup(bought, materialize(_neighbours(bought, population)), "product_id").select(
+    related = lookup(bought, materialize(_neighbours(bought, population, min_excess)), "product_id").select(
         "basket", F.col("neighbour_id").alias("product_id"), (F.col("excess") * F.sqrt("sales")).alias("evidence")
     )
     owned = bought.select("basket", "product_id", F.lit(True).alias("owned"))
@@ -61,7 +63,19 @@ def recommendation_hits(offers: DataFrame, sales: DataFrame, cutoff: date = CUTO
     return counts.first().asDict()
 
 
-def _neighbours(bought: DataFrame, population: int) -> DataFrame:
+def best_min_excess(
+    sales: DataFrame, split: date, cutoff: date = CUTOFF, choices: Sequence[float] = (0.02, 0.05, 0.1, 0.2)
+) -> float:
+    """The choice whose offers, learnt before `split`, have the most hits from then until before `cutoff`."""
+    known = materialize(sales_between(sales, end=cutoff))
+
+    def hits(choice: float) -> int:
+        return recommendation_hits(recommend(known, split, min_excess=choice), known, split)["hits"]
+
+    return max(choices, key=hits)
+
+
+def _neighbours(bought: DataFrame, population: int, min_excess: float) -> DataFrame:
     """For each product, its neighbours and their `excess` share among its buyers."""
 
     def seen_from(own: str, other: str) -> Column:
@@ -73,7 +87,7 @@ def _neighbours(bought: DataFrame, population: int) -> DataFrame:
         )
 
     both_ways = F.inline(F.array(seen_from("a", "b"), seen_from("b", "a")))
-    return shared_baskets(bought, MIN_SHARED_BUYERS).select(both_ways).where(F.col("excess") >= MIN_EXCESS)
+    return shared_baskets(bought, MIN_SHARED_BUYERS).select(both_ways).where(F.col("excess") >= min_excess)
 
 
 def _most_popular(customers: DataFrame, popularity: DataFrame, k: int) -> DataFrame:

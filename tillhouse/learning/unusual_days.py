@@ -4,14 +4,12 @@ A day's revenue is taken as a Poisson number of purchases of exponentially distr
 power 1.5). A purchase is all that one customer orders of the product that day, as those orders are not independent.
 """
 
-from datetime import date, timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero, revenue_sum
 from tillhouse.learning.demand import fit_demand
-from tillhouse.model.star import product_sales, sales_between
+from tillhouse.model.star import product_sales
 from tillhouse.sources.scratch import materialize
 
 PRIOR_ORDERS = 30
@@ -19,17 +17,15 @@ PRIOR_ORDERS = 30
 DOUBT_ORDERS = 20
 
 
-def unusual_product_days(
-    sales: DataFrame, start: date = date(2018, 1, 1), end: date = date(2021, 1, 1), threshold: float = 3.5
-) -> DataFrame:
-    """Product days from `start` until before `end` whose revenue is a 'spike' or a 'dip', with what was expected.
+def unusual_product_days(sales: DataFrame, threshold: float = 3.5) -> DataFrame:
+    """The product days, in all of history, whose revenue is a 'spike' or a 'dip', with what was expected.
 
     The expectation allows for weekday, season and trend. `score` reads like a number of standard deviations, but
-    stays fair to slow sellers, for which any sale at all is many deviations above a mean of nearly nothing. A day
-    without a sale is judged too if the product averages an order a day.
+    stays fair to slow sellers, for which any sale at all is many deviations above a mean of nearly nothing. Every
+    day on which the chain traded is judged, from a product's first sale on, whether or not the product sold.
     """
     daily = materialize(
-        sales_between(product_sales(sales), start, end)
+        product_sales(sales)
         .groupBy("product_id", F.to_date("order_date").alias("sale_date"), "customer_id")
         .agg(F.count(F.lit(1)).alias("orders"), revenue_sum().alias("spent"))
         .groupBy("product_id", "sale_date")
@@ -45,17 +41,25 @@ def unusual_product_days(
             *(F.sum(name).cast("double").alias(f"all_{name}") for name in ("orders", "revenue", "squares")),
         )
     )
+    demand = fit_demand(daily, "product_id", PRIOR_ORDERS)
+    # Days without a sale need only be listed for a product whose busiest day would be a dip without one.
+    nothing_sold = dict.fromkeys(["orders", "revenue", "squares"], F.lit(0))
+    at_peak = products.join(demand.peaks(), "product_id").withColumn("expected_orders", F.col("peak_orders"))
+    trading_days = demand.calendar.agg(F.collect_list("sale_date")).scalar()
     silent_days = (
-        products.where(F.col("all_orders") >= F.datediff(F.lit(end), "first_day"))
-        .select("product_id", F.explode(F.sequence("first_day", F.lit(end - timedelta(days=1)))).alias("sale_date"))
+        at_peak.withColumns(nothing_sold | {"expected_revenue": _expected_revenue()})
+        .where(_score() <= -threshold)
+        .select("product_id", "first_day", trading_days.alias("trading_days"))
+        .select("product_id", "first_day", F.explode("trading_days").alias("sale_date"))
+        .where(F.col("sale_date") >= F.col("first_day"))
+        .drop("first_day")
         .join(daily, ["product_id", "sale_date"], "left_anti")
     )
     days = daily.unionByName(silent_days, allowMissingColumns=True).fillna(0, ["orders", "squares"])
     return (
-        fit_demand(daily, "product_id", start, end, end, PRIOR_ORDERS)
-        .predict(days.withColumn("revenue", or_zero("revenue")))
+        demand.predict(days.withColumn("revenue", or_zero("revenue")))
         .join(products, "product_id")
-        .withColumn("expected_revenue", F.col("expected_orders") * F.col("all_revenue") / F.col("all_orders"))
+        .withColumn("expected_revenue", _expected_revenue())
         .withColumns({"order_count": F.col("orders"), "score": _score()})
         .select("product_id", "sale_date", "order_count", "revenue", "expected_revenue", "score")
         .where(F.abs("score") >= threshold)
@@ -63,6 +67,10 @@ def unusual_product_days(
     )
 
 
+def _expected_revenue() -> Column:
+    return F.col("expected_orders") * F.col("all_revenue") / F.col("all_orders")
+
+
 def _score() -> Column:
     """The deviance residual; null for a product that earns nothing on its other days.
 
