@@ -79,5 +79,5 @@ def test_a_large_archived_file_is_restored_in_parts_that_read_as_one(spark, monk
     monkeypatch.setattr(replay, "LINES_PER_PART", 10)
     archive = frame(spark, schemas.FEED_LINES, [("all.csv", number, f"{number},Ada,F") for number in range(1, 36)])
     parsed = read_feed(spark.read, replay.restore_files(archive, CUSTOMER_FEED), CUSTOMER_FEED)
-    assert len(parsed.inputFiles()) == 4
+    assert sum("all.csv" in path for path in parsed.inputFiles()) == 4
     assert rows(parsed, "file_name", "customer_id") == [("all.csv", number) for number in range(2, 36)]

@@ -69,14 +69,19 @@ def test_a_lookup_spreads_a_hot_key_over_tasks(many_tasks, hot_key):
     assert largest_share(lookup(facts, dimension, "key", "left")) < 0.1
 
 
-def test_a_frame_joined_to_itself_is_as_large_as_its_source(spark, tmp_path):
-    spark.range(10_000).write.parquet(str(tmp_path / "ids"))
-    ids = spark.read.parquet(str(tmp_path / "ids"))
-    assert sizing.estimated_bytes(ids.join(ids.distinct(), "id")) == sizing.estimated_bytes(ids)
+def test_rows_are_measured_as_they_are_in_memory_and_not_as_stored(spark, tmp_path):
+    spark.range(200_000).select(F.repeat(F.lit("name "), 50).alias("name")).write.parquet(str(tmp_path / "names"))
+    names = spark.read.parquet(str(tmp_path / "names"))
+    assert sum(file.stat().st_size for file in (tmp_path / "names").iterdir()) < 100_000
+    assert not sizing.is_small(names) and sizing.is_small(names.distinct())
 
 
-def test_a_frame_of_unknown_size_is_never_small(spark):
-    assert not sizing.is_small(spark.sparkContext.parallelize([(1,)]).toDF("id long"))
+def test_a_few_rows_that_explode_into_a_billion_are_not_small(spark):
+    assert not sizing.is_small(spark.range(30_000).select(F.explode(F.sequence("id", F.col("id") + 33_333))))
+
+
+def test_rows_of_unknown_size_are_measured_too(spark):
+    assert sizing.is_small(spark.sparkContext.parallelize([(1, [2])], 1).toDF("id long, more array<long>"))
 
 
 @pytest.mark.parametrize(("limit", "expected"), [("1k", [40, 60]), ("-1", range(40, 61))])

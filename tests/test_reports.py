@@ -158,11 +158,12 @@ def test_folded_contributions_equal_brute_force_on_awkward_names(spark, awkward_
 
 def test_publishing_again_replaces_the_reports_and_the_view_follows_the_fact(spark, shop_warehouse):
     def revenue_in_view():
-        return spark.sql(f"SELECT sum(total_sales) FROM {standard.QUARTERLY_VIEW}").first()[0]
+        return spark.sql(f"SELECT sum(total_sales) FROM {publish.DATABASE}.{standard.QUARTERLY_VIEW}").first()[0]
 
     assert texts(rows(publish.publish_reports(shop_warehouse)))[-1] == "q10 | 6 | 237.7000"
     assert revenue_in_view() == Decimal("237.70")
-    maintain.append_delivery(shop_warehouse, transactions(spark, order(20)), 1)
+    writer = spark.newSession()
+    maintain.append_delivery(Warehouse.named(writer, publish.DATABASE), transactions(writer, order(20)), 1)
     assert revenue_in_view() == Decimal("257.70")
     assert texts(rows(publish.publish_reports(shop_warehouse)))[-1] == "q10 | 6 | 257.7000"
 

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, rows
 from tillhouse.session import run_together
-from tillhouse.sources.scratch import materialize, scratch_folder, scratch_scope, shared_folder
+from tillhouse.sources.catalog import ForeignDatabase
+from tillhouse.sources.files import Folder
+from tillhouse.sources.revise import revise_keys
+from tillhouse.sources.scratch import materialize, rounds, scratch_folder, scratch_scope, shared_folder
 from tillhouse.sources.warehouse import ConcurrentChange, MissingTable, Target, Warehouse
 
 
@@ -55,14 +58,42 @@ def test_appends_match_columns_by_name_and_refuse_another_type(spark, warehouse)
     assert rows(warehouse.read("numbers")) == [(1, None), (2, "new")]
 
 
-def test_replacing_partitions_leaves_the_files_of_the_others(spark, warehouse):
+def test_revising_keys_leaves_the_files_of_the_others(spark, warehouse):
     def store(months, *values):
+        keys = frame(spark, "month string", [(month,) for month in months])
         with warehouse.change() as change:
-            change.replace_partitions("totals", frame(spark, "month string, total int", values), "month", months)
+            revise_keys(change, "totals", keys, lambda _: frame(spark, "month string, total int", values), "month")
         return warehouse.snapshot().read("totals", ["01"]).inputFiles()
 
     assert store(["01", "02", "03"], ("01", 1), ("02", 2), ("03", 3)) == store(["02", "03"], ("02", 20))
     assert rows(warehouse.read("totals")) == [("01", 1), ("02", 20)]
+    assert rows(spark.read.parquet(*warehouse.unused_folders())) == [(2,), (3,)]
+
+
+def test_a_table_stays_one_plain_folder_and_commits_stay_small(spark, warehouse):
+    for number in range(200):
+        with warehouse.change() as change:
+            change.append("numbers", spark.range(number, number + 1, numPartitions=1))
+    sizes = [path.stat().st_size for path in sorted(Path(warehouse.folder.path).glob("commits/*/commit.json"))]
+    [folder] = Path(warehouse.folder.path).glob("data/*/*")
+    assert sizes[-1] - sizes[1] < 10 and rows(spark.read.parquet(str(folder))) == [(number,) for number in range(200)]
+    assert Warehouse(spark, warehouse.folder.path).last_commit()["number"] == 200
+
+
+def test_the_next_reader_finishes_the_moves_of_a_job_that_died_after_its_commit(spark, warehouse, monkeypatch):
+    def die(*_):
+        raise OSError("the job dies here")
+
+    publish(warehouse, "numbers", 7)
+    with monkeypatch.context() as patch, pytest.raises(OSError), warehouse.change() as change:
+        change.append("numbers", spark.range(2))
+        patch.setattr(Folder, "move_remaining", die)
+    assert rows(Warehouse(spark, warehouse.folder.path).read("numbers")) == [(0,), (1,), (7,)]
+
+
+def test_only_the_first_of_two_processes_gets_a_commit_number(warehouse):
+    assert [warehouse.folder.claim("commits/1", "commit.json", text) for text in ("first", "second")] == [True, False]
+    assert warehouse.folder.read_text("commits/1/commit.json") == "first"
 
 
 def test_a_split_gives_each_row_to_exactly_one_table(spark, warehouse):
@@ -95,14 +126,34 @@ def test_appended_rows_can_be_told_from_a_rewrite(spark, warehouse):
     assert warehouse.snapshot().added_since("numbers", revision) is None
 
 
-def test_registered_tables_follow_publications_until_they_are_dropped(spark, warehouse):
+def test_shared_tables_follow_publications_until_they_are_dropped(spark, warehouse):
     publish(warehouse, "numbers", 1)
-    warehouse.register_tables()
-    publish(warehouse, "numbers", 2)
-    assert rows(spark.sql("SELECT id FROM numbers")) == [(2,)]
+    for _ in range(2):
+        warehouse.share("shared")
+    reader = spark.newSession()
+    assert rows(reader.sql("SELECT id FROM shared.numbers")) == [(1,)]
+    publish(Warehouse.named(spark.newSession(), "shared"), "numbers", 2)
+    assert rows(reader.sql("SELECT id FROM shared.numbers")) == [(2,)]
     with warehouse.change() as change:
         change.drop("numbers")
-    assert not spark.catalog.tableExists("numbers")
+    assert not spark.catalog.tableExists("shared.numbers")
+
+
+def test_sharing_never_drops_somebody_elses_database(spark, warehouse):
+    spark.sql("CREATE DATABASE precious")
+    with pytest.raises(ForeignDatabase):
+        warehouse.share("precious")
+
+
+def test_a_loop_frees_each_round_once_the_next_is_stored(spark):
+    def exists(stored):
+        return Path(stored.inputFiles()[0].removeprefix("file:")).exists()
+
+    with rounds(spark) as store:
+        first = store(spark.range(3))
+        second = store(first.where("id > 0"))
+        assert (exists(first), exists(second), second.count()) == (False, True, 2)
+    assert not exists(second)
 
 
 def test_materialized_rows_depend_only_on_files_in_the_checkpoint_folder(spark):

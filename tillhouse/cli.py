@@ -4,22 +4,26 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 from pathlib import Path
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import schemas
 from tillhouse.analyses import ANALYSES, BadParameter, run_analysis
+from tillhouse.model.dimensions import build_products
+from tillhouse.model.history import price_audit
 from tillhouse.model.star import stored_star
 from tillhouse.plans import enrich, load, maintain, publish
 from tillhouse.quality import constraints, inspection
 from tillhouse.reports.standard import REPORT_YEAR
 from tillhouse.session import open_session
+from tillhouse.sources.catalog import ForeignDatabase
 from tillhouse.sources.database import Database
-from tillhouse.sources.landing import read_staging
+from tillhouse.sources.landing import read_landed, read_staging
 from tillhouse.sources.warehouse import ConcurrentChange, MissingTable, Warehouse
-from tillhouse.streaming import affinity, orders, totals, visits
+from tillhouse.streaming import affinity, files, live, orders, totals, visits
 from tillhouse.streaming.runner import watch_table
 
 log = logging.getLogger(__name__)
@@ -49,7 +53,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:
         return args.run(spark or open_session(), args) or 0
-    except (AnalysisException, BadParameter, ConcurrentChange, MissingTable) as problem:
+    except (AnalysisException, BadParameter, ConcurrentChange, ForeignDatabase, MissingTable) as problem:
         log.error("%s", str(problem).partition("\n")[0])
         return FAILED
 
@@ -62,14 +66,20 @@ def _check(spark: SparkSession, args: Arguments) -> int:
     return FAILED if any(counts.values()) else 0
 
 
-def _load_files(spark: SparkSession, args: Arguments) -> None:
+def _load_files(spark: SparkSession, args: Arguments) -> int:
     """Rebuild the warehouse from CSV files. Without --transactions, replace only the dimensions."""
     warehouse = Warehouse(spark, args.warehouse)
+    folders = (args.customers, args.products, args.transactions)
+    if args.strict:
+        if not args.transactions:
+            raise BadParameter("--strict needs --transactions")
+        return _show_audit(partial(load.load_files_strictly, warehouse, *folders, args.fold_names))
     if args.transactions:
-        load.load_from_files(warehouse, args.customers, args.products, args.transactions, args.fold_names)
+        load.load_from_files(warehouse, *folders, args.fold_names)
     else:
         load.load_masters_from_files(warehouse, args.customers, args.products, args.fold_names)
     inspection.refusal_counts(warehouse.snapshot()).show(SHOWN_ROWS)
+    return 0
 
 
 def _load(spark: SparkSession, args: Arguments) -> int:
@@ -79,8 +89,12 @@ def _load(spark: SparkSession, args: Arguments) -> int:
         load.load_from_staging(warehouse, staging, args.fold_names)
         inspection.refusal_counts(warehouse.snapshot()).show(SHOWN_ROWS)
         return 0
+    return _show_audit(partial(load.load_strictly, warehouse, staging, args.fold_names))
+
+
+def _show_audit(strict_load: Callable[[], DataFrame]) -> int:
     try:
-        load.load_strictly(warehouse, staging, args.fold_names).show()
+        strict_load().show()
     except load.LoadRefused as refusal:
         refusal.audit.show()
         log.error("%s", refusal)
@@ -126,6 +140,15 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
     maintain.refresh_quarterly_sales(Warehouse(spark, args.warehouse))
 
 
+def _audit_prices(spark: SparkSession, args: Arguments) -> None:
+    """Store the product history of a landing folder, and each booked sale against the price valid at its time."""
+    warehouse = Warehouse(spark, args.warehouse)
+    starting = build_products(read_landed(spark, args.landing, "staging_products"))
+    history = maintain.store_product_history(warehouse, starting, read_landed(spark, args.landing, "product_updates"))
+    with warehouse.change() as change:
+        change.replace("price_audit", price_audit(change.read(args.fact), history)).where("difference != 0").show()
+
+
 def _compact(spark: SparkSession, args: Arguments) -> None:
     """Rewrite a table into few, large files."""
     maintain.compact(Warehouse(spark, args.warehouse), args.table)
@@ -138,8 +161,8 @@ def _unused(spark: SparkSession, args: Arguments) -> None:
 
 
 def _publish(spark: SparkSession, args: Arguments) -> None:
-    """Write the ten standard reports, and show their control totals."""
-    publish.publish_reports(Warehouse(spark, args.warehouse), args.year).show()
+    """Write the ten standard reports, share the warehouse as a database, and show the control totals."""
+    publish.publish_reports(Warehouse(spark, args.warehouse), args.year, args.database, args.fold_names).show()
 
 
 def _analyse(spark: SparkSession, args: Arguments) -> None:
@@ -151,18 +174,34 @@ def _analyse(spark: SparkSession, args: Arguments) -> None:
 
 def _sql(spark: SparkSession, args: Arguments) -> None:
     """Run a Spark SQL query over the warehouse's tables and its quarterly view."""
-    warehouse = Warehouse(spark, args.warehouse)
-    warehouse.register_tables()
-    if {"sales", "stores"} <= warehouse.snapshot().tables.keys():
-        publish.publish_quarterly_view(warehouse)
-    spark.sql(args.query).show(SHOWN_ROWS)
+    session = spark.newSession()
+    publish.share_with_view(Warehouse(session, args.warehouse), args.database)
+    session.catalog.setCurrentDatabase(args.database)
+    session.sql(args.query).show(SHOWN_ROWS)
 
 
 def _stream_files(spark: SparkSession, args: Arguments) -> None:
-    """Append the transaction CSV files that arrive in a folder to the wide fact."""
+    """Append the transaction CSV files that arrive in a folder to the wide fact, and retry parked orders."""
     warehouse = Warehouse(spark, args.warehouse)
-    job = orders.start_wide_sales_from_files(warehouse, args.folder, args.target, args.files_per_batch, args.every)
-    job.awaitTermination()
+    job = files.start_wide_sales_from_files(warehouse, args.folder, args.target, args.files_per_batch, args.every)
+    try:
+        job.awaitTermination()
+    finally:
+        log.info("total %d, joined %d, unmatched %d", *files.match_counts(warehouse, args.target))
+
+
+def _stream_live(spark: SparkSession, args: Arguments) -> None:
+    """Keep all dimensions and the wide fact current from three folders of arriving Parquet files."""
+    warehouse = Warehouse(spark, args.warehouse)
+    streams = (
+        watch_table(spark, args.transactions, schemas.RECEIVED_TRANSACTIONS),
+        watch_table(spark, args.products, schemas.PRODUCT_UPDATES),
+        watch_table(spark, args.customers, schemas.CUSTOMER_UPDATES),
+    )
+    try:
+        live.start_live_warehouse(*streams, warehouse, args.every).awaitTermination()
+    finally:
+        log.info("total %d, joined %d, unmatched %d", *live.match_counts(warehouse))
 
 
 def _stream_summaries(spark: SparkSession, args: Arguments) -> None:
@@ -189,10 +228,13 @@ def _parser() -> argparse.ArgumentParser:
     landing = option("landing", help="a folder with the three staging tables as Parquet")
     path = option("path", help="a Parquet file or folder")
     fact = option("--fact", default="sales", help="the fact table (default: %(default)s)")
-    fold_names = option("--fold-names", action="store_true", help="ignore case and accents when choosing a name")
+    fold_names = option("--fold-names", action="store_true", help="ignore case and accents when comparing names")
+    strict = option("--strict", action="store_true", help="publish nothing, and fail, if any line or row is refused")
+    database = option("--database", default=publish.DATABASE, help="its name in the catalog (default: %(default)s)")
+    every = option("--every", help="keep running at an interval such as '30 seconds'; the default is to drain and stop")
     watching = [
         option("folder", help="the folder to watch"),
-        option("--every", help="keep running at an interval such as '30 seconds'; the default is to drain and stop"),
+        every,
         option("--files-per-batch", type=int, help="the most files that one batch takes"),
     ]
 
@@ -204,9 +246,9 @@ def _parser() -> argparse.ArgumentParser:
         option("--customers", required=True, help="a customer CSV file, or a folder of them"),
         option("--products", required=True, help="a product CSV file, or a folder of them"),
         option("--transactions", help="a transaction CSV file, or a folder of them"),
+        strict,
         fold_names,
     )
-    strict = option("--strict", action="store_true", help="publish nothing, and fail, if any row is refused")
     command("load", _load, warehouse, landing, strict, fold_names)
     command("enrich", _enrich, warehouse, option("--landing", help="a folder with the three staging tables"), fact)
     command(
@@ -222,10 +264,11 @@ def _parser() -> argparse.ArgumentParser:
     command("append", _append, warehouse, path, option("--delivery", type=int, required=True, help="its number"), fact)
     command("backfill", _backfill, warehouse, fact)
     command("refresh", _refresh, warehouse)
+    command("audit-prices", _audit_prices, warehouse, landing, fact)
     command("compact", _compact, warehouse, option("table"))
     command("unused", _unused, warehouse)
     year = option("--year", type=int, default=REPORT_YEAR, help="the year of the growth report (default: %(default)s)")
-    command("publish", _publish, warehouse, year)
+    command("publish", _publish, warehouse, year, database, fold_names)
     command(
         "analyse",
         _analyse,
@@ -235,9 +278,11 @@ def _parser() -> argparse.ArgumentParser:
         option("--save-as", help="a table to replace with the result"),
         fact,
     )
-    command("sql", _sql, warehouse, option("query"))
+    command("sql", _sql, warehouse, option("query"), database)
     target = option("--target", default=orders.WIDE_SALES, help="the wide fact (default: %(default)s)")
     command("stream-files", _stream_files, warehouse, *watching, target)
+    inboxes = (option(name, help="a folder to watch") for name in ("transactions", "products", "customers"))
+    command("stream-live", _stream_live, warehouse, *inboxes, every)
     summaries = option("summaries", nargs="+", choices=LIVE_SUMMARIES)
     command("stream-summaries", _stream_summaries, warehouse, *watching, summaries)
     return parser

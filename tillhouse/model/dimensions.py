@@ -10,10 +10,13 @@ from tillhouse.functions.money import parse_price, price_number
 from tillhouse.functions.text import folded, standard_gender, too_long, usable_name
 from tillhouse.model.screening import Screened, any_null
 from tillhouse.operators.dedupe import first_per_key
-from tillhouse.operators.joins import broadcast_if_small, lookup
+from tillhouse.operators.joins import lookup
+from tillhouse.sources.scratch import materialize
 
 # Which of several valid rows for one product is kept; `price` is the parsed product_price.
 PRODUCT_ORDER = ("product_name", "price", "supplier_id", "store_id")
+# The dimensions that products refer to, with their key and name.
+PARENTS = {"stores": schemas.STORES.names, "suppliers": schemas.SUPPLIERS.names}
 
 
 @dataclass(frozen=True)
@@ -27,11 +30,11 @@ class Dimensions:
 
 
 def build_dimensions(staged_products: DataFrame, staged_customers: DataFrame, fold_names: bool = False) -> Dimensions:
-    """All four dimensions, without keeping track of refused rows."""
+    """All four dimensions, without keeping track of refused rows. Products are joined often, so they are stored."""
     return Dimensions(
         stores=build_stores(staged_products, fold_names),
         suppliers=build_suppliers(staged_products, fold_names),
-        products=build_products(staged_products),
+        products=materialize(build_products(staged_products)),
         customers=build_customers(staged_customers),
     )
 
@@ -80,7 +83,7 @@ def screen_products(staged: DataFrame) -> Screened:
     """Products need an id, a name and a price, and a supplier and store that are either known or left open."""
     rows = staged.withColumn("price", parse_price(F.col("product_price")))
     for parents, key in ((build_suppliers(staged), "supplier_id"), (build_stores(staged), "store_id")):
-        rows = lookup(rows, parents.select(key, F.lit(True).alias(f"known_{key}")), key, "left", keys_from=staged)
+        rows = rows.join(parents.select(key, F.lit(True).alias(f"known_{key}")), key, "left")
     reason = (
         _product_value_problem()
         .when(F.isnotnull("supplier_id") & F.isnull("known_supplier_id"), "unknown_supplier")
@@ -109,19 +112,30 @@ def screen_customer_updates(updates: DataFrame) -> Screened:
     return _latest_first(screen_customers(updates))
 
 
+def new_parents(stored: DataFrame, product_updates: DataFrame) -> DataFrame:
+    """The stores or suppliers that valid product updates name and `stored` lacks, as first named, with `added_at`."""
+    key, name = stored.columns
+    valid = screen_product_updates(product_updates).rows.where(F.isnull("reason"))
+    named = valid.where(F.isnotnull(key) & usable_name(name)).select(key, name, F.col("received_at").alias("added_at"))
+    return first_per_key(named, [key], ["added_at", name]).join(stored, key, "left_anti")
+
+
+def newest_rows(stored: DataFrame, latest: DataFrame, key: str) -> DataFrame:
+    """Each id's newest row among stored rows and updates. One that was never updated is the oldest."""
+    rivals = latest.unionByName(stored, allowMissingColumns=True)
+    return first_per_key(rivals, [key], [F.desc_nulls_last("updated_at"), *latest.columns])
+
+
 def apply_updates(dimension: DataFrame, updates: Screened) -> DataFrame:
     """The dimension after each id's latest valid update has replaced or inserted its row.
 
     Rows keep their `updated_at`, so that an older update never undoes a newer one, in whatever order they are
     applied. Only the updated ids are compared; all other rows pass straight through.
     """
-    if "updated_at" not in dimension.columns:
-        dimension = dimension.withColumn("updated_at", F.lit(None).cast(schemas.WALL_CLOCK))
     latest = updates.accepted()
-    touched = broadcast_if_small(latest.select(updates.key))
-    rivals = dimension.join(touched, updates.key, "left_semi").unionByName(latest)
-    winners = first_per_key(rivals, [updates.key], [F.desc_nulls_last("updated_at"), *latest.columns])
-    return dimension.join(touched, updates.key, "left_anti").unionByName(winners)
+    touched = latest.select(updates.key)
+    winners = newest_rows(dimension.join(touched, updates.key, "left_semi"), latest, updates.key)
+    return winners.unionByName(dimension.join(touched, updates.key, "left_anti"), allowMissingColumns=True)
 
 
 def _product_columns() -> list[str | Column]:

@@ -16,7 +16,7 @@ from tillhouse.model.screening import Screened, any_null
 from tillhouse.operators.joins import lookup
 
 # Whichever of these the transactions have tells when they came. An order's first valid arrival is the one kept.
-ARRIVAL_COLUMNS = ("received_at", "file_name")
+ARRIVAL_COLUMNS = ("joined_at", "received_at", "file_name")
 TIE_BREAKERS = ("order_date", "product_id", "quantity", "customer_id")
 REQUIRED_COLUMNS = ("order_id", "order_date", "quantity")
 PRICED_COLUMNS = (
@@ -41,7 +41,7 @@ def match_products(transactions: DataFrame, products: DataFrame, how: str = "lef
 
 
 def price_transactions(transactions: DataFrame, products: DataFrame) -> DataFrame:
-    """Every transaction that has a product, with its name, store and amount. Takes a table or a stream."""
+    """Every transaction that has a product, with its name, store and amount."""
     return match_products(transactions, products, "inner").select(*PRICED_COLUMNS)
 
 
@@ -72,6 +72,12 @@ def screen_priced_orders(transactions: DataFrame, products: DataFrame) -> Screen
     return _by_first_arrival(transactions, checked, [*schemas.SALES.names, *_arrival_columns(transactions)])
 
 
+def screen_joined_orders(transactions: DataFrame, priced: DataFrame) -> Screened:
+    """Candidates for a fact, from `transactions` that all have a product, and the same rows with its price."""
+    checked = _with_checked_amount(priced, sale_amount(), F.when(any_null(*REQUIRED_COLUMNS), "missing_value"))
+    return _by_first_arrival(transactions, checked, schemas.SALES.names)
+
+
 def build_wide_sales(transactions: DataFrame, dimensions: Dimensions) -> DataFrame:
     """The wide fact, without keeping track of refused rows."""
     orders = screen_priced_orders(transactions, dimensions.products).accepted()
@@ -86,8 +92,8 @@ def widened(orders: Screened, dimensions: Dimensions) -> Screened:
 def _with_names(orders: DataFrame, dimensions: Dimensions, transactions: DataFrame) -> DataFrame:
     """Add the names of product, supplier, store and customer. One that cannot be looked up is null."""
     products = dimensions.products.select("product_id", "product_name", "supplier_id", "store_id")
-    named = lookup(products, dimensions.suppliers, "supplier_id", "left")
-    named = lookup(named, dimensions.stores, "store_id", "left", keys_from=products).drop("supplier_id", "store_id")
+    named = products.join(dimensions.suppliers, "supplier_id", "left")
+    named = named.join(dimensions.stores, "store_id", "left").drop("supplier_id", "store_id")
     customers = dimensions.customers.select(schemas.CUSTOMERS.names)
     with_customer = lookup(orders, customers, "customer_id", "left", keys_from=transactions)
     return lookup(with_customer, named, "product_id", "left", keys_from=transactions)

@@ -3,16 +3,18 @@
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
 from tillhouse.functions.calendar import midnight
 from tillhouse.functions.money import revenue_sum
+from tillhouse.functions.text import folded
 from tillhouse.model.dimensions import Dimensions, build_dimensions, known_customers
 from tillhouse.model.facts import screen_sales
-from tillhouse.operators.joins import broadcast_if_small, lookup
+from tillhouse.operators.joins import lookup
 from tillhouse.sources.landing import Staging, read_staging
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Snapshot
 
 DIMENSION_TABLES = ("stores", "suppliers", "products", "customers")
@@ -26,7 +28,7 @@ class Star(Dimensions):
 
 
 def build_star(staging: Staging) -> Star:
-    """The star that a load of `staging` would store, as lazy frames."""
+    """The star that a load of `staging` would store. Its fact is a lazy frame."""
     dimensions = build_dimensions(staging.products, staging.customers)
     # The fact asks only which customers exist, which needs no choice among their rows.
     sales = screen_sales(staging.transactions, replace(dimensions, customers=known_customers(staging.customers)))
@@ -50,6 +52,21 @@ def stored_star(snapshot: Snapshot, fact: str = "sales") -> Star:
     return Star(**vars(stored_dimensions(snapshot)), sales=sales.select(core))
 
 
+def with_folded_names(star: Star) -> Star:
+    """The star in which names that differ only in case or accents all read as the least of them by code point.
+
+    Any report on it groups such stores, suppliers and products together. The stored dimensions are not changed.
+    """
+
+    def fold(dimension: DataFrame, name: str) -> DataFrame:
+        least = F.min(name).over(Window.partitionBy(folded(name)))
+        spellings = dimension.select(name).distinct().withColumn("least", least)
+        return materialize(dimension.join(spellings, name).withColumn(name, F.col("least")).select(dimension.columns))
+
+    names = {"stores": "store_name", "suppliers": "supplier_name", "products": "product_name"}
+    return replace(star, **{table: fold(getattr(star, table), name) for table, name in names.items()})
+
+
 def product_sales(sales: DataFrame) -> DataFrame:
     """The sales that have a product."""
     return sales.where(F.isnotnull("product_id"))
@@ -69,7 +86,7 @@ def sales_between(sales: DataFrame, start: date | None = None, end: date | None
 
 def with_product(per_product: DataFrame, star: Star, *columns: str) -> DataFrame:
     """Add product columns to rows that are already summed per product, and so hold no frequent key."""
-    return per_product.join(broadcast_if_small(star.products.select("product_id", *columns)), "product_id")
+    return per_product.join(star.products.select("product_id", *columns), "product_id")
 
 
 def named_sales(star: Star) -> DataFrame:
@@ -85,9 +102,9 @@ def named_revenue(star: Star, **periods: Column) -> DataFrame:
     The fact is summed before any join, so the joins see one row per product and period, however popular it is.
     """
     revenue = star.sales.groupBy("product_id", "store_id", *(period.alias(name) for name, period in periods.items()))
-    sold = revenue.agg(revenue_sum().alias("revenue")).join(broadcast_if_small(_supplied_products(star)), "product_id")
+    sold = revenue.agg(revenue_sum().alias("revenue")).join(_supplied_products(star), "product_id")
     return lookup(sold, star.stores, "store_id")
 
 
 def _supplied_products(star: Star) -> DataFrame:
-    return lookup(star.products.select("product_id", "product_name", "supplier_id"), star.suppliers, "supplier_id")
+    return star.products.select("product_id", "product_name", "supplier_id").join(star.suppliers, "supplier_id")

@@ -1,21 +1,16 @@
-"""Joins against dimensions that grow with the data, from rows whose keys may be badly skewed."""
+"""Joins against dimensions that grow with the data, from rows whose keys may be badly skewed.
+
+Joins on evenly spread keys need none of this: Spark broadcasts a side that turns out small by itself.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.sizing import broadcast_limit, estimated_bytes, is_small, shuffle_partitions
+from tillhouse.operators.sizing import SLOT_BYTES, broadcast_limit, is_small
 from tillhouse.operators.skew import SLICE, find_hot_keys
 
-# Broadcasting keys to filter a table pays off only if the table is at least this many times as large as they are.
-NARROWING_RATIO = 10
-
-
-def broadcast_if_small(dimension: DataFrame) -> DataFrame:
-    """Mark a dimension for broadcast if its size allows. For joins whose keys are evenly spread."""
-    return F.broadcast(dimension) if is_small(dimension) else dimension
-
 
 def lookup(
     rows: DataFrame,
@@ -26,47 +21,34 @@ def lookup(
 ) -> DataFrame:
     """Join `rows` to `dimension` without sending all rows of a frequent key, or all null keys, to one task.
 
-    - A small dimension is broadcast.
+    - A dimension that measures small is broadcast.
     - Against few rows, such as a micro-batch, a large dimension is scanned once for their keys and never shuffled.
     - Otherwise both are shuffled, with the hot keys of `rows` cut into slices.
 
     `how` is 'inner', 'left', 'left_semi' or 'left_anti'. The last two ways read the keys beforehand; `keys_from` can
-    name a cheaper frame for that, which must hold every key of `rows`. A stream cannot be read beforehand, so its
-    skew is left to adaptive execution.
+    name a cheaper frame for that, which must hold every key of `rows`.
     """
     keys = [on] if isinstance(on, str) else list(on)
     keyed = (rows if keys_from is None else keys_from).select(keys)
-    size, limit = estimated_bytes(dimension), broadcast_limit(rows.sparkSession)
-    if size <= limit:
+    if is_small(dimension):
         return rows.join(F.broadcast(dimension), keys, how)
-    if rows.isStreaming:
-        return rows.join(dimension, keys, how)
-    if _worth_narrowing(dimension, keyed):
+    if is_small(keyed):
         return rows.join(dimension.join(F.broadcast(keyed.distinct()), keys, "left_semi"), keys, how)
-
     if hot := find_hot_keys(keyed, keys):
         rows, dimension, keys = hot.spread(rows), hot.copy(dimension), [*keys, SLICE]
-    if size <= limit * shuffle_partitions(rows.sparkSession):
-        # Each task's share of the dimension fits in a hash table, which spares sorting the larger side.
-        dimension = dimension.hint("shuffle_hash")
-    return rows.join(dimension, keys, how).drop(SLICE)
+    # Spark would judge a stored dimension by its compressed files, and might broadcast it after all.
+    return rows.join(dimension.hint("merge"), keys, how).drop(SLICE)
 
 
 def stored_keys_among(stored: DataFrame, arrivals: DataFrame, key: str) -> DataFrame:
-    """Keys of a large stored table, narrowed down to a set that still holds all those that occur in `arrivals`.
+    """Numeric keys of a large stored table, narrowed down to a set that still holds all that occur in `arrivals`.
 
     The arrivals' key range is pushed into the scan, which skips older files when keys are handed out in order.
     The keys of few arrivals are also broadcast to the scan, so that the other stored keys are never shuffled.
     """
-    stored, arrived = stored.select(key), arrivals.select(key)
-    if is_small(stored):
-        return stored
-    low, high = arrived.agg(F.min(key), F.max(key)).first()
-    in_range = stored.where(F.col(key).between(low, high))
-    if _worth_narrowing(stored, arrived):
+    arrived = arrivals.select(key)
+    low, high, count = arrived.agg(F.min(key), F.max(key), F.count(key)).first()
+    in_range = stored.select(key).where(F.col(key).between(low, high))
+    if count * 2 * SLOT_BYTES <= broadcast_limit(stored.sparkSession):
         return in_range.join(F.broadcast(arrived.distinct()), key, "left_semi")
     return in_range
-
-
-def _worth_narrowing(table: DataFrame, keys: DataFrame) -> bool:
-    return is_small(keys) and estimated_bytes(table) >= NARROWING_RATIO * estimated_bytes(keys)

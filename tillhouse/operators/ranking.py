@@ -5,7 +5,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import broadcast_if_small
 from tillhouse.sources.scratch import materialize
 
 
@@ -50,6 +49,6 @@ def running_totals(
         (F.col(f"_before_{name}") + F.sum(measure).over(within)).alias(f"running_{name}")
         for name, measure in measures.items()
     ]
-    return ranged.join(broadcast_if_small(offsets), "_stretch").select(
+    return ranged.join(offsets, "_stretch").select(
         *rows.columns, *running, *(f"total_{name}" for name in measures)
     )

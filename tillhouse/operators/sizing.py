@@ -1,29 +1,32 @@
-"""How large a frame is, which operators check before they broadcast it or leave it to one task."""
+"""How large a frame is, which operators measure before they broadcast it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-ROW_OVERHEAD_BYTES = 8
+# What a row, and each of its fields, takes in Spark's memory besides text.
+SLOT_BYTES = 8
+_UNITS = {"": 0, "k": 10, "m": 20, "g": 30, "t": 40, "p": 50}
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size of a frame that has no more rows than its sources: their stored size, scaled to its row width.
+def is_small(rows: DataFrame) -> bool:
+    """Whether the rows, as they are in memory, are within the broadcast limit.
 
-    Spark's own estimate multiplies the sides of every join, and so calls even a tiny dimension huge once it has been
-    validated against another. A source of unknown size counts as enormous.
+    Sizes of files and plans mislead, since text may compress a hundredfold and one row may explode into a billion. So
+    this runs a job over the rows themselves, in which each task stops once it has seen too many.
     """
-    plan = rows._jdf.queryExecution().analyzed()
-    leaves = plan.collectLeaves()
-    sources = {leaf.semanticHash(): leaf for leaf in map(leaves.apply, range(leaves.size()))}
-    width = ROW_OVERHEAD_BYTES + plan.schema().defaultSize()
-    return sum(
-        int(str(source.computeStats().sizeInBytes())) * width // (ROW_OVERHEAD_BYTES + source.schema().defaultSize())
-        for source in sources.values()
-    )
+    limit, fixed = broadcast_limit(rows.sparkSession), SLOT_BYTES * (len(rows.columns) + 1)
+    if limit < 0:
+        return False
+    widths = rows.select(sum(map(_content_bytes, rows.schema), F.lit(fixed)).alias("bytes"))
+    return (widths.limit(limit // fixed + 1).agg(F.sum("bytes")).collect()[0][0] or 0) <= limit
 
 
 def broadcast_limit(spark: SparkSession) -> int:
     """`spark.sql.autoBroadcastJoinThreshold` in bytes; negative if broadcasts are turned off."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower().removesuffix("b")
+    unit = setting.lstrip("-0123456789")
+    return int(setting.removesuffix(unit)) << _UNITS[unit]
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -31,6 +34,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether `estimated_bytes` is within the broadcast limit, so that any one task may hold all of `rows`."""
-    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
+def _content_bytes(field: StructField) -> Column | int:
+    if isinstance(field.dataType, StringType | BinaryType):
+        return F.coalesce(F.octet_length(field.name), F.lit(0))
+    if isinstance(field.dataType, AtomicType):
+        return 0
+    # A nested value takes at least two characters per slot as JSON.
+    return F.coalesce(F.octet_length(F.to_json(field.name)), F.lit(0)) * (SLOT_BYTES // 2)

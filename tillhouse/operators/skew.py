@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.sizing import is_small
 from tillhouse.sources.scratch import materialize
 
 SLICE = "_slice"
@@ -53,22 +52,15 @@ class HotKeys:
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    """The hot keys of `rows`, or None if there is none or one task could take all the rows anyway.
+    """The hot keys of `rows`, or None if there is none.
 
     Frequencies are estimated by counting one row in a thousand. They only decide how work is spread over tasks, so
     an error costs time and never changes a result. They are stored, so that every use sees the same ones.
     """
-    if is_small(rows):
-        return None
     needed = F.least(F.ceil(F.col("count") / COUNTED_ROWS_PER_SLICE), F.lit(MAX_SLICES))
-    slices = materialize(
-        rows.select(*keys)
-        .sample(COUNTED_ROWS_PER_SLICE / ROWS_PER_SLICE, seed=0)
-        .groupBy(F.xxhash64(*keys).alias("_key_hash"))
-        .count()
-        .where(needed > 1)
-        .orderBy(F.desc("count"), "_key_hash")
-        .limit(MAX_HOT_KEYS)
-        .select("_key_hash", needed.alias("_slices"))
-    )
-    return None if slices.isEmpty() else HotKeys(keys, slices)
+    counted = rows.select(*keys).sample(COUNTED_ROWS_PER_SLICE / ROWS_PER_SLICE, seed=0)
+    hot = counted.groupBy(F.xxhash64(*keys).alias("_key_hash")).count().where(needed > 1)
+    if hot.isEmpty():
+        return None
+    hottest = hot.orderBy(F.desc("count"), "_key_hash").limit(MAX_HOT_KEYS)
+    return HotKeys(keys, materialize(hottest.select("_key_hash", needed.alias("_slices"))))

@@ -17,6 +17,7 @@ from tillhouse.plans.orders import add_sales
 from tillhouse.schemas import quarantine_of
 from tillhouse.session import cached, run_together
 from tillhouse.sources.csv_feeds import CUSTOMER_FEED, PRODUCT_FEED, TRANSACTION_FEED, Feed, read_feed
+from tillhouse.sources.files import unique_name
 from tillhouse.sources.landing import Staging
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Change, Snapshot, Target, Warehouse
@@ -35,7 +36,7 @@ def load_from_files(
 ) -> None:
     """Drop and rebuild the whole warehouse from three folders of CSV files. The old one serves until the end.
 
-    Streams keep their checkpoints, and so carry on with only the files that they have not seen.
+    The tables of streams go too, so a stream that is started afterwards reads all its files again.
     """
     with warehouse.change() as change:
         reset_tables(change)
@@ -62,18 +63,31 @@ def load_strictly(warehouse: Warehouse, staging: Staging, fold_names: bool = Fal
     Orders of unknown customers are not offered to the fact, so they do not stop a load. Returns the audit.
     """
     with warehouse.change() as change:
-        built = vars(rules.build_dimensions(staging.products, staging.customers, fold_names))
-        change.drop(*map(quarantine_of, built))
-        load_sales(change, staging.transactions, Dimensions(*change.replace_all(built)))
-        audit = materialize(_audit(staging, change))
-        if not audit.where(F.col("rows_refused") > 0).isEmpty():
-            raise LoadRefused(audit)
-    return audit
+        return _load_without_refusals(change, staging, fold_names, {})
+
+
+def load_files_strictly(
+    warehouse: Warehouse, customers: str, products: str, transactions: str, fold_names: bool = False
+) -> DataFrame:
+    """Rebuild the warehouse from CSV files if no line and no row is refused; else raise `LoadRefused`.
+
+    Returns the audit of the three staging tables and the five tables of the star.
+    """
+    folders = {TRANSACTION_FEED: transactions, PRODUCT_FEED: products, CUSTOMER_FEED: customers}
+    with warehouse.change() as change:
+        reset_tables(change)
+        staged = stage_feeds(change, folders)
+        lines = {
+            feed.staging_table: rows.select().union(change.read(quarantine_of(feed.name)).select())
+            for feed, rows in zip(folders, staged, strict=True)
+        }
+        return _load_without_refusals(change, Staging(*staged), fold_names, lines)
 
 
 def reset_tables(change: Change) -> None:
     """Drop everything, and create the three staging tables and the five tables of the star, typed and empty."""
     change.drop(*change.tables, *change.progress)
+    change.progress[schemas.BUILD] = unique_name("build")
     for name, schema in schemas.WAREHOUSE_TABLES.items():
         change.create(name, schema, schemas.ORDER_YEAR if schemas.ORDER_YEAR in schema.names else None)
 
@@ -155,10 +169,22 @@ def _load_dimension(change: Change, table: str, screened: Screened) -> DataFrame
         return change.replace(table, settled.valid())
 
 
-def _audit(staging: Staging, loaded: Snapshot) -> DataFrame:
-    """Per table: how many rows were offered, accepted and refused."""
+def _load_without_refusals(
+    change: Change, staging: Staging, fold_names: bool, lines: dict[str, DataFrame]
+) -> DataFrame:
+    built = vars(rules.build_dimensions(staging.products, staging.customers, fold_names))
+    change.drop(*map(quarantine_of, built))
+    load_sales(change, staging.transactions, Dimensions(*change.replace_all(built)))
+    audit = materialize(_audit(staging, change, lines))
+    if not audit.where(F.col("rows_refused") > 0).isEmpty():
+        raise LoadRefused(audit)
+    return audit
+
+
+def _audit(staging: Staging, loaded: Snapshot, lines: dict[str, DataFrame]) -> DataFrame:
+    """Per table: how many rows were offered, accepted and refused. `lines` are those offered to staging tables."""
     refused_orders = loaded.read(quarantine_of("sales")).where(F.col("reason") != UNKNOWN_CUSTOMER)
-    offered = {
+    offered = lines | {
         "stores": staging.products.where(F.isnotnull("store_id")).select(schemas.STORES.names).distinct(),
         "suppliers": staging.products.where(F.isnotnull("supplier_id")).select("supplier_id").distinct(),
         "products": staging.products,

@@ -20,7 +20,7 @@ from tillhouse.sources.warehouse import Change, Target
 
 def add_orders(change: Change, table: str, orders: Screened) -> DataFrame:
     """Add the first valid row of each order that `table` lacks. Returns the orders added."""
-    return _store(change, table, _settled(change, table, orders))
+    return _store(change, table, _settled(change, table, orders))[0]
 
 
 def add_sales(
@@ -28,13 +28,20 @@ def add_sales(
 ) -> DataFrame:
     """Add transactions to a narrow fact. `carry` names further columns of theirs that the fact should keep."""
     orders = _settled(change, table, screen_sales(transactions, dimensions))
-    return _store(change, table, replace(orders, columns=[*orders.columns, *carry]))
+    return _store(change, table, replace(orders, columns=[*orders.columns, *carry]))[0]
 
 
 def add_wide_sales(
     change: Change, table: str, transactions: DataFrame, dimensions: Dimensions, carry: Sequence[str] = ()
 ) -> DataFrame:
     """Add transactions to a wide fact. `carry` names further columns of theirs that the fact should keep."""
+    return offer_wide_sales(change, table, transactions, dimensions, carry)[0]
+
+
+def offer_wide_sales(
+    change: Change, table: str, transactions: DataFrame, dimensions: Dimensions, carry: Sequence[str] = ()
+) -> list[DataFrame]:
+    """As `add_wide_sales`, but returns both the orders added and the rows refused."""
     orders = widened(_settled(change, table, screen_priced_orders(transactions, dimensions.products)), dimensions)
     return _store(change, table, replace(orders, columns=[*orders.columns, *carry]))
 
@@ -45,11 +52,10 @@ def _settled(change: Change, table: str, orders: Screened) -> Screened:
     return orders.settled(taken=stored_keys_among(change.read(table), orders.offered, orders.key))
 
 
-def _store(change: Change, table: str, settled: Screened) -> DataFrame:
-    added, _ = change.append_split(
+def _store(change: Change, table: str, settled: Screened) -> list[DataFrame]:
+    return change.append_split(
         settled.rows.withColumn(ORDER_YEAR, F.year("order_date")),
         F.isnull("reason"),
         Target(table, [*settled.columns, ORDER_YEAR], partition_by=ORDER_YEAR),
         Target(quarantine_of(table), [*settled.offered.columns, "reason"]),
     )
-    return added

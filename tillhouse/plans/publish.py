@@ -1,19 +1,31 @@
 """The scheduled run: load the warehouse, write the ten standard reports, and account for what was written."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.model.star import Star, stored_star
+from tillhouse.model.star import Star, stored_star, with_folded_names
 from tillhouse.plans.load import load_from_staging
 from tillhouse.reports import standard
 from tillhouse.session import run_together
 from tillhouse.sources.landing import Staging
 from tillhouse.sources.warehouse import Snapshot, Warehouse
 
+DATABASE = "tillhouse"
+QUARTERLY_VIEW_SQL = """
+CREATE VIEW {database}.{view} AS
+SELECT store_name, date_format(first_day, 'yyyy') AS year, quarter(first_day) AS quarter,
+       CAST(sum(revenue) AS DECIMAL(20, 2)) AS total_sales
+FROM (SELECT store_id, trunc(order_date, 'quarter') AS first_day, sum(total_sale) AS revenue
+      FROM {database}.sales GROUP BY ALL)
+JOIN {database}.stores USING (store_id)
+GROUP BY ALL
+ORDER BY store_name, year, quarter
+"""
+
 
 class Report(NamedTuple):
     """A standard report: the table that it is written to, its query, and the column that its control total sums."""
@@ -39,35 +51,66 @@ def standard_reports(year: int = standard.REPORT_YEAR) -> dict[str, Report]:
     }
 
 
-def load_and_publish(warehouse: Warehouse, staging: Staging, year: int = standard.REPORT_YEAR) -> DataFrame:
+def load_and_publish(
+    warehouse: Warehouse, staging: Staging, year: int = standard.REPORT_YEAR, database: str = DATABASE
+) -> DataFrame:
     """From staging to publication in one call. Returns the control totals."""
     load_from_staging(warehouse, staging)
-    return publish_reports(warehouse, year)
+    return publish_reports(warehouse, year, database)
+
 
+def publish_reports(
+    warehouse: Warehouse, year: int = standard.REPORT_YEAR, database: str = DATABASE, fold_names: bool = False
+) -> DataFrame:
+    """Replace all ten report tables, and share the warehouse with its quarterly view. Returns the control totals."""
+    write_reports(warehouse, standard_reports(year).values(), fold_names)
+    share_with_view(warehouse, database)
+    return control_totals(warehouse.snapshot())
 
-def publish_reports(warehouse: Warehouse, year: int = standard.REPORT_YEAR) -> DataFrame:
-    """Replace all ten report tables, from one snapshot of the stored star, and publish the quarterly view.
 
-    Returns the control totals.
-    """
+def write_reports(warehouse: Warehouse, reports: Iterable[Report], fold_names: bool = False) -> None:
+    """Replace the tables of some reports together. With `fold_names`, they ignore case and accents in names."""
     with warehouse.change() as change:
-        star = stored_star(change)
+        star = with_folded_names(stored_star(change)) if fold_names else stored_star(change)
 
         def write(report: Report) -> None:
             change.replace(report.table, report.query(star))
 
-        run_together(change.spark, *(partial(write, report) for report in standard_reports(year).values()))
-    publish_quarterly_view(warehouse)
-    return control_totals(warehouse.snapshot())
+        run_together(change.spark, *(partial(write, report) for report in reports))
 
 
-def publish_quarterly_view(warehouse: Warehouse) -> None:
-    """Offer quarterly sales per store to Spark SQL, as a view that follows the stored fact."""
+def share_with_view(warehouse: Warehouse, database: str = DATABASE) -> None:
+    """Offer the tables by name as `database`, with quarterly sales per store as a view over its fact."""
+    warehouse.share(database)
+    if {"sales", "stores"} <= warehouse.snapshot().tables.keys():
+        warehouse.spark.sql(QUARTERLY_VIEW_SQL.format(database=f"`{database}`", view=standard.QUARTERLY_VIEW))
 
-    def query(tables: Snapshot) -> DataFrame:
-        return standard.quarterly_view_query(tables.read("sales"), tables.read("stores"))
 
-    warehouse.define_view(standard.QUARTERLY_VIEW, query)
+def report_periods() -> dict[str, Column]:
+    """The reports that group by names and by a period, each with that period as text."""
+    return {
+        "q04": F.col("season"),
+        "q05": F.col("month"),
+        "q07": F.col("year").cast("string"),
+        "q08": F.col("half_year"),
+        "q09": F.col("sale_date").cast("string"),
+        "q10": F.concat_ws("-Q", "year", "quarter"),
+    }
+
+
+def period_figures(snapshot: Snapshot) -> DataFrame:
+    """The stored rows of the reports of `report_periods` in one layout, with nulls for what a report lacks."""
+    parts = (
+        snapshot.read(report.table).withColumns(
+            {"report": F.lit(number), "period": period, "measure": F.col(report.measure).cast("decimal(38,4)")}
+        )
+        for number, period in report_periods().items()
+        for report in [standard_reports()[number]]
+    )
+    figures = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return figures.select(
+        "report", "period", *standard.NAME_HIERARCHY, "measure", "total_quantity", "avg_sale", "spike_status"
+    )
 
 
 def control_totals(snapshot: Snapshot) -> DataFrame:

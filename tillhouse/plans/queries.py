@@ -5,7 +5,7 @@ They show what a job would make of the landed data without touching a real wareh
 
 from collections.abc import Callable, Sequence
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +15,14 @@ from tillhouse import schemas
 from tillhouse.functions.calendar import midnight
 from tillhouse.model.dimensions import build_dimensions, build_products
 from tillhouse.model.facts import price_transactions
-from tillhouse.model.star import stored_dimensions
+from tillhouse.model.history import price_audit
+from tillhouse.model.star import landed_star, stored_dimensions
 from tillhouse.plans import enrich, load, maintain, publish
+from tillhouse.reports.standard import QUARTERLY_VIEW
 from tillhouse.session import run_together
 from tillhouse.sources.csv_feeds import CUSTOMER_FEED, FEEDS, PRODUCT_FEED, TRANSACTION_FEED, Feed
 from tillhouse.sources.database import Database, embedded_database
+from tillhouse.sources.files import unique_name
 from tillhouse.sources.landing import Staging, read_landed, read_staging
 from tillhouse.sources.replay import restore_feeds, restore_files
 from tillhouse.sources.scratch import materialize
@@ -27,6 +30,15 @@ from tillhouse.sources.warehouse import Change, Warehouse, scratch_warehouse
 
 DELIVERY_CUTS = (date(2020, 1, 1), date(2020, 7, 1))
 REFRESH_CUT = date(2020, 7, 1)
+# The shared objects, each with the column that its control amount sums.
+SHARED_AMOUNTS = {
+    "stores": None,
+    "suppliers": None,
+    "products": "product_price",
+    "customers": None,
+    "sales": "total_sale",
+    QUARTERLY_VIEW: "total_sales",
+}
 
 
 def staged_customers(spark: SparkSession, landing: str) -> DataFrame:
@@ -92,7 +104,41 @@ def strict_load_audit(spark: SparkSession, landing: str) -> DataFrame:
 
 def report_control_totals(spark: SparkSession, landing: str) -> DataFrame:
     """The control totals of a scheduled run that loads the warehouse and writes the ten reports."""
-    return publish.load_and_publish(scratch_warehouse(spark), read_staging(spark, landing))
+    return publish.load_and_publish(scratch_warehouse(spark), read_staging(spark, landing), database=_trial_name())
+
+
+def folded_reports(spark: SparkSession, landing: str) -> DataFrame:
+    """The six stored reports by name and period, with names matched regardless of case and accents."""
+    warehouse, reports = scratch_warehouse(spark), publish.standard_reports()
+    load.load_from_staging(warehouse, read_staging(spark, landing))
+    publish.write_reports(warehouse, [reports[number] for number in publish.report_periods()], fold_names=True)
+    return publish.period_figures(warehouse.snapshot())
+
+
+def shared_catalog(spark: SparkSession, landing: str, cut: date = REFRESH_CUT) -> DataFrame:
+    """What new sessions see by name: after a load up to `cut`, and after another session has appended the rest."""
+    staging, database, warehouse = read_staging(spark, landing), _trial_name(), scratch_warehouse(spark)
+    earlier, _ = _deliveries(staging.transactions, [cut])
+    load.load_from_staging(warehouse, Staging(earlier, staging.products, staging.customers))
+    publish.share_with_view(warehouse, database)
+    loaded = _seen_by_name(spark, database, "loaded")
+
+    writer = spark.newSession()
+    _, later = _deliveries(read_landed(writer, landing, "staging_transactions"), [cut])
+    maintain.append_delivery(Warehouse.named(writer, database), later, 1)
+    return loaded.union(_seen_by_name(spark, database, "appended"))
+
+
+def product_history(spark: SparkSession, landing: str) -> DataFrame:
+    """Every stored version of each product, with the period in which it was valid."""
+    starting = build_products(read_landed(spark, landing, "staging_products"))
+    updates = read_landed(spark, landing, "product_updates")
+    return maintain.store_product_history(scratch_warehouse(spark), starting, updates)
+
+
+def audited_sales(spark: SparkSession, landing: str) -> DataFrame:
+    """Every booked sale against the price that was valid at its time of sale."""
+    return price_audit(landed_star(spark, landing).sales, product_history(spark, landing))
 
 
 def priced_transactions(spark: SparkSession, landing: str) -> DataFrame:
@@ -166,6 +212,21 @@ def refreshed_quarterly_sales(spark: SparkSession, landing: str, cut: date = REF
     return warehouse.read(maintain.QUARTERLY_SUMMARY)
 
 
+def _trial_name() -> str:
+    return unique_name("trial").replace("-", "_")
+
+
+def _seen_by_name(spark: SparkSession, database: str, stage: str) -> DataFrame:
+    """The size and control amount of each shared object, as a new session finds them just now."""
+    reader, totals = spark.newSession(), []
+    for name, column in SHARED_AMOUNTS.items():
+        amount = F.coalesce(F.sum(column), F.lit(0)) if column else F.lit(None)
+        figures = (F.count(F.lit(1)).alias("row_count"), amount.cast("decimal(30,2)").alias("amount"))
+        labels = (F.lit(stage).alias("stage"), F.lit(name).alias("object_name"))
+        totals.append(reader.table(f"{database}.{name}").agg(*labels, *figures))
+    return spark.createDataFrame(reduce(DataFrame.union, totals).toArrow())
+
+
 def _staged(spark: SparkSession, landing: str, feed: Feed) -> DataFrame:
     warehouse = scratch_warehouse(spark)
     with warehouse.change() as change:

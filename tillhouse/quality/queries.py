@@ -3,15 +3,17 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.model.dimensions import build_dimensions, build_products
 from tillhouse.model.facts import screen_priced_orders
 from tillhouse.model.star import build_star, landed_star
-from tillhouse.plans.load import load_from_staging
+from tillhouse.plans.load import load_from_staging, stage_feeds
 from tillhouse.quality import constraints, inspection
-from tillhouse.sources import csv_feeds
+from tillhouse.schemas import quarantine_of
+from tillhouse.sources.csv_feeds import FEEDS
 from tillhouse.sources.landing import read_landed, read_staging
-from tillhouse.sources.replay import data_lines
+from tillhouse.sources.replay import restore_feeds
 from tillhouse.sources.warehouse import scratch_warehouse
 
 
@@ -39,15 +41,11 @@ def domain_violations(spark: SparkSession, landing: str) -> DataFrame:
 
 def rejected_lines(spark: SparkSession, landing: str) -> DataFrame:
     """The stored quarantine of the three CSV feeds: each line that cannot be staged, with the reason."""
-
-    def rejected(feed: csv_feeds.Feed) -> DataFrame:
-        lines = data_lines(read_landed(spark, landing, feed.name))
-        return csv_feeds.rejected_lines(csv_feeds.parse_lines(lines, feed), feed)
-
     warehouse = scratch_warehouse(spark)
     with warehouse.change() as change:
-        change.replace("rejected_lines", reduce(DataFrame.union, map(rejected, csv_feeds.FEEDS)))
-    return warehouse.read("rejected_lines").drop("file_name")
+        stage_feeds(change, dict(zip(FEEDS, restore_feeds(spark, landing, *FEEDS), strict=True)))
+    quarantines = (warehouse.read(quarantine_of(feed.name)).withColumn("feed", F.lit(feed.name)) for feed in FEEDS)
+    return reduce(DataFrame.union, quarantines).select("feed", "line_text", "reason")
 
 
 def load_refusals(spark: SparkSession, landing: str) -> DataFrame:

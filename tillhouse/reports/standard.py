@@ -14,7 +14,6 @@ from tillhouse.affinity.companions import top_pairs
 from tillhouse.functions.calendar import day_type, half_year, month_label, season, year_label
 from tillhouse.functions.money import percent_change, revenue_sum, rounded_ratio
 from tillhouse.model.star import Star, named_revenue, product_sales, sales_between, with_product
-from tillhouse.operators.joins import broadcast_if_small
 
 REPORT_YEAR = 2019
 TOP_K = 5
@@ -141,12 +140,7 @@ def revenue_spikes(star: Star, factor: int = SPIKE_FACTOR, weighted: bool = True
 
 def store_quarterly_sales(star: Star) -> DataFrame:
     """Revenue per store name, year and quarter."""
-    return quarterly_view_query(star.sales, star.stores)
-
-
-def quarterly_view_query(sales: DataFrame, stores: DataFrame) -> DataFrame:
-    """`store_quarterly_sales` from the two tables that it needs."""
-    return quarterly_store_totals(sales, stores).drop("order_count").orderBy(*QUARTER_KEYS)
+    return quarterly_store_totals(star.sales, star.stores).drop("order_count").orderBy(*QUARTER_KEYS)
 
 
 def day_type_revenue(sales: DataFrame) -> DataFrame:
@@ -160,7 +154,7 @@ def quarterly_store_totals(sales: DataFrame, stores: DataFrame) -> DataFrame:
     return (
         sales.groupBy("store_id", F.trunc("order_date", "quarter").alias("first_day"))
         .agg(F.count(F.lit(1)).alias("order_count"), revenue_sum().alias("revenue"))
-        .join(broadcast_if_small(stores), "store_id")
+        .join(stores, "store_id")
         .groupBy("store_name", year_label("first_day").alias("year"), F.quarter("first_day").alias("quarter"))
         .agg(F.sum("order_count").alias("order_count"), revenue_sum("revenue").alias("total_sales"))
     )

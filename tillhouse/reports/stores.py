@@ -9,7 +9,7 @@ from tillhouse.functions.calendar import month_number
 from tillhouse.functions.money import or_zero, percent, percent_change, revenue_sum
 from tillhouse.functions.text import folded
 from tillhouse.model.star import Star, named_revenue, sales_between
-from tillhouse.operators.joins import broadcast_if_small, lookup
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import running_totals
 from tillhouse.reports.standard import NAME_HIERARCHY, REPORT_YEAR
 from tillhouse.schemas import REVENUE
@@ -128,7 +128,7 @@ def quarterly_restatement(star: Star, new_products: DataFrame) -> DataFrame:
 
     entries = F.array(entry("store_id", F.col("booked"), F.lit(0)), entry("new_store_id", F.lit(0), repriced))
     return (
-        sold.join(broadcast_if_small(prices), "product_id", "left")
+        sold.join(prices, "product_id", "left")
         .select("year", "quarter", F.inline(entries))
         .groupBy("store_id", "year", "quarter")
         .agg(F.sum("was").cast(amount).alias("revenue_before"), F.sum("now").cast(amount).alias("revenue_after"))

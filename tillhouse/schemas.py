@@ -85,6 +85,9 @@ WAREHOUSE_TABLES = {
     "sales": STORED_SALES,
 }
 
+# The entry of a warehouse's progress that names its current build.
+BUILD = "build"
+
 
 def quarantine_of(table: str) -> str:
     """The name of the table that holds what `table` refused."""

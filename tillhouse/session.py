@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Every micro-batch and every report repeats plans whose generated classes outnumber the default hundred.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A session would otherwise keep a named table's list of files, and miss what other sessions append.
+    "spark.sql.filesourceTableRelationCacheSize": "0",
     # Recording the Python line of every expression doubles the time that it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

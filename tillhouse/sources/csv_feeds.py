@@ -4,11 +4,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DataType, StructType
 
 from tillhouse import schemas
 from tillhouse.functions.text import parse_integer, parse_timestamp
+from tillhouse.sources.scratch import materialize
 
 NULL_MARKERS = ("", r"\N")
 # Enclosed in quotes, with those inside doubled; or free of commas and not opening with a quote.
@@ -17,10 +17,6 @@ OPTIONALLY_QUOTED_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
 # A very large file may be delivered in parts, each with a header, anywhere under a folder `parts_of=<its name>`.
 PARTS_OF = "parts_of"
 
-# The reader drops headers and blank lines but hands over whole lines. Left to split them, it would repair broken
-# quoting without notice and lose the text that the quarantine needs. So its separator and quote occur in no line.
-WHOLE_LINE_OPTIONS = {"header": True, "lineSep": "\n", "sep": ",\n", "quote": "\n", "recursiveFileLookup": True}
-
 
 @dataclass(frozen=True, eq=False)
 class Feed:
@@ -52,13 +48,22 @@ TRANSACTION_FEED = Feed(
 FEEDS = (CUSTOMER_FEED, PRODUCT_FEED, TRANSACTION_FEED)
 
 
-def read_feed(reader: DataFrameReader | DataStreamReader, path: str, feed: Feed) -> DataFrame:
-    """The data lines of the CSV files under `path`, good and bad, as `parse_lines` gives them.
+def read_feed(reader: DataFrameReader, paths: str | list[str], feed: Feed) -> DataFrame:
+    """All lines but the first of each CSV file under `paths`, good and bad, as `parse_lines` gives them.
 
-    `reader` is `spark.read` for the files that are there now, or `spark.readStream` to watch for new ones.
+    Spark's CSV reader would repair broken quoting and skip lines of control characters without notice, so the files
+    are read as text. That has no line numbers: each file loses one line that equals its first.
     """
-    lines = reader.schema("line_text string").options(**WHOLE_LINE_OPTIONS).csv(path)
-    return parse_lines(lines.select(_file_name(F.col("_metadata.file_path")).alias("file_name"), "line_text"), feed)
+    text = reader.text(paths, lineSep="\n", recursiveFileLookup=True)
+    line = [F.col("_metadata.file_path").alias("path"), F.col("value").alias("line_text")]
+    openings = text.where(F.col("_metadata.file_block_start") == 0).select(*line, F.monotonically_increasing_id().alias("at"))
+    headers = materialize(openings.groupBy("path").agg(F.min_by("line_text", "at").alias("line_text")))
+
+    lines = text.select(*line)
+    alike = lines.join(headers, lines.columns, "left_semi").groupBy(lines.columns).count().where(F.col("count") > 1)
+    repeated = alike.select(*lines.columns, F.explode(F.sequence(F.lit(2), "count"))).select(lines.columns)
+    data = lines.join(headers, lines.columns, "left_anti").union(repeated)
+    return parse_lines(data.withColumn("file_name", file_name_of(F.col("path"))), feed)
 
 
 def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
@@ -87,14 +92,8 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     return typed.select("file_name", "line_text", outcome)
 
 
-def rejected_lines(parsed: DataFrame, feed: Feed) -> DataFrame:
-    """The refused lines of `parse_lines`, with what someone needs to find and correct them."""
-    return parsed.where(F.col("reason").isNotNull()).select(
-        F.lit(feed.name).alias("feed"), "file_name", "line_text", "reason"
-    )
-
-
-def _file_name(url: Column) -> Column:
+def file_name_of(url: Column) -> Column:
+    """The name of the delivered file that lies at `url`, or of which a part does."""
     marker = f"/{PARTS_OF}="
     whole_file = F.substring_index(F.substring_index(url, marker, -1), "/", 1)
     name = F.when(url.contains(marker), whole_file).otherwise(F.substring_index(url, "/", -1))

@@ -1,9 +1,11 @@
 """The few file operations that DataFrames lack, on whichever Hadoop file system holds a folder."""
 
+import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager, suppress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -18,8 +20,12 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def qualified(self, name: str) -> str:
+        """The path of `name` with its file system, which means the same from any working folder."""
+        return self._system.makeQualified(self._locate(name)).toString()
+
     def uri(self, name: str) -> str:
-        """The full address of `name`, with its file system."""
+        """The `qualified` path of `name`, with the escapes of a URI."""
         return self._system.makeQualified(self._locate(name)).toUri().toString()
 
     def exists(self, name: str) -> bool:
@@ -31,10 +37,13 @@ class Folder:
         entries = self._system.listStatus(self._locate(name)) if self.exists(name) else []
         return sorted(f"{name}/{entry.getPath().getName()}" for entry in entries if entry.isDirectory())
 
-    def last_match(self, pattern: str) -> str | None:
-        """The bare name of the last file, in sort order, that matches a glob pattern."""
-        matches = self._system.globStatus(self._locate(pattern))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def data_files(self, name: str) -> list[str]:
+        """The files anywhere under `name`, relative to it, without Spark's markers and checksums."""
+        files = []
+        for entry in self._system.listStatus(self._locate(name)) if self.exists(name) else []:
+            if not (own := entry.getPath().getName()).startswith(("_", ".")):
+                files += [f"{own}/{file}" for file in self.data_files(f"{name}/{own}")] if entry.isDirectory() else [own]
+        return files
 
     def make_folder(self, name: str) -> str:
         """Make a folder if it is missing, and return its path."""
@@ -64,6 +73,31 @@ class Folder:
         if not self._system.rename(self._locate(name), self._locate(new_name)):
             raise OSError(f"cannot move {self / name} to {self / new_name}")
 
+    def move_remaining(self, moves: Mapping[str, str]) -> None:
+        """Rename files, apart from those that an earlier or a concurrent attempt has renamed already."""
+        for name, new_name in moves.items():
+            source, target = self._locate(name), self._locate(new_name)
+            self._system.mkdirs(target.getParent())
+            with suppress(Py4JJavaError):
+                self._system.rename(source, target)
+            if not self._system.exists(target):
+                raise OSError(f"cannot move {self / name} to {self / new_name}")
+
+    def claim(self, name: str, file: str, text: str) -> bool:
+        """Make the folder `name` with one file in it, and tell whether no other process was first.
+
+        Some file systems rename a file over another, but none does that to a folder with content.
+        """
+        draft = f"{unique_name(name)}.draft"
+        self.create_text(f"{draft}/{file}", text)
+        self._system.rename(self._locate(draft), self._locate(name))
+        return self.read_text(f"{name}/{file}") == text
+
+    def remove_if_hollow(self, name: str) -> None:
+        """Remove a folder that the caller has just had Spark write, if all its data files have moved on."""
+        if not self.data_files(name):
+            self._system.delete(self._locate(name), True)
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._system.open(self._locate(name))
@@ -93,3 +127,8 @@ class Folder:
 def unique_name(prefix: str) -> str:
     """A file name that starts with `prefix` and has never been used."""
     return f"{prefix}-{uuid.uuid4().hex}"
+
+
+def literal_path(path: str) -> str:
+    """The pattern that matches only this path. Spark's readers take paths as glob patterns."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -77,15 +77,10 @@ def table_deliveries(rows: DataFrame, cuts: Sequence[int] | None = None) -> Deli
     return deliveries
 
 
-def data_lines(archive: DataFrame) -> DataFrame:
-    """The lines of archived CSV files, without each file's header."""
-    return archive.where(F.col("line_no") != 1)
-
-
 def restore_files(archive: DataFrame, feed: Feed) -> str:
     """Write archived lines back as CSV files, and return their folder."""
     folder = f"{scratch_folder(archive.sparkSession, feed.name)}/files"
-    _write_files(data_lines(archive).withColumn(PARTS_OF, _safe_file_name()), feed, folder)
+    _write_files(archive.withColumn(PARTS_OF, _safe_file_name()), feed, folder)
     return folder
 
 
@@ -94,18 +89,22 @@ def restore_feeds(spark: SparkSession, landing: str, *feeds: Feed) -> list[str]:
     return run_together(spark, *(partial(restore_files, read_landed(spark, landing, one.name), one) for one in feeds))
 
 
-def file_deliveries(archive: DataFrame, feed: Feed, count: int = DELIVERIES) -> Deliveries:
-    """Lay out archived CSV files as deliveries of whole files, in file_name order.
+def delivered_files(archive: DataFrame, count: int = DELIVERIES) -> DataFrame:
+    """Each archived `file_name` with its `delivery`, and in the column `PARTS_OF` the name that it is delivered under.
 
-    Each name gets its rank as a prefix, which keeps that order when characters unfit for a path are replaced.
+    That has its rank as a prefix, which keeps the order of names when characters unfit for a path are replaced.
     """
-    deliveries = Deliveries(archive.sparkSession, count)
-    files = running_totals(archive.select("file_name").distinct(), [], ["file_name"], {"files": F.lit(1)}).select(
+    return running_totals(archive.select("file_name").distinct(), [], ["file_name"], {"files": F.lit(1)}).select(
         "file_name",
         F.floor((F.col("running_files") - 1) * count / F.col("total_files")).alias("delivery"),
         F.format_string("%09d-%s", "running_files", _safe_file_name()).alias(PARTS_OF),
     )
-    _write_files(lookup(data_lines(archive), files, "file_name"), feed, deliveries.outbox, "delivery")
+
+
+def file_deliveries(archive: DataFrame, feed: Feed, count: int = DELIVERIES) -> Deliveries:
+    """Lay out archived CSV files as deliveries of whole files, in file_name order."""
+    deliveries = Deliveries(archive.sparkSession, count)
+    _write_files(lookup(archive, delivered_files(archive, count), "file_name"), feed, deliveries.outbox, "delivery")
     if deliveries.is_empty():
         Folder(archive.sparkSession, deliveries.outbox).create_text("delivery=0/empty.csv", _header(feed))
     return deliveries
@@ -120,14 +119,16 @@ def _safe_file_name() -> Column:
 
 
 def _write_files(lines: DataFrame, feed: Feed, folder: str, *outer_folders: str) -> None:
-    """Write each file in parts of bounded size, so that no task gets a huge file. Every part has a header."""
+    """Write each file in parts of bounded size, so that no task gets a huge file. Later parts get a header."""
     part = [*outer_folders, PARTS_OF, "part"]
-    opens_part = F.row_number().over(Window.partitionBy(*part).orderBy("line_no")) == 1
-    header = F.when(opens_part, _header(feed)).otherwise("")
+    is_data = F.col("line_no") != 1
+    order = [is_data, "line_no"]
+    opens_part = F.row_number().over(Window.partitionBy(*part).orderBy(*order)) == 1
+    header = F.when(opens_part & is_data, _header(feed)).otherwise("")
     (
-        lines.withColumn("part", F.floor(F.col("line_no") / LINES_PER_PART))
+        lines.withColumn("part", F.xxhash64("file_name", F.floor(F.col("line_no") / LINES_PER_PART)))
         .withColumn("line_text", F.concat(header, "line_text"))
-        .sortWithinPartitions(*part, "line_no")
+        .sortWithinPartitions(*part, *order)
         .select(*part, "line_text")
         .write.partitionBy(*part)
         .option("maxRecordsPerFile", 0)

@@ -1,8 +1,8 @@
 """Working space that every executor can reach and that outlives any of them."""
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,7 +49,21 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts their lineage in a way that survives the loss of executors, and gives later joins their true size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'rows')}/data"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def rounds(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `materialize` for loops, which frees each round once the next one is stored, and the last when the block ends."""
+    with ExitStack() as held:
+
+        def store(rows: DataFrame) -> DataFrame:
+            with held.pop_all():
+                return _store(rows, held.enter_context(Folder(spark, shared_folder(spark)).temporary_folder("round")))
+
+        yield store
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/data")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/data")

@@ -1,17 +1,18 @@
-"""The warehouse: Parquet tables in one folder, changed by writing first and publishing afterwards.
+"""The warehouse: ordinary Parquet tables in one folder, which a job changes all at once or not at all.
 
-A job has Spark write its results into new folders, then publishes one small manifest that names the folders of every
-table. Readers therefore see all of a job's tables or none, a failed job leaves nothing to repair, and a table can be
-rewritten from its own rows. Nothing is ever deleted here; `unused_folders` tells a retention job what may go.
+A job has Spark write its results into new folders, and then leaves one small commit record. If it replaced a table, the
+record names the new folder. If it added rows, their files then move into the table's folder; whoever opens the
+warehouse next finishes those moves should the job die. No data is ever deleted here: `unused_folders` tells a
+retention job what may go.
 
-    <root>/manifests/<version>.json
+    <root>/commits/<number>/commit.json
     <root>/data/write=<id>/table=<name>[/<partition column>=<value>]/*.parquet
 """
 
 import json
 import threading
-import uuid
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
@@ -21,10 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.session import run_together
+from tillhouse.sources import catalog
 from tillhouse.sources.files import Folder, unique_name
 from tillhouse.sources.scratch import scratch_folder
 
-_publishing = threading.Lock()
+FILE = "_file"
+
+_moving = threading.Lock()
 
 
 class MissingTable(LookupError):
@@ -44,21 +48,27 @@ class Target(NamedTuple):
 
 
 class Snapshot:
-    """The tables as of one manifest. `progress` holds what jobs noted there about the work they have finished."""
+    """The tables as of one commit. `progress` holds what jobs noted there about the work they have finished."""
 
-    def __init__(self, spark: SparkSession, folder: Folder, manifest: dict):
-        self.spark = spark
-        self.folder = folder
-        self.tables = dict(manifest["tables"])
-        self.progress = dict(manifest["progress"])
+    def __init__(self, warehouse: "Warehouse", commit: dict):
+        self.spark, self.folder, self._warehouse = warehouse.spark, warehouse.folder, warehouse
+        self._committed = commit["tables"]
+        self.tables, self.progress = dict(commit["tables"]), dict(commit["progress"])
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
     def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of a table, or of some of its partitions."""
-        folders = self._table(name)["folders"]
-        return self._scan(name, [path for path in folders if partitions is None or _partition_of(path) in partitions])
+        return self.read_with_files(name, partitions).drop(FILE)
+
+    def read_with_files(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
+        """As `read`, with each row's file, relative to the table's folder, in the column `FILE`."""
+        rows = self._scan(name, self._folders(name), partitions)
+        then, now = self._committed.get(name), self._warehouse.last_commit()["tables"].get(name)
+        if then and now and then != now and now["folder"] == self.tables[name]["folder"]:
+            raise ConcurrentChange(f"changed by another job: {name}")
+        return rows
 
     def partition_column(self, name: str) -> str | None:
         """The column by which a table is partitioned, if any."""
@@ -66,36 +76,54 @@ class Snapshot:
 
     def revision(self, name: str) -> str:
         """A token that changes whenever the table does."""
-        return _revision(self._table(name)["folders"])
+        return "{folder}@{writes}".format(**self._table(name))
 
     def added_since(self, name: str, revision: str) -> DataFrame | None:
-        """The rows appended to a table since it had `revision`, or None if it has been rewritten since."""
-        folders, known = self._table(name)["folders"], int(revision.partition(":")[0])
-        return self._scan(name, folders[known:]) if _revision(folders[:known]) == revision else None
+        """The published rows that were appended since a table had `revision`, or None if it has been replaced."""
+        table, (folder, _, writes) = self._table(name), revision.rpartition("@")
+        first, beyond = _file_prefix(int(writes) + 1), _file_prefix(table["writes"] + 1)
+        newer = F.substring_index(FILE, "/", -1).between(first, beyond)
+        return self.read_with_files(name).where(newer).drop(FILE) if folder == table["folder"] else None
 
     def _table(self, name: str) -> dict:
         if name not in self:
             raise MissingTable(f"the warehouse at {self.folder.path} has no table {name!r}")
         return self.tables[name]
 
-    def _scan(self, name: str, folders: list[str]) -> DataFrame:
-        schema = StructType.fromJson(self._table(name)["schema"])
-        if not folders:
-            return self.spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
-        reader = self.spark.read.schema(schema)
-        if self.partition_column(name):
-            reader = reader.option("basePath", self.folder / "data")
-        return reader.parquet(*(self.folder / path for path in folders)).select(schema.names)
+    def _folders(self, name: str) -> list[str]:
+        return [self._table(name)["folder"]]
+
+    def _scan(self, name: str, folders: list[str], partitions: Collection[str] | None = None) -> DataFrame:
+        schema, column = StructType.fromJson(self._table(name)["schema"]), self.partition_column(name)
+        if partitions is not None:
+            folders = [f"{path}/{column}={value}" for path in folders for value in partitions]
+        if not (paths := [self.folder / path for path in folders if self.folder.exists(path)]):
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+            return self.spark.range(0).select(*nulls, F.lit("").alias(FILE))
+        reader = self.spark.read.schema(schema).options(**({"basePath": self.folder / "data"} if column else {}))
+        file = F.substring_index("_metadata.file_path", "/", -2 if column else -1)
+        return reader.parquet(*paths).select(*schema.names, file.alias(FILE))
 
 
 class Change(Snapshot):
-    """Writes that will be published together. Each returns the rows that it wrote, read back from storage."""
+    """Writes that will be published together. Each returns the rows that it wrote, read back from storage.
+
+    Rows that were appended to an existing table can be read that way only until the change is published.
+    """
+
+    def __init__(self, warehouse: "Warehouse", commit: dict):
+        super().__init__(warehouse, commit)
+        # By a table's folder: the folders whose files will move in, with the prefix for their names; and the files,
+        # relative to it, that will move out.
+        self.arriving: dict[str, dict[str, str]] = {}
+        self.leaving: dict[str, list[str]] = {}
 
     def create(self, name: str, schema: StructType, partition_by: str | None = None) -> None:
         """Declare an empty table, in place of any table of that name."""
         if not name.isidentifier():
             raise ValueError(f"{name!r} is no table name; use letters, digits and underscores")
-        self.tables[name] = {"schema": schema.jsonValue(), "partition_by": partition_by, "folders": []}
+        folder = f"{_new_write()}/table={name}"
+        self.tables[name] = {"schema": schema.jsonValue(), "partition_by": partition_by, "folder": folder, "writes": 0}
 
     def drop(self, *names: str) -> None:
         """Forget those of the tables that exist, and the progress noted under their names."""
@@ -103,27 +131,20 @@ class Change(Snapshot):
             self.tables.pop(name, None)
             self.progress.pop(name, None)
 
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Replace a table's rows and schema."""
+    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None, **options) -> DataFrame:
+        """Replace a table's rows and schema. The old files stay where they are, for those who still read them."""
         self.create(name, rows.schema, partition_by)
-        return self.append(name, rows, partition_by)
+        return self.append(name, rows, partition_by, **options)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
         """Replace several tables side by side."""
         return run_together(self.spark, *(partial(self.replace, name, rows) for name, rows in tables.items()))
 
-    def replace_partitions(self, name: str, rows: DataFrame, column: str, values: Collection[str]) -> DataFrame:
-        """Replace the partitions `values` of a table by `rows`, and leave the files of all others as they are."""
-        if name in self:
-            kept = [path for path in self.tables[name]["folders"] if _partition_of(path) not in values]
-            self.tables[name] = {**self.tables[name], "folders": kept}
-        return self.append(name, rows.hint("rebalance", column), column)
-
-    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, partition_by: str | None = None, **options) -> DataFrame:
         """Add rows by column name, creating the table if need be. A column that one side lacks reads as null."""
         self._make_room(name, rows.schema, partition_by)
         write = _new_write()
-        rows.write.parquet(self.folder / f"{write}/table={name}", partitionBy=partition_by)
+        rows.write.options(**options).parquet(self.folder / f"{write}/table={name}", partitionBy=partition_by)
         return self._take_in(name, write)
 
     def append_split(self, rows: DataFrame, condition: Column, chosen: Target, others: Target) -> list[DataFrame]:
@@ -145,6 +166,20 @@ class Change(Snapshot):
         routed.write.parquet(self.folder / write, partitionBy=[name for name in ("table", chosen.partition_by) if name])
         return [self._take_in(target.table, write) for target in (chosen, others)]
 
+    def retire(self, name: str, files: Collection[str]) -> None:
+        """Take published files, named relative to the table's folder, out of a table."""
+        self.leaving.setdefault(self._table(name)["folder"], []).extend(files)
+        self.tables[name] = {**self.tables[name], "writes": self.tables[name]["writes"] + 1}
+
+    def read_with_files(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows that a table will have, each with its file."""
+        retired = self.leaving.get(self._table(name)["folder"])
+        rows = super().read_with_files(name, partitions)
+        return rows.where(~F.col(FILE).isin(retired)) if retired else rows
+
+    def _folders(self, name: str) -> list[str]:
+        return [folder := self._table(name)["folder"], *self.arriving.get(folder, {})]
+
     def _make_room(self, name: str, schema: StructType, partition_by: str | None) -> None:
         if name not in self:
             self.create(name, schema, partition_by)
@@ -155,9 +190,12 @@ class Change(Snapshot):
         self.tables[name] = {**table, "schema": widened.jsonValue()}
 
     def _take_in(self, name: str, write: str) -> DataFrame:
-        written = _leaf_folders(self.folder, f"{write}/table={name}")
-        self.tables[name] = {**self.tables[name], "folders": self.tables[name]["folders"] + written}
-        return self._scan(name, written)
+        """A table lives in the folder of its first write, so a full load moves no file."""
+        table, written = self.tables[name], f"{write}/table={name}"
+        if table["writes"]:
+            self.arriving.setdefault(table["folder"], {})[written] = _file_prefix(table["writes"] + 1)
+        self.tables[name] = {**table, "writes": table["writes"] + 1} | ({} if table["writes"] else {"folder": written})
+        return self._scan(name, [written]).drop(FILE)
 
 
 class Warehouse:
@@ -166,11 +204,23 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.folder = Folder(spark, root)
-        self._views: dict[str, Callable[[Snapshot], DataFrame]] = {}
+        self._known = {"number": 0, "tables": {}, "progress": {}}
+
+    @classmethod
+    def named(cls, spark: SparkSession, database: str) -> "Warehouse":
+        """The warehouse that was shared as `database`."""
+        if (root := catalog.root_of(spark, database)) is None:
+            raise MissingTable(f"no warehouse is shared as {database!r}")
+        return cls(spark, root)
+
+    def share(self, database: str) -> None:
+        """Drop and recreate `database` in Spark's catalog with all tables. Later changes keep it current."""
+        catalog.recreate_database(self.spark, database, self.folder)
+        catalog.update_tables(self.spark, database, self.folder, {}, self.snapshot().tables)
 
     def snapshot(self) -> Snapshot:
-        """The latest published tables. Frames read from one snapshot are consistent with one another."""
-        return Snapshot(self.spark, self.folder, self._latest()[1])
+        """The latest published tables."""
+        return Snapshot(self, self.last_commit())
 
     def read(self, name: str) -> DataFrame:
         """The latest published rows of a table."""
@@ -179,46 +229,61 @@ class Warehouse:
     @contextmanager
     def change(self) -> Iterator[Change]:
         """Collect writes, and publish them together if the block ends without an error."""
-        before = self._latest()[1]
-        change = Change(self.spark, self.folder, before)
+        before = self.last_commit()
+        change = Change(self, before)
         yield change
-        after = {"tables": change.tables, "progress": change.progress}
-        if after != before:
-            self._publish(before, after)
-
-    def define_view(self, name: str, query: Callable[[Snapshot], DataFrame]) -> None:
-        """Offer a query to Spark SQL as a view. It is evaluated on each read, over what this object last published."""
-        query(self.snapshot()).createOrReplaceTempView(name)
-        self._views[name] = query
-
-    def register_tables(self) -> None:
-        """Offer each table to Spark SQL under its own name."""
-        for name in self.snapshot().tables:
-            self.define_view(name, partial(Snapshot.read, name=name))
+        if (change.tables, change.progress) != (before["tables"], before["progress"]):
+            while not self._try_commit(before, change):
+                continue
+            self.last_commit()
+            for emptied in (path for paths in change.arriving.values() for path in paths):
+                self.folder.remove_if_hollow(emptied.rpartition("/")[0])
+            for database in catalog.databases_of(self.spark, self.folder):
+                catalog.update_tables(self.spark, database, self.folder, before["tables"], change.tables)
+
+    def last_commit(self) -> dict:
+        """The latest commit record, after finishing its moves. It is found by bisection, not by listing all."""
+
+        def is_free(number: int) -> bool:
+            return not self.folder.exists(_commit_folder(number))
+
+        known, stride = self._known, 1
+        while not is_free(known["number"] + stride):
+            stride *= 2
+        if stride > 1:
+            number = bisect_left(range(known["number"] + stride), True, known["number"] + 1, key=is_free) - 1
+            known = json.loads(self.folder.read_text(f"{_commit_folder(number)}/commit.json"))
+            self._finish_moves(known)
+            self._known = known
+        return known
 
     def unused_folders(self) -> list[str]:
         """Paths of superseded or unpublished writes. A job that is still running may yet publish or read them."""
-        used = {path for table in self.snapshot().tables.values() for path in table["folders"]}
+        used = {table["folder"] for table in self.snapshot().tables.values()}
         tables = (table for write in self.folder.subfolders("data") for table in self.folder.subfolders(write))
-        leaves = (leaf for table in tables for leaf in _leaf_folders(self.folder, table))
-        return [self.folder / leaf for leaf in leaves if leaf not in used]
-
-    def _latest(self) -> tuple[int, dict]:
-        name = self.folder.last_match("manifests/*.json")
-        if name is None:
-            return 0, {"tables": {}, "progress": {}}
-        return int(name.removesuffix(".json")), json.loads(self.folder.read_text(f"manifests/{name}"))
-
-    def _publish(self, before: dict, after: dict) -> None:
-        with _publishing:
-            version, latest = self._latest()
-            merged = {part: _merged(before[part], after[part], latest[part]) for part in after}
-            self.folder.create_text(f"manifests/{version + 1:09d}.json", json.dumps(merged))
-        for name, query in list(self._views.items()):
-            try:
-                self.define_view(name, query)
-            except MissingTable:
-                self.spark.catalog.dropTempView(name)
+        unused = (table for table in tables if table not in used)
+        return [self.folder / leaf for table in unused for leaf in self.folder.subfolders(table) or [table]]
+
+    def _try_commit(self, before: dict, change: Change) -> bool:
+        latest = self.last_commit()
+        merged = {part: _merged(before[part], getattr(change, part), latest[part]) for part in ("tables", "progress")}
+        moves = {"arriving": change.arriving, "leaving": change.leaving, "retire_to": _new_write()}
+        record = json.dumps({"number": latest["number"] + 1, **merged, **moves})
+        return self.folder.claim(_commit_folder(latest["number"] + 1), "commit.json", record)
+
+    def _finish_moves(self, commit: dict) -> None:
+        marker = f"{_commit_folder(commit['number'])}/moved"
+        with _moving:
+            if not (commit["arriving"] or commit["leaving"]) or self.folder.exists(marker):
+                return
+            for table, files in commit["leaving"].items():
+                aside = f"{commit['retire_to']}/{table.rpartition('/')[2]}"
+                self.folder.move_remaining({f"{table}/{file}": f"{aside}/{file}" for file in files})
+            for table, writes in commit["arriving"].items():
+                for write, prefix in writes.items():
+                    files = (file.rpartition("/") for file in self.folder.data_files(write))
+                    self.folder.move_remaining({f"{write}/{at}/{n}": f"{table}/{at}/{prefix}{n}" for at, _, n in files})
+            self.folder.make_folder(marker)
 
 
 def scratch_warehouse(spark: SparkSession, **tables: DataFrame) -> Warehouse:
@@ -233,16 +298,12 @@ def _new_write() -> str:
     return f"data/write={unique_name('w')}"
 
 
-def _leaf_folders(folder: Folder, path: str) -> list[str]:
-    return (folder.subfolders(path) or [path]) if folder.exists(path) else []
-
-
-def _revision(folders: list[str]) -> str:
-    return f"{len(folders)}:{uuid.uuid5(uuid.NAMESPACE_URL, ' '.join(folders)).hex}"
+def _commit_folder(number: int) -> str:
+    return f"commits/{number:09d}"
 
 
-def _partition_of(path: str) -> str:
-    return path.rpartition("=")[2]
+def _file_prefix(write_number: int) -> str:
+    return f"{write_number:09d}-"
 
 
 def _with_new_columns(stored: StructType, offered: StructType) -> StructType:

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.affinity import companions
 from tillhouse.affinity.baskets import customer_baskets, ordinary_pairs, pair_keys
-from tillhouse.operators.joins import lookup
 from tillhouse.reports.standard import TOP_K
 from tillhouse.session import run_together
+from tillhouse.sources.revise import revise_keys
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Change
-from tillhouse.streaming.orders import LIVE_SALES
-from tillhouse.streaming.totals import with_stored_totals
+from tillhouse.streaming.totals import add_up, with_stored_totals
 
 TOP_PAIRS = "live_top_pairs"
+BASKETS = "live_baskets"
 LEADER_PAIRS = "live_leader_pairs"
 PRODUCT_WEIGHTS = "live_product_weights"
 
@@ -23,17 +23,20 @@ PRODUCT_WEIGHTS = "live_product_weights"
 def update_top_pairs(change: Change, sales: DataFrame, k: int = TOP_K, leader_count: int = companions.LEADERS) -> None:
     """Fold new sales into the exact top `k` pairs.
 
-    The state is each product's weight and the pairs among a few leading products, and a batch changes it through its
-    own customers only. The weights show whether any other product could be in a top pair. Only then, and for the
-    first batch, is all history counted and a new set of leaders chosen.
+    The state is each customer's basket, each product's weight and the pairs among a few leading products. A batch
+    changes it through its own customers only. The weights show whether any other product could be in a top pair. Only
+    then, and for the first batch, are all baskets counted and new leaders chosen.
     """
+    added = materialize(customer_baskets(sales))
+    customers = added.select("basket").distinct()
+    touched = revise_keys(change, BASKETS, customers, lambda stored: add_up(added, stored, ["basket", "product_id"]))
     leader_ids = change.progress.get(LEADER_PAIRS)
     if leader_ids is not None:
-        _add_batch(change, sales, leader_ids)
+        _add_batch(change, touched, added, leader_ids)
         if _settle_among_leaders(change, k):
             return
 
-    baskets = materialize(customer_baskets(change.read(LIVE_SALES)))
+    baskets = change.read(BASKETS)
     weights = change.replace(PRODUCT_WEIGHTS, companions.product_weights(baskets))
     leader_ids = change.progress[LEADER_PAIRS] = companions.Leaders.of(weights, leader_count).product_ids
     change.replace(LEADER_PAIRS, companions.pair_frequencies(baskets.where(F.col("product_id").isin(leader_ids))))
@@ -41,17 +44,10 @@ def update_top_pairs(change: Change, sales: DataFrame, k: int = TOP_K, leader_co
         change.replace(TOP_PAIRS, companions.top_pairs(baskets, k, leader_count))
 
 
-def _add_batch(change: Change, sales: DataFrame, leader_ids: list[int]) -> None:
-    """Add the difference between the baskets of the batch's customers with its sales and without them."""
-    purchase = ["customer_id", "product_id"]
-    sales = sales.where(F.isnotnull("customer_id"))
-    history = lookup(change.read(LIVE_SALES), sales.select("customer_id").distinct(), "customer_id", "left_semi")
-    baskets = materialize(
-        history.select(*purchase, F.lit(1).alias("now"), F.lit(1).alias("before"))
-        .union(sales.select(*purchase, F.lit(0), F.lit(-1)))
-        .groupBy(F.col("customer_id").alias("basket"), "product_id")
-        .agg(F.sum("now").alias("sales"), F.sum("before").alias("earlier"))
-    )
+def _add_batch(change: Change, touched: DataFrame, added: DataFrame, leader_ids: list[int]) -> None:
+    """Add the difference between the `touched` baskets as they are now, and without the sales just `added`."""
+    compared = touched.join(added.withColumnRenamed("sales", "new"), ["basket", "product_id"], "left").fillna(0, "new")
+    baskets = materialize(compared.withColumn("earlier", F.col("sales") - F.col("new")))
     weights = baskets.groupBy("product_id").agg(F.sum(F.pow("sales", 2) - F.pow("earlier", 2)).alias("weight"))
     gain = F.col("a.sales") * F.col("b.sales") - F.col("a.earlier") * F.col("b.earlier")
     leading = ordinary_pairs(baskets.where(F.col("product_id").isin(leader_ids)))

@@ -10,13 +10,13 @@ from tillhouse.functions.money import sale_amount
 from tillhouse.model.dimensions import screen_product_updates
 from tillhouse.model.facts import PRICED_COLUMNS, match_products, price_transactions
 from tillhouse.operators.dedupe import first_per_key
-from tillhouse.operators.joins import broadcast_if_small
 from tillhouse.operators.temporal import as_of_join
 from tillhouse.schemas import quarantine_of
 from tillhouse.session import run_together
 from tillhouse.sources.warehouse import Change, Target, Warehouse
-from tillhouse.streaming.runner import start_job, with_trigger
+from tillhouse.streaming.runner import merge_streams, rows_of, start_job
 
+MATCHED = "matched_transactions"
 PRICED = "priced_transactions"
 PENDING = "pending_transactions"
 BATCH_COUNTS = "pricing_counts"
@@ -25,12 +25,13 @@ PRODUCT_VERSIONS = "product_versions"
 VERSIONED_COLUMNS = ("order_id", "received_at", "product_id", "quantity", "version_at", "product_price", "store_id")
 
 
-def start_pricing(
-    transactions: DataFrame, products: DataFrame, output: str, checkpoint: str, every: str | None = None
-) -> StreamingQuery:
-    """Append each transaction that has a product in a fixed master, priced, to the Parquet folder `output`."""
-    writer = price_transactions(transactions, products).writeStream.format("parquet")
-    return with_trigger(writer, every).start(output, checkpointLocation=checkpoint)
+def start_pricing(transactions: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Append each transaction that has a product in the stored master, priced, to `matched_transactions`."""
+
+    def price(change: Change, batch: DataFrame) -> None:
+        change.append(MATCHED, price_transactions(batch, change.read("products")))
+
+    return start_job(transactions, warehouse, MATCHED, price, every)
 
 
 def start_pricing_with_parking(
@@ -88,8 +89,8 @@ def start_pricing_at_arrival(
     """
 
     def price(change: Change, batch: DataFrame) -> None:
-        arrived = batch.where(F.isnotnull("sale")).select("sale.*")
-        updates = screen_product_updates(batch.where(F.isnotnull("update")).select("update.*"))
+        arrived = rows_of(batch, "sale")
+        updates = screen_product_updates(rows_of(batch, "update"))
         run_together(
             change.spark,
             partial(change.append, PRODUCT_VERSIONS, updates.valid()),
@@ -98,9 +99,8 @@ def start_pricing_at_arrival(
         priced = as_of_join(arrived, _versions_for(change, arrived), "product_id", "received_at", "version_at")
         change.append(PRICED_AT_ARRIVAL, priced.select(*VERSIONED_COLUMNS, sale_amount().alias("total_sale")))
 
-    sales = transactions.select(F.struct("*").alias("sale"))
-    changes = product_updates.select(F.struct("*").alias("update"))
-    return start_job(sales.unionByName(changes, allowMissingColumns=True), warehouse, PRICED_AT_ARRIVAL, price, every)
+    merged = merge_streams(sale=transactions, update=product_updates)
+    return start_job(merged, warehouse, PRICED_AT_ARRIVAL, price, every)
 
 
 def _price_or_park(change: Change, transactions: DataFrame, was_parked: bool) -> list[DataFrame]:
@@ -121,6 +121,6 @@ def _retry_if_master_changed(change: Change) -> None:
 def _versions_for(change: Change, transactions: DataFrame) -> DataFrame:
     """One version per time of each product in `transactions`. Of updates delivered together, the least counts."""
     known = change.read("products").unionByName(change.read(PRODUCT_VERSIONS), allowMissingColumns=True)
-    wanted = known.join(broadcast_if_small(transactions.select("product_id").distinct()), "product_id", "left_semi")
+    wanted = known.join(transactions.select("product_id").distinct(), "product_id", "left_semi")
     versions = first_per_key(wanted, ["product_id", "updated_at"], wanted.columns)
     return versions.select("product_id", F.col("updated_at").alias("version_at"), "product_price", "store_id")

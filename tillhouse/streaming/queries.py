@@ -3,10 +3,12 @@
 The landed rows arrive in several deliveries, and the job is stopped and resumed between them.
 """
 
+import logging
 from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse import schemas
@@ -14,25 +16,30 @@ from tillhouse.model.dimensions import build_customers, build_dimensions, build_
 from tillhouse.plans.load import load_masters_from_files
 from tillhouse.plans.maintain import upsert_products
 from tillhouse.session import run_together
-from tillhouse.sources.csv_feeds import CUSTOMER_FEED, PRODUCT_FEED, TRANSACTION_FEED
+from tillhouse.sources.csv_feeds import CUSTOMER_FEED, PARTS_OF, PRODUCT_FEED, TRANSACTION_FEED
 from tillhouse.sources.landing import read_landed, read_staging
-from tillhouse.sources.replay import Deliveries, arrival_cuts, file_deliveries, replay, restore_feeds, table_deliveries
-from tillhouse.sources.scratch import scratch_folder
+from tillhouse.sources.replay import (
+    Deliveries,
+    arrival_cuts,
+    delivered_files,
+    file_deliveries,
+    replay,
+    restore_feeds,
+    restore_files,
+    table_deliveries,
+)
 from tillhouse.sources.warehouse import Warehouse, scratch_warehouse
-from tillhouse.streaming import affinity, frequent, master, orders, pricing, totals, visits
+from tillhouse.streaming import affinity, files, frequent, live, master, orders, pricing, totals, visits
 from tillhouse.streaming.runner import BatchStep, watch_table
 
+log = logging.getLogger(__name__)
+
 
 def priced_transactions(spark: SparkSession, landing: str) -> DataFrame:
     """Every streamed transaction that has a product, priced."""
-    folder = scratch_folder(spark, "priced")
-
-    def start(stream: DataFrame, warehouse: Warehouse) -> StreamingQuery:
-        return pricing.start_pricing(stream, warehouse.read("products"), f"{folder}/rows", f"{folder}/checkpoint")
-
     staging = read_staging(spark, landing)
-    _replayed(staging.transactions, start, products=build_products(staging.products))
-    return spark.read.parquet(f"{folder}/rows")
+    warehouse = _replayed(staging.transactions, pricing.start_pricing, products=build_products(staging.products))
+    return warehouse.read(pricing.MATCHED)
 
 
 def parked_transactions(spark: SparkSession, landing: str) -> DataFrame:
@@ -86,14 +93,44 @@ def wide_sales_from_files(spark: SparkSession, landing: str) -> DataFrame:
         load_masters_from_files(warehouse, *restore_feeds(spark, landing, CUSTOMER_FEED, PRODUCT_FEED))
 
     deliveries, _ = run_together(spark, partial(_transaction_files, spark, landing), load_masters)
-    replay(partial(orders.start_wide_sales_from_files, warehouse, deliveries.inbox), deliveries)
+    replay(partial(files.start_wide_sales_from_files, warehouse, deliveries.inbox), deliveries)
     return warehouse.read(orders.WIDE_SALES).select(schemas.WIDE_SALES.names)
 
 
+def ledger_through_late_master(spark: SparkSession, landing: str) -> DataFrame:
+    """The file job's ledger if the last product file comes only after half of the transaction files."""
+    warehouse, [customers] = scratch_warehouse(spark), restore_feeds(spark, landing, CUSTOMER_FEED)
+    products, transactions = (read_landed(spark, landing, feed.name) for feed in (PRODUCT_FEED, TRANSACTION_FEED))
+    on_time = products.where(F.col("file_name") < products.agg(F.max("file_name")).first()[0])
+    halves = file_deliveries(transactions, TRANSACTION_FEED, count=2)
+    for half, master_files in enumerate([on_time, products]):
+        load_masters_from_files(warehouse, customers, restore_files(master_files, PRODUCT_FEED))
+        halves.let_in(half)
+        files.start_wide_sales_from_files(warehouse, halves.inbox).awaitTermination()
+    ledger = files.file_ledger(warehouse).withColumnRenamed("file_name", PARTS_OF)
+    return delivered_files(transactions).drop("delivery").join(ledger, PARTS_OF).drop(PARTS_OF)
+
+
+def live_wide_sales(spark: SparkSession, landing: str) -> DataFrame:
+    """The wide fact of a warehouse that takes transactions, product updates and customer updates as they came."""
+    staging = read_staging(spark, landing)
+    tables = [staging.transactions, *(read_landed(spark, landing, f"{name}_updates") for name in ("product", "customer"))]
+    cuts = arrival_cuts(staging.transactions)
+    warehouse, *feeds = run_together(
+        spark,
+        partial(scratch_warehouse, spark, **vars(build_dimensions(staging.products, staging.customers))),
+        *(partial(table_deliveries, rows, cuts) for rows in tables),
+    )
+    streams = [watch_table(spark, feed.inbox, rows.schema) for feed, rows in zip(feeds, tables, strict=True)]
+    replay(partial(live.start_live_warehouse, *streams, warehouse), *feeds)
+    log.info("took in %d transactions, of which %d joined and %d are parked", *live.match_counts(warehouse))
+    return warehouse.read(orders.WIDE_SALES).select(*schemas.WIDE_SALES.names, "joined_at")
+
+
 def staged_transactions(spark: SparkSession, landing: str) -> DataFrame:
     """The staging table, filled from transaction CSV files as they arrive."""
     warehouse, deliveries = scratch_warehouse(spark), _transaction_files(spark, landing)
-    replay(partial(orders.start_staging, warehouse, deliveries.inbox), deliveries)
+    replay(partial(files.start_staging, warehouse, deliveries.inbox), deliveries)
     return warehouse.read(TRANSACTION_FEED.staging_table).drop("file_name")
 
 
@@ -139,7 +176,7 @@ def spike_alerts(spark: SparkSession, landing: str) -> DataFrame:
 
 def customer_visits(spark: SparkSession, landing: str) -> DataFrame:
     """Customers' shopping visits, assembled as their orders stream in."""
-    return _summarised(spark, landing, visits.update_visits).read(visits.VISITS).drop("period")
+    return _summarised(spark, landing, visits.update_visits).read(visits.VISITS).drop("period", "day")
 
 
 def top_pairs(spark: SparkSession, landing: str) -> DataFrame:

@@ -1,54 +1,124 @@
 """Watching folders, and applying each micro-batch to the warehouse exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping
+from functools import partial
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillhouse.sources.csv_feeds import Feed, read_feed
+from tillhouse.schemas import BUILD
+from tillhouse.sources.csv_feeds import file_name_of
 from tillhouse.sources.scratch import scratch_scope
-from tillhouse.sources.warehouse import Change, Warehouse
+from tillhouse.sources.warehouse import Change, ConcurrentChange, Warehouse
+
+# A batch is tried this often if other jobs keep changing its tables.
+ATTEMPTS = 5
 
 BatchStep = Callable[[Change, DataFrame], object]
+# Gets the paths of the parts of each file, by file name.
+FileStep = Callable[[Change, Mapping[str, list[str]]], object]
+_Work = Callable[[Change], object]
+
+
+class WarehouseRebuilt(RuntimeError):
+    """The warehouse was rebuilt under a running stream. Start the stream again, and it reads all its files anew."""
 
 
 def watch_table(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """The rows of the Parquet files that arrive under `folder`, as a stream."""
-    return _reader(spark, files_per_batch).schema(schema).option("recursiveFileLookup", True).parquet(folder)
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
+    return reader.schema(schema).option("recursiveFileLookup", True).parquet(folder)
 
 
-def watch_feed(spark: SparkSession, folder: str, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
-    """The parsed lines, good and bad, of the CSV files that arrive under `folder`, as a stream."""
-    return read_feed(_reader(spark, files_per_batch), folder, feed)
+def merge_streams(**streams: DataFrame) -> DataFrame:
+    """One stream of the rows of several, so that they share batches. `rows_of` takes a batch apart again."""
+    first, *others = (rows.select(F.struct("*").alias(name)) for name, rows in streams.items())
+    for other in others:
+        first = first.unionByName(other, allowMissingColumns=True)
+    return first
 
 
-def with_trigger(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
-    """Look for new files at the interval `every`, such as '30 seconds'. Without one, drain what is there and stop."""
-    return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+def rows_of(batch: DataFrame, name: str) -> DataFrame:
+    """The rows in a batch of `merge_streams` that came from the stream of that name."""
+    return batch.where(F.isnotnull(name)).select(f"{name}.*")
+
+
+def checkpoint_folder(warehouse: Warehouse, name: str) -> str:
+    """Where a job notes which files it has seen. Each rebuild of the warehouse starts with none."""
+    return warehouse.folder / f"_checkpoints/{warehouse.snapshot().progress.get(BUILD, 'first-build')}/{name}"
 
 
 def start_job(stream: DataFrame, warehouse: Warehouse, name: str, step: BatchStep, every: str | None) -> StreamingQuery:
-    """Run `step` on each batch of `stream`. The job's checkpoint lies in the warehouse, under `name`.
+    """Run `step` on each batch of `stream`, at an interval such as '30 seconds'. Without one, drain it and stop.
 
     All that a step writes is published together with the batch's number. A batch that failed halfway has therefore
     left nothing, and one that Spark replays after it was published is skipped.
     """
+    return _start(stream, warehouse, name, lambda batch: [lambda change: step(change, batch)], every)
 
-    def apply(batch: DataFrame, number: int) -> None:
-        # Batch numbers start again with a new checkpoint, which also has a new query id.
-        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with warehouse.change() as change:
-            last = change.progress.get(f"stream {name}")
-            if last and last["query"] == query and last["batch"] >= number:
-                return
-            with scratch_scope(warehouse.spark):
-                step(change, batch)
-            change.progress[f"stream {name}"] = {"query": query, "batch": number}
 
-    writer = stream.writeStream.foreachBatch(apply)
-    return with_trigger(writer, every).start(checkpointLocation=warehouse.folder / f"_checkpoints/{name}")
+def start_file_job(
+    warehouse: Warehouse, folder: str, name: str, step: FileStep, files_per_batch: int | None, every: str | None
+) -> StreamingQuery:
+    """As `start_job`, for the files that arrive under `folder`. Waiting files are taken in the order of their names.
+
+    Spark would ration them by modification time. So it hands over all new names at once, and they are rationed here.
+    """
+
+    def take(files: Mapping[str, list[str]], change: Change) -> None:
+        step(change, files)
+
+    def portions(batch: DataFrame) -> Iterable[_Work]:
+        # Spark's file source keeps these same paths on the driver.
+        waiting = sorted(batch.groupBy("file_name").agg(F.collect_list("path")).collect())
+        size = files_per_batch or max(len(waiting), 1)
+        return (partial(take, dict(waiting[start : start + size])) for start in range(0, len(waiting), size))
 
+    arrivals = warehouse.spark.readStream.format("binaryFile").option("recursiveFileLookup", True)
+    arrivals = arrivals.schema("path string, modificationTime timestamp, length long, content binary").load(folder)
+    names = arrivals.select(file_name_of(F.col("_metadata.file_path")).alias("file_name"), "path")
+    return _start(names, warehouse, name, portions, every)
 
-def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
+
+def _start(
+    stream: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    portions: Callable[[DataFrame], Iterable[_Work]],
+    every: str | None,
+) -> StreamingQuery:
+    build = warehouse.snapshot().progress.get(BUILD)
+
+    def publish(work: _Work, query: str, position: list[int]) -> None:
+        with warehouse.change() as change:
+            if change.progress.get(BUILD) != build:
+                raise WarehouseRebuilt(f"{warehouse.folder.path} was rebuilt while {name} ran")
+            last = change.progress.get(f"stream {name}")
+            if not (last and last["query"] == query and last["position"] >= position):
+                with scratch_scope(warehouse.spark):
+                    work(change)
+                change.progress[f"stream {name}"] = {"query": query, "position": position}
+
+    def apply(batch: DataFrame, number: int) -> None:
+        # Batch numbers start again with a new checkpoint, which also has a new query id.
+        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        for portion, work in enumerate(portions(batch)):
+            _despite_other_jobs(warehouse, partial(publish, work, query, [number, portion]))
+
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.foreachBatch(apply).trigger(**trigger)
+    return writer.start(checkpointLocation=checkpoint_folder(warehouse, name))
+
+
+def _despite_other_jobs(warehouse: Warehouse, publish: Callable[[], None]) -> None:
+    """Try again if another job has published meanwhile: it may have changed a table, or retired a file being read."""
+    for attempts_left in reversed(range(ATTEMPTS)):
+        began_after = warehouse.last_commit()
+        try:
+            return publish()
+        except (ConcurrentChange, Py4JJavaError):
+            if not attempts_left or warehouse.last_commit() == began_after:
+                raise

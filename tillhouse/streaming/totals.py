@@ -1,18 +1,18 @@
 """Live revenue summaries. Each function folds one batch's new sales into its stored tables.
 
-Tables that grow with time are partitioned by month, and a batch rewrites only the months that its orders fall in.
+Tables that grow with time are partitioned by month, and a batch rewrites only the files that hold its keys.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import SECONDS_PER_DAY, hour_start, month_label, seconds_between, shift_month
-from tillhouse.operators.joins import broadcast_if_small
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.reports.standard import QUARTER_KEYS, SPIKE_FACTOR, TOP_K, quarterly_store_totals
 from tillhouse.schemas import REVENUE
+from tillhouse.sources.revise import revise_keys
 from tillhouse.sources.warehouse import Change
 
 STORE_QUARTERS = "live_store_quarters"
@@ -45,14 +45,15 @@ def update_store_hours(change: Change, sales: DataFrame) -> None:
         _amount("revenue"),
         late.cast("long").alias("late_orders"),
     )
-    _add_to_months(change, STORE_HOURS, added, ["store_id", "hour_start"], order_months(sales))
+    _add_to_months(change, STORE_HOURS, added, ["hour_start", "store_id"], order_months(sales))
 
 
 def update_leaderboard(change: Change, sales: DataFrame, k: int = TOP_K) -> None:
     """Each store's `k` best products per month. All products' totals are kept, as returns can bring any one back."""
     months = order_months(sales)
     added = sales.where(F.isnotnull("store_id")).select(_order_month(), "store_id", "product_id", _amount("revenue"))
-    totals = _add_to_months(change, PRODUCT_MONTHS, added, ["store_id", "product_id"], months)
+    _add_to_months(change, PRODUCT_MONTHS, added, ["store_id", "product_id"], months)
+    totals = change.read(PRODUCT_MONTHS, months)
     board = top_per_group(totals, ["store_id", "month"], [F.desc("revenue"), "product_id"], k)
     if LEADERBOARD in change:
         board = board.unionByName(change.read(LEADERBOARD).where(~F.col("month").isin(months)))
@@ -68,15 +69,13 @@ def update_spike_alerts(change: Change, sales: DataFrame, factor: int = SPIKE_FA
     months = order_months(sales)
     day = F.to_date("order_date").alias("sale_date")
     added = sales.select(_order_month(), "product_id", day, _amount("day_revenue"))
-    _add_to_months(change, PRODUCT_DAYS, added, ["product_id", "sale_date"], months)
+    _add_to_months(change, PRODUCT_DAYS, added, ["sale_date", "product_id"], months)
 
     judged = months | {shift_month(month, 1) for month in months}
-    sold = broadcast_if_small(sales.select("product_id").distinct())
+    sold = sales.select("product_id").distinct()
     days = change.read(PRODUCT_DAYS, judged | {shift_month(month, -1) for month in months})
     alerts = _spikes(days.join(sold, "product_id", "left_semi"), factor).where(F.col("month").isin(judged))
-    if SPIKE_ALERTS in change:
-        alerts = alerts.unionByName(change.read(SPIKE_ALERTS, judged).join(sold, "product_id", "left_anti"))
-    change.replace_partitions(SPIKE_ALERTS, alerts, "month", judged)
+    revise_keys(change, SPIKE_ALERTS, sold, lambda _: alerts, "month", judged)
 
 
 def order_months(sales: DataFrame) -> set[str]:
@@ -84,13 +83,17 @@ def order_months(sales: DataFrame) -> set[str]:
     return {row.month for row in sales.select(_order_month()).distinct().collect()}
 
 
-def with_stored_totals(
-    change: Change, table: str, added: DataFrame, keys: Sequence[str], months: Collection[str] | None = None
-) -> DataFrame:
-    """`added` plus what `table` holds, in all or some months, summed per key. All other columns must be additive."""
+def with_stored_totals(change: Change, table: str, added: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`added` plus what `table` holds, summed per key."""
+    return add_up(added, change.read(table) if table in change else None, keys)
+
+
+def add_up(added: DataFrame, stored: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+    """The sums per key of `added` and any `stored` rows. All other columns must be additive."""
     measures = [field for field in added.schema if field.name not in keys]
-    rows = added.unionByName(change.read(table, months)) if table in change else added
-    return rows.groupBy(*keys).agg(*(F.sum(field.name).cast(field.dataType).alias(field.name) for field in measures))
+    rows = added if stored is None else added.unionByName(stored)
+    sums = (F.sum(field.name).cast(field.dataType).alias(field.name) for field in measures)
+    return rows.groupBy(*keys).agg(*sums).select(added.columns)
 
 
 def _order_month() -> Column:
@@ -101,9 +104,9 @@ def _amount(name: str) -> Column:
     return F.col("total_sale").cast(REVENUE).alias(name)
 
 
-def _add_to_months(change: Change, table: str, added: DataFrame, keys: list[str], months: set[str]) -> DataFrame:
-    totals = with_stored_totals(change, table, added, ["month", *keys], months)
-    return change.replace_partitions(table, totals, "month", months)
+def _add_to_months(change: Change, table: str, added: DataFrame, keys: list[str], months: set[str]) -> None:
+    touched = added.select(keys).distinct()
+    revise_keys(change, table, touched, lambda stored: add_up(added, stored, ["month", *keys]), "month", months)
 
 
 def _spikes(days: DataFrame, factor: int) -> DataFrame:

@@ -9,6 +9,8 @@ from tillhouse.functions.calendar import month_label
 from tillhouse.functions.money import revenue_sum
 from tillhouse.operators.temporal import merge_spans
 from tillhouse.schemas import REVENUE
+from tillhouse.sources.revise import revise_keys
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Change
 from tillhouse.streaming.totals import order_months
 
@@ -18,26 +20,40 @@ VISIT_GAP = timedelta(minutes=30)
 VISIT = ("customer_id", "visit_start", "visit_end")
 # The partition of the few visits that an order of another month could join.
 BETWEEN_MONTHS = "between"
+# The `day` of the visits that an order of another day could join.
+BETWEEN_DAYS = 0
 
 
 def update_visits(change: Change, sales: DataFrame) -> None:
     """Fold new sales into the stored visits. A late order can extend a visit, or join two into one.
 
     Visits are also kept as one line per product, so that joined visits can count their distinct products without
-    any row holding a set. Only the months of the batch's orders are regrouped.
+    any row holding a set. Only the batch's customers are regrouped, on the days of their orders.
     """
     sales = sales.where(F.isnotnull("customer_id"))
     periods = order_months(sales) | {BETWEEN_MONTHS}
     order_count, revenue = F.sum("order_count").alias("order_count"), revenue_sum("revenue").alias("revenue")
 
-    lines = _as_lines(sales)
-    if VISIT_LINES in change:
-        lines = lines.unionByName(change.read(VISIT_LINES, periods).drop("period"))
-    merged = merge_spans(lines, *VISIT, VISIT_GAP).groupBy(*VISIT, "product_id").agg(order_count, revenue)
-    lines = change.replace_partitions(VISIT_LINES, merged.withColumn("period", _period()), "period", periods)
+    def regroup(stored: DataFrame | None) -> DataFrame:
+        lines = _as_lines(sales) if stored is None else _as_lines(sales).unionByName(stored.drop("period", "day"))
+        merged = merge_spans(lines, *VISIT, VISIT_GAP).groupBy(*VISIT, "product_id").agg(order_count, revenue)
+        return merged.withColumns(_place())
 
-    visits = lines.groupBy(*VISIT, "period").agg(order_count, F.count(F.lit(1)).alias("distinct_products"), revenue)
-    change.replace_partitions(VISITS, visits, "period", periods)
+    def summarise(_: DataFrame | None) -> DataFrame:
+        products = F.count(F.lit(1)).alias("distinct_products")
+        return regrouped.groupBy(*VISIT, "period", "day").agg(order_count, products, revenue)
+
+    keys = materialize(_places_within_reach(sales))
+    regrouped = revise_keys(change, VISIT_LINES, keys, regroup, "period", periods)
+    revise_keys(change, VISITS, keys, summarise, "period", periods)
+
+
+def _places_within_reach(sales: DataFrame) -> DataFrame:
+    """The period, day and customer of every visit that one of the sales could join."""
+    month, between = month_label("order_date"), F.lit(BETWEEN_DAYS)
+    places = [(month, F.dayofmonth("order_date")), (month, between), (F.lit(BETWEEN_MONTHS), between)]
+    options = F.array(*(F.struct(period.alias("period"), day.alias("day")) for period, day in places))
+    return sales.select(F.inline(options), "customer_id").distinct()
 
 
 def _as_lines(sales: DataFrame) -> DataFrame:
@@ -51,7 +67,11 @@ def _as_lines(sales: DataFrame) -> DataFrame:
     )
 
 
-def _period() -> Column:
-    """The month that holds a visit with the gap on both sides of it, or `BETWEEN_MONTHS`."""
+def _place() -> dict[str, Column]:
+    """The month and the day of the month that hold a visit with the gap on both sides of it."""
     first, last = F.col("visit_start") - F.lit(VISIT_GAP), F.col("visit_end") + F.lit(VISIT_GAP)
-    return F.when(F.trunc(first, "month") == F.trunc(last, "month"), month_label(first)).otherwise(BETWEEN_MONTHS)
+    one_month, one_day = F.trunc(first, "month") == F.trunc(last, "month"), F.to_date(first) == F.to_date(last)
+    return {
+        "period": F.when(one_month, month_label(first)).otherwise(BETWEEN_MONTHS),
+        "day": F.when(one_day, F.dayofmonth(first)).otherwise(BETWEEN_DAYS),
+    }
