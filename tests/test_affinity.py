@@ -97,3 +97,21 @@ def test_frequent_sets_survive_a_basket_with_a_thousand_frequent_products(spark)
     baskets = [Counter(range(1_000)), *(Counter([product]) for product in range(1_000)), Counter([3, 4, 5])]
     found = rows(frequent_sets(basket_rows(spark, baskets), min_baskets=2))
     assert found == [([3, 4], 2), ([3, 4, 5], 2), ([3, 5], 2), ([4, 5], 2)]
+
+
+def test_ten_wholesale_accounts_are_not_paired_up(spark):
+    """Their two billion pairs would take an hour."""
+    baskets = basket_rows(spark, [Counter(range(20_000))] * 10 + [Counter([7, 19_999])])
+    companions = rows(top_companions(baskets, 2))
+    assert len(companions) == 40_000 and companions[-2:] == [(19_999, 1, 7, 11), (19_999, 2, 0, 10)]
+
+
+def test_companions_are_right_when_wide_baskets_must_be_read_ever_deeper(spark):
+    random = Random(8)
+    baskets = [Counter(random.choices(range(120), k=400)) for _ in range(4)]
+    best = {}
+    for a, b, frequency in ranked_pairs(baskets):
+        for product, companion in ((a, b), (b, a)):
+            best[product] = min(best.get(product, (0, 0)), (-frequency, companion))
+    expected = [(product, 1, companion, -negated) for product, (negated, companion) in sorted(best.items())]
+    assert rows(top_companions(basket_rows(spark, baskets), 1, ORDINARY_SIZE)) == expected

@@ -4,8 +4,9 @@ The frequency of two products is the sum over all baskets of the sales of one ti
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.affinity.baskets import (
@@ -16,12 +17,12 @@ from tillhouse.affinity.baskets import (
     wide_at_most,
     wide_pairs,
 )
-from tillhouse.operators.joins import broadcast_if_small, lookup
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.sources.scratch import materialize
 
 LEADERS = 32
-SKIPPED_BASKETS = 4
+DEPTH_GROWTH = 8
 # Weights are floating-point sums. This margin keeps their rounding from ever ruling out a product.
 ROUNDING_MARGIN = 1 + 1e-9
 
@@ -112,31 +113,36 @@ def top_companions(rows: DataFrame, k: int, ordinary_size: int = ORDINARY_SIZE)
     pairs = pairs.withColumn("open_pair", F.when(F.col("wide_at_most") > 0, F.col("companion_id")))
     ordinary = _ranked(pairs, k, "open_pair").drop("position")
 
-    search = _WideSearch(materialize(ordinary), baskets.wide, k)
-    found, skipped = search.run(baskets.wide, SKIPPED_BASKETS)
-    unsettled = materialize(search.unsettled(found, skipped))
-    if unsettled.isEmpty():
-        return found
-    redone, _ = search.run(baskets.wide.join(unsettled, "product_id", "left_semi"), 1)
-    return found.join(unsettled, "product_id", "left_anti").union(redone.join(unsettled, "product_id", "left_semi"))
+    ordinary, searching, depth, settled = materialize(ordinary), baskets.wide, 2 * k + 1, []
+    while True:
+        search = _WideSearch(ordinary, baskets.wide, k, depth)
+        found, skipped = search.run(searching)
+        unsettled = materialize(search.unsettled(found, skipped))
+        if unsettled.isEmpty():
+            return reduce(DataFrame.union, settled, found)
+        settled.append(found.join(unsettled, "product_id", "left_anti"))
+        ordinary, searching = (materialize(part.join(unsettled, "product_id")) for part in (ordinary, searching))
+        depth *= DEPTH_GROWTH
 
 
 class _WideSearch:
-    """Ranks companions while each product skips its widest baskets, meeting only their best sellers.
+    """Ranks companions while each product reads its wide baskets, best sellers first, only to a given depth.
 
     Every companion met gets its exact frequency. One that was not met shares nothing with the product but the tails
     of the skipped baskets. If only one was skipped, its best sellers outrank that tail, so the ranking is right; if
-    several were, `unsettled` says whether the tails could add up to enough.
+    several were, `unsettled` says whether the tails could add up to enough (the threshold algorithm of Fagin, Lotem
+    and Naor, 2001). A basket is read in full once looking up the companions met in it would cost as much.
     """
 
-    def __init__(self, ordinary: DataFrame, wide: DataFrame, k: int):
-        self._ordinary, self._wide, self._k = ordinary, wide, k
-        self._head_size = 2 * k + 1
-        self._heads = materialize(top_per_group(wide, ["basket"], [F.desc("sales"), "product_id"], self._head_size))
+    def __init__(self, ordinary: DataFrame, wide: DataFrame, k: int, depth: int):
+        self._ordinary, self._wide, self._k, self._depth = ordinary, wide, k, depth
+        self._heads = materialize(top_per_group(wide, ["basket"], [F.desc("sales"), "product_id"], depth))
 
-    def run(self, searching: DataFrame, skips: int) -> tuple[DataFrame, DataFrame]:
+    def run(self, searching: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The ranking for the products whose wide rows are `searching`, and the rows that they skipped."""
-        skipped = materialize(top_per_group(searching, ["product_id"], [F.desc("size"), "basket"], skips))
+        place = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("size"), "basket"))
+        pays = (F.col("place") == 1) | (F.col("place") <= F.col("size") / (2 * self._depth))
+        skipped = materialize(searching.withColumn("place", place).where(pays))
         expanded = wide_pairs(searching.join(skipped, ["basket", "product_id"], "left_anti"), self._wide).select(
             F.inline(F.array(_directed("a.product_id", "b.product_id"))), _joint_sales().alias("frequency")
         )
@@ -152,21 +158,25 @@ class _WideSearch:
         others = self._wide.select("basket", F.col("product_id").alias("companion_id"), F.col("sales").alias("theirs"))
         missed = (
             lookup(met, skipped.select("product_id", "basket", "sales"), "product_id")
-            .join(broadcast_if_small(others), ["basket", "companion_id"])
+            .join(others, ["basket", "companion_id"])
             .select("product_id", "companion_id", F.col("sales") * F.col("theirs"))
         )
         return materialize(_ranked(_summed(met.union(missed)), self._k)), skipped
 
     def unsettled(self, found: DataFrame, skipped: DataFrame) -> DataFrame:
         """The products for which a companion that was not met could still tie with, or beat, the last one found."""
-        tails = self._heads.where(F.col("position") == self._head_size).select("basket", F.col("sales").alias("tail"))
+        ends = self._heads.where(F.col("position") == self._depth)
+        tails = ends.select("basket", F.col("sales").alias("tail"), F.col("product_id").alias("last_read"))
+        most = F.sum(F.col("sales") * F.col("tail")).alias("bound")
         bounds = (
             lookup(skipped, tails, "basket", "left")
             .groupBy("product_id")
-            .agg(F.sum(F.col("sales") * F.col("tail")).alias("bound"), F.count(F.lit(1)).alias("skips"))
+            .agg(most, F.max("last_read").alias("last_read"), F.count(F.lit(1)).alias("skips"))
         )
         last = found.where(F.col("position") == self._k)
-        doubtful = (F.col("skips") > 1) & (F.col("bound") >= F.coalesce("frequency", F.lit(0)))
+        # Equal sales are read in order of id, so an unread companion that reaches the bound has a greater id.
+        wins_tie = (F.col("bound") == F.col("frequency")) & (F.col("last_read") < F.col("companion_id"))
+        doubtful = (F.col("skips") > 1) & ((F.col("bound") > F.coalesce("frequency", F.lit(0))) | wins_tie)
         return bounds.join(last, "product_id", "left").where(doubtful).select("product_id")
 
 

@@ -6,48 +6,52 @@ products overflows an executor's stack.
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.affinity.overlap import shared_baskets
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.sizing import shuffle_partitions
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, rounds
 
 
 def frequent_sets(rows: DataFrame, min_baskets: int) -> DataFrame:
     """Each set of two or more `items` that at least `min_baskets` baskets hold, with that number of `baskets`.
 
-    A set can be frequent only if it still is without its most common product. So each basket extends the frequent
-    sets that it holds by one more common product at a time, until no extension is frequent. Going from rare to common
-    leaves few ways to extend a set, even in a basket that holds everything (Zaki, "Scalable Algorithms for Association
-    Mining", 2000).
-
-    A basket's products are gathered only after the rare ones are dropped. At most the number of rows divided by
-    `min_baskets` can remain, however large the catalogue. `rows` are read several times, so they should be stored.
+    Items are listed from rare to common. A set is extended only by the last item of a frequent set with the same
+    prefix, and only if the two last items are a frequent pair (Zaki, "Scalable Algorithms for Association Mining",
+    2000). Holdings stay rows of a basket and a set, so no basket is ever gathered or expanded in one task.
+    `rows` are read several times, so they should be stored.
     """
-    products = materialize(rows.groupBy("product_id").count().where(F.col("count") >= min_baskets))
-    rare_first = F.sort_array(F.collect_list(F.struct("count", "product_id")))["product_id"]
-    baskets = (
-        lookup(rows, products, "product_id")
-        .repartition(shuffle_partitions(rows.sparkSession), "basket")
-        .groupBy("basket")
-        .agg(rare_first.alias("rest"))
-        .select(F.array().cast("array<bigint>").alias("items"), "rest")
-    )
-
-    held, found = materialize(_extended(baskets)), []
-    while True:
-        candidates = _extended(held)
-        counts = candidates.groupBy("items").agg(F.count(F.lit(1)).alias("baskets"))
-        found.append(frequent := materialize(counts.where(F.col("baskets") >= min_baskets)))
-        if frequent.isEmpty():
-            return reduce(DataFrame.union, found)
-        held = materialize(lookup(candidates.where(F.size("rest") > 0), frequent, "items", "left_semi"))
-
-
-def _extended(held: DataFrame) -> DataFrame:
-    """Each set of `items` with one product from the `rest` of its basket, and the products that come after that."""
-    return held.select("items", "rest", F.posexplode("rest").alias("at", "product_id")).select(
-        F.concat("items", F.array("product_id")).alias("items"),
-        F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest"),
-    )
+    a_first, b_first = F.array("product_a", "product_b"), F.array("product_b", "product_a")
+    items = F.when(F.col("baskets_a") <= F.col("baskets_b"), a_first).otherwise(b_first).alias("items")
+    found = [pairs := materialize(shared_baskets(rows, min_baskets).select(items, F.col("shared").alias("baskets")))]
+    bought = rows.select("basket", "product_id")
+
+    def holding(held: DataFrame, extensions: DataFrame) -> DataFrame:
+        offered = lookup(held, extensions, "items").join(bought, bought.columns, "left_semi")
+        return offered.select("basket", F.array_append("items", F.col("product_id")).alias("items"))
+
+    with rounds(rows.sparkSession) as store:
+        singles = bought.select("basket", F.array("product_id").alias("items"))
+        held = holding(singles, pairs.select(_prefix().alias("items"), _last().alias("product_id")))
+        while not (extensions := materialize(_extensions(found[-1], pairs))).isEmpty():
+            held = store(holding(held, extensions))
+            counts = held.groupBy("items").agg(F.count(F.lit(1)).alias("baskets"))
+            found.append(materialize(counts.where(F.col("baskets") >= min_baskets)))
+    return reduce(DataFrame.union, found)
+
+
+def _extensions(frequent: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each frequent set of `items`, with each `product_id` that could make a larger frequent set of it."""
+    siblings = frequent.select(_prefix().alias("prefix"), _last().alias("product_id"))
+    offered = lookup(frequent.select("items", _prefix().alias("prefix")), siblings, "prefix")
+    offered = offered.withColumn("ending", F.array(_last(), "product_id"))
+    return offered.join(pairs.select(F.col("items").alias("ending")), "ending").select("items", "product_id")
+
+
+def _prefix() -> Column:
+    return F.slice("items", 1, F.size("items") - 1)
+
+
+def _last() -> Column:
+    return F.element_at("items", -1)

@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.affinity.baskets import (
@@ -13,8 +13,7 @@ from tillhouse.affinity.baskets import (
     wide_at_most,
     wide_pairs,
 )
-from tillhouse.operators.joins import broadcast_if_small, lookup
-from tillhouse.operators.ranking import top_per_group
+from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import materialize
 
 PAIR = ("product_a", "product_b", "baskets_a", "baskets_b")
@@ -33,8 +32,8 @@ def shared_baskets(
     either product, and each product is in `min_baskets`. `rows` are read several times, so they should be stored.
 
     Three exact filters keep the candidates few. Rare products are dropped first. Products of very unequal frequency
-    cannot be similar. And a product skips its `min_shared - 1` widest baskets, since a pair that shares more than
-    that must also meet in another (prefix filtering; Chaudhuri et al., ICDE 2006).
+    cannot be similar. And a product that must share n baskets, by count or by similarity, skips its n - 1 widest ones,
+    since it must also meet any partner in another (prefix filtering; Chaudhuri et al., ICDE 2006).
     """
     frequencies = rows.groupBy("product_id").agg(F.count(F.lit(1)).alias("baskets"))
     frequent = materialize(frequencies.where(F.col("baskets") >= max(min_shared, min_baskets)))
@@ -45,7 +44,10 @@ def shared_baskets(
     if baskets.wide is None:
         counted = _count(_comparable(meetings, min_similarity))
     else:
-        skipped = materialize(top_per_group(baskets.wide, ["product_id"], [F.desc("size"), "basket"], min_shared - 1))
+        # Each wide basket has hundreds of rows, so one product's share of them is small.
+        place = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("size"), "basket"))
+        too_few = (F.col("place") < min_shared) | ~_at_least(F.col("place"), min_similarity, F.col("baskets"))
+        skipped = materialize(baskets.wide.withColumn("place", place).where(too_few))
         prefix = baskets.wide.join(skipped, ["basket", "product_id"], "left_anti")
         in_order = wide_pairs(prefix, prefix).where(F.col("a.product_id") < F.col("b.product_id"))
         ordinary, wide = (_comparable(pairs, min_similarity, wide_at_most()) for pairs in (meetings, in_order))
@@ -79,10 +81,10 @@ def _add_skipped_baskets(candidates: DataFrame, skipped: DataFrame, wide: DataFr
 
     def missed_by(skipper: str, other: str) -> DataFrame:
         probes = lookup(candidates, skipped.select(F.col("product_id").alias(skipper), "basket"), skipper)
-        holders = broadcast_if_small(wide.select(F.col("product_id").alias(other), "basket"))
+        holders = wide.select(F.col("product_id").alias(other), "basket")
         return probes.join(holders, [other, "basket"], "left_semi").select(*PAIR, "basket")
 
     missed = missed_by("product_a", "product_b").union(missed_by("product_b", "product_a"))
-    # A basket that both products skipped comes twice; a pair has only a handful of them.
+    # A basket that both products skipped comes twice.
     total = F.sum("shared") + F.size(F.collect_set("basket"))
     return candidates.unionByName(missed, allowMissingColumns=True).groupBy(*PAIR).agg(total.alias("shared"))
