@@ -110,7 +110,8 @@ def test_the_week_reaches_into_the_year_before_but_the_running_total_does_not(st
 
 def test_a_null_in_the_cube_is_told_from_a_subtotal(spark):
     buyers = [(1, "Unknown"), (1, "Unknown"), (None, None)]
-    wide = [(n, at("2019-01-01"), who, None, gender, 10, "", "", None, None, 1, Decimal(5)) for n, (who, gender) in enumerate(buyers)]
+    purchase = (10, "", "", None, None, 1, Decimal(5))
+    wide = [(number, at("2019-01-01"), who, None, gender, *purchase) for number, (who, gender) in enumerate(buyers)]
     cube = customers.wide_sales_cube(frame(spark, schemas.WIDE_SALES, wide))
     assert cube.count() == 12
     assert texts(rows(cube.where("rolled_up IN (0, 1, 7)"))) == [
@@ -123,7 +124,8 @@ def test_a_null_in_the_cube_is_told_from_a_subtotal(spark):
 
 def test_a_class_ends_exactly_at_its_share(star):
     amounts = {1: 5, 2: 80, 3: 5, 4: 10, 5: 0, 6: -9, None: 0}
-    classed = products.revenue_classes(with_sales(star, [("2019-01-01", 1, *sale) for sale in ((p, 1, 1, a) for p, a in amounts.items())]))
+    sales = [("2019-01-01", 1, product, 1, 1, amount) for product, amount in amounts.items()]
+    classed = products.revenue_classes(with_sales(star, sales))
     assert texts(rows(classed)) == [
         "1 | 5.00 | 3 | 95.00 | B",
         "2 | 80.00 | 1 | 80.00 | A",
@@ -181,8 +183,9 @@ def test_confidence_and_lift_count_single_product_baskets(spark):
 
 
 def test_folded_reports_use_the_least_spelling_and_leave_the_dimensions_alone(spark, shop_warehouse):
+    spellings = [(1, "north"), (2, "Nörth"), (3, "NORTH"), (4, "N orth")]
     with shop_warehouse.change() as change:
-        change.replace("stores", frame(spark, schemas.STORES, [(1, "north"), (2, "Nörth"), (3, "NORTH"), (4, "N orth")]))
+        change.replace("stores", frame(spark, schemas.STORES, spellings))
     reports = publish.standard_reports()
     publish.write_reports(shop_warehouse, map(reports.get, publish.report_periods()), fold_names=True)
     figures = publish.period_figures(shop_warehouse.snapshot())

@@ -27,7 +27,7 @@ def deliver(shop_warehouse, tmp_path):
         for name, lines in delivery.items():
             (inbox / name).write_text("\n".join(lines))
             os.utime(inbox / name, (2e9, 2e9))
-        files.start_wide_sales_from_files(shop_warehouse, str(inbox), files_per_batch=files_per_batch).awaitTermination()
+        files.start_wide_sales_from_files(shop_warehouse, str(inbox), WIDE_SALES, files_per_batch).awaitTermination()
 
     return deliver_and_run
 

@@ -67,7 +67,8 @@ def _create_table(spark: SparkSession, entry: str, root: Folder, table: dict) ->
     root.make_folder(table["folder"])
     columns = StructType.fromJson(table["schema"]).toNullable().toDDL()
     layout = f"PARTITIONED BY ({table['partition_by']})" if table["partition_by"] else ""
-    spark.sql(f"CREATE TABLE {entry} ({columns}) USING parquet {layout} LOCATION {_literal(root.qualified(table['folder']))}")
+    location = _literal(root.qualified(table["folder"]))
+    spark.sql(f"CREATE TABLE {entry} ({columns}) USING parquet {layout} LOCATION {location}")
 
 
 def _literal(text: str) -> str:

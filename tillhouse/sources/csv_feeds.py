@@ -56,8 +56,9 @@ def read_feed(reader: DataFrameReader, paths: str | list[str], feed: Feed) -> Da
     """
     text = reader.text(paths, lineSep="\n", recursiveFileLookup=True)
     line = [F.col("_metadata.file_path").alias("path"), F.col("value").alias("line_text")]
-    openings = text.where(F.col("_metadata.file_block_start") == 0).select(*line, F.monotonically_increasing_id().alias("at"))
-    headers = materialize(openings.groupBy("path").agg(F.min_by("line_text", "at").alias("line_text")))
+    place = F.monotonically_increasing_id().alias("place")
+    openings = text.where(F.col("_metadata.file_block_start") == 0).select(*line, place)
+    headers = materialize(openings.groupBy("path").agg(F.min_by("line_text", "place").alias("line_text")))
 
     lines = text.select(*line)
     alike = lines.join(headers, lines.columns, "left_semi").groupBy(lines.columns).count().where(F.col("count") > 1)

@@ -41,8 +41,9 @@ class Folder:
         """The files anywhere under `name`, relative to it, without Spark's markers and checksums."""
         files = []
         for entry in self._system.listStatus(self._locate(name)) if self.exists(name) else []:
-            if not (own := entry.getPath().getName()).startswith(("_", ".")):
-                files += [f"{own}/{file}" for file in self.data_files(f"{name}/{own}")] if entry.isDirectory() else [own]
+            if (own := entry.getPath().getName()).startswith(("_", ".")):
+                continue
+            files += [f"{own}/{file}" for file in self.data_files(f"{name}/{own}")] if entry.isDirectory() else [own]
         return files
 
     def make_folder(self, name: str) -> str:

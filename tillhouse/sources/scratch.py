@@ -54,7 +54,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def rounds(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A `materialize` for loops, which frees each round once the next one is stored, and the last when the block ends."""
+    """A `materialize` for loops, which frees each round once the next is stored, and the last at the end."""
     with ExitStack() as held:
 
         def store(rows: DataFrame) -> DataFrame:

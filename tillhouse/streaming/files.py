@@ -100,4 +100,5 @@ def _enter(change: Change, target: str, outcomes: DataFrame, is_retry: bool) ->
     joined, none = offered - parked, F.lit(0).cast("long")
     changes = (none, joined, joined, -joined) if is_retry else (offered, joined, none, parked)
     counts = (count.alias(name) for name, count in zip(COUNTS, [*changes, F.count("total_sale")], strict=True))
-    change.append(_ledger_of(target), outcomes.groupBy("file_name").agg(*counts, or_zero(revenue_sum()).alias("revenue")))
+    revenue = or_zero(revenue_sum()).alias("revenue")
+    change.append(_ledger_of(target), outcomes.groupBy("file_name").agg(*counts, revenue))

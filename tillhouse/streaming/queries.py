@@ -114,7 +114,8 @@ def ledger_through_late_master(spark: SparkSession, landing: str) -> DataFrame:
 def live_wide_sales(spark: SparkSession, landing: str) -> DataFrame:
     """The wide fact of a warehouse that takes transactions, product updates and customer updates as they came."""
     staging = read_staging(spark, landing)
-    tables = [staging.transactions, *(read_landed(spark, landing, f"{name}_updates") for name in ("product", "customer"))]
+    updates = (read_landed(spark, landing, name) for name in ("product_updates", "customer_updates"))
+    tables = [staging.transactions, *updates]
     cuts = arrival_cuts(staging.transactions)
     warehouse, *feeds = run_together(
         spark,
