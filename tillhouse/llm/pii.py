@@ -62,7 +62,8 @@ class PiiDetector:
         """
 
         def scored(candidate: Column) -> Column:
-            logit = total(F.zip_with(candidate.features, F.lit(self.weights)[candidate.kind], lambda x, weight: x * weight))
+            weights = F.lit(self.weights)[candidate.kind]
+            logit = total(F.zip_with(candidate.features, weights, lambda feature, weight: feature * weight))
             span = F.struct(
                 F.lit(_NAMES)[candidate.kind].alias("kind"),
                 *(candidate[name].alias(name) for name in ("start", "end", "is_base")),

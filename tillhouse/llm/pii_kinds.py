@@ -28,6 +28,10 @@ GIVEN_NAMES = (
     "Michael Mohammed Monika Nathalie Patricia Paul Peter Pierre Priya Richard Robert Sabine Sarah Sophie Stefan Susan "
     "Thomas William"
 )
+# Words that announce a kind of personal data.
+MAIL_CUES = "e-?mail mailto contact write correo courriel kontakt"
+CARD_CUES = "card visa mastercard amex tarjeta carte kreditkarte"
+PHONE_CUES = "(?:tele)?phone tel call mobile fax teléfono téléphone telefon"
 # Words after which a number or a code is not about a person.
 COUNTER_CUES = "version build release isbn serial order invoice section commit checksum sha1 sha256 md5 sku"
 
@@ -88,7 +92,7 @@ KINDS = (
         "email",
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         hint="@",
-        cues="e-?mail mailto contact write correo courriel kontakt",
+        cues=MAIL_CUES,
         base=True,
         usual=r"^[A-Za-z0-9].*\.[A-Za-z]{2,}$",
         known=rf"(?i)\.{any_of(MAIL_DOMAINS)}$",
@@ -107,7 +111,7 @@ KINDS = (
         "card",
         r"[0-9](?:[\x20-]?[0-9])++",
         hint=DIGIT,
-        cues="card visa mastercard amex tarjeta carte kreditkarte",
+        cues=CARD_CUES,
         base=True,
         digits=(13, 19),
         check=_passes_luhn,
@@ -119,7 +123,7 @@ KINDS = (
         "phone",
         r"\+[0-9][\x20().0-9-]+[0-9]",
         hint=DIGIT,
-        cues="(?:tele)?phone tel call mobile fax teléfono téléphone telefon",
+        cues=PHONE_CUES,
         base=True,
         digits=(9, 15),
         usual=r"^\+[0-9]{1,3}[ .-]",
@@ -132,6 +136,16 @@ KINDS = (
         cues="address lives? resides? dirección adresse",
         known=rf" {any_of(STREET_WORDS)}$",
     ),
+    # The base pattern takes a card number and any number next to it as one, and then drops both.
+    Kind(
+        "cardnumber",
+        r"(?<![\w.-])[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{3,4}(?!\w)",
+        hint=DIGIT,
+        cues=CARD_CUES,
+        check=_passes_luhn,
+        known=f"^{any_of(CARD_ISSUERS)}",
+        harmless="^[0189]",
+    ),
     Kind(
         "iban",
         r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
@@ -144,7 +158,7 @@ KINDS = (
         "mailbox",
         r"(?<![\w.+-])[\w.+-]++ ?[\[(]at[\])] ?[\w-]++(?:(?: ?[\[(]dot[\])] ?|\.)[\w-]++)++",
         hint=r"[\[(]at",
-        cues="e-?mail contact write correo courriel kontakt",
+        cues=MAIL_CUES,
         known=rf"(?i)\W{any_of(MAIL_DOMAINS)}$",
     ),
     Kind(
@@ -157,7 +171,7 @@ KINDS = (
     ),
     Kind(
         "secret",
-        r"(?<![\w-])(?:(?=[a-z_-]*+.?[a-z_-]*+[A-Z0-9])[\w-]{16,}+|(?<=(?i:password|passwd|secret)=)[^\s\"',;]{4,}+)",
+        r"(?<![\w-])(?:(?=.[a-z_-]*+[A-Z0-9])[\w-]{16,}+|(?<=(?i:password|passwd|secret)=)[^\s\"',;]{4,}+)",
         hint=r"[0-9=]|[A-Z]{4}",
         cues="password passwd secret token key bearer",
         known=f"^{any_of(KEY_PREFIXES)}(?:[A-Z0-9]{{16}}$|.*[a-z])",
@@ -175,7 +189,7 @@ KINDS = (
         "telephone",
         r"(?<![\w.+-])(?:(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}|0[1-9](?:[ ./-]?[0-9]){7,10})(?![\w-])",
         hint=DIGIT,
-        cues="(?:tele)?phone tel call mobile fax teléfono téléphone telefon",
+        cues=PHONE_CUES,
         usual=r"^(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}-)[0-9]{3}-[0-9]{4}$",
     ),
 )
