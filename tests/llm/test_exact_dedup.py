@@ -17,7 +17,8 @@ ROWS = [(number, prose(number % 17, 9).replace(" ", " \n"[: number % 3])) for nu
 def brute_force(rows):
     groups, expected = {}, Counter()
     for doc_id, text in rows:
-        groups.setdefault(b"".join((text or "").encode().split()), []).append((-len(text or ""), doc_id is None, doc_id))
+        body = b"".join((text or "").encode().split())
+        groups.setdefault(body, []).append((-len(text or ""), doc_id is None, doc_id))
     for group in map(sorted, groups.values()):
         expected.update((member[2], group[0][2], len(group), place == 0) for place, member in enumerate(group))
     return expected

@@ -60,7 +60,8 @@ def test_shards_share_no_bin_and_lose_no_piece(spark, monkeypatch):
 def test_only_overlong_documents_are_cut(spark):
     docs = documents(spark, [(1, "a", 1, 25), (2, "a", 2, 10), (3, "a", 3, None), (4, "a", 4, 0)], schema=SIZED)
     packed = pack_sequences(docs, 10, tokens=F.col("size"), cluster=F.col("family"))
-    expected = [(1, 0, 10, True), (1, 10, 10, True), (1, 20, 5, True), (2, 0, 10, True), (3, 0, 0, False), (4, 0, 0, False)]
+    expected = [(1, 0, 10, True), (1, 10, 10, True), (1, 20, 5, True), (2, 0, 10, True)]
+    expected += [(3, 0, 0, False), (4, 0, 0, False)]
     assert sorted(bag(packed, "doc_id", "start", "n_tokens", F.isnotnull("bin_id"))) == expected
 
 

@@ -8,14 +8,16 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
 
 def table(spark, rows, clashing=()):
-    return documents(spark, [(key, text, text and "north", None, text and len(text) or None) for key, text in rows], clashing, SCHEMA)
+    described = [(key, text, "north" if text else None, None, len(text) if text else None) for key, text in rows]
+    return documents(spark, described, clashing, SCHEMA)
 
 
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark):
     # The address is made up for the test.
     clean = [*((number, prose(number, 200)) for number in range(20)), (20, f"{prose(20, 200)} zork@example.org")]
     spoiled = [(30, prose(30, 200).upper()), (31, clean[1][1].replace(" ", "\t", 3)), (32, edited(clean[2][1], 0, 1))]
-    docs = table(spark, [*clean, *spoiled, clean[3], (None, prose(40, 200)), *AWKWARD], ["kept", "digest", "spans", "key"])
+    rows = [*clean, *spoiled, clean[3], (None, prose(40, 200)), *AWKWARD]
+    docs = table(spark, rows, ["kept", "digest", "spans", "key"])
     expected = {(key,): 1 for key in [*range(21), None]}
     also_kept = [{(3,): 2, (31,): 1, (32,): 1}, {(32,): 1}, {}, {}]
     for (_, stage), others in zip(corpus_pipeline.STAGES, also_kept):

@@ -1,7 +1,6 @@
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.llm.corpus import AWKWARD, bag, documents, prose
 from tillhouse.llm import queries
@@ -67,5 +66,6 @@ def test_without_both_classes_all_texts_score_alike(spark, count):
 def test_held_out_sample_documents_are_classified(spark, samples):
     folder = str(samples / "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    outcomes = bag(queries.toxicity_scores(spark, folder).where(F.col("held_out")).join(labels, "doc_id"), "toxic", "predicted")
+    judged = queries.toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id")
+    outcomes = bag(judged, "toxic", "predicted")
     assert 2 * outcomes[1, 1] / (2 * outcomes[1, 1] + outcomes[0, 1] + outcomes[1, 0]) > 0.85

@@ -137,7 +137,7 @@ def _meetings(boundary: int, similarity: Fraction) -> Column:
 
 
 def _tiles(sets: DataFrame) -> DataFrame:
-    """Each set once for every tile that it is in. A crowded meeting is cut into sides, and each two sides are a tile."""
+    """Each set once for every tile that it is in. A crowded meeting is cut into sides, any two of which are a tile."""
     visits = sets.withColumn("meeting", F.explode("meetings"))
     load = F.greatest(F.lit(1 / SETS_PER_SIDE), (F.length("tokens") / 8 + F.size("meetings")) / TOKENS_PER_SIDE)
     crowds = visits.groupBy("meeting").agg(F.count(F.lit(1)).alias("sets"), F.ceil(F.sum(load)).alias("sides"))

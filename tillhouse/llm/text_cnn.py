@@ -80,7 +80,8 @@ class TextCnn:
         self.evidence = _evidence(*seen, share)
         left_out = [_evidence(seen[0] - 1, seen[1], share), _evidence(seen[0], seen[1] - 1, share)]
 
-        chance, adam = np.random.default_rng(seed), _Adam(self.filters, self.filter_biases, self.outputs, self.output_bias)
+        chance = np.random.default_rng(seed)
+        adam = _Adam(self.filters, self.filter_biases, self.outputs, self.output_bias)
         for step in range(STEPS):
             gradients = []
             for label, texts in enumerate(classes):

@@ -1,8 +1,8 @@
 """Exact token counts at every prefix of a text, for BPE vocabularies that mark the ends of words.
 
 The encoding of a prefix, without its last token, is the encoding of a shorter prefix. So one *cell* per prefix, of its
-count, the merges open to its end and the cell before it, holds the encodings of all prefixes, and each cell follows from
-the ones before it. Counts are not monotonic, since one more letter can complete a token that replaces several.
+count, the merges open to its end and the cell before it, holds the encodings of all prefixes, and each cell follows
+from the ones before it. Counts are not monotonic: one more letter can complete a token that replaces several.
 """
 
 import json

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.expressions import doc_id, text_bytes, text_hash
@@ -56,7 +56,8 @@ class ToxicityClassifier:
         network = docs.sparkSession.sparkContext.broadcast(self.network)
 
         def score_rows(rows: pa.RecordBatch) -> pa.RecordBatch:
-            return rows.drop_columns("text").append_column("score", pa.array(network.value.score(strings(rows["text"]))))
+            scores = network.value.score(strings(rows["text"]))
+            return rows.drop_columns("text").append_column("score", pa.array(scores))
 
         texts = docs.select(doc_id(), F.col("lang").cast("string"), text_bytes())
         return map_chunks(texts, score_rows, "doc_id long, lang string, score double")
@@ -93,15 +94,17 @@ def calibrate_thresholds(known: DataFrame) -> DataFrame:
 
 
 def _sample(docs: DataFrame, labels: DataFrame, rows_per_class: int, bytes_per_class: int) -> list[dict[int, str]]:
-    """The clean and the toxic examples by id. Both broadcasts and the collected texts are within the given bounds."""
-    draw = [F.xxhash64("doc_id"), "doc_id"]
-    clean, toxic = (labels.where(F.col("toxic") == label).orderBy(*draw).limit(rows_per_class) for label in (0, 1))
+    """The clean and the toxic examples by id. What is broadcast and collected is within the given bounds."""
+    draw, size = F.xxhash64("doc_id"), F.length("text")
+    clean, toxic = (labels.where(F.col("toxic") == label).orderBy(draw).limit(rows_per_class) for label in (0, 1))
     texts = docs.select(doc_id(), text_hash(), text_bytes()).join(F.broadcast(clean.union(toxic)), "doc_id")
-    texts = materialize(first_per_key(texts, ["doc_id"], ["text_hash"]))
-    sizes = texts.select("doc_id", "toxic", F.length("text").alias("bytes")).where(F.col("bytes") <= bytes_per_class)
-    filled = sizes.withColumn("filled", F.sum("bytes").over(Window.partitionBy("toxic").orderBy(*draw)))
-    fitting = filled.where(F.col("filled") <= bytes_per_class).select("doc_id")
-    sample = texts.join(F.broadcast(fitting), "doc_id").toArrow()
+    texts = materialize(first_per_key(texts.where(size <= bytes_per_class), ["doc_id"], ["text_hash"]))
+    filled, last_draw = [0, 0], [0, 0]
+    for label, number, length in sorted(texts.select("toxic", draw, size).collect()):
+        filled[label] += length
+        if filled[label] <= bytes_per_class:
+            last_draw[label] = number
+    sample = texts.where(draw <= F.lit(last_draw)[F.col("toxic")]).toArrow()
 
     # Near copies would vouch for each other's harmless words, so texts with the same least shingle count once.
     classes, least_shingles = [{}, {}], set()
