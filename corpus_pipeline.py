@@ -4,6 +4,8 @@ A stage takes the session, the documents that the stage before it kept, and the
 those documents' columns, whatever they are. Nulls, repeated rows and empty tables are treated as each operator states.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ from tillhouse.llm.packing import pack_sequences
 from tillhouse.llm.pii import PiiDetector
 from tillhouse.llm.quality import drop_low_quality
 from tillhouse.llm.queries import CONTEXT_TOKENS, read_documents
-from tillhouse.sources.scratch import materialize
+from tillhouse.session import open_session
+from tillhouse.sources.scratch import scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,9 +54,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet, and read again by the next."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, and return the last one's result.
+
+    Each result is written as Parquet under the stage's name, in `output` or else in scratch space, and read again by
+    the next stage. An existing result is never overwritten.
+    """
+    docs, output = read_documents(spark, sf_dir), output or scratch_folder(spark, "pipeline")
+    for name, stage in STAGES:
+        result = stage(spark, docs, sf_dir)
+        result.write.parquet(f"{output}/{name}")
+        docs = spark.read.schema(result.schema).parquet(f"{output}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("corpus", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the result of each stage")
+    folders = parser.parse_args()
+    run(open_session("corpus-pipeline"), folders.corpus, folders.output)
