@@ -60,6 +60,13 @@ def test_crowded_meetings_are_tiled_without_losing_links(unbroadcast, monkeypatc
     assert bag(similarity_components(documents(unbroadcast, rows)), *RESULT) == brute_force(rows, 5, 0.8)
 
 
+def test_components_are_the_same_when_connected_variants_are_not_compared_again(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "SETS_PER_SIDE", 6)
+    rows = families() + [(1000 + number, edited(prose(7, 120), number, number % 4)) for number in range(100)]
+    found = bag(similarity_components(documents(spark, rows), count_links=False), *RESULT[:-1])
+    assert found == Counter(row[:-1] for row in brute_force(rows, 5, 0.8))
+
+
 def test_a_similarity_exactly_at_the_threshold_links(spark):
     words = [f"w{number}" for number in range(20)]
     rows = [(1, " ".join(words)), (2, " ".join(words[:17])), (3, " ".join(words[4:]))]

@@ -21,6 +21,7 @@ from tillhouse.llm.arrays import bounds_of, owners, ranges, runs
 from tillhouse.llm.expressions import doc_id, text_hash, total
 from tillhouse.llm.shingles import reduced_sets
 from tillhouse.llm.tasks import flat_values, map_groups
+from tillhouse.operators.dedupe import first_per_key
 from tillhouse.operators.graph import component_roots
 from tillhouse.sources.scratch import materialize
 
@@ -35,7 +36,11 @@ CELLS_PER_STEP = 1 << 20
 
 
 def similarity_components(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, boundary: int | None = None
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    boundary: int | None = None,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link all documents whose shingle sets have a Jaccard similarity of at least `threshold`.
 
@@ -45,6 +50,7 @@ def similarity_components(
 
     Returns for each input row its `doc_id`, `n_shingles`, `component_id` (the least id that links lead to),
     `n_links` (the other rows that it links with), `text_hash`, and whether it `is_first` of its component.
+    Without `count_links` there is no `n_links`, and variants that are known to be connected are not compared again.
 
     A null or blank text has no shingles and no links. Long texts count in full. Repeated rows link with each other
     and get the same result. Rows with equal or null ids are separate documents; null is the last id, and the text
@@ -63,13 +69,11 @@ def similarity_components(
     sets = materialize(sets.withColumn("node", F.monotonically_increasing_id()))
     if boundary is None:
         boundary = cheapest_boundary(_costs_by_size(sets))
-    tiles = _tiles(sets.withColumn("meetings", _meetings(boundary, similarity)))
-    keys, schema = ["meeting", "low_side", "high_side"], "node long, root long, links long"
-    links = materialize(map_groups(tiles, keys, lambda tile: _join_tile(tile, similarity), schema))
+    links = _find_links(sets.withColumn("meetings", _meetings(boundary, similarity)), similarity, count_links)
 
     placed = hopeful.join(_linked_profiles(sets, links, similarity), "profile", "left")
     first = F.coalesce("first", "rank")
-    return placed.unionByName(hopeless, allowMissingColumns=True).select(
+    result = placed.unionByName(hopeless, allowMissingColumns=True).select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         first["doc_id"].alias("component_id"),
@@ -77,11 +81,12 @@ def similarity_components(
         "text_hash",
         (first == F.col("rank")).alias("is_first"),
     )
+    return result if count_links else result.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """The first row of each of the `similarity_components`, with all its columns. Of repeated rows, one stays."""
-    firsts = similarity_components(docs, shingle_words, threshold).where("is_first")
+    firsts = similarity_components(docs, shingle_words, threshold, count_links=False).where("is_first")
     keyed = docs.select(F.struct(doc_id(), text_hash()).alias("key"), F.struct("*").alias("row"))
     staying = keyed.join(firsts.select(F.struct("doc_id", "text_hash").alias("key")), "key", "left_semi")
     return staying.dropDuplicates(["key"]).select("row.*")
@@ -136,31 +141,59 @@ def _meetings(boundary: int, similarity: Fraction) -> Column:
     return F.array_union(subsets, lists)
 
 
-def _tiles(sets: DataFrame) -> DataFrame:
-    """Each set once for every tile that it is in. A crowded meeting is cut into sides, any two of which are a tile."""
+def _find_links(sets: DataFrame, similarity: Fraction, count_links: bool) -> DataFrame:
+    """What the tiles of all meetings report. A crowded meeting is cut into `sides`, any two of which are a tile.
+
+    If only components matter, one side is compared with all the others first. That connects most variants of a text,
+    and only those left outside the meeting's largest component still have to be compared with everyone.
+    """
     visits = sets.withColumn("meeting", F.explode("meetings"))
     load = F.greatest(F.lit(1 / SETS_PER_SIDE), (F.length("tokens") / 8 + F.size("meetings")) / TOKENS_PER_SIDE)
     crowds = visits.groupBy("meeting").agg(F.count(F.lit(1)).alias("sets"), F.ceil(F.sum(load)).alias("sides"))
     crowds = materialize(crowds.where(F.col("sets") > 1).select("meeting", "sides"))
-    seated = visits.join(crowds, "meeting").select(
-        *("meeting", "node", "rows", "size", "tokens", "weights"),
+    draw, sides = F.xxhash64("node"), F.col("sides")
+    seats = {"side": F.pmod(draw, sides), "probing_sides": sides if count_links else F.lit(1)}
+    links = _compare(visits.join(crowds, "meeting").withColumns(seats), similarity)
+    if count_links or (crowded := crowds.where(sides > 1)).isEmpty():
+        return links
+
+    roots = component_roots(_edges(links))
+    rooted = visits.join(crowded, "meeting").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rooted = materialize(rooted)
+    components = rooted.groupBy("meeting", F.col("root").alias("largest")).agg(F.sum(load).alias("inside"))
+    largest = materialize(first_per_key(components, ["meeting"], [F.desc("inside"), "largest"]))
+    outside, inside = F.greatest(F.ceil(sides - F.col("inside")), F.lit(1)), F.ceil("inside")
+    side = F.when(F.col("root") == F.col("largest"), outside + F.pmod(draw, inside)).otherwise(F.pmod(draw, outside))
+    seats = {"side": side, "probing_sides": outside, "sides": outside + inside}
+    return links.union(_compare(rooted.join(largest, "meeting").withColumns(seats), similarity))
+
+
+def _compare(seated: DataFrame, similarity: Fraction) -> DataFrame:
+    """Join the tiles that each meeting's first `probing_sides` make with all its `sides`."""
+    faced = F.when(F.col("side") < F.col("probing_sides"), F.col("sides")).otherwise(F.col("probing_sides"))
+    tiles = seated.select(
+        *("meeting", "node", "rows", "size", "tokens", "weights", "side"),
         F.filter("meetings", lambda other: other < F.col("meeting")).alias("earlier_meetings"),
-        F.pmod(F.xxhash64("node"), "sides").alias("side"),
-        F.explode(F.sequence(F.lit(0), F.col("sides") - 1)).alias("facing"),
-    )
-    return seated.withColumns({"low_side": F.least("side", "facing"), "high_side": F.greatest("side", "facing")})
+        F.explode(F.sequence(F.lit(0), faced - 1)).alias("facing"),
+    ).withColumns({"low_side": F.least("side", "facing"), "high_side": F.greatest("side", "facing")})
+    keys, schema = ["meeting", "low_side", "high_side"], "node long, root long, links long"
+    return materialize(map_groups(tiles, keys, lambda tile: _join_tile(tile, similarity), schema))
+
+
+def _edges(links: DataFrame) -> DataFrame:
+    edges = links.select(F.col("root").alias("low"), F.col("node").alias("high"))
+    return edges.where(F.col("low") < F.col("high")).distinct()
 
 
 def _linked_profiles(sets: DataFrame, links: DataFrame, similarity: Fraction) -> DataFrame:
     """The profiles whose rows have links, with the number of those and the `first` row of their component."""
-    edges = links.where(F.col("node") != F.col("root")).select(F.col("root").alias("low"), F.col("node").alias("high"))
     outward = links.groupBy("node").agg(F.sum("links").alias("links"))
     twins = F.when(_is_similar(F.col("shared"), 2 * F.col("size"), similarity), F.col("rows") - 1).otherwise(0)
     linked = materialize(
         sets.join(outward, "node", "left")
-        .join(component_roots(edges.distinct()), "node", "left")
+        .where(F.isnotnull("links") | (twins > 0))
+        .join(component_roots(_edges(links)), "node", "left")
         .withColumns({"n_links": F.coalesce("links", F.lit(0)) + twins, "root": F.coalesce("root", "node")})
-        .where(F.col("n_links") > 0)
         .select("profile", "first", "n_links", "root")
     )
     firsts = materialize(linked.groupBy("root").agg(F.min("first").alias("first")))
