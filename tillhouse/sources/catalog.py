@@ -1,6 +1,6 @@
 """A warehouse as a database in Spark's catalog, so that other sessions reach it by name.
 
-Its tables are external, so dropping them or the database deletes no data. Sessions of one application always share a
+Its tables are external, so dropping them deletes no data. Sessions of one application always share a
 catalog; other applications do if Spark is set up with a metastore.
 """
 
@@ -17,7 +17,7 @@ _DATABASES = "databases"
 
 
 class ForeignDatabase(ValueError):
-    """A name is unfit for a database, or is that of one with data that dropping it would delete."""
+    """A name is unfit for a database, or is taken by something that is not part of a warehouse."""
 
 
 def root_of(spark: SparkSession, database: str) -> str | None:
@@ -37,14 +37,21 @@ def databases_of(spark: SparkSession, root: Folder) -> list[str]:
     return [name for name in names if root_of(spark, name) == root.qualified("")]
 
 
-def recreate_database(spark: SparkSession, database: str, root: Folder) -> None:
-    """Make `database` an empty database for the warehouse at `root`. Only an earlier one of this kind is dropped."""
-    if root_of(spark, database) and all(table.tableType != "MANAGED" for table in spark.catalog.listTables(database)):
-        spark.sql(f"DROP DATABASE `{database}` CASCADE")
+def reset_database(spark: SparkSession, database: str, root: Folder) -> None:
+    """Make `database` an empty database for the warehouse at `root`, unless it is another kind of database.
+
+    An earlier one is emptied entry by entry, because DROP DATABASE would delete its folder.
+    """
+    if root_of(spark, database):
+        for table in spark.catalog.listTables(database):
+            if not table.isTemporary:
+                _forget(spark, f"`{database}`.`{table.name}`")
     elif spark.catalog.databaseExists(database):
-        raise ForeignDatabase(f"the database {database!r} is not just a shared warehouse, and will not be dropped")
-    location, address = _literal(root.qualified(f"{_DATABASES}/{database}")), quote(root.qualified(""))
-    spark.sql(f"CREATE DATABASE `{database}` LOCATION {location} WITH PROPERTIES ('{_ROOT_PROPERTY}' = '{address}')")
+        raise ForeignDatabase(f"the database {database!r} is not a shared warehouse, and will not be reset")
+    root.make_folder(f"{_DATABASES}/{database}")
+    location = _literal(root.qualified(f"{_DATABASES}/{database}"))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {location}")
+    spark.sql(f"ALTER DATABASE `{database}` SET PROPERTIES ('{_ROOT_PROPERTY}' = '{quote(root.qualified(''))}')")
 
 
 def update_tables(spark: SparkSession, database: str, root: Folder, before: dict, after: dict) -> None:
@@ -56,13 +63,21 @@ def update_tables(spark: SparkSession, database: str, root: Folder, before: dict
         if old and new and (old["folder"], old["schema"]) == (new["folder"], new["schema"]):
             spark.catalog.refreshTable(entry)
         else:
-            spark.sql(f"DROP TABLE IF EXISTS {entry}")
+            _forget(spark, entry)
             if new:
                 _create_table(spark, entry, root, new)
         if new and new["partition_by"]:
             spark.catalog.recoverPartitions(entry)
 
 
+def _forget(spark: SparkSession, entry: str) -> None:
+    kind = spark.catalog.getTable(entry).tableType if spark.catalog.tableExists(entry) else None
+    if kind == "MANAGED":
+        raise ForeignDatabase(f"{entry} is not a table of the warehouse; dropping it would delete its data")
+    if kind:
+        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {entry}")
+
+
 def _create_table(spark: SparkSession, entry: str, root: Folder, table: dict) -> None:
     root.make_folder(table["folder"])
     columns = StructType.fromJson(table["schema"]).toNullable().toDDL()

@@ -214,8 +214,8 @@ class Warehouse:
         return cls(spark, root)
 
     def share(self, database: str) -> None:
-        """Drop and recreate `database` in Spark's catalog with all tables. Later changes keep it current."""
-        catalog.recreate_database(self.spark, database, self.folder)
+        """Start `database` afresh in Spark's catalog, with all tables. Later changes keep it current."""
+        catalog.reset_database(self.spark, database, self.folder)
         catalog.update_tables(self.spark, database, self.folder, {}, self.snapshot().tables)
 
     def snapshot(self) -> Snapshot:
