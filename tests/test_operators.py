@@ -81,7 +81,7 @@ def test_a_few_rows_that_explode_into_a_billion_are_not_small(spark):
 
 
 def test_rows_of_unknown_size_are_measured_too(spark):
-    assert sizing.is_small(spark.sparkContext.parallelize([(1, [2])], 1).toDF("id long, more array<long>"))
+    assert sizing.is_small(spark.createDataFrame([(1, [2])], "id long, more array<long>"))
 
 
 @pytest.mark.parametrize(("limit", "expected"), [("1k", [40, 60]), ("-1", range(40, 61))])

@@ -58,13 +58,9 @@ class Snapshot:
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
-    def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows of a table, or of some of its partitions."""
-        return self.read_with_files(name, partitions).drop(FILE)
-
-    def read_with_files(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
-        """As `read`, with each row's file, relative to the table's folder, in the column `FILE`."""
-        rows = self._scan(name, self._folders(name), partitions)
+    def read(self, name: str, partitions: Collection[str] | None = None, with_files: bool = False) -> DataFrame:
+        """The rows of a table, or of some partitions. `with_files` adds each row's `FILE` within the table's folder."""
+        rows = self._scan(name, self._folders(name), partitions, with_files)
         then, now = self._committed.get(name), self._warehouse.last_commit()["tables"].get(name)
         if then and now and then != now and now["folder"] == self.tables[name]["folder"]:
             raise ConcurrentChange(f"changed by another job: {name}")
@@ -83,7 +79,7 @@ class Snapshot:
         table, (folder, _, writes) = self._table(name), revision.rpartition("@")
         first, beyond = _file_prefix(int(writes) + 1), _file_prefix(table["writes"] + 1)
         newer = F.substring_index(FILE, "/", -1).between(first, beyond)
-        return self.read_with_files(name).where(newer).drop(FILE) if folder == table["folder"] else None
+        return self.read(name, with_files=True).where(newer).drop(FILE) if folder == table["folder"] else None
 
     def _table(self, name: str) -> dict:
         if name not in self:
@@ -93,16 +89,19 @@ class Snapshot:
     def _folders(self, name: str) -> list[str]:
         return [self._table(name)["folder"]]
 
-    def _scan(self, name: str, folders: list[str], partitions: Collection[str] | None = None) -> DataFrame:
+    def _scan(
+        self, name: str, folders: list[str], partitions: Collection[str] | None = None, with_files: bool = False
+    ) -> DataFrame:
         schema, column = StructType.fromJson(self._table(name)["schema"]), self.partition_column(name)
         if partitions is not None:
             folders = [f"{path}/{column}={value}" for path in folders for value in partitions]
-        if not (paths := [self.folder / path for path in folders if self.folder.exists(path)]):
+        if paths := [self.folder / path for path in folders if self.folder.exists(path)]:
+            reader = self.spark.read.schema(schema).options(**({"basePath": self.folder / "data"} if column else {}))
+            rows, file = reader.parquet(*paths), F.substring_index("_metadata.file_path", "/", -2 if column else -1)
+        else:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(*nulls, F.lit("").alias(FILE))
-        reader = self.spark.read.schema(schema).options(**({"basePath": self.folder / "data"} if column else {}))
-        file = F.substring_index("_metadata.file_path", "/", -2 if column else -1)
-        return reader.parquet(*paths).select(*schema.names, file.alias(FILE))
+            rows, file = self.spark.range(0).select(nulls), F.lit("")
+        return rows.select(*schema.names, file.alias(FILE)) if with_files else rows.select(schema.names)
 
 
 class Change(Snapshot):
@@ -171,11 +170,12 @@ class Change(Snapshot):
         self.leaving.setdefault(self._table(name)["folder"], []).extend(files)
         self.tables[name] = {**self.tables[name], "writes": self.tables[name]["writes"] + 1}
 
-    def read_with_files(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows that a table will have, each with its file."""
-        retired = self.leaving.get(self._table(name)["folder"])
-        rows = super().read_with_files(name, partitions)
-        return rows.where(~F.col(FILE).isin(retired)) if retired else rows
+    def read(self, name: str, partitions: Collection[str] | None = None, with_files: bool = False) -> DataFrame:
+        """The rows that a table will have once this change is published."""
+        if not (retired := self.leaving.get(self._table(name)["folder"])):
+            return super().read(name, partitions, with_files)
+        rows = super().read(name, partitions, with_files=True).where(~F.col(FILE).isin(retired))
+        return rows if with_files else rows.drop(FILE)
 
     def _folders(self, name: str) -> list[str]:
         return [folder := self._table(name)["folder"], *self.arriving.get(folder, {})]
@@ -195,7 +195,7 @@ class Change(Snapshot):
         if table["writes"]:
             self.arriving.setdefault(table["folder"], {})[written] = _file_prefix(table["writes"] + 1)
         self.tables[name] = {**table, "writes": table["writes"] + 1} | ({} if table["writes"] else {"folder": written})
-        return self._scan(name, [written]).drop(FILE)
+        return self._scan(name, [written])
 
 
 class Warehouse:
