@@ -57,6 +57,12 @@ def test_junk_goes_although_it_passes_the_base_rules(spark, references):
     assert bag(found, "doc_id", "base_failed", "kept") == Counter((row[0], False, row in CLEAN) for row in CLEAN + JUNK)
 
 
+def test_neither_huge_spam_nor_a_flood_of_copies_sets_the_standard(spark):
+    flood = [(key, f"BUY NOW AT THE LOWEST PRICES ANYWHERE, ONLY {key} LEFT", "north") for key in range(2000, 2090)]
+    docs = documents(spark, [*CLEAN, *flood, (3000, "spam " * 50_000, "south")], schema=SCHEMA)
+    assert bag(drop_low_quality(docs)) == Counter(CLEAN)
+
+
 def test_a_wrong_or_missing_language_is_replaced_by_the_nearest(spark, references):
     docs = documents(spark, [(1, prose(1, 900, "south"), lang) for lang in ("east", None, "new")], schema=SCHEMA)
     assert bag(assess_quality(docs, references), "reference_lang", "kept") == {("south", True): 3}

@@ -1,12 +1,13 @@
 """Column expressions on documents that several operators share."""
 
+import operator
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # To Java, whitespace is the space and the five characters from tab to carriage return.
-WHITESPACE = r"\s"
 WORD = r"\S++"
 
 
@@ -30,14 +31,16 @@ def text_hash() -> Column:
     return F.xxhash64(whole_text()).alias("text_hash")
 
 
-def words(text: Column) -> Column:
-    """The runs of characters between ASCII whitespace."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+def with_plain_spaces(text: Column) -> Column:
+    """The text with each ASCII whitespace character as a space. Most texts get by without a regular expression."""
+    has_rare_kind = reduce(operator.or_, map(text.contains, "\t\v\f\r"))
+    usual = F.replace(text, F.lit("\n"), F.lit(" "))
+    return F.when(has_rare_kind, F.regexp_replace(text, r"\s", " ")).otherwise(usual)
 
 
 def without_whitespace(text: Column) -> Column:
     """The text with all ASCII whitespace deleted."""
-    return F.regexp_replace(F.replace(text, F.lit(" ")), r"[\x09-\x0D]", "")
+    return F.replace(with_plain_spaces(text), F.lit(" "))
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:

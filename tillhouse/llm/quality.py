@@ -6,29 +6,25 @@ Everything here is built-in Spark functions, and no text is shuffled.
 """
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.expressions import WHITESPACE, WORD, bind, doc_id, total, whole_text, words
+from tillhouse.llm import text_measures as measures
+from tillhouse.llm.expressions import bind, doc_id, total, whole_text, with_plain_spaces
 
 MIN_WORDS = 10
 WINDOW_WORDS = 5
 MAX_REPEATED_PERCENT = 20
 SYMBOLS = "[#*$%&|<>]"
 
-# The classes besides whitespace and plain letters (in lower case, or of a script without case): capitals, numbers,
-# punctuation, and all else. A number counts once however long it is, so that it does not spoil a short text.
-MARKED_CLASSES = (r"[\p{Lu}\p{Lt}]", r"\p{N}+", r"[\p{P}&&[^#*%&]]", r"[#*%&[^\s\p{L}\p{N}\p{P}]]")
 COMMON_WORDS = 32
 MIN_REFERENCE_DOCUMENTS = 5
 # References become part of the plan. Rarer languages are compared with the nearest of these.
 MAX_REFERENCES = 256
 
-_LOWER_HALF = (1 << 32) - 1
 _REFERENCES = "map<string, struct<lang: string, classes: array<double>, words: array<string>, shares: array<double>>>"
 
 
@@ -68,37 +64,38 @@ def drop_low_quality(docs: DataFrame, references: dict[str, dict] | None = None)
 def learn_references(docs: DataFrame) -> dict[str, dict]:
     """By `lang`: the shares of the character `classes`, the common `words`, and the `shares` of those and the rest.
 
-    Class shares are medians over the documents, so junk does not shift them. Null is no language, and a language needs
-    `MIN_REFERENCE_DOCUMENTS` texts that are long enough to be judged.
+    Junk and copies must not set the standard. So class shares are medians and word shares are means over documents,
+    however long, and documents with the same word histogram count once. Null is no language, and a language needs
+    `MIN_REFERENCE_DOCUMENTS` different texts that are long enough to be judged.
     """
-    texts = docs.select(F.col("lang").cast("string"), whole_text().alias("text"))
-    texts = texts.where(F.isnotnull("lang") & (F.length("text") >= CHARACTER_TOLERANCE.min_count))
-    counted = texts.select("lang", F.explode(F.array(bind(_marked(F.col("text")), _class_counts))).alias("counts"))
-    # Rounding leaves few distinct values, which keeps the exact median small.
-    shares = (F.round(F.col("counts")[place] / total(F.col("counts")), 3) for place in range(len(MARKED_CLASSES) + 2))
-    medians = F.array(*map(F.median, shares)).alias("classes")
-    languages = counted.groupBy("lang").agg(F.count(F.lit(1)).alias("documents"), medians)
-
-    uses = texts.select("lang", F.explode(words(F.col("text"))).alias("word")).groupBy("lang", "word").count()
-    by_use = Window.partitionBy("lang").orderBy(F.desc(F.col("word").rlike(r"\p{L}")), F.desc("count"), "word")
-    common = uses.withColumn("place", F.row_number().over(by_use)).where(F.col("place") <= COMMON_WORDS)
-    learned = (
-        languages.where(F.col("documents") >= MIN_REFERENCE_DOCUMENTS)
-        .join(common.groupBy("lang").agg(F.collect_list(F.struct("word", "count")).alias("common")), "lang")
-        .join(uses.groupBy("lang").agg(F.sum("count").alias("uses")), "lang")
-        .orderBy(F.desc("documents"), "lang")
-        .take(MAX_REFERENCES)
+    texts = docs.select(F.col("lang").cast("string"), "text").where(F.isnotnull("lang"))
+    common = _common_words(texts)
+    own_words = F.from_json(F.lit(json.dumps(common)), "map<string, array<string>>")[F.col("lang")]
+
+    def histograms(text: Column, _: Column) -> Column:
+        uses = measures.word_histogram(text.common, own_words, text.n_words)
+        is_judged = (text.chars >= CHARACTER_TOLERANCE.min_count) & (text.n_words > 0) & F.isnotnull(own_words)
+        return F.when(is_judged, F.array(F.struct(text.classes.alias("classes"), uses.alias("uses"))))
+
+    def shares(histogram: str, places: int) -> Column:
+        counts, exact = F.col(histogram), f"decimal({places + 1},{places})"
+        return bind(total(counts), lambda size: F.transform(counts, lambda count: (count / size).cast(exact)))
+
+    profiles = texts.select("lang", F.inline(_with_counts(common.values(), histograms)))
+    profiles = profiles.groupBy("lang", "uses").agg(F.min("classes").alias("classes"))
+    # Few decimal places keep the exact medians small, and decimal sums do not depend on their order.
+    medians = (F.median(F.col("classes")[place]) for place in range(measures.CLASSES))
+    means = (F.avg(F.get("uses", place)).cast("double") for place in range(COMMON_WORDS + 1))
+    languages = (
+        profiles.select("lang", shares("classes", 3).alias("classes"), shares("uses", 6).alias("uses"))
+        .groupBy("lang")
+        .agg(F.count(F.lit(1)), F.array(*medians), F.array_compact(F.array(*means)))
     )
-    references = {}
-    for row in learned:
-        common_shares = {word: count / row.uses for word, count in sorted(row.common)}
-        references[row.lang] = {
-            "lang": row.lang,
-            "classes": [share / (sum(row.classes) or 1) for share in row.classes],
-            "words": list(common_shares),
-            "shares": [*common_shares.values(), max(1 - sum(common_shares.values()), 0)],
-        }
-    return references
+    return {
+        lang: {"lang": lang, "classes": _normalised(classes), "words": common[lang], "shares": uses}
+        for lang, documents, classes, uses in sorted(languages.collect())
+        if documents >= MIN_REFERENCE_DOCUMENTS
+    }
 
 
 def quality(
@@ -116,22 +113,10 @@ def quality(
     A null text is empty, and fails. Repeated rows get the same result, and no other column plays a part.
     """
     known = F.from_json(F.lit(json.dumps(references)), _REFERENCES)
-    vocabulary = sorted({word for reference in references.values() for word in reference["words"]})
-
-    def measure(parsed: Column) -> Column:
-        return F.struct(
-            F.size(parsed.words).cast("long").alias("n_words"),
-            F.regexp_count(parsed.marked.rest, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
-            _repeated_words(parsed.words).cast("long").alias("n_repeat_words"),
-            parsed.marked["length"].alias("chars"),
-            _class_counts(parsed.marked).alias("classes"),
-            F.filter(parsed.words, lambda word: word.isin(vocabulary)).alias("common"),
-        )
 
     def compare(text: Column, reference: Column) -> Column:
-        uses = F.transform(reference.words, lambda word: F.size(text.common) - F.size(F.array_remove(text.common, word)))
-        histogram = bind(uses, lambda counts: F.concat(counts, F.array(text.n_words - total(counts))))
-        distances = F.array(jensen_shannon(text.classes, reference.classes), jensen_shannon(histogram, reference.shares))
+        uses = measures.word_histogram(text.common, reference.words, text.n_words)
+        distances = F.array(jensen_shannon(text.classes, reference.classes), jensen_shannon(uses, reference.shares))
 
         def with_excess(both: Column) -> Column:
             excess = F.greatest(characters.excess(both[0], text.chars), common_words.excess(both[1], text.n_words))
@@ -144,14 +129,14 @@ def quality(
         own = bind(known[F.col("lang").cast("string")], lambda reference: compare(text, reference))
         return bind(own, lambda match: F.when(match.excess <= 1, match).otherwise(others))
 
-    def judge(text: Column, match: Column) -> Column:
-        failed = (text.n_words < MIN_WORDS) | (100 * text.n_repeat_words > MAX_REPEATED_PERCENT * text.n_words)
+    def judge(text: Column, repeated: Column, match: Column) -> Column:
+        failed = (text.n_words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * text.n_words)
         return F.struct(
             text.n_words.alias("n_words"),
-            (text.chars - text.classes[0]).cast("long").alias("word_chars"),
-            text.n_symbols.alias("n_symbols"),
-            _repeated_lines(whole_text()).cast("long").alias("n_dup_lines"),
-            text.n_repeat_words.alias("n_repeat_words"),
+            text.word_chars.alias("word_chars"),
+            measures.count_matches(text.marked, SYMBOLS).cast("long").alias("n_symbols"),
+            measures.repeated_lines(whole_text()).cast("long").alias("n_dup_lines"),
+            repeated.alias("n_repeat_words"),
             failed.alias("base_failed"),
             (~failed & F.coalesce(match.excess <= 1, F.lit(True))).alias("kept"),
             match.lang.alias("reference_lang"),
@@ -159,8 +144,11 @@ def quality(
             match.distances[1].alias("word_distance"),
         )
 
-    parsed = F.struct(words(whole_text()).alias("words"), _marked(whole_text()).alias("marked"))
-    return bind(bind(parsed, measure), lambda text: bind(nearest(text), lambda match: judge(text, match)))
+    def assess(text: Column, words: Column) -> Column:
+        repeated = measures.repeated_words(words, WINDOW_WORDS).cast("long")
+        return bind(repeated, lambda count: bind(nearest(text), lambda match: judge(text, count, match)))
+
+    return _with_counts((reference["words"] for reference in references.values()), assess)
 
 
 def jensen_shannon(counts: Column, shares: Column) -> Column:
@@ -176,66 +164,43 @@ def jensen_shannon(counts: Column, shares: Column) -> Column:
     return bind(counts, lambda histogram: bind(total(histogram), lambda size: distance(histogram, size)))
 
 
-def _marked(text: Column) -> Column:
-    """The `length` of a text, its `spaces`, and the short `rest` that is left without those and the plain letters."""
-    spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
-    # Java tests a list of ASCII letters several times as fast as Unicode categories, so those go first.
-    rest = F.regexp_replace(F.regexp_replace(text, f"[ {ascii_lowercase}]+", ""), r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+", "")
-    return F.struct(F.length(text).alias("length"), spaces.alias("spaces"), rest.alias("rest"))
-
-
-def _class_counts(marked: Column) -> Column:
-    """How many characters are whitespace, plain letters, and of each of the `MARKED_CLASSES`."""
-    whitespace = marked.spaces + F.regexp_count(marked.rest, F.lit(WHITESPACE))
-    plain = marked["length"] - marked.spaces - F.length(marked.rest)
-    return F.array(whitespace, plain, *(F.regexp_count(marked.rest, F.lit(kind)) for kind in MARKED_CLASSES))
-
-
-def _repeated_lines(text: Column) -> Column:
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return bind(lines, lambda worded: F.size(worded) - F.size(F.array_distinct(worded)))
+def _with_counts(word_lists: Iterable[list[str]], body: Callable[[Column, Column], Column]) -> Column:
+    """`body` of a struct of the text's counts, whose `common` words are those in any list, and of all its words."""
+    vocabulary = sorted({word for listed in word_lists for word in listed})
 
+    def count(parsed: Column, words: Column) -> Column:
+        word_chars = parsed.chars - (F.size(parsed.pieces) - 1)
+        counts = F.struct(
+            F.size(words).cast("long").alias("n_words"),
+            word_chars.cast("long").alias("word_chars"),
+            parsed.chars.alias("chars"),
+            parsed.marked.alias("marked"),
+            measures.class_histogram(parsed.marked, parsed.chars, word_chars).alias("classes"),
+            F.filter(words, lambda word: word.isin(vocabulary)).alias("common"),
+        )
+        return bind(counts, lambda text: body(text, words))
 
-def _repeated_words(text_words: Column) -> Column:
-    """The words that some repeated window covers. Only windows whose hash repeats are spelled out and compared."""
-
-    def spelled(start: Column) -> Column:
-        window = F.concat_ws(" ", *(text_words[start + offset] for offset in range(WINDOW_WORDS)))
-        return F.struct(window.alias("window"), start.alias("start"))
-
-    def covered(starts: Column) -> Column:
-        return total(_with_later(starts, 1, lambda start, following: F.least(following - start, F.lit(WINDOW_WORDS))))
-
-    suspects = bind(F.transform(text_words, lambda word: F.xxhash64(word)), _starts_of_repeated_hashes)
-    repeated = _twins(F.transform(suspects, spelled), lambda one, other: one.window == other.window)
-    return bind(F.sort_array(repeated.start), covered)
-
-
-def _starts_of_repeated_hashes(hashes: Column) -> Column:
-    """From the hashes of words, the starts of the windows whose hash another window has too."""
-
-    def widen(narrow: Column, step: int) -> Column:
-        return _with_later(narrow, step, lambda own, later: F.shiftleft(own, step).bitwiseXOR(later))
+    parts = F.struct(
+        _pieces().alias("pieces"),
+        measures.marked_characters(whole_text()).alias("marked"),
+        F.length(whole_text()).alias("chars"),
+    )
+    return bind(parts, lambda parsed: bind(F.array_remove(parsed.pieces, ""), lambda words: count(parsed, words)))
 
-    def starts(windows: Column) -> Column:
-        # Numbers sort much faster than structs, so the start takes the place of a hash's lower half.
-        tagged = F.transform(windows, lambda number, start: number.bitwiseAND(~_LOWER_HALF).bitwiseOR(start))
-        twins = _twins(tagged, lambda one, other: F.shiftright(one, 32) == F.shiftright(other, 32))
-        found = F.transform(F.array_distinct(twins), lambda number: number.bitwiseAND(_LOWER_HALF).cast("int"))
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), found).otherwise(F.array())
 
-    count, width = F.greatest(F.size(hashes) - (WINDOW_WORDS - 1), F.lit(0)), 1
-    while step := min(width, WINDOW_WORDS - width):
-        hashes, width = widen(hashes, step), width + step
-    return bind(F.slice(hashes, 1, count), starts)
+def _pieces() -> Column:
+    return F.split(with_plain_spaces(whole_text()), " ")
 
 
-def _twins(entries: Column, alike: Callable[[Column, Column], Column]) -> Column:
-    """Both entries of every two that are neighbours when sorted, and `alike`."""
-    pairs = _with_later(F.sort_array(entries), 1, lambda one, other: F.when(alike(one, other), F.array(one, other)))
-    return F.flatten(F.filter(pairs, lambda pair: pair.isNotNull()))
+def _common_words(texts: DataFrame) -> dict[str, list[str]]:
+    """Each language's most used words that have a letter, in that order."""
+    uses = texts.select("lang", F.explode(_pieces()).alias("word")).groupBy("lang", "word").count()
+    by_use = Window.partitionBy("lang").orderBy(F.desc(F.col("word").rlike(r"\p{L}")), F.desc("count"), "word")
+    common = uses.withColumn("place", F.row_number().over(by_use)).where(F.col("place") <= COMMON_WORDS)
+    listed = F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("words")
+    languages = common.groupBy("lang").agg(listed, F.sum("count").alias("uses")).orderBy(F.desc("uses"), "lang")
+    return {row.lang: row.words for row in languages.take(MAX_REFERENCES)}
 
 
-def _with_later(entries: Column, step: int, combine: Callable[[Column, Column], Column]) -> Column:
-    """Each entry combined with the one `step` places on, or null. That is much faster than computing places."""
-    return bind(entries, lambda own: F.zip_with(own, F.slice(own, step + 1, F.size(own)), combine))
+def _normalised(shares: list[float]) -> list[float]:
+    return [share / (sum(shares) or 1) for share in shares]
