@@ -94,7 +94,7 @@ class MergeTransducer:
         return (ids, pending[sum(self._lengths[token] for token in array("i", ids)) :]) if ids else None
 
     def _merge(self, pending: bytes) -> bytes:
-        """The output of a state if the piece ends there: the pair of least rank merges first, the leftmost of equals."""
+        """A state's output if the piece ends there. The pair of least rank merges first, the leftmost of equals."""
         rank_of, parts = self._ranks.get, [_BYTES[byte] for byte in pending]
         pairs = [rank_of(pending[place : place + 2], _NO_RANK) for place in range(len(pending) - 1)]
         while pairs and (least := min(pairs)) < _NO_RANK:
@@ -125,7 +125,8 @@ class Codec:
     def encode_rows(self, rows: pa.RecordBatch) -> pa.RecordBatch:
         """The `doc_id` and `ids` of rows with a binary `text`."""
         ids_of = self._piece_ids.__getitem__
-        packed = [b"".join(map(ids_of, self._pattern.findall(text, concurrent=False))) for text in strings(rows["text"])]
+        split = (self._pattern.findall(text, concurrent=False) for text in strings(rows["text"]))
+        packed = [b"".join(map(ids_of, pieces)) for pieces in split]
         ids = list_column(np.frombuffer(b"".join(packed), np.int32), np.array([len(row) // 4 for row in packed]))
         return pa.record_batch({"doc_id": rows["doc_id"], "ids": ids})
 
@@ -152,7 +153,8 @@ class Codec:
     @cached_property
     def _spellings(self) -> pa.Array:
         tokens = {rank: token for token, rank in self.ranks.items()}
-        return pa.array([tokens.get(rank, "\N{REPLACEMENT CHARACTER}".encode()) for rank in range(max(tokens) + 2)], pa.binary())
+        unknown = "\N{REPLACEMENT CHARACTER}".encode()
+        return pa.array([tokens.get(rank, unknown) for rank in range(max(tokens) + 2)], pa.binary())
 
 
 class StreamDecoder:
