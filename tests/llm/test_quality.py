@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import AWKWARD, SYLLABLES, bag, documents, prose, runs_python, sample_rows
-from tillhouse.llm import queries
+from tillhouse.llm import quality, queries
 from tillhouse.llm.quality import assess_quality, drop_low_quality, jensen_shannon, learn_references
+from tillhouse.sources.scratch import materialize
 
 SCHEMA = "doc_id long, text string, lang string"
 BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -77,9 +78,12 @@ def test_no_rows_give_no_rows(spark):
     assert assess_quality(documents(spark, [], schema=SCHEMA)).count() == 0
 
 
-def test_the_sample_corpus_is_judged_as_labelled_without_python(spark, samples):
+def test_the_sample_corpus_is_judged_as_labelled_without_python(spark, samples, monkeypatch):
+    stored = []
+    monkeypatch.setattr(quality, "materialize", lambda rows: stored.append(rows) or materialize(rows))
     verdicts = queries.quality_verdicts(spark, str(samples / "sf0.01"))
     assert bag(verdicts, *BASE) == Counter(brute_force(*row) for row in sample_rows(samples / "sf0.01"))
     labelled = verdicts.where("not base_failed").join(spark.read.parquet(f"{samples}/sf0.01/labels.parquet"), "doc_id")
     outcomes = bag(labelled, "quality", "kept")
-    assert outcomes[1, False] == 0 and outcomes[0, True] <= 0.05 * outcomes[0, False] and not runs_python(verdicts)
+    assert outcomes[1, False] == 0 and outcomes[0, True] <= 0.05 * outcomes[0, False]
+    assert not any(map(runs_python, [*stored, verdicts]))

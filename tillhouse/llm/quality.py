@@ -6,7 +6,7 @@ Everything here is built-in Spark functions, and no text is shuffled.
 """
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import text_measures as measures
 from tillhouse.llm.expressions import bind, doc_id, total, whole_text, with_plain_spaces
+from tillhouse.sources.scratch import materialize
 
 MIN_WORDS = 10
 WINDOW_WORDS = 5
@@ -25,6 +26,7 @@ MIN_REFERENCE_DOCUMENTS = 5
 # References become part of the plan. Rarer languages are compared with the nearest of these.
 MAX_REFERENCES = 256
 
+_BASE_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _REFERENCES = "map<string, struct<lang: string, classes: array<double>, words: array<string>, shares: array<double>>>"
 
 
@@ -51,14 +53,25 @@ WORD_TOLERANCE = Tolerance(distance=0.28, allowance=7, min_count=25)
 
 
 def assess_quality(docs: DataFrame, references: dict[str, dict] | None = None) -> DataFrame:
-    """Each row's `doc_id` and the fields of its `quality`, against the references of `docs` unless others are given."""
-    references = learn_references(docs) if references is None else references
-    return docs.select(doc_id(), F.inline(F.array(quality(references))))
+    """Measure each whole text, in which words are runs between ASCII whitespace. Returns for each row its `doc_id` and
+
+    - `n_words`; `word_chars`, their code points; `n_symbols`; `n_dup_lines`, the lines with a word that equal an
+      earlier one; and `n_repeat_words`, the words in five-word windows that the text has more than once.
+    - `base_failed`: fewer than ten words, or more than a fifth of them repeated.
+    - `kept`: the base rules hold, and both distances are within their tolerance or there are no references.
+    - `char_distance` and `word_distance` from the reference `reference_lang`. That is the row's `lang`, or the nearest
+      language if the text is too far from that, or it is null or has no reference.
+
+    The references are those of `docs` unless others are given. A null text is empty, and fails. Repeated rows get the
+    same result. Ids are passed on as they are, also null. Other columns are ignored, and no rows give no rows.
+    """
+    verdict = ("base_failed", "kept", "reference_lang", "char_distance", "word_distance")
+    return _judged(docs, doc_id(), references).select(F.col("row").alias("doc_id"), *_BASE_MEASURES, *verdict)
 
 
 def drop_low_quality(docs: DataFrame, references: dict[str, dict] | None = None) -> DataFrame:
     """The rows that `assess_quality` keeps, with all their columns."""
-    return docs.where(quality(learn_references(docs) if references is None else references)["kept"])
+    return _judged(docs, F.struct("*"), references).where("kept").select("row.*")
 
 
 def learn_references(docs: DataFrame) -> dict[str, dict]:
@@ -68,133 +81,122 @@ def learn_references(docs: DataFrame) -> dict[str, dict]:
     however long, and documents with the same word histogram count once. Null is no language, and a language needs
     `MIN_REFERENCE_DOCUMENTS` different texts that are long enough to be judged.
     """
-    texts = docs.select(F.col("lang").cast("string"), "text").where(F.isnotnull("lang"))
-    common = _common_words(texts)
-    own_words = F.from_json(F.lit(json.dumps(common)), "map<string, array<string>>")[F.col("lang")]
+    common = _common_words(docs)
+    return _references(_measured(docs, doc_id(), common), common)
 
-    def histograms(text: Column, _: Column) -> Column:
-        uses = measures.word_histogram(text.common, own_words, text.n_words)
-        is_judged = (text.chars >= CHARACTER_TOLERANCE.min_count) & (text.n_words > 0) & F.isnotnull(own_words)
-        return F.when(is_judged, F.array(F.struct(text.classes.alias("classes"), uses.alias("uses"))))
 
-    def shares(histogram: str, places: int) -> Column:
-        counts, exact = F.col(histogram), f"decimal({places + 1},{places})"
-        return bind(total(counts), lambda size: F.transform(counts, lambda count: (count / size).cast(exact)))
-
-    profiles = texts.select("lang", F.inline(_with_counts(common.values(), histograms)))
-    profiles = profiles.groupBy("lang", "uses").agg(F.min("classes").alias("classes"))
-    # Few decimal places keep the exact medians small, and decimal sums do not depend on their order.
-    medians = (F.median(F.col("classes")[place]) for place in range(measures.CLASSES))
-    means = (F.avg(F.get("uses", place)).cast("double") for place in range(COMMON_WORDS + 1))
-    languages = (
-        profiles.select("lang", shares("classes", 3).alias("classes"), shares("uses", 6).alias("uses"))
-        .groupBy("lang")
-        .agg(F.count(F.lit(1)), F.array(*medians), F.array_compact(F.array(*means)))
-    )
-    return {
-        lang: {"lang": lang, "classes": _normalised(classes), "words": common[lang], "shares": uses}
-        for lang, documents, classes, uses in sorted(languages.collect())
-        if documents >= MIN_REFERENCE_DOCUMENTS
-    }
+def jensen_shannon(counts: Column, shares: Column) -> Column:
+    """The distance, from 0 to 1, of a histogram from a distribution. It is null if the histogram is empty."""
 
+    def surprise(one: Column, other: Column) -> Column:
+        return F.when(one > 0, one * F.log2(2 * one / (one + other))).otherwise(0.0)
 
-def quality(
-    references: dict[str, dict], characters: Tolerance = CHARACTER_TOLERANCE, common_words: Tolerance = WORD_TOLERANCE
-) -> Column:
-    """A struct of measures of a row's whole `text`, in which words are runs between ASCII whitespace.
+    def distance(histogram: Column, size: Column) -> Column:
+        terms = F.zip_with(histogram, shares, lambda n, share: surprise(n / size, share) + surprise(share, n / size))
+        return F.when(size > 0, F.sqrt(F.greatest(total(terms) / 2, F.lit(0.0))))
 
-    - `n_words`; `word_chars`, their code points; `n_symbols`; `n_dup_lines`, the lines with a word that equal an
-      earlier one; and `n_repeat_words`, the words in five-word windows that the text has more than once.
-    - `base_failed`: fewer than ten words, or more than a fifth of them repeated.
-    - `char_distance` and `word_distance` from the reference `reference_lang`. That is the row's `lang`, or the nearest
-      language if the text is too far from that, or it is null or has no reference.
-    - `kept`: the base rules hold, and both distances are within their tolerance or there are no references.
+    return bind(counts, lambda histogram: bind(total(histogram), lambda size: distance(histogram, size)))
 
-    A null text is empty, and fails. Repeated rows get the same result, and no other column plays a part.
-    """
-    known = F.from_json(F.lit(json.dumps(references)), _REFERENCES)
 
-    def compare(text: Column, reference: Column) -> Column:
-        uses = measures.word_histogram(text.common, reference.words, text.n_words)
-        distances = F.array(jensen_shannon(text.classes, reference.classes), jensen_shannon(uses, reference.shares))
+def _judged(docs: DataFrame, row: Column, references: dict[str, dict] | None) -> DataFrame:
+    common = _common_words(docs) if references is None else {lang: own["words"] for lang, own in references.items()}
+    measured = _measured(docs, row, common)
+    references = _references(measured, common) if references is None else references
+    match = _best_match(F.from_json(F.lit(json.dumps(references)), _REFERENCES))
+    words = F.col("n_words")
+    failed = (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * words)
+    return measured.withColumn("match", F.explode(F.array(match))).withColumns(
+        {
+            "base_failed": failed,
+            "kept": ~failed & F.coalesce(F.col("match.excess") <= 1, F.lit(True)),
+            "reference_lang": F.col("match.lang"),
+            "char_distance": F.col("match.distances")[0],
+            "word_distance": F.col("match.distances")[1],
+        }
+    )
 
-        def with_excess(both: Column) -> Column:
-            excess = F.greatest(characters.excess(both[0], text.chars), common_words.excess(both[1], text.n_words))
-            return F.struct(excess.alias("excess"), reference.lang.alias("lang"), both.alias("distances"))
 
-        return F.when(F.isnotnull(reference), bind(distances, with_excess))
+def _measured(docs: DataFrame, row: Column, common: Mapping[str, list[str]]) -> DataFrame:
+    """Store `row` with the base measures, the histograms `classes` and `uses`, and the words `common` in any language.
 
-    def nearest(text: Column) -> Column:
-        others = F.array_min(F.transform(F.map_values(known), lambda reference: compare(text, reference)))
-        own = bind(known[F.col("lang").cast("string")], lambda reference: compare(text, reference))
-        return bind(own, lambda match: F.when(match.excess <= 1, match).otherwise(others))
+    This is the costly pass over the texts. Both the references and the verdicts are made from its result.
+    """
+    vocabulary = sorted({word for listed in common.values() for word in listed})
+    own_words = F.from_json(F.lit(json.dumps(common)), "map<string, array<string>>")[F.col("lang")]
 
-    def judge(text: Column, repeated: Column, match: Column) -> Column:
-        failed = (text.n_words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * text.n_words)
+    def measure(text: Column, words: Column, candidates: Column) -> Column:
+        word_chars = text.chars - (F.size(text.pieces) - 1)
+        base = [F.size(words), word_chars, measures.count_matches(text.marked, SYMBOLS)]
+        base += [measures.repeated_lines(whole_text()), measures.repeated_words(words, WINDOW_WORDS)]
         return F.struct(
-            text.n_words.alias("n_words"),
-            text.word_chars.alias("word_chars"),
-            measures.count_matches(text.marked, SYMBOLS).cast("long").alias("n_symbols"),
-            measures.repeated_lines(whole_text()).cast("long").alias("n_dup_lines"),
-            repeated.alias("n_repeat_words"),
-            failed.alias("base_failed"),
-            (~failed & F.coalesce(match.excess <= 1, F.lit(True))).alias("kept"),
-            match.lang.alias("reference_lang"),
-            match.distances[0].alias("char_distance"),
-            match.distances[1].alias("word_distance"),
+            *(count.cast("long").alias(name) for name, count in zip(_BASE_MEASURES, base, strict=True)),
+            text.chars.alias("chars"),
+            measures.class_histogram(text.marked, text.chars, word_chars).alias("classes"),
+            measures.word_histogram(candidates, own_words, F.size(words)).alias("uses"),
+            F.array_join(candidates, " ").alias("common"),
         )
 
-    def assess(text: Column, words: Column) -> Column:
-        repeated = measures.repeated_words(words, WINDOW_WORDS).cast("long")
-        return bind(repeated, lambda count: bind(nearest(text), lambda match: judge(text, count, match)))
+    def with_words(text: Column, words: Column) -> Column:
+        return bind(F.filter(words, lambda word: word.isin(vocabulary)), lambda found: measure(text, words, found))
 
-    return _with_counts((reference["words"] for reference in references.values()), assess)
+    parts = F.struct(
+        _pieces().alias("pieces"),
+        measures.marked_characters(whole_text()).alias("marked"),
+        F.length(whole_text()).alias("chars"),
+    )
+    counts = bind(parts, lambda text: bind(F.array_remove(text.pieces, ""), lambda words: with_words(text, words)))
+    texts = docs.select(row.alias("row"), F.col("lang").cast("string"), "text")
+    return materialize(texts.select("row", "lang", F.inline(F.array(counts))))
 
 
-def jensen_shannon(counts: Column, shares: Column) -> Column:
-    """The distance, from 0 to 1, of a histogram from a distribution. It is null if the histogram is empty."""
+def _references(measured: DataFrame, common: Mapping[str, list[str]]) -> dict[str, dict]:
+    def share(histogram: str, place: int, size: str, decimals: int) -> Column:
+        return (F.get(histogram, place) / F.col(size)).cast(f"decimal({decimals + 1},{decimals})")
 
-    def surprise(one: Column, other: Column) -> Column:
-        return F.when(one > 0, one * F.log2(2 * one / (one + other))).otherwise(0.0)
+    judged = (F.col("chars") >= CHARACTER_TOLERANCE.min_count) & (F.col("n_words") > 0) & F.isnotnull("uses")
+    distinct = measured.where(judged).groupBy("lang", "n_words", "uses").agg(F.min("classes").alias("classes"))
+    # Few decimal places keep the exact medians small, and decimal sums do not depend on their order.
+    medians = F.array(*(F.median(share("classes", place, "size", 3)) for place in range(measures.CLASSES)))
+    means = F.array(*(F.avg(share("uses", place, "n_words", 6)).cast("double") for place in range(COMMON_WORDS + 1)))
+    languages = distinct.withColumn("size", total(F.col("classes"))).groupBy("lang")
+    return {
+        lang: {"lang": lang, "classes": _normalised(classes), "words": common[lang], "shares": _normalised(uses)}
+        for lang, documents, classes, uses in sorted(languages.agg(F.count(F.lit(1)), medians, means).collect())
+        if documents >= MIN_REFERENCE_DOCUMENTS
+    }
 
-    def distance(histogram: Column, size: Column) -> Column:
-        terms = F.zip_with(histogram, shares, lambda n, share: surprise(n / size, share) + surprise(share, n / size))
-        return F.when(size > 0, F.sqrt(F.greatest(total(terms) / 2, F.lit(0.0))))
 
-    return bind(counts, lambda histogram: bind(total(histogram), lambda size: distance(histogram, size)))
+def _best_match(references: Column) -> Column:
+    """The `excess`, `lang` and `distances` of a measured row's own reference if that fits, else of the nearest."""
+
+    def compare(reference: Column, uses: Column) -> Column:
+        def with_excess(both: Column) -> Column:
+            by_characters = CHARACTER_TOLERANCE.excess(both[0], F.col("chars"))
+            excess = F.greatest(by_characters, WORD_TOLERANCE.excess(both[1], F.col("n_words")))
+            return F.struct(excess.alias("excess"), reference.lang.alias("lang"), both.alias("distances"))
 
+        distances = F.array(jensen_shannon(F.col("classes"), reference.classes), jensen_shannon(uses, reference.shares))
+        return F.when(F.isnotnull(reference), bind(distances, with_excess))
 
-def _with_counts(word_lists: Iterable[list[str]], body: Callable[[Column, Column], Column]) -> Column:
-    """`body` of a struct of the text's counts, whose `common` words are those in any list, and of all its words."""
-    vocabulary = sorted({word for listed in word_lists for word in listed})
+    def nearest(candidates: Column) -> Column:
+        def recount(reference: Column) -> Column:
+            return compare(reference, measures.word_histogram(candidates, reference.words, F.col("n_words")))
 
-    def count(parsed: Column, words: Column) -> Column:
-        word_chars = parsed.chars - (F.size(parsed.pieces) - 1)
-        counts = F.struct(
-            F.size(words).cast("long").alias("n_words"),
-            word_chars.cast("long").alias("word_chars"),
-            parsed.chars.alias("chars"),
-            parsed.marked.alias("marked"),
-            measures.class_histogram(parsed.marked, parsed.chars, word_chars).alias("classes"),
-            F.filter(words, lambda word: word.isin(vocabulary)).alias("common"),
-        )
-        return bind(counts, lambda text: body(text, words))
+        return F.array_min(F.transform(F.map_values(references), recount))
 
-    parts = F.struct(
-        _pieces().alias("pieces"),
-        measures.marked_characters(whole_text()).alias("marked"),
-        F.length(whole_text()).alias("chars"),
-    )
-    return bind(parts, lambda parsed: bind(F.array_remove(parsed.pieces, ""), lambda words: count(parsed, words)))
+    own = bind(references[F.col("lang")], lambda reference: compare(reference, F.col("uses")))
+    others = bind(F.array_remove(F.split("common", " "), ""), nearest)
+    return bind(own, lambda match: F.when(match.excess <= 1, match).otherwise(others))
 
 
 def _pieces() -> Column:
     return F.split(with_plain_spaces(whole_text()), " ")
 
 
-def _common_words(texts: DataFrame) -> dict[str, list[str]]:
+def _common_words(docs: DataFrame) -> dict[str, list[str]]:
     """Each language's most used words that have a letter, in that order."""
-    uses = texts.select("lang", F.explode(_pieces()).alias("word")).groupBy("lang", "word").count()
+    words = docs.select(F.col("lang").cast("string"), F.explode(_pieces()).alias("word"))
+    uses = words.where(F.isnotnull("lang")).groupBy("lang", "word").count()
     by_use = Window.partitionBy("lang").orderBy(F.desc(F.col("word").rlike(r"\p{L}")), F.desc("count"), "word")
     common = uses.withColumn("place", F.row_number().over(by_use)).where(F.col("place") <= COMMON_WORDS)
     listed = F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("words")
@@ -202,5 +204,6 @@ def _common_words(texts: DataFrame) -> dict[str, list[str]]:
     return {row.lang: row.words for row in languages.take(MAX_REFERENCES)}
 
 
-def _normalised(shares: list[float]) -> list[float]:
+def _normalised(shares: list[float | None]) -> list[float]:
+    shares = [share for share in shares if share is not None]
     return [share / (sum(shares) or 1) for share in shares]

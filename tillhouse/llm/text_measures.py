@@ -65,26 +65,27 @@ def repeated_lines(text: Column) -> Column:
 
 
 def repeated_words(words: Column, width: int) -> Column:
-    """The words in windows of `width` that occur more than once. Only windows whose hash repeats are compared."""
+    """The words in windows of `width`, three or more, that occur twice. Only those whose hash repeats are compared."""
 
-    def covered(windows: Column, hashes: Column) -> Column:
-        def spelled(tag: Column) -> Column:
-            place = tag.bitwiseAND(_LOWER_HALF).cast("int")
-            return F.struct(windows[place].alias("window"), place.alias("place"))
+    def spelled(tag: Column) -> Column:
+        end = tag.bitwiseAND(_LOWER_HALF).cast("int")
+        window = F.array(*(F.get(words, end - back) for back in range(width)))
+        return F.struct(window.alias("window"), end.alias("end"))
 
-        # Numbers sort much faster than structs, so a window's place goes into the lower half of its hash.
-        tags = F.transform(hashes, lambda number, place: F.shiftleft(number, 32).bitwiseOR(place))
+    def covered(hashes: Column) -> Column:
+        # Numbers sort much faster than structs, so the place where a window ends becomes the lower half of its hash.
+        tags = F.transform(hashes, lambda number, end: F.shiftleft(number, 32).bitwiseOR(end))
         suspects = F.array_distinct(_twins(tags, lambda one, other: F.shiftright(one, 32) == F.shiftright(other, 32)))
         repeats = _twins(F.transform(suspects, spelled), lambda one, other: one.window == other.window)
-        own_words = _with_next(F.sort_array(repeats.place), lambda place, later: F.least(later - place, F.lit(width)))
+        own_words = _with_next(F.sort_array(repeats.end), lambda end, later: F.least(later - end, F.lit(width)))
         return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), total(own_words)).otherwise(0)
 
-    def count(windows: Column) -> Column:
-        return bind(F.transform(windows, lambda window: F.xxhash64(window)), lambda hashes: covered(windows, hashes))
+    def hashed_with_earlier(entries: Column, padding: list) -> Column:
+        return F.zip_with(entries, F.concat(F.lit(padding), entries), lambda own, earlier: F.xxhash64(own, earlier))
 
-    # The windows that reach over either end are each padded differently, so none of them equals another.
-    delayed = (F.concat(F.array_repeat(F.lit(""), delay), words) for delay in range(1, width))
-    return bind(F.arrays_zip(words, *delayed), count)
+    # A window's hash is that of its first and its last two words. Windows that reach over an end all differ.
+    hashes = bind(hashed_with_earlier(words, [""]), lambda pairs: hashed_with_earlier(pairs, [0] * (width - 2)))
+    return F.when(F.size(words) > width, bind(hashes, covered)).otherwise(0)
 
 
 def _twins(entries: Column, alike: Callable[[Column, Column], Column]) -> Column:
