@@ -11,7 +11,7 @@ from tillhouse.session import run_together
 from tillhouse.sources.catalog import ForeignDatabase
 from tillhouse.sources.files import Folder
 from tillhouse.sources.revise import revise_keys
-from tillhouse.sources.scratch import materialize, rounds, scratch_folder, scratch_scope, shared_folder
+from tillhouse.sources.scratch import loop_storage, materialize, scratch_folder, scratch_scope, shared_folder
 from tillhouse.sources.warehouse import ConcurrentChange, MissingTable, Target, Warehouse
 
 
@@ -145,11 +145,11 @@ def test_sharing_never_drops_somebody_elses_database(spark, warehouse):
         warehouse.share("precious")
 
 
-def test_a_loop_frees_each_round_once_the_next_is_stored(spark):
+def test_a_loop_frees_each_result_once_the_next_is_stored(spark):
     def exists(stored):
         return Path(stored.inputFiles()[0].removeprefix("file:")).exists()
 
-    with rounds(spark) as store:
+    with loop_storage(spark) as store:
         first = store(spark.range(3))
         second = store(first.where("id > 0"))
         assert (exists(first), exists(second), second.count()) == (False, True, 2)

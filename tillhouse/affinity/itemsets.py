@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.affinity.overlap import shared_baskets
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.scratch import materialize, rounds
+from tillhouse.sources.scratch import loop_storage, materialize
 
 
 def frequent_sets(rows: DataFrame, min_baskets: int) -> DataFrame:
@@ -31,7 +31,7 @@ def frequent_sets(rows: DataFrame, min_baskets: int) -> DataFrame:
         offered = lookup(held, extensions, "items").join(bought, bought.columns, "left_semi")
         return offered.select("basket", F.array_append("items", F.col("product_id")).alias("items"))
 
-    with rounds(rows.sparkSession) as store:
+    with loop_storage(rows.sparkSession) as store:
         singles = bought.select("basket", F.array("product_id").alias("items"))
         held = holding(singles, pairs.select(_prefix().alias("items"), _last().alias("product_id")))
         while not (extensions := materialize(_extensions(found[-1], pairs))).isEmpty():

@@ -10,7 +10,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.sizing import is_small, shuffle_partitions
 from tillhouse.operators.skew import SLICE, find_hot_keys
 from tillhouse.session import cached
-from tillhouse.sources.scratch import materialize, rounds
+from tillhouse.sources.scratch import loop_storage, materialize
 
 ITERATIONS_PER_WRITE = 5
 _DIRECTIONS = (("low", "high"), ("high", "low"))
@@ -22,7 +22,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014), which flatten even a long chain in a few iterations and never gather a node's neighbours.
     """
-    with rounds(edges.sparkSession) as store:
+    with loop_storage(edges.sparkSession) as store:
         edges = store(edges.select("high", "low"))
         while not _is_forest_of_stars(edges):
             edges = store(_small_star(store(_large_star(edges))))

@@ -53,13 +53,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def rounds(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A `materialize` for loops, which frees each round once the next is stored, and the last at the end."""
+def loop_storage(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `materialize` for loops, which frees each result once the next is stored, and the last at the end."""
     with ExitStack() as held:
 
         def store(rows: DataFrame) -> DataFrame:
             with held.pop_all():
-                return _store(rows, held.enter_context(Folder(spark, shared_folder(spark)).temporary_folder("round")))
+                return _store(rows, held.enter_context(Folder(spark, shared_folder(spark)).temporary_folder("loop")))
 
         yield store
 

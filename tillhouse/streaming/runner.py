@@ -72,7 +72,7 @@ def start_file_job(
         step(change, files)
 
     def portions(batch: DataFrame) -> Iterable[_Work]:
-        # Spark's file source keeps these same paths on the driver.
+        # Spark's file source keeps these same paths in memory.
         waiting = sorted(batch.groupBy("file_name").agg(F.collect_list("path")).collect())
         size = files_per_batch or max(len(waiting), 1)
         return (partial(take, dict(waiting[start : start + size])) for start in range(0, len(waiting), size))
