@@ -16,11 +16,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import bounds_of, hash_windows, mix, owners, ranges, runs
+from tillhouse.llm.arrays import hash_windows, mix, owners, ranges, runs
 from tillhouse.llm.expressions import bind, doc_id, text_bytes, text_hash
 from tillhouse.llm.suffix_array import common_prefixes, suffix_array
 from tillhouse.llm.tasks import flat_values, list_column, map_chunks, map_groups, parcels
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import loop_storage, materialize
 
 # The windows of a passage all start in one page of its text, so that even a huge text is cut into small passages.
 PAGE_BYTES = 1 << 12
@@ -79,16 +79,18 @@ def _suspect_passages(texts: DataFrame, width: int) -> DataFrame:
     """
     stretches = map_chunks(texts.drop("doc_id"), lambda rows: _stretches(rows, width), _STRETCHES, ANCHOR_CHUNK_BYTES)
     region = F.shiftright("text_hash", 1) + F.floor(F.col("first") / REGION_BYTES)
-    anchors = stretches.groupBy("anchor").agg(F.sum("times").alias("times"), F.min(region).alias("home"))
-    repeated = materialize(anchors.where(F.col("times") > 1))
-    windows_per_anchor = width / 4 + 1
-    shards = math.ceil((repeated.agg(F.sum("times")).first()[0] or 1) * windows_per_anchor / SHARD_BYTES)
-
-    places = materialize(
-        stretches.join(repeated.select("anchor", F.pmod(F.xxhash64("home"), shards).alias("shard")), "anchor")
-        .groupBy(*_KEY, "shard", F.floor(F.col("first") / PAGE_BYTES).alias("page"))
-        .agg(F.min("first").alias("start"), (F.max("last") + width).alias("end"))
-    )
+    with loop_storage(texts.sparkSession) as store_briefly:
+        stretches = store_briefly(stretches)
+        anchors = stretches.groupBy("anchor").agg(F.sum("times").alias("times"), F.min(region).alias("home"))
+        repeated = materialize(anchors.where(F.col("times") > 1))
+        windows_per_anchor = width / 4 + 1
+        shards = math.ceil((repeated.agg(F.sum("times")).first()[0] or 1) * windows_per_anchor / SHARD_BYTES)
+        homes = repeated.select("anchor", F.pmod(F.xxhash64("home"), shards).alias("shard"))
+        places = materialize(
+            stretches.join(homes.hint("shuffle_hash"), "anchor")
+            .groupBy(*_KEY, "shard", F.floor(F.col("first") / PAGE_BYTES).alias("page"))
+            .agg(F.min("first").alias("start"), (F.max("last") + width).alias("end"))
+        )
     sizes = places.groupBy("shard").agg(F.ceil(F.sum(F.col("end") - F.col("start")) / SLICE_BYTES).alias("slices"))
     return places.join(materialize(sizes), "shard")
 
@@ -128,22 +130,32 @@ def _sort_shard(passages: pa.Table, width: int) -> pa.Table:
     A span with a digest of zero is a repeat. If the shard has other slices, each distinct window is a finding too, and
     a repeat if one of them has the same digest. It is given as an empty span if it is known as a repeat already.
     """
+    # Identical passages are sorted once. All their windows repeat, so the further copies are spans as they stand.
+    numbers = passages["text"].combine_chunks().dictionary_encode().indices
+    _, originals, twins = np.unique(numbers, return_index=True, return_counts=True)
+    passages = passages.take(np.append(originals, np.setdiff1d(np.arange(passages.num_rows), originals)))
     data, bounds = flat_values(passages["text"])
-    passage = owners(np.diff(bounds))
+    further = bounds[len(originals) :]
+    passage, data = owners(np.diff(bounds)), data[: further[0]]
+
     order = suffix_array(data)
     window_numbers = np.cumsum(common_prefixes(data, order) < width)
-    is_whole = (np.arange(len(data)) + width <= bounds[1:][passage])[order]
-    order = order[is_whole]
-    starts, copies = runs(window_numbers[is_whole])
+    whole = np.flatnonzero((np.arange(len(data)) + width <= bounds[1:][passage[: len(data)]])[order])
+    order = order[whole]
+    starts, copies = runs(window_numbers[whole])
+    is_repeat = np.zeros(len(data), bool)
+    is_repeat[order] = np.repeat(copies > 1, copies) | (twins > 1)[passage[order]]
 
-    repeats = np.sort(order[np.repeat(copies > 1, copies)])
+    repeats = np.flatnonzero(is_repeat)
     firsts, lengths = runs(repeats - np.arange(len(repeats)), passage[repeats])
-    positions, lengths = repeats[firsts], lengths - 1 + width
+    positions = np.append(repeats[firsts], further[:-1])
+    lengths = np.append(lengths - 1 + width, np.diff(further))
     shard, digests = passages["shard"][0].as_py(), np.zeros((2, len(positions)), np.uint64)
     address = np.full(len(positions), shard)
     if (slices := passages["slices"][0].as_py()) > 1:
         windows = np.array([hash_windows(data, width, 2 * shard + half)[order[starts]] | 1 for half in range(2)])
-        positions, lengths = np.append(positions, order[starts]), np.append(lengths, np.where(copies > 1, 0, width))
+        positions = np.append(positions, order[starts])
+        lengths = np.append(lengths, np.where(is_repeat[order[starts]], 0, width))
         digests = np.hstack([digests, windows])
         spread = mix(mix(windows[0]) % np.uint64(slices), seed=shard) >> 1
         address = np.append(address, spread.astype(np.int64))

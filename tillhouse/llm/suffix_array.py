@@ -101,11 +101,11 @@ def _induce(data: np.ndarray, smaller: np.ndarray, run_ending_at: np.ndarray) ->
 
     for byte in np.flatnonzero(np.diff(bounds)):
         run_ends = order[bounds[byte] : free[byte]]
-        run_ends = run_ends[run_ending_at[run_ends] > 1]
-        rest = run_ending_at[run_ends] - 1
-        depths = ranges(1, rest)
-        unrolled = (np.repeat(run_ends, rest) - depths)[np.argsort(depths, kind="stable")]
-        order[free[byte] : free[byte] + len(unrolled)] = unrolled
+        if len(run_ends := run_ends[run_ending_at[run_ends] > 1]):
+            rest = run_ending_at[run_ends] - 1
+            depths = ranges(1, rest)
+            unrolled = (np.repeat(run_ends, rest) - depths)[np.argsort(depths, kind="stable")]
+            order[free[byte] : free[byte] + len(unrolled)] = unrolled
 
         before = order[bounds[byte] : bounds[byte + 1]] - 1
         before = before[np.flatnonzero((before >= 0) & (data[before] > byte))]
