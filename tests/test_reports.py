@@ -175,6 +175,11 @@ def test_a_years_report_reads_only_that_year_and_three_columns(shop_star):
     assert "ReadSchema: struct<order_date:timestamp_ntz,store_id:bigint,total_sale:decimal(10,2)>" in plan
 
 
+def test_a_report_on_landed_data_cleans_the_product_master_once(spark, awkward_landing):
+    plan = physical_plan(queries.monthly_volatility(spark, awkward_landing))
+    assert 0 < len(re.findall(r"Location: .*staging_products", plan)) <= 2
+
+
 def test_no_dimension_is_broadcast_beyond_the_limit(unbroadcast, loaded_shop):
     star = stored_star(Warehouse(unbroadcast, loaded_shop.folder.path).snapshot())
     broadcast = re.findall(r"\) BroadcastExchange\nInput \[\d+]: \[(\w+)", physical_plan(standard.yearly_rollup(star)))

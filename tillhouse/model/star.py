@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tillhouse.functions.text import folded
 from tillhouse.model.dimensions import Dimensions, build_dimensions, known_customers
 from tillhouse.model.facts import screen_sales
 from tillhouse.operators.joins import lookup
+from tillhouse.session import run_together
 from tillhouse.sources.landing import Staging, read_staging
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Snapshot
@@ -29,9 +31,13 @@ class Star(Dimensions):
 
 def build_star(staging: Staging) -> Star:
     """The star that a load of `staging` would store. Its fact is a lazy frame."""
-    dimensions = build_dimensions(staging.products, staging.customers)
-    # The fact asks only which customers exist, which needs no choice among their rows.
-    sales = screen_sales(staging.transactions, replace(dimensions, customers=known_customers(staging.customers)))
+    dimensions, customer_ids = run_together(
+        staging.products.sparkSession,
+        partial(build_dimensions, staging.products, staging.customers),
+        # The fact asks only which customers exist, which needs no choice among their rows.
+        partial(materialize, known_customers(staging.customers)),
+    )
+    sales = screen_sales(staging.transactions, replace(dimensions, customers=customer_ids))
     return Star(**vars(dimensions), sales=sales.accepted())
 
 
@@ -103,7 +109,7 @@ def named_revenue(star: Star, **periods: Column) -> DataFrame:
     """
     revenue = star.sales.groupBy("product_id", "store_id", *(period.alias(name) for name, period in periods.items()))
     sold = revenue.agg(revenue_sum().alias("revenue")).join(_supplied_products(star), "product_id")
-    return lookup(sold, star.stores, "store_id")
+    return sold.join(star.stores, "store_id")
 
 
 def _supplied_products(star: Star) -> DataFrame:
