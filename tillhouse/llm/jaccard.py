@@ -30,6 +30,8 @@ SETS_PER_SIDE = 1024
 TOKENS_PER_SIDE = 500_000
 # Sending a set to one more meeting costs about as much as comparing it with this many sets there.
 COPY_COST = 200
+# Subsets grow with the square of a set's prefix, so a set whose prefix is longer than this never counts as small.
+LONGEST_SMALL_PREFIX = 24
 # A matrix product fills about this many cells in the time that it takes to follow one entry of an inverted list.
 CELLS_PER_LIST_ENTRY = 256
 CELLS_PER_STEP = 1 << 20
@@ -69,6 +71,8 @@ def similarity_components(
     sets = materialize(sets.withColumn("node", F.monotonically_increasing_id()))
     if boundary is None:
         boundary = cheapest_boundary(_costs_by_size(sets))
+    if boundary * (1 - similarity) > LONGEST_SMALL_PREFIX:
+        boundary = math.floor(LONGEST_SMALL_PREFIX / (1 - similarity))
     links = _find_links(sets.withColumn("meetings", _meetings(boundary, similarity)), similarity, count_links)
 
     placed = hopeful.join(_linked_profiles(sets, links, similarity), "profile", "left")
