@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.model.star import Star
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup_once
 from tillhouse.schemas import MONEY
 
 # HyperLogLog with 2**14 registers has a standard error of about 0.8%.
@@ -22,7 +22,7 @@ def buyers_rollup(star: Star) -> DataFrame:
     levels = ["year", "store_id", "supplier_id"]
     supplied = star.products.where(F.isnotnull("supplier_id")).select("product_id", "supplier_id")
     return (
-        lookup(star.sales.where(F.isnotnull("store_id")), supplied, "product_id")
+        lookup_once(star.sales.where(F.isnotnull("store_id")), supplied, "product_id")
         .withColumn("year", F.year("order_date"))
         .groupBy(*levels)
         .agg(F.count(F.lit(1)).alias("orders"), F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("buyers"))
