@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import at, frame, physical_plan, rows, sales_frame
-from tillhouse.model.star import Star
+from tillhouse.model.star import Star, named_sales
 from tillhouse.operators import sizing
 from tillhouse.operators.joins import flag_known, lookup, lookup_once
 from tillhouse.reports.estimates import buyers_rollup
@@ -81,3 +81,10 @@ def test_the_buyers_rollup_computes_its_fact_once(spark, limit):
     computed, star = counting_star(limited(spark, limit))
     assert rows(buyers_rollup(star), "order_count", "buyers_estimate") == [(300, 7)] * 4
     assert computed.value == 300
+
+
+@pytest.mark.parametrize("limit", ["1k", "-1"])
+def test_the_star_join_computes_its_fact_once(spark, limit):
+    computed, star = counting_star(limited(spark, limit))
+    assert rows(named_sales(star), "product_name", "supplier_name", "store_name") == [("Mug", "Acme", "North")] * 300
+    assert computed.value == 300

@@ -13,7 +13,7 @@ from tillhouse.functions.money import revenue_sum
 from tillhouse.functions.text import folded
 from tillhouse.model.dimensions import Dimensions, build_dimensions, known_customers
 from tillhouse.model.facts import screen_sales
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup_once
 from tillhouse.session import run_together
 from tillhouse.sources.landing import Staging, read_staging
 from tillhouse.sources.scratch import materialize
@@ -97,8 +97,8 @@ def with_product(per_product: DataFrame, star: Star, *columns: str) -> DataFrame
 
 def named_sales(star: Star) -> DataFrame:
     """The star join: each sale that has a product, a supplier and a store, with the names of all three."""
-    supplied = lookup(star.sales, _supplied_products(star), "product_id")
-    named = lookup(supplied, star.stores, "store_id", keys_from=star.sales)
+    supplied = lookup_once(star.sales, _supplied_products(star), "product_id")
+    named = lookup_once(supplied, star.stores, "store_id")
     return named.select(*schemas.SALES.names, "product_name", "supplier_id", "supplier_name", "store_name")
 
 
