@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import at, frame, physical_plan, rows, sales_frame
+from tillhouse.learning.recommend import recommend
 from tillhouse.model.star import Star, named_sales
-from tillhouse.operators import sizing
+from tillhouse.operators import sizing, skew
 from tillhouse.operators.joins import flag_known, lookup, lookup_once
 from tillhouse.reports.estimates import buyers_rollup
 from tillhouse.sources.scratch import materialize
@@ -88,3 +89,16 @@ def test_the_star_join_computes_its_fact_once(spark, limit):
     computed, star = counting_star(limited(spark, limit))
     assert rows(named_sales(star), "product_name", "supplier_name", "store_name") == [("Mug", "Acme", "North")] * 300
     assert computed.value == 300
+
+
+def test_offers_are_summed_and_ranked_in_one_shuffle(spark):
+    offers = recommend(sales_frame(spark, [(NOON, *bought, 1) for bought in [(1, 10), (2, 10), (2, 11), (3, 12)]]), k=1)
+    assert [keys for keys in shuffle_keys(offers) if "from" not in keys] == [["basket"]]
+    assert rows(offers, "customer_id", "product_id") == [(1, 11), (2, 12), (3, 10)]
+
+
+def test_a_customer_with_very_many_products_is_ranked_in_slices(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_SLICE", skew.COUNTED_ROWS_PER_SLICE)
+    offers = recommend(sales_frame(spark, [(NOON, int(product >= 150), product, 1) for product in range(160)]), k=2)
+    assert ["basket", skew.SLICE] in shuffle_keys(offers)
+    assert rows(offers, "customer_id", "position", "product_id") == [(0, 1, 150), (0, 2, 151), (1, 1, 0), (1, 2, 1)]

@@ -1,19 +1,21 @@
 """Baskets, and how the products of a basket are paired with one another.
 
 A basket is whatever products count as bought together: all of a customer's, or those of one customer's day. Baskets
-are held as rows of `basket`, `product_id` and `sales`, never as arrays.
+are held as rows of `basket`, `product_id` and `sales`; only those of bounded size ever become arrays.
 
 An ordinary basket has at most `ORDINARY_SIZE` products, so pairing them up is linear in the input. A wide one, such
 as a wholesaler's, may hold most of the catalogue. `overlap` and `companions` do not pair those up; they use exact
 bounds to find the few pairs that can matter, and then look up the rest of each one's count.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.skew import find_hot_keys, tasks_for
 from tillhouse.sources.scratch import materialize
 
 ORDINARY_SIZE = 512
@@ -24,11 +26,12 @@ class Baskets:
     """Basket rows by kind. `wide` is None if there is no such basket.
 
     If there is, wide rows also have their basket's `size`, and all rows have `in_wide`: the number of wide baskets
-    that hold their product.
+    that hold their product. `pairs` counts the pairs within the ordinary baskets.
     """
 
     ordinary: DataFrame
     wide: DataFrame | None
+    pairs: int
 
 
 def customer_baskets(sales: DataFrame) -> DataFrame:
@@ -43,14 +46,37 @@ def day_baskets(sales: DataFrame) -> DataFrame:
 
 def split_by_size(rows: DataFrame, ordinary_size: int = ORDINARY_SIZE) -> Baskets:
     """Tell ordinary baskets from wide ones. `rows` are read several times, so they should be stored."""
-    sizes = rows.groupBy("basket").agg(F.count(F.lit(1)).alias("size"))
-    wide = materialize(sizes.where(F.col("size") > ordinary_size))
-    if wide.isEmpty():
-        return Baskets(rows, None)
+    sizes, size = materialize(rows.groupBy("basket").agg(F.count(F.lit(1)).alias("size"))), F.col("size")
+    both_ways, widest = sizes.agg(F.sum(F.when(size <= ordinary_size, size * (size - 1))), F.max(size)).first()
+    pairs, wide = (both_ways or 0) // 2, sizes.where(size > ordinary_size)
+    if (widest or 0) <= ordinary_size:
+        return Baskets(rows, None, pairs)
     wide_rows = lookup(rows, wide, "basket")
     reach = materialize(wide_rows.groupBy("product_id").agg(F.count(F.lit(1)).alias("in_wide")))
     ordinary = lookup(lookup(rows, wide, "basket", "left_anti"), reach, "product_id", "left", keys_from=rows)
-    return Baskets(ordinary.fillna(0, "in_wide"), materialize(lookup(wide_rows, reach, "product_id", keys_from=rows)))
+    wide_rows = materialize(lookup(wide_rows, reach, "product_id", keys_from=rows))
+    return Baskets(ordinary.fillna(0, "in_wide"), wide_rows, pairs)
+
+
+def with_contents(rows: DataFrame, columns: Sequence[str], pairs: int) -> DataFrame:
+    """The `columns` of rows of ordinary baskets, with the basket's sorted `contents` and the row's `place` in them."""
+    contents = F.sort_array(F.collect_list(F.struct(*columns))).alias("contents")
+    whole = rows.repartition(tasks_for(rows.sparkSession, pairs), "basket").groupBy("basket").agg(contents)
+    listed = whole.select("contents", F.posexplode("contents").alias("place", "own"))
+    return listed.select("own.*", "contents", "place")
+
+
+def meetings_by_product(listed: DataFrame, pairs: int, keys_from: DataFrame) -> list[DataFrame]:
+    """One row per partner, from rows of product_id whose struct `partners` holds arrays of equal length.
+
+    The arrays are shuffled by product and opened only then, so grouping by product and partner shuffles no pair. Hot
+    products come as a second frame, opened where they are, since one task should not get all of their baskets.
+    """
+    hot = find_hot_keys(keys_from, ["product_id"])
+    ordinary, *crowded = hot.split(listed) if hot else [listed]
+    placed = ordinary.repartition(tasks_for(listed.sparkSession, pairs), "product_id")
+    arrays = [F.col("partners")[name].alias(name) for name in listed.schema["partners"].dataType.names]
+    return [part.select("*", F.inline(F.arrays_zip(*arrays))).drop("partners") for part in (placed, *crowded)]
 
 
 def ordinary_pairs(rows: DataFrame) -> DataFrame:

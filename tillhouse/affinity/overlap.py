@@ -1,19 +1,22 @@
 """The product pairs that share at least a given number of baskets, found exactly."""
 
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.affinity.baskets import (
     ORDINARY_SIZE,
-    ordinary_pairs,
+    Baskets,
+    meetings_by_product,
     pair_keys,
     split_by_size,
     wide_at_most,
     wide_pairs,
+    with_contents,
 )
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, lookup_once
 from tillhouse.sources.scratch import materialize
 
 PAIR = ("product_a", "product_b", "baskets_a", "baskets_b")
@@ -40,9 +43,11 @@ def shared_baskets(
     members = materialize(lookup(rows.select("basket", "product_id"), frequent, "product_id"))
     baskets = split_by_size(members, ordinary_size)
 
-    meetings = ordinary_pairs(baskets.ordinary)
+    partners = frequent.select(F.col("product_id").alias("partner_id"), F.col("baskets").alias("partner_baskets"))
+    counted = _ordinary_counts(baskets, members, min_shared, min_similarity)
+    counted = _in_id_order(lookup_once(counted, partners, "partner_id"))
     if baskets.wide is None:
-        counted = _count(_comparable(meetings, min_similarity))
+        counted = counted.drop("wide_at_most")
     else:
         # Each wide basket has hundreds of rows, so one product's share of them is small.
         place = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("size"), "basket"))
@@ -50,9 +55,9 @@ def shared_baskets(
         skipped = materialize(baskets.wide.withColumn("place", place).where(too_few))
         prefix = baskets.wide.join(skipped, ["basket", "product_id"], "left_anti")
         in_order = wide_pairs(prefix, prefix).where(F.col("a.product_id") < F.col("b.product_id"))
-        ordinary, wide = (_comparable(pairs, min_similarity, wide_at_most()) for pairs in (meetings, in_order))
-        hopeful = _count(ordinary.union(wide)).where(F.col("shared") + F.col("wide_at_most") >= min_shared)
-        candidates = materialize(hopeful.drop("wide_at_most"))
+        meetings = counted.unionByName(_count(_comparable(in_order, min_similarity, wide_at_most())))
+        summed = meetings.groupBy(*PAIR).agg(F.sum("shared").alias("shared"), F.min("wide_at_most").alias("at_most"))
+        candidates = materialize(summed.where(F.col("shared") + F.col("at_most") >= min_shared).drop("at_most"))
         counted = _add_skipped_baskets(candidates, skipped, baskets.wide)
     return counted.where((F.col("shared") >= min_shared) & _at_least(F.col("shared"), min_similarity, in_either()))
 
@@ -66,6 +71,33 @@ def _at_least(part: Column, share: Fraction, whole: Column) -> Column:
     return part * share.denominator >= whole * share.numerator
 
 
+def _ordinary_counts(baskets: Baskets, members: DataFrame, min_shared: int, min_similarity: Fraction) -> DataFrame:
+    """The ordinary baskets `shared` by each pair that could qualify, counted by the rarer of its two products.
+
+    So best sellers have the fewest pairs to count, and the many pairs that meet by chance never leave their task.
+    """
+    rows = baskets.ordinary.withColumn("in_wide", F.lit(0)) if baskets.wide is None else baskets.ordinary
+    own = ["baskets", "product_id", "in_wide"]
+    later = F.slice("contents", F.col("place") + 2, F.size("contents"))
+    if min_similarity:
+        later = F.filter(later, lambda other: _at_least(F.col("baskets"), min_similarity, other["baskets"]))
+    partners = F.struct(later["product_id"].alias("partner_id")).alias("partners")
+    listed = with_contents(rows, own, baskets.pairs).where(F.col("place") + 1 < F.size("contents"))
+    parts = meetings_by_product(listed.select(*own, partners), baskets.pairs, members)
+    most = F.col("shared") + F.col("in_wide")
+    hopeful = (most >= min_shared) & _at_least(most, min_similarity, F.col("baskets"))
+    return reduce(DataFrame.union, map(_count, parts)).where(hopeful)
+
+
+def _in_id_order(counts: DataFrame) -> DataFrame:
+    own = F.struct("product_id", "baskets")
+    partner = F.struct(F.col("partner_id").alias("product_id"), F.col("partner_baskets").alias("baskets"))
+    sides = (F.least(own, partner), F.greatest(own, partner))
+    values = [side[field] for field in ("product_id", "baskets") for side in sides]
+    pair = (value.alias(name) for value, name in zip(values, PAIR, strict=True))
+    return counts.select(*pair, "shared", F.col("in_wide").alias("wide_at_most"))
+
+
 def _comparable(pairs: DataFrame, min_similarity: Fraction, *more: Column) -> DataFrame:
     sizes = [F.col("a.baskets").alias("baskets_a"), F.col("b.baskets").alias("baskets_b")]
     alike = _at_least(F.least(*sizes), min_similarity, F.greatest(*sizes))

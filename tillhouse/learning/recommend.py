@@ -3,15 +3,16 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.affinity.baskets import customer_baskets
 from tillhouse.affinity.overlap import shared_baskets
 from tillhouse.model.star import sales_between
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, lookup_once
 from tillhouse.operators.ranking import running_totals, top_per_group
 from tillhouse.operators.sizing import shuffle_partitions
+from tillhouse.operators.skew import SLICE, find_hot_keys, tasks_for
 from tillhouse.sources.scratch import materialize
 
 CUTOFF = date(2020, 7, 1)
@@ -23,6 +24,7 @@ MIN_EXCESS = 0.1
 # Added to a product's buyers when its neighbours are weighed, so that a few buyers do not make a strong claim.
 DOUBT = 5
 RANKS_PER_ROW = 1_000
+NEIGHBOURS_PER_ROW = 1_000
 
 
 def recommend(sales: DataFrame, cutoff: date = CUTOFF, k: int = OFFERS, min_excess: float = MIN_EXCESS) -> DataFrame:
@@ -37,21 +39,36 @@ def recommend(sales: DataFrame, cutoff: date = CUTOFF, k: int = OFFERS, min_exce
     population = max(customers.count(), 1)
     popularity = materialize(bought.groupBy("product_id").agg((F.count(F.lit(1)) / population).alias("share")))
 
-    related = lookup(bought, materialize(_neighbours(bought, population, min_excess)), "product_id").select(
-        "basket", F.col("neighbour_id").alias("product_id"), (F.col("excess") * F.sqrt("sales")).alias("evidence")
-    )
-    owned = bought.select("basket", "product_id", F.lit(True).alias("owned"))
-    candidates = (
-        related.unionByName(_most_popular(customers, popularity, k), allowMissingColumns=True)
-        .unionByName(owned, allowMissingColumns=True)
-        .groupBy("basket", "product_id")
-        .agg(F.coalesce(F.sum("evidence"), F.lit(0.0)).alias("evidence"), F.count("owned").alias("owned"))
-        .where(F.col("owned") == 0)
+    neighbours = _neighbours(bought, population, min_excess)
+    shares = popularity.withColumnRenamed("product_id", "neighbour_id")
+    excess = _offer(F.col("neighbour_id"), F.col("share"), F.col("excess"))
+    lists = lookup_once(neighbours, shares, "neighbour_id").withColumn("list", _list_number())
+    lists = materialize(lists.groupBy("product_id", "list").agg(F.collect_list(excess).alias("offers")))
+    offered = (
+        lookup(bought, lists.drop("list"), "product_id")
+        .select("basket", "sales", "offers")
+        .union(_one_each(_most_popular(customers, popularity, k), F.col("share")))
+        .union(_one_each(bought, F.lit(None)))
     )
+    # One shuffle serves both summing and ranking. A customer with very many products is ranked in slices first.
+    hot, part = find_hot_keys(bought, ["basket"]), ["basket"]
+    if hot:
+        ordinary, crowded = hot.split(offered)
+        single = crowded.withColumn("offers", F.explode("offers")).withColumn("offers", F.array("offers"))
+        offered, part = hot.spread(ordinary.union(single), F.col("offers.product_id")), ["basket", SLICE]
+    related = lists.join(popularity, "product_id").agg(F.sum(F.size("offers") * F.col("share"))).first()[0] or 0
+    tasks = tasks_for(sales.sparkSession, round((related + k) * population) + 2 * bought.count())
     # Rounding keeps the order in which evidence was added up from deciding ties.
-    score = F.round(F.col("share") + F.col("evidence"), 12)
-    scored = lookup(candidates, popularity, "product_id").withColumn("score", score)
-    best = top_per_group(scored, ["basket"], [F.desc("score"), "product_id"], k)
+    score = F.round(F.max("share") + F.sum(F.col("excess") * F.sqrt("sales")), 12)
+    scored = (
+        offered.repartition(tasks, *part)
+        .select(*part, "sales", F.inline("offers"))
+        .groupBy(*part, "product_id")
+        .agg(score.alias("score"), F.bool_or(F.isnull("share")).alias("owned"))
+        .where(~F.col("owned"))
+    )
+    order = [F.desc("score"), "product_id"]
+    best = top_per_group(top_per_group(scored, part, order, k) if hot else scored, ["basket"], order, k)
     return best.select(F.col("basket").alias("customer_id"), "position", "product_id", "score")
 
 
@@ -75,6 +92,20 @@ def best_min_excess(
     return max(choices, key=hits)
 
 
+def _offer(product: Column, share: Column, excess: Column) -> Column:
+    """A candidate with one piece of evidence for it. A null `share` says that the customer already owns it."""
+    return F.struct(product.alias("product_id"), share.cast("double").alias("share"), excess.alias("excess"))
+
+
+def _one_each(rows: DataFrame, share: Column) -> DataFrame:
+    return rows.select("basket", F.lit(0), F.array(_offer(F.col("product_id"), share, F.lit(0.0))))
+
+
+def _list_number() -> Column:
+    """Cuts a product's neighbours into lists of bounded length, each of which is shuffled as one row."""
+    return F.floor(F.row_number().over(Window.partitionBy("product_id").orderBy("neighbour_id")) / NEIGHBOURS_PER_ROW)
+
+
 def _neighbours(bought: DataFrame, population: int, min_excess: float) -> DataFrame:
     """For each product, its neighbours and their `excess` share among its buyers."""
 
@@ -101,4 +132,6 @@ def _most_popular(customers: DataFrame, popularity: DataFrame, k: int) -> DataFr
         .withColumn("until", F.least(F.col("from") + RANKS_PER_ROW - 1, last_rank))
         .withColumn("running_rank", F.explode(F.sequence("from", "until")))
     )
-    return lookup(ranks, ranked, "running_rank").select("basket", "product_id")
+    within_reach = ranked.where(F.col("running_rank") <= customers.agg(F.max(last_rank)).first()[0])
+    needed = materialize(within_reach.select("running_rank", "product_id", "share"))
+    return lookup(ranks, needed, "running_rank").select("basket", "product_id", "share")
