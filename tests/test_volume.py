@@ -1,17 +1,20 @@
 """What jobs shuffle and store when their inputs outgrow the usual broadcast limit."""
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, frame, physical_plan, rows, sales_frame
+from tests.support import at, frame, order, physical_plan, rows, sales_frame, write_landing
 from tillhouse.learning.recommend import recommend
 from tillhouse.model.star import Star, named_sales
-from tillhouse.operators import sizing, skew
+from tillhouse.operators import sizing, skew, temporal
 from tillhouse.operators.joins import flag_known, lookup, lookup_once
 from tillhouse.reports.estimates import buyers_rollup
 from tillhouse.sources.scratch import materialize
+from tillhouse.streaming import live
+from tillhouse.streaming.queries import live_wide_sales
 
 NOON = at("2019-03-09 12:00")
 BASKETS = "basket long, product_id long, sales long"
@@ -102,3 +105,24 @@ def test_a_customer_with_very_many_products_is_ranked_in_slices(spark, monkeypat
     offers = recommend(sales_frame(spark, [(NOON, int(product >= 150), product, 1) for product in range(160)]), k=2)
     assert ["basket", skew.SLICE] in shuffle_keys(offers)
     assert rows(offers, "customer_id", "position", "product_id") == [(0, 1, 150), (0, 2, 151), (1, 1, 0), (1, 2, 1)]
+
+
+def test_live_orders_get_their_names_only_after_their_repeats_are_settled(spark, tmp_path, monkeypatch):
+    added = spy_on(monkeypatch, live, "add_orders")
+    product = (10, "Kettle", "$2", 5, "Acme", 1, "North")
+    landing = write_landing(tmp_path, staging_transactions=[order(1, customer_id=None)] * 2, staging_products=[product])
+    assert rows(live_wide_sales(spark, landing), "product_name", "customer_name") == [("Kettle", None)]
+    assert added and not [name for call in added for name in call[2].rows.columns if name.endswith("_name")]
+
+
+@pytest.mark.parametrize("run_length", [3, 32])
+def test_events_are_not_shuffled_to_find_their_version(spark, monkeypatch, run_length):
+    monkeypatch.setattr(temporal, "VERSIONS_PER_RUN", run_length)
+    times = [NOON + timedelta(minutes=step) for step in range(30)]
+    versions = frame(spark, "key int, since timestamp_ntz", [(2, None), *((1, time) for time in times[2::2])])
+    events = [(1, None), (2, NOON), (3, NOON), *((1, time) for time in times)]
+    offered = frame(spark, "key int, time timestamp_ntz", events)
+    joined = temporal.as_of_join(offered, versions, "key", "time", "since", "left")
+    assert shuffle_keys(joined) == []
+    versioned = [(1, times[step], times[step - step % 2]) for step in range(2, 30)]
+    assert rows(joined, "key", "time", "since") == [*versioned, (2, NOON, None), (3, NOON, None)]
