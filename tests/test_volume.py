@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import at, frame, order, physical_plan, rows, sales_frame, write_landing
 from tillhouse.learning.recommend import recommend
 from tillhouse.model.star import Star, named_sales
-from tillhouse.operators import sizing, skew, temporal
+from tillhouse.operators import graph, sizing, skew, temporal
 from tillhouse.operators.joins import flag_known, lookup, lookup_once
 from tillhouse.reports.estimates import buyers_rollup
 from tillhouse.sources.scratch import materialize
@@ -126,3 +126,10 @@ def test_events_are_not_shuffled_to_find_their_version(spark, monkeypatch, run_l
     assert shuffle_keys(joined) == []
     versioned = [(1, times[step], times[step - step % 2]) for step in range(2, 30)]
     assert rows(joined, "key", "time", "since") == [*versioned, (2, NOON, None), (3, NOON, None)]
+
+
+def test_page_rank_sums_inflows_where_they_lie(spark, monkeypatch):
+    stored = spy_on(monkeypatch, graph, "materialize")
+    couples = frame(limited(spark, "1k"), "low long, high long, weight long", [(n, n + 50, 3) for n in range(50)])
+    assert rows(graph.page_rank(couples, 1, 0.85)) == [(node, 1, pytest.approx(0.01)) for node in range(100)]
+    assert "ENSURE_REQUIREMENTS" not in physical_plan(stored[-1][0])

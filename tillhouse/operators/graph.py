@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.sizing import is_small, shuffle_partitions
+from tillhouse.operators.sizing import fits_in_memory, shuffle_partitions
 from tillhouse.operators.skew import SLICE, find_hot_keys
 from tillhouse.session import cached
 from tillhouse.sources.scratch import loop_storage, materialize
@@ -52,9 +52,13 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
 
 @contextmanager
 def _joining_repeatedly(arcs: DataFrame, nodes: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A join of one row per node to `arcs` that does not shuffle the arcs again each time."""
-    if is_small(nodes):
-        yield lambda values: arcs.join(F.broadcast(values), "node")
+    """A join of one row per node to `arcs` that does not shuffle the arcs again each time.
+
+    If those rows can be broadcast, the arcs are kept by target, so what flows into a node is summed where it lies.
+    """
+    if fits_in_memory(nodes.select("node", "strength")):
+        with cached(arcs.repartition(arcs.sparkSession.sparkContext.defaultParallelism, "target")) as by_target:
+            yield lambda values: by_target.join(F.broadcast(values), "node")
         return
     hubs = find_hot_keys(arcs, ["node"])
     keys = ["node", SLICE] if hubs else ["node"]
