@@ -12,6 +12,7 @@ from tillhouse.model.star import Star, named_sales
 from tillhouse.operators import graph, sizing, skew, temporal
 from tillhouse.operators.joins import flag_known, lookup, lookup_once
 from tillhouse.reports.estimates import buyers_rollup
+from tillhouse.sources.revise import revise_keys
 from tillhouse.sources.scratch import materialize
 from tillhouse.streaming import live
 from tillhouse.streaming.queries import live_wide_sales
@@ -133,3 +134,18 @@ def test_page_rank_sums_inflows_where_they_lie(spark, monkeypatch):
     couples = frame(limited(spark, "1k"), "low long, high long, weight long", [(n, n + 50, 3) for n in range(50)])
     assert rows(graph.page_rank(couples, 1, 0.85)) == [(node, 1, pytest.approx(0.01)) for node in range(100)]
     assert "ENSURE_REQUIREMENTS" not in physical_plan(stored[-1][0])
+
+
+def test_revised_rows_are_read_back_without_a_search(spark, warehouse):
+    def revise(*keys):
+        wanted = frame(spark, "key int", [(key,) for key in keys])
+        with warehouse.change() as change:
+            revised = revise_keys(change, "totals", wanted, lambda _: wanted.withColumn("total", F.lit(len(keys))))
+            assert "Join" not in physical_plan(revised)
+            return rows(revised)
+
+    with warehouse.change() as change:
+        change.replace("totals", frame(spark, "key int, total int", [(None, 0), (1, 0), (1, 0), (2, 0)]).coalesce(1))
+    assert revise(None, 1, 3) == [(None, 3), (1, 3), (3, 3)]
+    assert revise(4) == [(4, 1)]
+    assert rows(warehouse.read("totals")) == [(None, 3), (1, 3), (2, 0), (3, 3), (4, 1)]

@@ -10,7 +10,6 @@ from tillhouse.functions.money import revenue_sum
 from tillhouse.operators.temporal import merge_spans
 from tillhouse.schemas import REVENUE
 from tillhouse.sources.revise import revise_keys
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Change
 from tillhouse.streaming.totals import order_months
 
@@ -43,7 +42,7 @@ def update_visits(change: Change, sales: DataFrame) -> None:
         products = F.count(F.lit(1)).alias("distinct_products")
         return regrouped.groupBy(*VISIT, "period", "day").agg(order_count, products, revenue)
 
-    keys = materialize(_places_within_reach(sales))
+    keys = _places_within_reach(sales)
     regrouped = revise_keys(change, VISIT_LINES, keys, regroup, "period", periods)
     revise_keys(change, VISITS, keys, summarise, "period", periods)
 
