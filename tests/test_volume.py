@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import at, frame, order, physical_plan, rows, sales_frame, write_landing
+from tillhouse.affinity import overlap
+from tillhouse.affinity.companions import top_companions
 from tillhouse.learning.recommend import recommend
 from tillhouse.model.star import Star, named_sales
 from tillhouse.operators import graph, sizing, skew, temporal
@@ -149,3 +151,18 @@ def test_revised_rows_are_read_back_without_a_search(spark, warehouse):
     assert revise(None, 1, 3) == [(None, 3), (1, 3), (3, 3)]
     assert revise(4) == [(4, 1)]
     assert rows(warehouse.read("totals")) == [(None, 3), (1, 3), (2, 0), (3, 3), (4, 1)]
+
+
+def test_companions_are_ranked_without_shuffling_pairs(spark):
+    found = top_companions(frame(spark, BASKETS, [(1, 10, 2), (1, 11, 3), (1, 12, 1), (2, 10, 1), (2, 12, 1)]), 1)
+    assert shuffle_keys(found) == [["basket"], ["product_id"]]
+    assert rows(found) == [(10, 1, 11, 6), (11, 1, 10, 6), (12, 1, 10, 3)]
+
+
+def test_the_pairs_of_a_product_in_every_basket_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_SLICE", skew.COUNTED_ROWS_PER_SLICE)
+    baskets = frame(spark, BASKETS, [(n, product, 1) for n in range(120) for product in (0, 1, 2 + n % 3)])
+    found = top_companions(baskets, 1)
+    assert ["product_id", "companion_id"] in shuffle_keys(found)
+    assert rows(found) == [(0, 1, 1, 120), (1, 1, 0, 120), (2, 1, 0, 40), (3, 1, 0, 40), (4, 1, 0, 40)]
+    assert rows(overlap.shared_baskets(baskets, 41)) == [(0, 1, 120, 120, 120)]

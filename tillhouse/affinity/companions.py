@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.affinity.baskets import (
     ORDINARY_SIZE,
+    Baskets,
+    meetings_by_product,
     ordinary_pairs,
     pair_keys,
     split_by_size,
-    wide_at_most,
     wide_pairs,
+    with_contents,
 )
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import top_per_group
@@ -59,9 +61,9 @@ def may_reach(weight: Column | float, top_weight: float, frequency: int) -> Colu
     return weight * top_weight * ROUNDING_MARGIN >= float(frequency) ** 2
 
 
-def pair_frequencies(rows: DataFrame, *traits: Column) -> DataFrame:
-    """Each pair product_a < product_b with any `traits` of it and its frequency, for baskets of bounded size."""
-    return ordinary_pairs(rows).groupBy(*pair_keys(), *traits).agg(F.sum(_joint_sales()).alias("frequency"))
+def pair_frequencies(rows: DataFrame) -> DataFrame:
+    """Each pair product_a < product_b with its frequency, for baskets of bounded size."""
+    return ordinary_pairs(rows).groupBy(*pair_keys()).agg(F.sum(_joint_sales()).alias("frequency"))
 
 
 def strongest(pairs: DataFrame, k: int) -> DataFrame:
@@ -104,16 +106,11 @@ def top_companions(rows: DataFrame, k: int, ordinary_size: int = ORDINARY_SIZE)
     `rows` are read several times, so they should be stored.
     """
     baskets = split_by_size(rows, ordinary_size)
+    ordinary = _ordinary_companions(baskets, rows, k)
     if baskets.wide is None:
-        return _ranked(_both_ways(pair_frequencies(baskets.ordinary)), k)
+        return ordinary
 
-    # A pair that cannot share a wide basket has its final frequency, so only a product's best k of those matter.
-    # Every other pair is a group of its own here, and stays.
-    pairs = _both_ways(pair_frequencies(baskets.ordinary, wide_at_most()))
-    pairs = pairs.withColumn("open_pair", F.when(F.col("wide_at_most") > 0, F.col("companion_id")))
-    ordinary = _ranked(pairs, k, "open_pair").drop("position")
-
-    ordinary, searching, depth, settled = materialize(ordinary), baskets.wide, 2 * k + 1, []
+    ordinary, searching, depth, settled = materialize(ordinary.drop("position")), baskets.wide, 2 * k + 1, []
     while True:
         search = _WideSearch(ordinary, baskets.wide, k, depth)
         found, skipped = search.run(searching)
@@ -188,9 +185,26 @@ def _directed(product: str, companion: str) -> Column:
     return F.struct(F.col(product).alias("product_id"), F.col(companion).alias("companion_id"))
 
 
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    directions = F.array(_directed("product_a", "product_b"), _directed("product_b", "product_a"))
-    return pairs.select(F.inline(directions), "*").drop("product_a", "product_b")
+def _ordinary_companions(baskets: Baskets, rows: DataFrame, k: int) -> DataFrame:
+    """Companions by their frequency in ordinary baskets, summed and ranked in the task that holds the product.
+
+    A pair that cannot share a wide basket has its final frequency, so only a product's best `k` of those matter.
+    Every other pair is a group of its own, and stays.
+    """
+    # Contents are sorted by these columns. The id comes last, so that the others form runs that compress well.
+    theirs, open_pair = {"sales": "their_sales", "product_id": "companion_id"}, {}
+    if baskets.wide is not None:
+        theirs = {"in_wide": "their_in_wide", **theirs}
+        open_pair["open_pair"] = F.when(F.least("in_wide", "their_in_wide") > 0, F.col("companion_id"))
+    partners = F.struct(*(F.col("contents")[own].alias(name) for own, name in theirs.items())).alias("partners")
+    listed = with_contents(baskets.ordinary, list(theirs), 2 * baskets.pairs).select(*theirs, partners)
+
+    def best(meetings: DataFrame) -> DataFrame:
+        others = meetings.where(F.col("product_id") != F.col("companion_id")).withColumns(open_pair)
+        frequency = F.sum(F.col("sales") * F.col("their_sales")).alias("frequency")
+        return _ranked(others.groupBy("product_id", "companion_id", *open_pair).agg(frequency), k, *open_pair)
+
+    return reduce(DataFrame.union, map(best, meetings_by_product(listed, 2 * baskets.pairs, rows)))
 
 
 def _summed(parts: DataFrame) -> DataFrame:
