@@ -13,6 +13,7 @@ from tillhouse.learning.recommend import recommend
 from tillhouse.model.star import Star, named_sales
 from tillhouse.operators import graph, sizing, skew, temporal
 from tillhouse.operators.joins import flag_known, lookup, lookup_once
+from tillhouse.reports.customers import wide_sales_cube
 from tillhouse.reports.estimates import buyers_rollup
 from tillhouse.sources.revise import revise_keys
 from tillhouse.sources.scratch import materialize
@@ -166,3 +167,12 @@ def test_the_pairs_of_a_product_in_every_basket_are_spread_over_tasks(spark, mon
     assert ["product_id", "companion_id"] in shuffle_keys(found)
     assert rows(found) == [(0, 1, 1, 120), (1, 1, 0, 120), (2, 1, 0, 40), (3, 1, 0, 40), (4, 1, 0, 40)]
     assert rows(overlap.shared_baskets(baskets, 41)) == [(0, 1, 120, 120, 120)]
+
+
+def test_the_cube_counts_buyers_in_as_many_tasks_as_its_rows_need(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 8)
+    sales = sales_frame(spark, [(NOON, number % 5 or None, 10, 1) for number in range(70)])
+    cube = wide_sales_cube(sales.withColumns({"store_name": F.lit("North"), "gender": F.lit(None).cast("string")}))
+    assert [keys for keys in shuffle_keys(cube) if "customer_id" in keys] == [["customer_id"]]
+    assert int(re.search(r"hashpartitioning\(customer_id#\w+, (\d+)", physical_plan(cube))[1]) >= 70
+    assert rows(cube, "rolled_up", "order_count", "buyers", "revenue") == [(level, 70, 4, 70) for level in range(8)]

@@ -9,6 +9,12 @@ from pyspark.sql import functions as F
 from tillhouse.functions.calendar import month_label, month_number
 from tillhouse.functions.money import or_zero, revenue_sum
 from tillhouse.model.star import Star
+from tillhouse.operators.skew import find_hot_keys, tasks_for
+from tillhouse.sources.scratch import materialize
+
+# The axes of the cube, each with what it adds to `rolled_up` when it is left out.
+CUBE_AXES = {"year": 4, "store_name": 2, "gender": 1}
+CUBE_LEVELS = 2 ** len(CUBE_AXES)
 
 
 def purchase_summaries(star: Star) -> DataFrame:
@@ -58,19 +64,33 @@ def wide_sales_cube(wide_sales: DataFrame) -> DataFrame:
     """Orders, distinct buyers and revenue for each combination of year, store name and gender.
 
     `rolled_up` adds 4 if the year is left out, 2 for the store and 1 for the gender, which tells a subtotal from a
-    null in the data. Sales are summed per buyer before the cube multiplies the rows by eight.
+    null in the data. Buyers are counted in tasks of bounded size that share no customer, so their counts add up and
+    the rows that the cube multiplies by eight are never shuffled.
     """
-    axes = ["year", "store_name", "gender"]
+    year = F.year("order_date").alias("year")
+    sales = materialize(wide_sales.select(year, "store_name", "gender", "customer_id", "total_sale"))
+    totals = sales.groupBy(*CUBE_AXES).agg(F.count(F.lit(1)).alias("orders"), revenue_sum().alias("spent"))
+
+    purchases = sales.where(F.isnotnull("customer_id")).drop("total_sale")
+    if hot := find_hot_keys(purchases, ["customer_id"]):
+        ordinary, crowded = hot.split(purchases)
+        purchases = ordinary.union(crowded.distinct())
+    tasks = tasks_for(sales.sparkSession, sales.count() * CUBE_LEVELS)
+    cell = ["rolled_up", *CUBE_AXES]
+    buyers = _at_every_level(purchases.repartition(tasks, "customer_id").distinct()).distinct().groupBy(*cell).count()
     return (
-        wide_sales.withColumn("year", F.year("order_date"))
-        .groupBy(*axes, "customer_id")
-        .agg(F.count(F.lit(1)).alias("orders"), revenue_sum().alias("spent"))
-        .cube(*axes)
+        _at_every_level(totals)
+        .unionByName(buyers, allowMissingColumns=True)
+        .groupBy(*cell)
         .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
             F.sum("orders").alias("order_count"),
-            F.count_distinct("customer_id").alias("buyers"),
+            F.coalesce(F.sum("count"), F.lit(0)).alias("buyers"),
             revenue_sum("spent").alias("revenue"),
         )
-        .select("rolled_up", *axes, "order_count", "buyers", "revenue")
     )
+
+
+def _at_every_level(rows: DataFrame) -> DataFrame:
+    """Each row once per value of `rolled_up`. Unlike `cube`, this lets Spark rely on how the rows are partitioned."""
+    kept = {name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name)) for name, bit in CUBE_AXES.items()}
+    return rows.withColumn("rolled_up", F.explode(F.lit(list(range(CUBE_LEVELS))))).withColumns(kept)
