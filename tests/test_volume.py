@@ -2,6 +2,7 @@
 
 import re
 from datetime import timedelta
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -176,3 +177,13 @@ def test_the_cube_counts_buyers_in_as_many_tasks_as_its_rows_need(spark, monkeyp
     assert [keys for keys in shuffle_keys(cube) if "customer_id" in keys] == [["customer_id"]]
     assert int(re.search(r"hashpartitioning\(customer_id#\w+, (\d+)", physical_plan(cube))[1]) >= 70
     assert rows(cube, "rolled_up", "order_count", "buyers", "revenue") == [(level, 70, 4, 70) for level in range(8)]
+
+
+def test_shared_baskets_are_counted_in_as_many_tasks_as_their_pairs_need(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 1)
+    counted = spy_on(monkeypatch, overlap, "_count")
+    baskets = frame(spark, BASKETS, [(basket, product, 1) for basket in range(70) for product in (10, 11)])
+    found = overlap.shared_baskets(baskets, 5, Fraction(3, 10))
+    assert shuffle_keys(found) == [["basket"], ["product_id"]]
+    assert int(re.search(r"hashpartitioning\(product_id#\w+, (\d+)", physical_plan(counted[0][0]))[1]) >= 70
+    assert rows(found) == [(10, 11, 70, 70, 70)]
