@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import at, frame, order, physical_plan, rows, sales_frame, write_landing
-from tillhouse.affinity import overlap
+from tillhouse.affinity import analyses, overlap
 from tillhouse.affinity.companions import top_companions
 from tillhouse.learning.recommend import recommend
 from tillhouse.model.star import Star, named_sales
@@ -187,3 +187,10 @@ def test_shared_baskets_are_counted_in_as_many_tasks_as_their_pairs_need(spark,
     assert shuffle_keys(found) == [["basket"], ["product_id"]]
     assert int(re.search(r"hashpartitioning\(product_id#\w+, (\d+)", physical_plan(counted[0][0]))[1]) >= 70
     assert rows(found) == [(10, 11, 70, 70, 70)]
+
+
+def test_product_groups_find_their_links_without_shuffling_pairs(spark, monkeypatch):
+    linked = spy_on(monkeypatch, analyses, "component_roots")
+    sales = sales_frame(spark, [(NOON, customer, product, 1) for customer in range(3) for product in (10, 11)])
+    assert rows(analyses.product_groups(sales)) == [(10, 10, 2), (11, 10, 2)]
+    assert shuffle_keys(linked[0][0]) == [["basket"], ["product_id"]]
