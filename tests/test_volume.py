@@ -1,6 +1,7 @@
 """What jobs shuffle and store when their inputs outgrow the usual broadcast limit."""
 
 import re
+from dataclasses import replace
 from datetime import timedelta
 from fractions import Fraction
 
@@ -11,11 +12,13 @@ from tests.support import at, frame, order, physical_plan, rows, sales_frame, wr
 from tillhouse.affinity import analyses, overlap
 from tillhouse.affinity.companions import top_companions
 from tillhouse.learning.recommend import recommend
-from tillhouse.model.star import Star, named_sales
+from tillhouse.model.facts import screen_sales
+from tillhouse.model.star import Star, build_star, named_sales
 from tillhouse.operators import graph, sizing, skew, temporal
 from tillhouse.operators.joins import flag_known, lookup, lookup_once
 from tillhouse.reports.customers import wide_sales_cube
 from tillhouse.reports.estimates import buyers_rollup
+from tillhouse.sources.landing import read_staging
 from tillhouse.sources.revise import revise_keys
 from tillhouse.sources.scratch import materialize
 from tillhouse.streaming import live
@@ -194,3 +197,23 @@ def test_product_groups_find_their_links_without_shuffling_pairs(spark, monkeypa
     sales = sales_frame(spark, [(NOON, customer, product, 1) for customer in range(3) for product in (10, 11)])
     assert rows(analyses.product_groups(sales)) == [(10, 10, 2), (11, 10, 2)]
     assert shuffle_keys(linked[0][0]) == [["basket"], ["product_id"]]
+
+
+@pytest.fixture(scope="module")
+def chain(spark, tmp_path_factory):
+    """200 transactions and their star, in a session in which neither products nor customers count as small."""
+    landing = write_landing(
+        tmp_path_factory.mktemp("chain"),
+        staging_transactions=[order(number, number, customer_id=number) for number in range(200)],
+        staging_products=[(number, "Mug", "$2", 5, "Acme", 1, "North") for number in range(200)],
+        staging_customers=[(number, "Ada", "female") for number in range(200)],
+    )
+    staging = read_staging(limited(spark, "1k"), landing)
+    star = build_star(staging)
+    return staging.transactions, replace(star, customers=materialize(star.customers))
+
+
+def test_a_load_shuffles_sales_only_to_settle_repeats(chain):
+    settled = screen_sales(*chain).settled().valid()
+    assert shuffle_keys(settled) == [["order_id", "_heat"]]
+    assert rows(settled, "total_sale") == [(2,)] * 200
