@@ -16,6 +16,7 @@ from tillhouse.model.facts import screen_sales
 from tillhouse.model.star import Star, build_star, named_sales
 from tillhouse.operators import graph, sizing, skew, temporal
 from tillhouse.operators.joins import flag_known, lookup, lookup_once
+from tillhouse.plans.orders import add_sales
 from tillhouse.reports.customers import wide_sales_cube
 from tillhouse.reports.estimates import buyers_rollup
 from tillhouse.sources.landing import read_staging
@@ -217,3 +218,11 @@ def test_a_load_shuffles_sales_only_to_settle_repeats(chain):
     settled = screen_sales(*chain).settled().valid()
     assert shuffle_keys(settled) == [["order_id", "_heat"]]
     assert rows(settled, "total_sale") == [(2,)] * 200
+
+
+def test_the_stored_fact_costs_one_shuffle(chain, warehouse, monkeypatch):
+    with warehouse.change() as change:
+        written = spy_on(monkeypatch, change, "append_split")
+        add_sales(change, "sales", *chain)
+    assert len(shuffle_keys(written[0][0])) == 1
+    assert warehouse.read("sales").count() == 200
