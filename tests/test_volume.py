@@ -12,11 +12,12 @@ from tests.support import at, frame, order, physical_plan, rows, sales_frame, wr
 from tillhouse.affinity import analyses, overlap
 from tillhouse.affinity.companions import top_companions
 from tillhouse.learning.recommend import recommend
-from tillhouse.model.facts import screen_sales
+from tillhouse.model.facts import screen_priced_orders, screen_sales
 from tillhouse.model.star import Star, build_star, named_sales
 from tillhouse.operators import graph, sizing, skew, temporal
 from tillhouse.operators.joins import flag_known, lookup, lookup_once
 from tillhouse.plans.orders import add_sales
+from tillhouse.quality.inspection import fact_differences
 from tillhouse.reports.customers import wide_sales_cube
 from tillhouse.reports.estimates import buyers_rollup
 from tillhouse.sources.landing import read_staging
@@ -226,3 +227,10 @@ def test_the_stored_fact_costs_one_shuffle(chain, warehouse, monkeypatch):
         add_sales(change, "sales", *chain)
     assert len(shuffle_keys(written[0][0])) == 1
     assert warehouse.read("sales").count() == 200
+
+
+def test_both_shapes_of_the_fact_are_compared_after_one_shuffle_each(chain):
+    transactions, star = chain
+    differences = fact_differences(star.sales, screen_priced_orders(transactions, star.products).accepted())
+    assert shuffle_keys(differences) == [["order_id"]] * 2
+    assert rows(differences) == []
