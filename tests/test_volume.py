@@ -234,3 +234,8 @@ def test_both_shapes_of_the_fact_are_compared_after_one_shuffle_each(chain):
     differences = fact_differences(star.sales, screen_priced_orders(transactions, star.products).accepted())
     assert shuffle_keys(differences) == [["order_id"]] * 2
     assert rows(differences) == []
+
+
+def test_the_fact_that_models_learn_from_costs_one_shuffle(chain):
+    _, star = chain
+    assert shuffle_keys(star.sales) == [["order_id"]]
