@@ -239,3 +239,8 @@ def test_both_shapes_of_the_fact_are_compared_after_one_shuffle_each(chain):
 def test_the_fact_that_models_learn_from_costs_one_shuffle(chain):
     _, star = chain
     assert shuffle_keys(star.sales) == [["order_id"]]
+
+
+def test_a_large_batch_is_priced_without_a_shuffle(chain):
+    transactions, star = chain
+    assert shuffle_keys(screen_priced_orders(transactions, star.products).rows) == []
