@@ -12,7 +12,7 @@ from tests.support import at, frame, order, physical_plan, rows, sales_frame, wr
 from tillhouse.affinity import analyses, overlap
 from tillhouse.affinity.companions import top_companions
 from tillhouse.learning.recommend import recommend
-from tillhouse.model.facts import screen_priced_orders, screen_sales
+from tillhouse.model.facts import screen_priced_orders, screen_sales, widened
 from tillhouse.model.star import Star, build_star, named_sales
 from tillhouse.operators import graph, sizing, skew, temporal
 from tillhouse.operators.joins import flag_known, lookup, lookup_once
@@ -244,3 +244,10 @@ def test_the_fact_that_models_learn_from_costs_one_shuffle(chain):
 def test_a_large_batch_is_priced_without_a_shuffle(chain):
     transactions, star = chain
     assert shuffle_keys(screen_priced_orders(transactions, star.products).rows) == []
+
+
+def test_a_large_batch_gets_its_product_names_without_a_shuffle(chain):
+    transactions, star = chain
+    named = widened(screen_priced_orders(transactions, star.products), star).valid()
+    assert ["product_id"] not in shuffle_keys(named)
+    assert rows(named, "customer_name", "product_name") == [("Ada", "Mug")] * 200
