@@ -13,6 +13,7 @@ from tillhouse.affinity import analyses, overlap
 from tillhouse.affinity.companions import top_companions
 from tillhouse.learning.recommend import recommend
 from tillhouse.model.facts import screen_priced_orders, screen_sales, widened
+from tillhouse.model.history import price_audit
 from tillhouse.model.star import Star, build_star, named_sales
 from tillhouse.operators import graph, sizing, skew, temporal
 from tillhouse.operators.joins import flag_known, lookup, lookup_once
@@ -251,3 +252,11 @@ def test_a_large_batch_gets_its_product_names_without_a_shuffle(chain):
     named = widened(screen_priced_orders(transactions, star.products), star).valid()
     assert ["product_id"] not in shuffle_keys(named)
     assert rows(named, "customer_name", "product_name") == [("Ada", "Mug")] * 200
+
+
+def test_booked_sales_are_audited_without_a_shuffle(chain):
+    _, star = chain
+    history = star.products.withColumns({"valid_from": F.lit(None).cast("timestamp_ntz"), "version": F.lit(1)})
+    audit = price_audit(star.sales, history)
+    assert shuffle_keys(audit) == []
+    assert rows(audit, "version", "difference") == [(1, 0)] * 200
