@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import at, frame, order, physical_plan, rows, sales_frame, write_landing
 from tillhouse.affinity import analyses, overlap
+from tillhouse.affinity import baskets as basket_rows
 from tillhouse.affinity.companions import top_companions
 from tillhouse.learning.recommend import recommend
 from tillhouse.model.facts import screen_priced_orders, screen_sales, widened
@@ -260,3 +261,21 @@ def test_booked_sales_are_audited_without_a_shuffle(chain):
     audit = price_audit(star.sales, history)
     assert shuffle_keys(audit) == []
     assert rows(audit, "version", "difference") == [(1, 0)] * 200
+
+
+def test_baskets_are_filled_in_as_many_tasks_as_their_sales_need(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 2)
+    stored = spy_on(monkeypatch, basket_rows, "materialize")
+    bought = [(customer, product) for customer in (None, *range(20)) for product in (10, 10, 11, None)]
+    assert rows(analyses.similar_products(sales_frame(spark, [(NOON, *pair, 1) for pair in bought]))) == [(10, 11, 1.0)]
+    assert rows(stored[0][0]) == [(customer, *item) for customer in range(20) for item in [(10, 2), (11, 1)]]
+    assert shuffle_keys(stored[0][0].select("*")) == [["basket"]]
+    assert int(re.search(r"hashpartitioning\(basket#\w+, (\d+)", physical_plan(stored[0][0]))[1]) >= 30
+
+
+def test_the_sales_of_a_very_busy_customer_are_counted_where_they_lie(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_SLICE", skew.COUNTED_ROWS_PER_SLICE)
+    bought = frame(spark, "basket long, product_id long", [(1, 10), (1, 11)] * 60 + [(2, 10), (None, None)] * 2)
+    counted = skew.count_copies(bought, "basket")
+    assert shuffle_keys(counted) == [["basket"], ["basket", "product_id"]]
+    assert rows(counted) == [(None, None, 2), (1, 10, 60), (1, 11, 60), (2, 10, 2)]

@@ -6,7 +6,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.affinity.baskets import customer_baskets, day_baskets
+from tillhouse.affinity.baskets import day_baskets, stored_baskets
 from tillhouse.affinity.companions import top_companions
 from tillhouse.affinity.itemsets import frequent_sets
 from tillhouse.affinity.overlap import in_either, shared_baskets
@@ -19,7 +19,7 @@ MIN_SHARED = 3
 
 def product_companions(sales: DataFrame, k: int = 5) -> DataFrame:
     """For each product, the `k` products most often bought by the same customers."""
-    return top_companions(materialize(customer_baskets(sales)), k)
+    return top_companions(stored_baskets(sales), k)
 
 
 def same_day_affinity(sales: DataFrame, min_baskets: int = MIN_SHARED) -> DataFrame:
@@ -40,7 +40,7 @@ def same_day_affinity(sales: DataFrame, min_baskets: int = MIN_SHARED) -> DataFr
 def similar_products(sales: DataFrame, min_similarity: Fraction = Fraction(3, 10), min_buyers: int = 10) -> DataFrame:
     """Pairs whose common buyers are at least `min_similarity` of the buyers of either. No such pair is missed."""
     fewest_shared = max(ceil(2 * min_buyers * min_similarity / (1 + min_similarity)), 1)
-    pairs = shared_baskets(materialize(customer_baskets(sales)), fewest_shared, min_similarity, min_buyers)
+    pairs = shared_baskets(stored_baskets(sales), fewest_shared, min_similarity, min_buyers)
     return pairs.select("product_a", "product_b", (F.col("shared") / in_either()).alias("similarity"))
 
 
@@ -48,7 +48,7 @@ def product_groups(
     sales: DataFrame, min_shared: int = MIN_SHARED, min_similarity: Fraction = Fraction(1, 10)
 ) -> DataFrame:
     """Families of products that shared buyers link, directly or through others, each named by its smallest id."""
-    rows = materialize(customer_baskets(sales))
+    rows = stored_baskets(sales)
     roots = component_roots(_as_edges(shared_baskets(rows, min_shared, min_similarity)))
     members = (
         rows.select(F.col("product_id").alias("node"))
@@ -64,13 +64,13 @@ def product_rank(
     sales: DataFrame, min_shared: int = MIN_SHARED, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
     """How central each product is: its PageRank over links that are weighted by shared buyers."""
-    links = shared_baskets(materialize(customer_baskets(sales)), min_shared)
+    links = shared_baskets(stored_baskets(sales), min_shared)
     return page_rank(_as_edges(links), iterations, damping).withColumnRenamed("node", "product_id")
 
 
 def frequent_product_sets(sales: DataFrame, min_buyers: int = 10, min_share: Fraction = Fraction(1, 500)) -> DataFrame:
     """All sets of two or more products bought in full by at least `min_buyers` customers and `min_share` of all."""
-    rows = materialize(customer_baskets(sales))
+    rows = stored_baskets(sales)
     needed = max(min_buyers, ceil(rows.agg(F.count_distinct("basket")).first()[0] * min_share))
     return frequent_sets(rows, needed).select(
         F.sort_array("items").alias("product_ids"), F.size("items").alias("set_size"), F.col("baskets").alias("buyers")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.skew import find_hot_keys, tasks_for
+from tillhouse.operators.skew import count_copies, find_hot_keys, tasks_for
 from tillhouse.sources.scratch import materialize
 
 ORDINARY_SIZE = 512
@@ -39,6 +39,12 @@ def customer_baskets(sales: DataFrame) -> DataFrame:
     return _count_sales(sales, F.col("customer_id"))
 
 
+def stored_baskets(sales: DataFrame) -> DataFrame:
+    """The rows of `customer_baskets`, counted in tasks of bounded size and stored. `sales` are read several times."""
+    bought = sales.select(F.col("customer_id").alias("basket"), "product_id").dropna()
+    return materialize(count_copies(bought, "basket").withColumnRenamed("count", "sales"))
+
+
 def day_baskets(sales: DataFrame) -> DataFrame:
     """One basket per customer and calendar day."""
     return _count_sales(sales, F.struct("customer_id", F.to_date("order_date").alias("day")))
