@@ -12,11 +12,13 @@ from tests.support import at, frame, order, physical_plan, rows, sales_frame, wr
 from tillhouse.affinity import analyses, overlap
 from tillhouse.affinity import baskets as basket_rows
 from tillhouse.affinity.companions import top_companions
+from tillhouse.affinity.queries import product_groups
 from tillhouse.learning.recommend import recommend
+from tillhouse.model import screening
 from tillhouse.model.facts import screen_priced_orders, screen_sales, widened
 from tillhouse.model.history import price_audit
 from tillhouse.model.star import Star, build_star, named_sales
-from tillhouse.operators import graph, sizing, skew, temporal
+from tillhouse.operators import dedupe, graph, sizing, skew, temporal
 from tillhouse.operators.joins import flag_known, lookup, lookup_once
 from tillhouse.plans.orders import add_sales
 from tillhouse.quality.inspection import fact_differences
@@ -279,3 +281,26 @@ def test_the_sales_of_a_very_busy_customer_are_counted_where_they_lie(spark, mon
     counted = skew.count_copies(bought, "basket")
     assert shuffle_keys(counted) == [["basket"], ["basket", "product_id"]]
     assert rows(counted) == [(None, None, 2), (1, 10, 60), (1, 11, 60), (2, 10, 2)]
+
+
+def test_product_groups_shuffle_only_the_orders_that_repeat(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(dedupe, "FEW_ROWS", 0)
+    chosen = spy_on(monkeypatch, screening, "first_per_key")
+    orders = [order(number, 10 + number % 2, customer_id=number // 2) for number in range(6)]
+    landing = write_landing(
+        tmp_path,
+        staging_transactions=[*orders, order(5, 12, received="2019-06-01 12:00")],
+        staging_products=[(number, "Mug", "$2", 5, "Acme", 1, "North") for number in (10, 11, 12)],
+        staging_customers=[(number, "Ada", "female") for number in range(3)],
+    )
+    assert rows(product_groups(spark, landing)) == [(10, 10, 2), (11, 10, 2)]
+    assert [rows(rivals, "order_id") for rivals, keys, _ in chosen if keys == ["order_id"]] == [[(5,), (5,)]]
+
+
+@pytest.mark.parametrize("limit", ["10m", "-1"])
+def test_a_fact_that_is_prepared_for_rereading_has_the_same_rows(spark, awkward_landing, monkeypatch, limit):
+    monkeypatch.setattr(dedupe, "FEW_ROWS", 0)
+    staging = read_staging(limited(spark, limit), awkward_landing)
+    sales = build_star(staging, reread=True).sales
+    assert shuffle_keys(sales) == []
+    assert rows(sales) == rows(build_star(staging).sales)

@@ -8,7 +8,7 @@ from tillhouse.model.star import landed_star
 
 def product_companions(spark: SparkSession, landing: str) -> DataFrame:
     """Each product's five most frequent companions."""
-    return analyses.product_companions(landed_star(spark, landing).sales)
+    return analyses.product_companions(landed_star(spark, landing, reread=True).sales)
 
 
 def same_day_affinity(spark: SparkSession, landing: str) -> DataFrame:
@@ -18,19 +18,19 @@ def same_day_affinity(spark: SparkSession, landing: str) -> DataFrame:
 
 def similar_products(spark: SparkSession, landing: str) -> DataFrame:
     """Product pairs with largely the same buyers."""
-    return analyses.similar_products(landed_star(spark, landing).sales)
+    return analyses.similar_products(landed_star(spark, landing, reread=True).sales)
 
 
 def product_groups(spark: SparkSession, landing: str) -> DataFrame:
     """Families of products linked by shared buyers."""
-    return analyses.product_groups(landed_star(spark, landing).sales)
+    return analyses.product_groups(landed_star(spark, landing, reread=True).sales)
 
 
 def product_rank(spark: SparkSession, landing: str) -> DataFrame:
     """How central each product is among those bought by the same customers."""
-    return analyses.product_rank(landed_star(spark, landing).sales)
+    return analyses.product_rank(landed_star(spark, landing, reread=True).sales)
 
 
 def frequent_product_sets(spark: SparkSession, landing: str) -> DataFrame:
     """The sets of products that many customers have bought in full."""
-    return analyses.frequent_product_sets(landed_star(spark, landing).sales)
+    return analyses.frequent_product_sets(landed_star(spark, landing, reread=True).sales)

@@ -29,8 +29,11 @@ class Star(Dimensions):
     sales: DataFrame
 
 
-def build_star(staging: Staging) -> Star:
-    """The star that a load of `staging` would store. Its fact is a lazy frame."""
+def build_star(staging: Staging, reread: bool = False) -> Star:
+    """The star that a load of `staging` would store. Its fact is a lazy frame.
+
+    Each reading of the fact shuffles it by order_id. With `reread`, it is prepared so that none has to.
+    """
     dimensions, customer_ids = run_together(
         staging.products.sparkSession,
         partial(build_dimensions, staging.products, staging.customers),
@@ -38,12 +41,12 @@ def build_star(staging: Staging) -> Star:
         partial(materialize, known_customers(staging.customers)),
     )
     sales = screen_sales(staging.transactions, replace(dimensions, customers=customer_ids))
-    return Star(**vars(dimensions), sales=sales.accepted())
+    return Star(**vars(dimensions), sales=sales.accepted_in_place() if reread else sales.accepted())
 
 
-def landed_star(spark: SparkSession, landing: str) -> Star:
+def landed_star(spark: SparkSession, landing: str, reread: bool = False) -> Star:
     """The star of a landing folder, for one-off questions. To ask several, load a warehouse first."""
-    return build_star(read_staging(spark, landing))
+    return build_star(read_staging(spark, landing), reread)
 
 
 def stored_dimensions(snapshot: Snapshot) -> Dimensions:
