@@ -24,6 +24,7 @@ from tillhouse.plans.orders import add_sales
 from tillhouse.quality.inspection import fact_differences
 from tillhouse.reports.customers import wide_sales_cube
 from tillhouse.reports.estimates import buyers_rollup
+from tillhouse.reports.standard import monthly_volatility, revenue_spikes
 from tillhouse.sources.landing import read_staging
 from tillhouse.sources.revise import revise_keys
 from tillhouse.sources.scratch import materialize
@@ -304,3 +305,22 @@ def test_a_fact_that_is_prepared_for_rereading_has_the_same_rows(spark, awkward_
     sales = build_star(staging, reread=True).sales
     assert shuffle_keys(sales) == []
     assert rows(sales) == rows(build_star(staging).sales)
+
+
+def test_volatility_shuffles_no_row_per_product(spark):
+    _, star = counting_star(spark)
+    report = monthly_volatility(star)
+    assert not [keys for keys in shuffle_keys(report) if "product_id" in keys]
+    assert rows(report) == [("North", "Acme", "2019-03", 0)]
+
+
+def test_product_days_are_not_shuffled_again_for_their_mean(spark):
+    sold = [(10, 1), (10, 2), (10, 3), (11, 2), (12, 5), (13, 7), (None, 9)]
+    star = replace(
+        counting_star(spark)[1],
+        products=frame(spark, "product_id long, product_name string", [(10, "Mug"), (11, "Mug"), (12, "Mug")]),
+        sales=sales_frame(spark, [(NOON, 1, *sale) for sale in sold]),
+    )
+    report = revenue_spikes(star)
+    assert ["product_id"] not in shuffle_keys(report)
+    assert rows(report) == [("Mug", NOON.date(), 2, 20, "Outlier"), ("Mug", NOON.date(), 5, 5, "Normal")]

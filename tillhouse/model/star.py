@@ -115,5 +115,13 @@ def named_revenue(star: Star, **periods: Column) -> DataFrame:
     return sold.join(star.stores, "store_id")
 
 
+def supplier_revenue(star: Star, **periods: Column) -> DataFrame:
+    """The `revenue` of `named_sales` per supplier, store and period. No row per product is shuffled on the way."""
+    sold = star.sales.select("product_id", "store_id", "total_sale", *(at.alias(name) for name, at in periods.items()))
+    supplied = lookup_once(sold, star.products.select("product_id", "supplier_id"), "product_id")
+    revenue = supplied.groupBy("supplier_id", "store_id", *periods).agg(revenue_sum().alias("revenue"))
+    return revenue.join(star.suppliers, "supplier_id").join(star.stores, "store_id")
+
+
 def _supplied_products(star: Star) -> DataFrame:
     return star.products.select("product_id", "product_name", "supplier_id").join(star.suppliers, "supplier_id")

@@ -13,7 +13,9 @@ from tillhouse.affinity.baskets import customer_baskets
 from tillhouse.affinity.companions import top_pairs
 from tillhouse.functions.calendar import day_type, half_year, month_label, season, year_label
 from tillhouse.functions.money import percent_change, revenue_sum, rounded_ratio
-from tillhouse.model.star import Star, named_revenue, product_sales, sales_between, with_product
+from tillhouse.model.star import Star, named_revenue, product_sales, sales_between, supplier_revenue, with_product
+from tillhouse.operators.joins import lookup_once
+from tillhouse.sources.scratch import materialize
 
 REPORT_YEAR = 2019
 TOP_K = 5
@@ -71,7 +73,7 @@ def monthly_volatility(star: Star) -> DataFrame:
     history = Window.partitionBy("store_name", "supplier_name").orderBy("month")
     volatility = F.ifnull(percent_change(F.col("revenue"), F.col("previous"), places=4), F.lit(0))
     return (
-        named_revenue(star, month=month_label("order_date"))
+        supplier_revenue(star, month=month_label("order_date"))
         .groupBy("store_name", "supplier_name", "month")
         .agg(revenue_sum("revenue").alias("revenue"))
         .withColumn("previous", F.lag("revenue").over(history))
@@ -119,22 +121,20 @@ def revenue_spikes(star: Star, factor: int = SPIKE_FACTOR, weighted: bool = True
     By default a day's revenue is weighted by its number of sales, which is how this report has always been defined.
     `weighted=False` judges true daily totals. Products merge only if both name and mean agree.
     """
-    product = Window.partitionBy("product_id")
-    days = (
-        product_sales(star.sales)
-        .groupBy("product_id", F.to_date("order_date").alias("sale_date"))
-        .agg(revenue_sum().alias("revenue"), F.count(F.lit(1)).alias("orders"))
-        .withColumns({"all_revenue": F.sum("revenue").over(product), "all_orders": F.sum("orders").over(product)})
-    )
-    mean = rounded_ratio(F.col("all_revenue").cast("decimal(20,2)"), F.col("all_orders"), DecimalType(14, 6))
-    day_total = F.col("revenue") * F.col("orders") if weighted else F.col("revenue")
-    status = F.when(F.col("total_sale") > factor * F.col("avg_sale"), "Outlier").otherwise("Normal")
+    sales = product_sales(star.sales)
+    means = materialize(_mean_sales(sales, star))
+    day_total = revenue_sum() * F.count(F.lit(1)) if weighted else revenue_sum()
+    days = sales.groupBy("product_id", F.to_date("order_date").alias("sale_date")).agg(day_total.alias("total_sale"))
+    named, line = lookup_once(days, means, "product_id"), ["product_name", "sale_date", "avg_sale"]
+    merged = named.where("merges").groupBy(*line).agg(F.sum("total_sale"))
     return (
-        with_product(days, star, "product_name")
-        .groupBy("product_name", "sale_date", mean.alias("avg_sale"))
-        .agg(F.sum(day_total).cast("decimal(30,2)").alias("total_sale"))
-        .withColumn("spike_status", status)
-        .orderBy("sale_date", F.desc("spike_status"), "product_name")
+        named.where(~F.col("merges"))
+        .select(*line, "total_sale")
+        .union(merged)
+        .withColumn("total_sale", F.col("total_sale").cast("decimal(30,2)"))
+        .withColumn("is_spike", F.coalesce(F.col("total_sale") > factor * F.col("avg_sale"), F.lit(False)))
+        .orderBy("sale_date", F.desc("is_spike"), "product_name")
+        .select(*line, "total_sale", F.when(F.col("is_spike"), "Outlier").otherwise("Normal").alias("spike_status"))
     )
 
 
@@ -158,3 +158,11 @@ def quarterly_store_totals(sales: DataFrame, stores: DataFrame) -> DataFrame:
         .groupBy("store_name", year_label("first_day").alias("year"), F.quarter("first_day").alias("quarter"))
         .agg(F.sum("order_count").alias("order_count"), revenue_sum("revenue").alias("total_sales"))
     )
+
+
+def _mean_sales(sales: DataFrame, star: Star) -> DataFrame:
+    """Each sold product's name and `avg_sale`, and whether it `merges` with another that has the same two."""
+    mean = rounded_ratio(F.col("revenue"), F.col("orders"), DecimalType(14, 6))
+    totals = sales.groupBy("product_id").agg(revenue_sum().alias("revenue"), F.count(F.lit(1)).alias("orders"))
+    means = with_product(totals.select("product_id", mean.alias("avg_sale")), star, "product_name")
+    return means.withColumn("merges", F.count(F.lit(1)).over(Window.partitionBy("product_name", "avg_sale")) > 1)
