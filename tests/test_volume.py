@@ -324,3 +324,24 @@ def test_product_days_are_not_shuffled_again_for_their_mean(spark):
     report = revenue_spikes(star)
     assert ["product_id"] not in shuffle_keys(report)
     assert rows(report) == [("Mug", NOON.date(), 2, 20, "Outlier"), ("Mug", NOON.date(), 5, 5, "Normal")]
+
+
+def test_a_load_shuffles_only_the_orders_that_repeat_or_are_stored(chain, warehouse, monkeypatch):
+    monkeypatch.setattr(dedupe, "FEW_ROWS", 0)
+    (transactions, star), settled = chain, spy_on(monkeypatch, screening, "flag_first_per_key")
+    with warehouse.change() as change:
+        add_sales(change, "sales", transactions.where("order_id <= 99").union(transactions.where("order_id = 7")), star)
+        add_sales(change, "sales", transactions.where("order_id >= 99"), star)
+        assert [rows(call[0], "order_id") for call in settled] == [[(7,), (7,)], [(99,), (99,)]]
+    assert rows(warehouse.read("sales"), "order_id") == [(number,) for number in range(200)]
+    assert rows(warehouse.read("rejected_sales"), "order_id", "reason") == [(n, "repeated_order") for n in (7, 99)]
+
+
+def test_settling_in_place_keeps_and_refuses_the_same_rows(spark, awkward_landing, monkeypatch):
+    monkeypatch.setattr(dedupe, "FEW_ROWS", 0)
+    staging = read_staging(spark, awkward_landing)
+    orders = screen_sales(staging.transactions, build_star(staging))
+    taken = staging.transactions.select("order_id").where("order_id % 5 = 0").distinct()
+    found, expected = orders.settled_in_place(taken), orders.settled(taken)
+    assert rows(found.valid()) == rows(expected.valid())
+    assert rows(found.refused()) == rows(expected.refused())
