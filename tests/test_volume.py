@@ -13,6 +13,7 @@ from tillhouse.affinity import analyses, overlap
 from tillhouse.affinity import baskets as basket_rows
 from tillhouse.affinity.companions import top_companions
 from tillhouse.affinity.queries import product_groups
+from tillhouse.learning import unusual_days
 from tillhouse.learning.recommend import recommend
 from tillhouse.model import screening
 from tillhouse.model.facts import screen_priced_orders, screen_sales, widened
@@ -345,3 +346,14 @@ def test_settling_in_place_keeps_and_refuses_the_same_rows(spark, awkward_landin
     found, expected = orders.settled_in_place(taken), orders.settled(taken)
     assert rows(found.valid()) == rows(expected.valid())
     assert rows(found.refused()) == rows(expected.refused())
+
+
+def test_product_days_are_summed_after_one_shuffle_into_enough_tasks(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 4)
+    stored = spy_on(monkeypatch, unusual_days, "materialize")
+    days = [NOON + timedelta(days=day) for day in range(10)]
+    sales = sales_frame(spark, [(day, customer, 10, 2) for day in days for customer in (1, 1, None)])
+    assert rows(unusual_days.unusual_product_days(sales)) == []
+    assert shuffle_keys(stored[0][0]) == [["product_id"]]
+    assert int(re.search(r"hashpartitioning\(product_id#\w+, (\d+)", physical_plan(stored[0][0]))[1]) >= 30
+    assert rows(stored[0][0]) == [(10, day.date(), 3, 6, 20.0) for day in days]

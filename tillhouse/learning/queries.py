@@ -33,4 +33,4 @@ def repeat_purchases(spark: SparkSession, landing: str) -> DataFrame:
 
 def unusual_product_days(spark: SparkSession, landing: str) -> DataFrame:
     """The product days that depart from the product's normal revenue."""
-    return unusual_days.unusual_product_days(landed_star(spark, landing).sales)
+    return unusual_days.unusual_product_days(landed_star(spark, landing, reread=True).sales)

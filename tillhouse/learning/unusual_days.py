@@ -4,12 +4,16 @@ A day's revenue is taken as a Poisson number of purchases of exponentially distr
 power 1.5). A purchase is all that one customer orders of the product that day, as those orders are not independent.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero, revenue_sum
 from tillhouse.learning.demand import fit_demand
 from tillhouse.model.star import product_sales
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.skew import find_hot_keys, tasks_for
 from tillhouse.sources.scratch import materialize
 
 PRIOR_ORDERS = 30
@@ -23,18 +27,9 @@ def unusual_product_days(sales: DataFrame, threshold: float = 3.5) -> DataFrame:
     The expectation allows for weekday, season and trend. `score` reads like a number of standard deviations, but
     stays fair to slow sellers, for which any sale at all is many deviations above a mean of nearly nothing. Every
     day on which the chain traded is judged, from a product's first sale on, whether or not the product sold.
+    `sales` are read several times.
     """
-    daily = materialize(
-        product_sales(sales)
-        .groupBy("product_id", F.to_date("order_date").alias("sale_date"), "customer_id")
-        .agg(F.count(F.lit(1)).alias("orders"), revenue_sum().alias("spent"))
-        .groupBy("product_id", "sale_date")
-        .agg(
-            F.sum("orders").alias("orders"),
-            revenue_sum("spent").alias("revenue"),
-            F.sum(F.pow("spent", 2)).alias("squares"),
-        )
-    )
+    daily = materialize(_product_days(sales))
     products = materialize(
         daily.groupBy("product_id").agg(
             F.min("sale_date").alias("first_day"),
@@ -46,14 +41,18 @@ def unusual_product_days(sales: DataFrame, threshold: float = 3.5) -> DataFrame:
     nothing_sold = dict.fromkeys(["orders", "revenue", "squares"], F.lit(0))
     at_peak = products.join(demand.peaks(), "product_id").withColumn("expected_orders", F.col("peak_orders"))
     trading_days = demand.calendar.agg(F.collect_list("sale_date")).scalar()
-    silent_days = (
+    busy = materialize(
         at_peak.withColumns(nothing_sold | {"expected_revenue": _expected_revenue()})
         .where(_score() <= -threshold)
-        .select("product_id", "first_day", trading_days.alias("trading_days"))
+        .select("product_id", "first_day")
+    )
+    selling_days = lookup(daily, busy.select("product_id"), "product_id", "left_semi")
+    silent_days = (
+        busy.select("product_id", "first_day", trading_days.alias("trading_days"))
         .select("product_id", "first_day", F.explode("trading_days").alias("sale_date"))
         .where(F.col("sale_date") >= F.col("first_day"))
         .drop("first_day")
-        .join(daily, ["product_id", "sale_date"], "left_anti")
+        .join(selling_days, ["product_id", "sale_date"], "left_anti")
     )
     days = daily.unionByName(silent_days, allowMissingColumns=True).fillna(0, ["orders", "squares"])
     return (
@@ -67,6 +66,34 @@ def unusual_product_days(sales: DataFrame, threshold: float = 3.5) -> DataFrame:
     )
 
 
+def _product_days(sales: DataFrame) -> DataFrame:
+    """Each product day's orders, revenue and sum of squared purchases.
+
+    One shuffle by product serves both sums, and keeps a product's days together, so that later sums per product
+    shrink before their shuffle. The sales of best sellers are not gathered in one task.
+    """
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy("product_id", "sale_date", "customer_id")
+            .agg(F.count(F.lit(1)).alias("orders"), revenue_sum().alias("spent"))
+            .groupBy("product_id", "sale_date")
+            .agg(
+                F.sum("orders").alias("orders"),
+                revenue_sum("spent").alias("revenue"),
+                F.sum(F.pow("spent", 2)).alias("squares"),
+            )
+        )
+
+    day = F.to_date("order_date").alias("sale_date")
+    sold = product_sales(sales).select("product_id", day, "customer_id", "total_sale")
+    hot = find_hot_keys(sold, ["product_id"])
+    ordinary, *crowded = hot.split(sold) if hot else [sold]
+    # Each of the two sums holds a task's rows twice, as partial and as final totals.
+    placed = ordinary.repartition(tasks_for(sold.sparkSession, 4 * sold.count()), "product_id")
+    return reduce(DataFrame.union, map(summed, [placed, *crowded]))
+
+
 def _expected_revenue() -> Column:
     return F.col("expected_orders") * F.col("all_revenue") / F.col("all_orders")
 
