@@ -5,6 +5,7 @@ from dataclasses import replace
 from datetime import timedelta
 from fractions import Fraction
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -30,7 +31,7 @@ from tillhouse.sources.landing import read_staging
 from tillhouse.sources.revise import revise_keys
 from tillhouse.sources.scratch import materialize
 from tillhouse.streaming import live
-from tillhouse.streaming.queries import live_wide_sales
+from tillhouse.streaming.queries import live_wide_sales, wide_sales
 
 NOON = at("2019-03-09 12:00")
 BASKETS = "basket long, product_id long, sales long"
@@ -357,3 +358,10 @@ def test_product_days_are_summed_after_one_shuffle_into_enough_tasks(spark, monk
     assert shuffle_keys(stored[0][0]) == [["product_id"]]
     assert int(re.search(r"hashpartitioning\(product_id#\w+, (\d+)", physical_plan(stored[0][0]))[1]) >= 30
     assert rows(stored[0][0]) == [(10, day.date(), 3, 6, 20.0) for day in days]
+
+
+def test_streamed_orders_are_stored_tightly_compressed(spark, tmp_path):
+    product = (10, "Kettle", "$2", 5, "Acme", 1, "North")
+    stored = wide_sales(spark, write_landing(tmp_path, staging_transactions=[order(1)] * 2, staging_products=[product]))
+    assert rows(stored, "order_id", "product_name") == [(1, "Kettle")]
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in stored.inputFiles()} == {"ZSTD"}
