@@ -30,7 +30,8 @@ from tillhouse.reports.standard import monthly_volatility, revenue_spikes
 from tillhouse.sources.landing import read_staging
 from tillhouse.sources.revise import revise_keys
 from tillhouse.sources.scratch import materialize
-from tillhouse.streaming import live
+from tillhouse.sources.warehouse import FILE, Warehouse
+from tillhouse.streaming import affinity, live
 from tillhouse.streaming.queries import live_wide_sales, wide_sales
 
 NOON = at("2019-03-09 12:00")
@@ -365,3 +366,16 @@ def test_streamed_orders_are_stored_tightly_compressed(spark, tmp_path):
     stored = wide_sales(spark, write_landing(tmp_path, staging_transactions=[order(1)] * 2, staging_products=[product]))
     assert rows(stored, "order_id", "product_name") == [(1, "Kettle")]
     assert {pq.read_metadata(file).row_group(0).column(0).compression for file in stored.inputFiles()} == {"ZSTD"}
+
+
+def test_live_baskets_stay_in_one_piece_and_are_not_copied_whole(spark, tmp_path, monkeypatch):
+    session, copied = spark.newSession(), []
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    monkeypatch.setattr(affinity, "materialize", lambda part: copied.append(materialize(part)) or copied[-1])
+    warehouse = Warehouse(session, tmp_path / "warehouse")
+    for products in ([0, 1] * 5 + list(range(2, 20)), [0]):
+        with warehouse.change() as change:
+            affinity.update_top_pairs(change, sales_frame(session, [(NOON, 1, one, 1) for one in products]), 1, 2)
+        assert len(set(rows(warehouse.snapshot().read(affinity.BASKETS, with_files=True), FILE))) == 1
+    assert rows(copied[-1], "product_id") == [(0,), (1,)]
+    assert rows(warehouse.read(affinity.TOP_PAIRS)) == [(0, 1, 30)]

@@ -29,7 +29,7 @@ def update_top_pairs(change: Change, sales: DataFrame, k: int = TOP_K, leader_co
     """
     added = materialize(customer_baskets(sales))
     customers = added.select("basket").distinct()
-    touched = revise_keys(change, BASKETS, customers, lambda stored: add_up(added, stored, ["basket", "product_id"]))
+    touched = revise_keys(change, BASKETS, customers, partial(_filled_baskets, added))
     leader_ids = change.progress.get(LEADER_PAIRS)
     if leader_ids is not None:
         _add_batch(change, touched, added, leader_ids)
@@ -44,13 +44,19 @@ def update_top_pairs(change: Change, sales: DataFrame, k: int = TOP_K, leader_co
         change.replace(TOP_PAIRS, companions.top_pairs(baskets, k, leader_count))
 
 
+def _filled_baskets(added: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The baskets with their new sales. Each is kept in one piece, so that a later batch finds it in one file."""
+    rows = added if stored is None else added.unionByName(stored)
+    return add_up(rows.repartition("basket"), None, ["basket", "product_id"])
+
+
 def _add_batch(change: Change, touched: DataFrame, added: DataFrame, leader_ids: list[int]) -> None:
     """Add the difference between the `touched` baskets as they are now, and without the sales just `added`."""
     compared = touched.join(added.withColumnRenamed("sales", "new"), ["basket", "product_id"], "left").fillna(0, "new")
-    baskets = materialize(compared.withColumn("earlier", F.col("sales") - F.col("new")))
+    baskets = compared.withColumn("earlier", F.col("sales") - F.col("new"))
     weights = baskets.groupBy("product_id").agg(F.sum(F.pow("sales", 2) - F.pow("earlier", 2)).alias("weight"))
     gain = F.col("a.sales") * F.col("b.sales") - F.col("a.earlier") * F.col("b.earlier")
-    leading = ordinary_pairs(baskets.where(F.col("product_id").isin(leader_ids)))
+    leading = ordinary_pairs(materialize(baskets.where(F.col("product_id").isin(leader_ids))))
     pairs = leading.groupBy(*pair_keys()).agg(F.sum(gain).alias("frequency"))
 
     def add(table: str, gains: DataFrame, *keys: str) -> None:
