@@ -16,6 +16,7 @@ from tillhouse.affinity.companions import top_companions
 from tillhouse.affinity.queries import product_groups
 from tillhouse.learning import unusual_days
 from tillhouse.learning.recommend import recommend
+from tillhouse.model import history as price_history
 from tillhouse.model import screening
 from tillhouse.model.facts import screen_priced_orders, screen_sales, widened
 from tillhouse.model.history import price_audit
@@ -23,6 +24,7 @@ from tillhouse.model.star import Star, build_star, named_sales
 from tillhouse.operators import dedupe, graph, sizing, skew, temporal
 from tillhouse.operators.joins import flag_known, lookup, lookup_once
 from tillhouse.plans.orders import add_sales
+from tillhouse.plans.queries import audited_sales
 from tillhouse.quality.inspection import fact_differences
 from tillhouse.reports.customers import wide_sales_cube
 from tillhouse.reports.estimates import buyers_rollup
@@ -379,3 +381,17 @@ def test_live_baskets_stay_in_one_piece_and_are_not_copied_whole(spark, tmp_path
         assert len(set(rows(warehouse.snapshot().read(affinity.BASKETS, with_files=True), FILE))) == 1
     assert rows(copied[-1], "product_id") == [(0,), (1,)]
     assert rows(warehouse.read(affinity.TOP_PAIRS)) == [(0, 1, 30)]
+
+
+def test_an_audit_stores_no_copy_of_the_booked_sales(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(dedupe, "FEW_ROWS", 0)
+    stored = spy_on(monkeypatch, price_history, "materialize")
+    landing = write_landing(
+        tmp_path,
+        staging_transactions=[order(1, ordered="2019-01-01 12:00"), order(2), order(2), order(3, None)],
+        staging_products=[(10, "Mug", "$2", 5, "Acme", 1, "North")],
+        product_updates=[(10, "Mug", "$3", 5, "Acme", 1, "North", NOON)],
+        staging_customers=[(1, "Ada", "female")],
+    )
+    assert rows(audited_sales(spark, landing), "order_id", "version", "difference") == [(1, 1, 0), (2, 2, 1)]
+    assert stored == []
